@@ -22,8 +22,11 @@ class Inputs:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
+    def path(self, layout: Layout) -> str:
+        return f"{self.data_dir}/{layout.name}.parquet"
+
     def table(self, layout: Layout) -> DataFrame:
-        return read_files(self.spark, layout, f"{self.data_dir}/{layout.name}.parquet")
+        return read_files(self.spark, layout, self.path(layout))
 
     @cached_property
     def feed(self) -> DataFrame:

@@ -12,6 +12,7 @@ from daybeat.functions.numbers import value_if
 from daybeat.period import ReportPeriod
 from daybeat.plans.report import publish_report
 from daybeat.sinks.reports import ReportStore
+from daybeat.workspace import no_rows
 
 HISTORY_SCHEMA = """
     as_of date, last_day date, feed_users bigint, message_users bigint, new_users bigint,
@@ -30,7 +31,7 @@ def backfill_report(
 ) -> DataFrame:
     """Publish each date's report as that day would have seen it; return ``headline_history``."""
     if not dates:
-        return store.spark.createDataFrame([], HISTORY_SCHEMA)
+        return no_rows(store.spark, HISTORY_SCHEMA)
     publish_report(feed, messages, ReportPeriod(dates), store)
     return headline_history(store, sorted(set(dates)))
 

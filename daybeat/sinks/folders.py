@@ -16,10 +16,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
-    def names(self, pattern: str = "*") -> list[str]:
+    def names(self, pattern: str) -> list[str]:
         """The entries that match a glob; none if the folder doesn't exist."""
-        found = self._files.globStatus(self._entry(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
 
     def make(self, name: str = "") -> None:
         """Create a subfolder, or the folder itself, unless it exists."""
@@ -34,5 +36,8 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._entry(pattern)) or []
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

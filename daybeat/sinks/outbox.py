@@ -33,11 +33,11 @@ class Outbox:
 
     def copies(self, name: str) -> int:
         """How many complete copies of an output the outbox holds."""
-        return len(self._folder.names(f"{name}/attempt=*"))
+        return self._folder.count(f"{name}/attempt=*")
 
     def attempts(self, name: str) -> int:
         """How often an output was tried, by this run and earlier ones."""
-        return len(self._folder.names(f"{name}/_attempt-*"))
+        return self._folder.count(f"{name}/_attempt-*")
 
     def read(self, name: str) -> DataFrame:
         """The rows of a delivered output, with the ``attempt`` that delivered them."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybeat.sinks.folders import Folder
+from daybeat.workspace import no_rows
 
 PartitionValue = date | int
 
@@ -43,7 +44,36 @@ def replace_partitions(
         nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def append_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Add rows in ``batch=<id>`` folders of their own, so repeating the call doubles nothing."""
+    (
+        rows.hint("rebalance", *partitions)
+        .withColumn("batch", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, "batch")
+        .parquet(path)
+    )
+
+
+def partition_values(rows: DataFrame, partition: Column) -> list[PartitionValue]:
+    """The distinct values of a day, month or bucket expression, of which there are few."""
+    return [row[0] for row in rows.select(partition).distinct().collect()]
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table that this library maintains; it is empty until its first write."""
     Folder(spark, path).make()
     return spark.read.schema(schema).parquet(path)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, column: str, values: Collection[PartitionValue]
+) -> DataFrame:
+    """Read those of the given partitions that exist, without listing the files of any other."""
+    wanted = {f"{column}={value}" for value in values}
+    found = sorted(wanted.intersection(Folder(spark, path).names(f"{column}=*")))
+    if not found:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in found))

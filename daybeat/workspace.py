@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -10,7 +11,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,6 +38,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/daybeat/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Cut lineage with a written table.
 
@@ -48,6 +55,42 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_counted(rows: DataFrame, path: str, condition: Column | None = None) -> int:
+    """Write a table and, in the same pass, count its rows or those that meet a condition."""
+    written = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    rows.observe(written, count.alias("rows")).write.mode("overwrite").parquet(path)
+    return written.get["rows"]
+
+
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    unsettled: Column,
+    max_passes: int | None = None,
+) -> DataFrame:
+    """Apply ``step`` until no row of its result is ``unsettled``.
+
+    Each pass is written out, so a lost executor costs one pass at most, and the unsettled rows are
+    counted during that write. Two tables take turns, so storage doesn't grow with the passes.
+    """
+    spark = state.sparkSession
+    folder = new_folder(spark, "passes")
+    for path in itertools.islice(itertools.cycle([f"{folder}/odd", f"{folder}/even"]), max_passes):
+        rows = step(state)
+        remaining = write_counted(rows, path, unsettled)
+        state = spark.read.schema(rows.schema).parquet(path)
+        if not remaining:
+            break
+    return state
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before adaptive execution merges them."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between several actions. Lineage is kept, so lost blocks are recomputed."""
