@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybeat.jobs.inputs import Inputs
-from daybeat.operators import network, sequences
+from daybeat.operators import communities, network, sequences
 
 
 def message_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def message_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.message_components(Inputs(spark, data_dir).messages)
 
 
+def message_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's circle of people who write mostly to each other."""
+    return communities.message_communities(Inputs(spark, data_dir).messages)
+
+
 def message_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's standing in the network, where messages from well-connected people weigh more."""
     return network.message_influence_rank(Inputs(spark, data_dir).messages)
