@@ -35,13 +35,17 @@ def user_segments(activity: DataFrame, segments: int = 5, seed: int = 0) -> Data
         .select(array_to_vector("cell").alias("features"), "count")
     )
     with cached(grid):
-        if grid.isEmpty():
-            return users.withColumn("segment", F.lit(0))
-        model = KMeans(k=segments, weightCol="count", maxIter=50, tol=5e-3, seed=seed).fit(grid)
-
-    centres = sorted((centre.round(4).tolist() for centre in model.clusterCenters()), key=sum)
+        centres = sorted(_centres(grid, segments, seed), key=sum)
     distances = F.array(
         *(sum((x - mean) ** 2 for x, mean in zip(point, centre, strict=True)) for centre in centres)
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(grid: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    few = [row.features.toArray().tolist() for row in grid.take(segments + 1)]
+    if len(few) <= segments:
+        return few or [[0.0] * len(MEASURES)]
+    model = KMeans(k=segments, weightCol="count", maxIter=50, tol=5e-3, seed=seed).fit(grid)
+    return [centre.round(4).tolist() for centre in model.clusterCenters()]

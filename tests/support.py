@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from daybeat.jobs.sql import plain_sql
+from daybeat.sinks.folders import Folder
 from daybeat.sources import schemas
 
 LAYOUTS = [
@@ -60,6 +64,64 @@ def table(spark: SparkSession, layout: schemas.Layout, rows: list[dict]) -> Data
     return spark.createDataFrame(arrow_table(layout, rows), layout.schema)
 
 
+def feed_log(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A feed log from tuples of user, post, action, time and, optionally, source."""
+    return table(spark, schemas.FEED, _named(rows, "user_id post_id action time source"))
+
+
+def message_log(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A message log from tuples of sender, receiver and, optionally, time and source."""
+    return table(spark, schemas.MESSAGES, _named(rows, "user_id receiver_id time source"))
+
+
+def _named(rows: list[tuple], names: str) -> list[dict]:
+    named = [dict(zip(names.split(), row, strict=False)) for row in rows]
+    for row in named:
+        if isinstance(row.get("time"), str):
+            row["time"] = at(row["time"])
+    return named
+
+
+def data_files(folder: Path) -> set[Path]:
+    """A table's visible files. Every write uses new names, so an equal set means untouched."""
+    files = (file.relative_to(folder) for file in folder.rglob("part-*.parquet"))
+    return {file for file in files if not any(part[0] in "._" for part in file.parts)}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Crash(BaseException):
+    """Stands for the death of the process, which no ``except Exception`` can soften."""
+
+
+@contextmanager
+def crash_before_mark(suffix: str, folder_name: str) -> Iterator[None]:
+    """Make a run die just before it records a step in a progress folder of the given name."""
+    mark = Folder.mark
+
+    def dying_mark(folder: Folder, name: str) -> None:
+        if name.endswith(suffix) and folder.path.endswith(folder_name):
+            raise InterruptedError(name)
+        mark(folder, name)
+
+    with mock.patch.object(Folder, "mark", dying_mark):
+        yield
+
+
 def arrow_table(layout: schemas.Layout, rows: list[dict]) -> pa.Table:
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in layout.types.items()])
     return pa.Table.from_pylist(rows, schema)
@@ -82,9 +144,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(name: str, data_dir: str) -> list[dict]:
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     with database(data_dir) as connection:
-        return connection.sql(plain_sql(name)).to_arrow_table().to_pylist()
+        return connection.sql(statement).fetchall()
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
