@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -14,17 +14,18 @@ def plain_number(value: Column) -> Column:
     return F.regexp_replace(value.cast("decimal(38, 2)").cast("string"), "0$", "")
 
 
-def fill(template: str, figures: Mapping[str, Column]) -> Column:
-    """Put text columns into the ``{placeholders}`` of a template."""
-    parts = [F.lit("")]
+def fill(template: str, figures: Collection[str]) -> Column:
+    """Put text columns into a template's ``{placeholders}``, which must be among ``figures``."""
+    pattern, names = "", []
     for literal, name, _, _ in Formatter().parse(template):
-        parts.append(F.lit(literal))
+        pattern += literal.replace("%", "%%")
         if name is None:
             continue
         if name not in figures:
-            raise ValueError(f"unknown figure {name!r}; choose from {', '.join(sorted(figures))}")
-        parts.append(figures[name])
-    return F.concat(*parts)
+            raise ValueError(f"unknown figure {name!r}; choose from {', '.join(figures)}")
+        pattern += "%s"
+        names.append(name)
+    return F.format_string(pattern, *names)
 
 
 def recode(value: Column, names: Mapping[str, str], default: str) -> Column:

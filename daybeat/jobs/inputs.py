@@ -55,3 +55,8 @@ class Inputs:
     @property
     def post_events(self) -> DataFrame:
         return events.post_events(self.feed)
+
+    def compared_activity(self, as_of: date) -> DataFrame:
+        """The daily rollup of just the two days that the report of ``as_of`` compares."""
+        _, activity = events.compared_days(events.daily_rollup(self.events), as_of)
+        return activity

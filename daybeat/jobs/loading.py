@@ -11,7 +11,7 @@ from daybeat.jobs.inputs import DEFAULT_AS_OF, Inputs
 from daybeat.operators import monitoring
 from daybeat.plans import loading
 from daybeat.sources import exports
-from daybeat.sources.schemas import FEED_EXPORT, MESSAGE_EXPORT
+from daybeat.sources.schemas import FEED_EXPORT, MESSAGE_EXPORT, Layout
 from daybeat.workspace import new_folder
 
 
@@ -33,7 +33,7 @@ def load_feed_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Parse comma-separated feed exports into the typed log, and quarantine bad lines."""
-    parsed = exports.parse_feed_export(Inputs(spark, data_dir).table(FEED_EXPORT))
+    parsed = exports.parse_feed_export(_lines(spark, data_dir, FEED_EXPORT))
     return loading.load_export(parsed, output_dir or new_folder(spark, "feed-export"))
 
 
@@ -41,7 +41,7 @@ def load_message_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Parse JSON-lines messenger exports into the typed log, and quarantine bad lines."""
-    parsed = exports.parse_message_export(Inputs(spark, data_dir).table(MESSAGE_EXPORT))
+    parsed = exports.parse_message_export(_lines(spark, data_dir, MESSAGE_EXPORT))
     return loading.load_export(parsed, output_dir or new_folder(spark, "message-export"))
 
 
@@ -54,3 +54,9 @@ def log_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_alerts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The hours in which an app's audience fell or jumped against the week before."""
     return monitoring.intraday_alerts(Inputs(spark, data_dir).events, as_of)
+
+
+def _lines(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """Parsing costs far more than a shuffle, so an export of few files is spread over all cores."""
+    lines, cores = Inputs(spark, data_dir).table(layout), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if len(lines.inputFiles()) < cores else lines

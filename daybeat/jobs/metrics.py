@@ -111,7 +111,7 @@ def report_dates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 
 def dau_wow(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each app's active users on the latest reported day against a week before."""
-    events, period = Inputs(spark, data_dir).events, ReportPeriod(as_of)
+    events, period = Inputs(spark, data_dir).compared_activity(as_of), ReportPeriod(as_of)
     return headlines.dau_wow(audience.dau_by_app(events, period), period).drop("as_of")
 
 
@@ -133,7 +133,7 @@ def retention_milestones(
 
 def actions_wow(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Likes, views and messages on the latest reported day against a week before."""
-    events, period = Inputs(spark, data_dir).events, ReportPeriod(as_of)
+    events, period = Inputs(spark, data_dir).compared_activity(as_of), ReportPeriod(as_of)
     totals = engagement.daily_actions(events, period)
     rates = engagement.actions_per_user(events, period)
     return headlines.actions_wow(totals, rates, period).drop("as_of")

@@ -11,7 +11,7 @@ from daybeat.operators.deliveries import delivered_rows, first_deliveries
 from daybeat.period import ReportPeriod
 from daybeat.plans.backfill import backfill_report, requested_dates
 from daybeat.plans.dispatch import OUTPUTS, deliver_report, outbox_contents
-from daybeat.plans.report import Report, publish_report, restate_report
+from daybeat.plans.report import Report, open_report, publish_report, restate_report
 from daybeat.sinks.outbox import Outbox
 from daybeat.sinks.reports import ReportStore
 from daybeat.sources.schemas import REPORT_REQUESTS
@@ -30,28 +30,36 @@ def audience_digest(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the message on active users, new users and retention."""
-    return _publish_one("audience_digest", spark, data_dir, as_of, output_dir)
+    inputs = Inputs(spark, data_dir)
+    with open_report(inputs.feed, inputs.messages, ReportPeriod(as_of)) as report:
+        return _publish(report, "audience_digest", _store(spark, output_dir))
 
 
 def activity_digest(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the message on likes, views and messages."""
-    return _publish_one("activity_digest", spark, data_dir, as_of, output_dir)
+    inputs = Inputs(spark, data_dir)
+    report = Report(inputs.compared_activity(as_of), inputs.post_events, ReportPeriod(as_of))
+    return _publish(report, "activity_digest", _store(spark, output_dir))
 
 
 def audience_chart_series(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the labelled points of the four audience charts."""
-    return _publish_one("audience_chart_series", spark, data_dir, as_of, output_dir)
+    inputs = Inputs(spark, data_dir)
+    with open_report(inputs.feed, inputs.messages, ReportPeriod(as_of)) as report:
+        return _publish(report, "audience_chart_series", _store(spark, output_dir))
 
 
 def activity_chart_series(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the labelled points of the three activity charts."""
-    return _publish_one("activity_chart_series", spark, data_dir, as_of, output_dir)
+    inputs = Inputs(spark, data_dir)
+    report = Report(inputs.events, inputs.post_events, ReportPeriod(as_of))
+    return _publish(report, "activity_chart_series", _store(spark, output_dir))
 
 
 def daily_report_backfill(
@@ -91,9 +99,5 @@ def _store(spark: SparkSession, output_dir: str | None) -> ReportStore:
     return ReportStore(spark, output_dir or new_folder(spark, "report"))
 
 
-def _publish_one(
-    name: str, spark: SparkSession, data_dir: str, as_of: date, output_dir: str | None
-) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    report = Report(inputs.events, inputs.post_events, ReportPeriod(as_of))
-    return _store(spark, output_dir).publish(name, report[name], [as_of]).drop("as_of")
+def _publish(report: Report, name: str, store: ReportStore) -> DataFrame:
+    return report.publish_table(name, store).drop("as_of")

@@ -1,11 +1,13 @@
 WITH points AS (
     SELECT 1 AS panel, 'line' AS kind, date AS x, action AS series,
-           CASE action WHEN 'like' THEN 'Like' WHEN 'message' THEN 'Message' ELSE 'View' END AS label,
+           CASE action WHEN 'like' THEN 'Like' WHEN 'message' THEN 'Message' ELSE 'View' END
+               AS label,
            total_actions::DOUBLE AS value
     FROM {{daily_actions}}
     UNION ALL
     SELECT 2, 'line', date, unnest(['likes_per_user', 'views_per_user', 'messages_per_user']),
-           unnest(['Likes per feed user', 'Views per feed user', 'Messages sent per messenger user']),
+           unnest(['Likes per feed user', 'Views per feed user',
+                   'Messages sent per messenger user']),
            unnest([likes_per_user, views_per_user, messages_per_user])
     FROM {{actions_per_user}}
     UNION ALL

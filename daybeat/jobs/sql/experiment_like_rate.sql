@@ -16,4 +16,5 @@ SELECT arm.*,
            / nullif(sqrt(arm.rate_variance / arm.users + control.rate_variance / control.users), 0)
            AS t_statistic
 FROM arms arm
-LEFT JOIN arms control ON control."week" = arm."week" AND control.exp_group = 0 AND arm.exp_group <> 0
+LEFT JOIN arms control
+  ON control."week" = arm."week" AND control.exp_group = 0 AND arm.exp_group <> 0

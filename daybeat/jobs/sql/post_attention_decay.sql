@@ -4,5 +4,6 @@ WITH ages AS (
     FROM {{usable_events}} JOIN {{post_births}} USING (post_id)
     GROUP BY ALL
 )
-SELECT *, sum(views) OVER (ORDER BY age_days) / nullif(sum(views) OVER (), 0) AS cumulative_view_share
+SELECT *, sum(views) OVER (ORDER BY age_days) / nullif(sum(views) OVER (), 0)
+              AS cumulative_view_share
 FROM ages

@@ -85,6 +85,6 @@ def _replay(live: LiveTable, data_dir: str) -> DataFrame:
     inputs = Inputs(live.spark, data_dir)
     tables = [
         inputs.deliveries if layout is DELIVERIES else inputs.table(layout).select(*layout.required)
-        for layout in live.sources
+        for layout in live.SOURCES
     ]
     return replay(live, *tables)

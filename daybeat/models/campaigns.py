@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybeat.functions.times import day_of
@@ -15,6 +15,8 @@ BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 14
 # A user has lasted if they are active at an age in this range of days: their second week.
 LASTING_AGES = (7, 13)
+# The share of a normal distribution that lies within one standard deviation.
+ONE_SIGMA_SHARE = 0.683
 
 
 def campaign_impact(
@@ -23,15 +25,15 @@ def campaign_impact(
     """One row per burst of new users in a traffic source, with the users that it added and kept.
 
     A campaign is a run of days with at least ``min_lift`` times the baseline, and ``min_score``
-    standard deviations of counting noise above it. Without it, the source would have had its
-    baseline, lasting as often as on the ordinary days before. ``std_error`` is the counting noise
-    in ``added_lasting_users``. The lasting figures are null until the second week is over.
+    times the source's usual noise above it. Without it, the source would have had its baseline,
+    lasting as often as on the ordinary days before; ``std_error`` is the noise in that number, and
+    so in ``added_lasting_users``. The lasting figures are null until the second week is over.
     """
-    days = _with_baseline(materialize(_daily_cohorts(until(events, as_of - timedelta(1)))))
+    cohorts = materialize(_daily_cohorts(until(events, as_of - timedelta(1))))
+    days = _with_surprise(_with_baseline(cohorts))
     new, baseline = F.col("new_users"), F.col("baseline")
-    # Square roots give small and large counts the same noise (Anscombe's transform).
-    score = 2 * (F.sqrt(new + 3 / 8) - F.sqrt(baseline + 3 / 8))
-    is_burst = F.ifnull((score >= min_score) & (new >= min_lift * baseline), F.lit(False))
+    stands_out = F.col("surprise") >= min_score * F.col("noise")
+    is_burst = F.ifnull(stands_out & (new >= min_lift * baseline), F.lit(False))
 
     ordinary = ~F.col("is_burst")
     usual_rate = F.try_divide(
@@ -44,7 +46,7 @@ def campaign_impact(
         days.withColumn("is_burst", is_burst)
         .withColumns({"usual_lasting": baseline * F.zeroifnull(usual_rate), "run": run})
         .where("is_burst")
-        .groupBy("source", "run")
+        .groupBy("source", "noise", "run")
         .agg(
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
@@ -64,11 +66,11 @@ def campaign_impact(
         "lasting_users",
         F.round("usual_lasting", 1).alias("baseline_lasting_users"),
         F.round(F.col("lasting_users") - F.col("usual_lasting"), 1).alias("added_lasting_users"),
-        F.round(F.sqrt("usual_lasting"), 1).alias("std_error"),
+        F.round(F.col("noise") * F.sqrt("usual_lasting"), 1).alias("std_error"),
     )
 
 
-def _around(first: int, last: int):
+def _around(first: int, last: int) -> WindowSpec:
     """A source's days within a range of calendar days from the current one."""
     return Window.partitionBy("source").orderBy(F.unix_date("date")).rangeBetween(first, last)
 
@@ -94,19 +96,33 @@ def _with_baseline(cohorts: DataFrame) -> DataFrame:
     were down or had not begun. Days with too little history behind them get no baseline.
     """
     earlier = F.explode(F.sequence(F.col("date") - BASELINE_DAYS, F.col("date")))
-    quiet = cohorts.select("source", earlier.alias("date")).join(cohorts.select("date"), "date", "semi")
+    logged_days = cohorts.select("date")
+    quiet = cohorts.select("source", earlier.alias("date")).join(logged_days, "date", "semi")
     days = (
         cohorts.unionByName(quiet, allowMissingColumns=True)
         .groupBy("source", "date")
         .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in ("new_users", "lasting_users")))
     )
-    against_week = (F.col("new_users") + 1) / (F.percentile("new_users", 0.5).over(_around(-3, 3)) + 1)
+    week_median = F.percentile("new_users", 0.5).over(_around(-3, 3))
     rhythm = F.percentile("against_week", 0.5).over(Window.partitionBy("source", F.weekday("date")))
     before = _around(-BASELINE_DAYS, -1)
     level = F.percentile(F.col("new_users") / F.col("rhythm"), 0.5).over(before)
     has_history = F.count("*").over(before) >= MIN_BASELINE_DAYS
     return (
-        days.withColumn("against_week", against_week)
+        days.withColumn("against_week", (F.col("new_users") + 1) / (week_median + 1))
         .withColumn("rhythm", rhythm)
         .withColumn("baseline", F.when(has_history, level * F.col("rhythm")))
     )
+
+
+def _with_surprise(days: DataFrame) -> DataFrame:
+    """Add each day's distance from its baseline, and how large that is on a source's usual days.
+
+    On the scale of square roots, pure counting noise is 1 for small and large counts alike
+    (Anscombe's transform). A restless source has more; it is measured on the days below the
+    baseline, which no campaign inflates.
+    """
+    surprise = 2 * (F.sqrt(F.col("new_users") + 3 / 8) - F.sqrt(F.col("baseline") + 3 / 8))
+    shortfall = F.when(surprise < 0, -surprise)
+    spread = F.percentile(shortfall, ONE_SIGMA_SHARE).over(Window.partitionBy("source"))
+    return days.withColumns({"surprise": surprise, "noise": F.greatest(spread, F.lit(1.0))})

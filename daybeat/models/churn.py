@@ -22,8 +22,8 @@ def churn_prediction(activity: DataFrame, week: date, training_weeks: int = 10)
     """
     if week.weekday() != 0:
         raise ValueError(f"{week} is not a Monday")
-    weeks = _user_weeks(until(activity, week + timedelta(13)))
-    weeks = materialize(weeks.where(F.col("week").between(week - timedelta(7 * training_weeks), week)))
+    wanted = F.col("week").between(week - timedelta(weeks=training_weeks), week)
+    weeks = materialize(_user_weeks(until(activity, week + timedelta(13))).where(wanted))
     chance = fit_logistic(weeks.where(F.col("week") < week), _features(), F.col("gone"))
     return weeks.where(F.col("week") == week).select(
         "user_id", "active_days", "gone", chance.alias("gone_probability")

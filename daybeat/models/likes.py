@@ -25,11 +25,12 @@ def like_prediction(posts: DataFrame, start: date) -> DataFrame:
     The model learns from earlier pairs, and sees no like from ``start`` on. It weighs the user's
     and the post's past like rates and the user's age; strangers get the overall rate.
     """
+    has_age = F.col("age").between(*PLAUSIBLE_AGES)
     pairs = materialize(
         posts.groupBy("user_id", "post_id")
         .agg(
             F.min(F.when(is_view(), F.col("time"))).alias("view_time"),
-            F.min(F.when(is_view() & F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))).alias("age"),
+            F.min(F.when(is_view() & has_age, F.col("age"))).alias("age"),
             (F.count_if(is_like()) > 0).alias("liked"),
             (F.count_if(is_like() & (F.col("date") < start)) > 0).alias("liked_early"),
         )
@@ -49,7 +50,7 @@ def like_prediction(posts: DataFrame, start: date) -> DataFrame:
         F.zeroifnull("age"),
         F.isnull("age"),
     ]
-    chance = fit_logistic(pairs.where(is_past), features, F.col("liked_early"))
+    chance = fit_logistic(pairs.where(is_past), features, F.col("liked_early"), grid_step=0.1)
     return pairs.where(~is_past).select(
         "user_id", "post_id", "view_time", "liked", chance.alias("like_probability")
     )

@@ -15,18 +15,31 @@ WEIGHT_DECIMALS = 4
 MAX_LOG_ODDS = 12.0
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """Learn the chance of ``outcome``. The expression returned lies strictly between 0 and 1."""
+def fit_logistic(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, grid_step: float | None = None
+) -> Column:
+    """Learn the chance of ``outcome``. The expression returned lies strictly between 0 and 1.
+
+    With few features, a ``grid_step`` counts the examples per cell of a grid that fine, so that
+    the fit iterates over the cells and not over all examples.
+    """
     values = [feature.cast("double") for feature in features]
-    rows = examples.select(outcome.cast("double").alias("label"), F.array(*values).alias("features"))
+    names = [f"feature_{index}" for index in range(len(values))]
+    rows = examples.select(outcome.cast("double"), *values).toDF("label", *names)
+    if grid_step:
+        cells = [(F.rint(F.col(name) / grid_step) * grid_step).alias(name) for name in names]
+        rows = rows.groupBy("label", *cells).count()
+    else:
+        rows = rows.withColumn("count", F.lit(1))
     # One blank example of each outcome keeps the fit defined when history has only one, or none.
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), F.lit([0.0] * len(values))
+        "id", *(F.lit(0.0) for _ in names), F.lit(1)
     )
-    training = rows.union(blanks).withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
+    training = rows.union(blanks).withColumn("features", array_to_vector(F.array(*names)))
+    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
 
     weights = [round(float(weight), WEIGHT_DECIMALS) for weight in model.coefficients]
     terms = (weight * value for weight, value in zip(weights, values, strict=True))
     log_odds = sum(terms, F.lit(round(model.intercept, WEIGHT_DECIMALS)))
-    return 1 / (1 + F.exp(-F.greatest(F.lit(-MAX_LOG_ODDS), F.least(log_odds, F.lit(MAX_LOG_ODDS)))))
+    bounded = F.greatest(F.lit(-MAX_LOG_ODDS), F.least(log_odds, F.lit(MAX_LOG_ODDS)))
+    return 1 / (1 + F.exp(-bounded))

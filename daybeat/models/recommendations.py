@@ -2,12 +2,14 @@
 
 Posts are read for a few days, so a good list has to be timely as well as to the reader's taste.
 Matrix factorization of the likes sorts posts into topics. A *shelf* holds one topic's posts,
-weighted by their likes in the week from one day on. A post's score for a reader is the share of
-their likes in its topic, times the post's share of the shelf for the day of their latest like.
+weighted by their likes in the week from one day on. A post's score for a reader is its weight on
+the shelf for the day of their latest like, times their *taste* for its topic: how much larger its
+share is of their own likes than of everyone's.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
@@ -22,12 +24,11 @@ from daybeat.workspace import materialize, no_rows, shuffle_partitions
 TOPICS = 12
 # What a like adds to the shelf of its own day, and to those of the six days before it.
 DAY_WEIGHTS = [10, 2, 1, 1, 1, 1, 1]
-# Every reader is credited with this many likes spread evenly over the topics.
+# Every reader is credited with this many likes spread over the topics as everyone's are.
 PRIOR_LIKES = 4
 
 # One more shelf, of all posts by their likes of all time, fills lists that would stay short.
 ALL_TIME = date.max
-ALL_TIME_TASTE = 0.01
 SHELF = ["date", "topic"]
 
 LIKES_PER_BLOCK = 5_000_000
@@ -67,7 +68,7 @@ def recommend(likes: DataFrame, readers: DataFrame, top: int = 10, seed: int = 0
     size = likes.count()
     if not size:
         return no_rows(likes.sparkSession, "user_id long, position int, post_id long, score double")
-    topical = look_up(likes, materialize(_post_topics(likes, size, seed)), "post_id")
+    topical = materialize(look_up(likes, _post_topics(likes, size, seed), "post_id"))
     places = F.sequence(F.lit(1), F.col("liked") + top)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
     return (
@@ -76,7 +77,7 @@ def recommend(likes: DataFrame, readers: DataFrame, top: int = 10, seed: int = 0
         .join(materialize(_shelves(topical)), [*SHELF, "place"])
         .join(likes, ["user_id", "post_id"], "anti")
         .groupBy("user_id", "post_id")
-        .agg(F.max(F.col("taste") * F.col("share")).alias("score"))
+        .agg(F.max(F.col("taste") * F.col("weight")).alias("score"))
         .select("user_id", F.row_number().over(best_first).alias("position"), "post_id", "score")
         .where(F.col("position") <= top)
     )
@@ -117,9 +118,11 @@ def _post_topics(likes: DataFrame, size: int, seed: int) -> DataFrame:
 
 def _tastes(likes: DataFrame, readers: DataFrame) -> DataFrame:
     """The shelves that each reader looks at, with their ``taste`` and the posts ``liked`` there."""
+    totals = Counter(dict(likes.groupBy("topic").count().collect()))
+    usual = F.get(F.lit([totals[topic] / totals.total() for topic in range(TOPICS)]), "topic")
+    own = (F.col("liked") + PRIOR_LIKES * usual) / (F.col("counts")[TOPICS] + PRIOR_LIKES)
     per_topic = [F.count_if(F.col("topic") == topic) for topic in range(TOPICS)]
     is_all_time = F.col("topic") == TOPICS
-    share = (F.col("liked") + PRIOR_LIKES / TOPICS) / (F.col("counts")[TOPICS] + PRIOR_LIKES)
     return (
         likes.groupBy("user_id")
         .agg(F.max("date").alias("date"), F.array(*per_topic, F.count("*")).alias("counts"))
@@ -131,13 +134,13 @@ def _tastes(likes: DataFrame, readers: DataFrame) -> DataFrame:
             F.when(is_all_time, ALL_TIME).otherwise(F.col("date")).alias("date"),
             "topic",
             "liked",
-            F.when(is_all_time, ALL_TIME_TASTE).otherwise(share).alias("taste"),
+            F.coalesce(F.try_divide(own, usual), F.lit(1 / totals.total())).alias("taste"),
         )
     )
 
 
 def _shelves(likes: DataFrame) -> DataFrame:
-    """Every post's ``place`` on its shelves, heaviest first, and its ``share`` of their weight.
+    """Every post's ``weight`` and ``place`` on its shelves, heaviest first.
 
     A shelf can hold all posts, so it isn't sorted in one task. Posts are numbered within slices
     of equal weight, and only the sizes of the slices are added up per shelf.
@@ -159,7 +162,6 @@ def _shelves(likes: DataFrame) -> DataFrame:
     )
     slice_key, shelf = [*SHELF, "weight", "shard"], Window.partitionBy(*SHELF)
     ahead = F.sum("count").over(shelf.orderBy(F.desc("weight"), "shard")) - F.col("count")
-    share = F.col("weight") / F.sum(F.col("weight") * F.col("count")).over(shelf)
-    slices = posts.groupBy(*slice_key).count().withColumns({"ahead": ahead, "share": share})
+    slices = posts.groupBy(*slice_key).count().withColumn("ahead", ahead)
     place = F.col("ahead") + F.row_number().over(Window.partitionBy(*slice_key).orderBy("post_id"))
-    return posts.join(slices, slice_key).select(*SHELF, place.alias("place"), "post_id", "share")
+    return posts.join(slices, slice_key).select(*SHELF, place.alias("place"), "post_id", "weight")

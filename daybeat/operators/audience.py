@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from daybeat.functions.numbers import sum_if
 from daybeat.functions.times import days_between
-from daybeat.operators.events import is_message, until, with_first_date, with_whole_product
+from daybeat.operators.events import until, with_first_date
 from daybeat.period import ReportPeriod
+from daybeat.sources.schemas import APPS
+
+# The name under which both apps count together, where a user of both counts once.
+WHOLE_PRODUCT = "all"
+AUDIENCES = [*APPS, WHOLE_PRODUCT]
 
 # The rolling audiences, and how many calendar days each one spans.
 SPANS = {"dau": 1, "wau": 7, "mau": 30}
@@ -76,12 +81,13 @@ def rolling_active_users(activity: DataFrame) -> DataFrame:
     until the user's next one, so days are first counted by the length of that gap, and only the
     counts, never the users, are spread over the following days.
     """
-    longest = max(SPANS.values())
-    visits = Window.partitionBy("app", "user_id").orderBy("date")
-    gap = F.least(F.datediff(F.lead("date").over(visits), "date"), F.lit(longest))
+    visits = Window.partitionBy("user_id", "app").orderBy("date")
+    gap = F.least(F.datediff(F.lead("date").over(visits), "date"), F.lit(max(SPANS.values())))
     gaps = (
-        with_whole_product(activity.select("app", "user_id", "date"))
-        .distinct()
+        _apps_used(activity)
+        .repartition("user_id")
+        .withColumn("app", F.explode(F.array(*(F.when(F.col(app), app) for app in AUDIENCES))))
+        .where(F.isnotnull("app"))
         .withColumn("gap", gap)
         .groupBy("app", "date", "gap")
         .count()
@@ -97,15 +103,14 @@ def rolling_active_users(activity: DataFrame) -> DataFrame:
 
 def app_overlap_daily(activity: DataFrame) -> DataFrame:
     """Each day's users of the feed only, of the messenger only, and of both."""
-    reads, writes = F.col("reads"), F.col("writes")
+    feed, message = F.col("feed"), F.col("message")
     return (
-        activity.groupBy("date", "user_id")
-        .agg(F.bool_or(~is_message()).alias("reads"), F.bool_or(is_message()).alias("writes"))
+        _apps_used(activity)
         .groupBy("date")
         .agg(
-            F.count_if(reads & ~writes).alias("feed_only"),
-            F.count_if(writes & ~reads).alias("message_only"),
-            F.count_if(reads & writes).alias("both_apps"),
+            F.count_if(~message).alias("feed_only"),
+            F.count_if(~feed).alias("message_only"),
+            F.count_if(feed & message).alias("both_apps"),
             F.count("*").alias("users"),
         )
     )
@@ -113,12 +118,19 @@ def app_overlap_daily(activity: DataFrame) -> DataFrame:
 
 def active_days_histogram(activity: DataFrame, as_of: date, days: int = 31) -> DataFrame:
     """How many users were active on one, two or more of the days before ``as_of``."""
-    recent = activity.where(ReportPeriod(as_of, days).covers("date"))
     return (
-        with_whole_product(recent.select("app", "user_id", "date"))
-        .groupBy("app", "user_id")
-        .agg(F.count_distinct("date").cast("int").alias("active_days"))
+        _apps_used(activity.where(ReportPeriod(as_of, days).covers("date")))
+        .groupBy("user_id")
+        .agg(*(F.count_if(app).cast("int").alias(app) for app in AUDIENCES))
+        .unpivot("user_id", AUDIENCES, "app", "active_days")
+        .where(F.col("active_days") > 0)
         .groupBy("app", "active_days")
         .agg(F.count("*").alias("users"))
         .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("app")))
     )
+
+
+def _apps_used(activity: DataFrame) -> DataFrame:
+    """A row per user and active day, with a flag for each audience that they belong to."""
+    flags = [F.bool_or(F.col("app") == app).alias(app) for app in APPS]
+    return activity.groupBy("user_id", "date").agg(*flags, F.lit(True).alias(WHOLE_PRODUCT))

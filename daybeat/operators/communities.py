@@ -31,12 +31,13 @@ def message_communities(
     total = ties.agg(F.sum("strength")).first()[0] or 1
     members = contacts.select("user_id", F.col("user_id").alias("group")).distinct()
     for _ in range(max_passes):
-        moves = materialize(_moves(ties, total, min_share))
-        if moves.isEmpty():
+        wishes = materialize(_wishes(ties, total, min_share))
+        if wishes.isEmpty():
             break
+        moves = materialize(_moves(wishes))
         members = _relabel(members, moves, "group")
-        merged = _relabel(_relabel(ties, moves, "group"), moves, "other")
-        ties = materialize(merged.groupBy("group", "other").agg(F.sum("strength").alias("strength")))
+        merged = _relabel(_relabel(ties, moves, "group"), moves, "other").groupBy("group", "other")
+        ties = materialize(merged.agg(F.sum("strength").alias("strength")))
     return _describe(materialize(members), contacts)
 
 
@@ -62,8 +63,8 @@ def _ties(contacts: DataFrame, circle_contacts: int) -> DataFrame:
     return ties.select("user_id", "contact_id", strength).toDF("group", "other", "strength")
 
 
-def _moves(ties: DataFrame, total: int, min_share: float) -> DataFrame:
-    """The groups that join another in this pass: always a larger one that itself stays put."""
+def _wishes(ties: DataFrame, total: int, min_share: float) -> DataFrame:
+    """Each group's best partner, if that is the larger of the two; so wishes never form a loop."""
     volumes = ties.groupBy("group").agg(F.sum("strength").alias("volume"))
     strong = look_up(ties.where(F.col("group") != F.col("other")), volumes, "group").where(
         F.col("strength") >= min_share * F.col("volume")
@@ -75,7 +76,7 @@ def _moves(ties: DataFrame, total: int, min_share: float) -> DataFrame:
         for volume, name in [("volume", "group"), ("other_volume", "other")]
     )
     choice = F.struct(gain, other_size, "other", (other_size > own_size).alias("is_larger"))
-    wishes = (
+    return (
         look_up(strong, volumes.toDF("other", "other_volume"), "other")
         .where(gain > 0)
         .groupBy("group")
@@ -83,7 +84,15 @@ def _moves(ties: DataFrame, total: int, min_share: float) -> DataFrame:
         .where("best.is_larger")
         .select("group", F.col("best.other").alias("target"))
     )
-    return look_up(wishes, wishes.select(F.col("group").alias("target")), "target", "anti")
+
+
+def _moves(wishes: DataFrame) -> DataFrame:
+    """Follow each wish for up to two steps, and grant it if it ends at a group that stays put."""
+    onward = wishes.toDF("target", "beyond")
+    followed = look_up(wishes, onward, "target", "left").select(
+        "group", F.coalesce("beyond", "target").alias("target")
+    )
+    return look_up(followed, onward, "target", "anti")
 
 
 def _relabel(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
@@ -95,7 +104,7 @@ def _describe(members: DataFrame, contacts: DataFrame) -> DataFrame:
     circles = members.groupBy("group").agg(
         F.min("user_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    contact_groups = members.select(F.col("user_id").alias("contact_id"), F.col("group").alias("other"))
+    contact_groups = members.withColumnsRenamed({"user_id": "contact_id", "group": "other"})
     traffic = (
         look_up(look_up(contacts, contact_groups, "contact_id"), members, "user_id")
         .groupBy("user_id", "group")

@@ -100,9 +100,12 @@ def _one_row(table: DataFrame, key: str, values: list[str]) -> DataFrame:
 
 
 def _lines(figures: DataFrame, report: str, template: str, wording: Wording) -> DataFrame:
-    printed = {name: _printed(name, kind, wording) for name, kind in figures.dtypes}
-    lines = F.array(*(fill(line, printed) for line in template.splitlines()))
-    return figures.select("as_of", F.posexplode(lines).alias("offset", "text")).select(
+    printed = {
+        name: _printed(name, kind, wording) for name, kind in figures.dtypes if name != "as_of"
+    }
+    lines = F.posexplode(F.array(*(fill(line, printed) for line in template.splitlines())))
+    numbered = figures.withColumns(printed).select("as_of", lines.alias("offset", "text"))
+    return numbered.select(
         "as_of", F.lit(report).alias("report"), (F.col("offset") + 1).alias("line_no"), "text"
     )
 

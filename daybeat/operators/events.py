@@ -7,12 +7,14 @@ or events, which are a rollup that has not been summed yet.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeat.functions.times import day_of
+from daybeat.period import ReportPeriod
+from daybeat.workspace import materialize
 
 ROLLUP_KEY = ["app", "date", "user_id", "source", "action"]
 
@@ -66,16 +68,29 @@ def until(activity: DataFrame, as_of: date) -> DataFrame:
     return activity.where(F.col("date") <= as_of)
 
 
+def compared_days(days: DataFrame, as_of: date) -> tuple[date, DataFrame]:
+    """The latest reported day that has rows, and the rows of it and of the day a week before.
+
+    These are all that a week-over-week figure needs. The latest day is nearly always yesterday, so
+    that is tried first, and the other days are searched only if it turns out empty.
+    """
+
+    def week_apart(day: date) -> DataFrame:
+        return days.where((F.col("date") == day) | (F.col("date") == day - timedelta(7)))
+
+    period = ReportPeriod(as_of)
+    usual = materialize(week_apart(period.last_day))
+    if not usual.where(F.col("date") == period.last_day).isEmpty():
+        return period.last_day, usual
+    latest = days.where(period.covers("date")).agg(F.max("date")).first()[0] or period.last_day
+    return latest, week_apart(latest)
+
+
 def daily_rollup(activity: DataFrame) -> DataFrame:
     """Events per app, day, user, source and action: enough for every audience metric."""
     return activity.groupBy(*ROLLUP_KEY).agg(F.sum("events").alias("events"))
 
 
-def with_whole_product(activity: DataFrame) -> DataFrame:
-    """Repeat every row under the app ``all``, which stands for both apps together."""
-    return activity.withColumn("app", F.explode(F.array("app", F.lit("all"))))
-
-
 def with_first_date(days: DataFrame, *entity: str, name: str = "first_date") -> DataFrame:
     """Attach each entity's earliest ``date``.
 

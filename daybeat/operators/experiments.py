@@ -1,4 +1,4 @@
-"""Like rates of experiment groups. The unit is the user, since a user's views aren't independent."""
+"""Like rates of experiment groups. The unit is the user, whose views aren't independent."""
 
 from __future__ import annotations
 

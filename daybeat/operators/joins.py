@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from daybeat.workspace import shuffle_partitions
 
@@ -17,3 +18,23 @@ def look_up(
     ``coalesce``, which moves no rows, makes Spark plan one.
     """
     return facts.join(table.coalesce(max(shuffle_partitions(facts.sparkSession), 2)), key, how)
+
+
+def matching(history: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    While the batch's keys are small enough for Spark to broadcast, the table is not shuffled.
+    """
+    return look_up(history, batch.select(*key).distinct(), list(key), "semi")
+
+
+def with_group_size(members: DataFrame, member: str, group: str, name: str) -> DataFrame:
+    """Attach the size of each member's group, where one group may hold nearly everyone.
+
+    Members are counted and joined in salted slices, and only the slices are summed per group.
+    """
+    salts = F.lit(shuffle_partitions(members.sparkSession))
+    salted = members.withColumn("salt", F.pmod(F.xxhash64(member), salts))
+    size = F.sum("count").over(Window.partitionBy(group))
+    slices = salted.groupBy(group, "salt").count().withColumn(name, size)
+    return salted.join(slices, [group, "salt"]).select(*members.columns, name)

@@ -52,6 +52,7 @@ def weekly_lifecycle(activity: DataFrame, period: ReportPeriod) -> DataFrame:
     return (
         period.spread(arrivals)
         .where(F.col("date") <= F.col("as_of"))
+        .repartition("as_of")  # a few rows per calendar day; no later step shuffles them again
         .select("as_of", "app", F.inline(F.array(*rows)))
         .where(F.col("current_week") <= F.col("as_of"))
         .groupBy("as_of", "app", "current_week", previous_week(), "status")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.operators.events import is_message
-from daybeat.operators.joins import look_up
+from daybeat.operators.joins import look_up, with_group_size
 from daybeat.workspace import iterate, materialize
 
 RANK_STEPS_PER_PASS = 7
@@ -23,12 +23,6 @@ def linked_users(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("user_id", "receiver_id")).alias("user_id")).distinct()
 
 
-def with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
-    """Attach the size of each member's group. A window would put the largest one in one task."""
-    sizes = members.groupBy(group).agg(F.count("*").alias(name))
-    return look_up(members, sizes, group).select(*members.columns, name)
-
-
 def message_components(messages: DataFrame) -> DataFrame:
     """Each user's connected component, named after its lowest user id.
 
@@ -47,7 +41,7 @@ def message_components(messages: DataFrame) -> DataFrame:
         .join(stars.withColumnRenamed("high", "user_id"), "user_id", "left")
         .select("user_id", F.coalesce("low", "user_id").alias("component_id"))
     )
-    return with_group_size(members, "component_id", "component_size")
+    return with_group_size(members, "user_id", "component_id", "component_size")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -138,7 +132,7 @@ def invite_chains(events: DataFrame) -> DataFrame:
         inviter.isNotNull().alias("climbing"),
     )
     chains = iterate(materialize(users), _climb, F.col("climbing"))
-    return with_group_size(chains.drop("climbing"), "root_id", "tree_size")
+    return with_group_size(chains.drop("climbing"), "user_id", "root_id", "tree_size")
 
 
 def _climb(users: DataFrame) -> DataFrame:

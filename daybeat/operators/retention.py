@@ -17,7 +17,7 @@ POINTS = 10_000
 
 
 def mean_points(share: str) -> Column:
-    """Aggregate: the mean of four-decimal shares, in whole points so that no row order shifts it."""
+    """Aggregate: the mean of four-decimal shares, in whole points so that it is summed exactly."""
     return F.avg(F.rint(F.col(share) * POINTS))
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeat.functions.numbers import sum_if
-from daybeat.operators.events import is_message
-from daybeat.period import ReportPeriod
+from daybeat.operators.events import compared_days, is_message
 
 ATTRIBUTES = ["source", "os", "country"]
 PLACE_AND_SYSTEM = ["country", "city", "os"]
@@ -64,23 +63,15 @@ def dau_segment_cube(events: DataFrame) -> DataFrame:
 
 
 def dau_change_drivers(events: DataFrame, as_of: date, top: int = 20) -> DataFrame:
-    """Per app, the places and systems whose users changed most against a week before.
-
-    The latest reported day is looked up first, so that the wide scan reads only two days.
-    """
-    period = ReportPeriod(as_of)
-    reported = events.where(period.covers("date"))
-    last_day = reported.agg(F.max("date")).first()[0] or period.last_day
-    week_ago = last_day - timedelta(7)
+    """Per app, the places and systems whose users changed most against a week before."""
+    visits = events.select("app", *PLACE_AND_SYSTEM, "date", "user_id").distinct()
+    last_day, compared = compared_days(visits, as_of)
     ranking = Window.partitionBy("app").orderBy(F.abs("change").desc(), *PLACE_AND_SYSTEM)
     return (
-        reported.where((F.col("date") == last_day) | (F.col("date") == week_ago))
-        .select("app", *PLACE_AND_SYSTEM, "date", "user_id")
-        .distinct()
-        .groupBy("app", *PLACE_AND_SYSTEM)
+        compared.groupBy("app", *PLACE_AND_SYSTEM)
         .agg(
             F.count_if(F.col("date") == last_day).alias("users"),
-            F.count_if(F.col("date") == week_ago).alias("users_week_ago"),
+            F.count_if(F.col("date") < last_day).alias("users_week_ago"),
         )
         .withColumn("change", F.col("users") - F.col("users_week_ago"))
         .where(F.col("change") != 0)

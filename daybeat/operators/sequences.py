@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybeat.functions.times import day_of, hour_of, seconds_between, slot_of
 from daybeat.operators.events import is_like, is_message, is_view
+from daybeat.workspace import materialize
 
 SESSION_GAP_MINUTES = 30
 SESSION_BOUNDS = ["user_id", "start_time", "end_time"]
@@ -113,7 +114,7 @@ def automated_accounts(events: DataFrame, seconds: int = 60, min_events: int = 2
     burst = F.expr(running_total.format(frame="")) - F.zeroifnull(
         F.expr(running_total.format(frame=expired))
     )
-    return (
+    users = materialize(
         events.groupBy("user_id", "time")
         .count()
         .select("*", F.posexplode(F.array_distinct(hours)).alias("lent", "hour"))
@@ -127,9 +128,9 @@ def automated_accounts(events: DataFrame, seconds: int = 60, min_events: int = 2
             F.max_by("time", "burst").alias("peak_time"),
             F.sum("events").alias("events"),
         )
-        .where(F.isnotnull("peak_events"))
-        .withColumn("event_share", F.col("events") / events.groupBy().count().scalar())
     )
+    share = F.col("events") / users.agg(F.sum("events")).scalar()
+    return users.where(F.isnotnull("peak_events")).withColumn("event_share", share)
 
 
 def message_conversations(messages: DataFrame) -> DataFrame:

@@ -87,15 +87,15 @@ def _with_prolific_likers(
         .na.fill(0)
     )
     shared = F.col("shared_likers")
-    candidates = (
-        pairs.unionByName(_prolific_pairs(prolific, limits, top, min_shared))
+    candidates = pairs.unionByName(_prolific_pairs(prolific, limits, top, min_shared))
+    at_most = F.least(shared + F.col("prolific"), "related_likers")
+    hopeful = materialize(
+        look_up(candidates, limits, "post_id", "left")
+        .na.fill(0)
+        .where((at_most >= min_shared) & (_jaccard(at_most) >= F.col("bar")))
         .groupBy(*PAIR)
         .agg(F.max(shared).alias("shared_likers"))
     )
-    at_most = F.least(shared + F.col("prolific"), "related_likers")
-    hopeful = look_up(candidates, limits, "post_id", "left").na.fill(0)
-    hopeful = hopeful.where((at_most >= min_shared) & (_jaccard(at_most) >= F.col("bar")))
-
     also_liked = prolific.select(F.col("post_id").alias("related_post_id"), "user_id")
     matches = (
         hopeful.join(prolific.select("post_id", "user_id"), "post_id")
@@ -127,7 +127,8 @@ def _prolific_pairs(prolific: DataFrame, limits: DataFrame, top: int, min_shared
     stand_ins = (
         deep.withColumn("place", F.row_number().over(smallest_first))
         .where(F.col("place") <= top + 1)
-        .select("user_id", *(F.col(c).alias(f"related_{c}") for c in ("post_id", "likers", "depth")))
+        .select("user_id", "post_id", "likers", "depth")
+        .toDF("user_id", "related_post_id", "related_likers", "related_depth")
     )
     seekers = deep.join(limits, "post_id").where(F.col("depth") / F.col("likers") >= F.col("bar"))
     return (

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.functions.times import week_of
-from daybeat.operators.audience import SPANS
-from daybeat.operators.events import until, with_whole_product
+from daybeat.operators.audience import SPANS, WHOLE_PRODUCT
+from daybeat.operators.events import until
 
 # Sketch sizes as powers of two. The standard errors are 0.8% and 0.4%.
 DAILY_SKETCH_BITS = 14
@@ -33,7 +33,7 @@ def approx_active_users(sketches: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("users"))))
 
     return (
-        with_whole_product(sketches)
+        sketches.withColumn("app", F.explode(F.array("app", F.lit(WHOLE_PRODUCT))))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(SPANS.values()) - 1))))
         .groupBy("app", F.date_add("date", "age").alias("date"))
         .agg(*(audience(days).alias(name) for name, days in SPANS.items()))

@@ -56,7 +56,8 @@ class ReportPeriod:
 
     def spread(self, summary: DataFrame) -> DataFrame:
         """Give every report date its own copy of an already aggregated table."""
-        return summary.select(F.explode(F.lit(self.dates)).alias("as_of"), "*")
+        dates = ", ".join(f"DATE '{day}'" for day in self.dates)
+        return summary.selectExpr(f"explode(array({dates})) AS as_of", "*")
 
     def windows(self, summary: DataFrame, column: str) -> DataFrame:
         """Give every report date the rows whose ``column`` lies in its own daily series."""

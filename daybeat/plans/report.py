@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybeat.functions.times import week_of
 from daybeat.operators import (
     audience,
     charts,
@@ -49,14 +50,15 @@ class Report:
         Later stages read what earlier ones published, so nothing is computed twice and a digest
         always agrees with the tables beside it.
         """
-
-        def publish_table(name: str) -> None:
-            self._tables[name] = store.publish(name, self[name], self.period.dates)
-
         for stage in (METRICS, SUMMARIES, DIGESTS):
-            concurrently(store.spark, publish_table, stage)
+            concurrently(store.spark, lambda name: self.publish_table(name, store), stage)
         return self._row_counts()
 
+    def publish_table(self, name: str, store: ReportStore) -> DataFrame:
+        """Replace the period's dates in one table, and from now on use what was published."""
+        self._tables[name] = store.publish(name, self[name], self.period.dates)
+        return self[name]
+
     def _row_counts(self) -> DataFrame:
         nothing = self.period.frame(self.activity.sparkSession).select(
             "as_of", F.explode(F.lit(list(TABLES))).alias("table_name"), F.lit(0).alias("row_count")
@@ -137,12 +139,24 @@ def open_report(
     The rollup is partitioned by user, so no metric shuffles user-level rows again. Even the
     busiest account has only a row per day, source and action in it.
     """
-    known = events.until(events.stack(feed, messages), period.latest)
-    with cached(events.daily_rollup(known).repartition("user_id")) as rollup:
+    activity = _relevant(events.stack(feed, messages), period)
+    with cached(events.daily_rollup(activity).repartition("user_id")) as rollup:
         rollup.count()
         yield Report(rollup, events.post_events(feed), period, wording, legends)
 
 
+def _relevant(activity: DataFrame, period: ReportPeriod) -> DataFrame:
+    """Of the time before its own days, the report needs only who used which app in which week."""
+    recent = F.col("date") >= min(period.first_day, period.first_cohort)
+    return events.until(activity, period.latest).withColumns(
+        {
+            "date": F.when(recent, F.col("date")).otherwise(week_of("date")),
+            "source": F.when(recent, F.col("source")),
+            "action": F.when(recent, F.col("action")),
+        }
+    )
+
+
 def publish_report(
     feed: DataFrame, messages: DataFrame, period: ReportPeriod, store: ReportStore
 ) -> DataFrame:

@@ -12,7 +12,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch or graph pass generates more classes than the default 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state is never expired, so it has to live on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column dominates the time to build large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,15 +13,15 @@ from pyspark.sql.types import StructType
 
 from daybeat.sinks.folders import Folder
 from daybeat.sinks.partitions import (
+    PartitionValue,
     partition_values,
     read_partitions,
     read_stored,
     replace_partitions,
+    stored_partitions,
 )
 from daybeat.workspace import cached
 
-Combine = Callable[[DataFrame], DataFrame]
-
 
 class Partitioning(NamedTuple):
     """A partition column, its type, and how to derive it from a row.
@@ -40,17 +40,13 @@ def monthly(column: str) -> Partitioning:
     return Partitioning("month", "date", F.trunc(F.col(column).cast("date"), "month"))
 
 
-def summed(*counts: str) -> Combine:
-    """Add up counts over all other columns; a row whose counts fall to zero disappears."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*(column for column in rows.columns if column not in counts))
-            .agg(*(F.sum(count).alias(count) for count in counts))
-            .where(reduce(operator.or_, (F.col(count) != 0 for count in counts)))
-        )
-
-    return combine
+def add_up(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Sum the counts over all other columns; a row whose counts fall to zero disappears."""
+    return (
+        rows.groupBy(*(column for column in rows.columns if column not in counts))
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .where(reduce(operator.or_, (F.col(count) != 0 for count in counts)))
+    )
 
 
 class MergedTable:
@@ -67,7 +63,7 @@ class MergedTable:
         path: str,
         schema: str,
         partitioning: Partitioning,
-        combine: Combine,
+        combine: Callable[[DataFrame], DataFrame],
     ):
         self.spark = spark
         self.path = path
@@ -104,7 +100,8 @@ class MergedTable:
         self._replace(self.spark.read.schema(self._schema).parquet(staging), touched)
         self._progress.mark(f"{batch_id}.done")
 
-    def _replace(self, rows: DataFrame, partitions: list) -> None:
+    def _replace(self, rows: DataFrame, touched: list[PartitionValue]) -> None:
         name, value = self._partitioning.name, self._partitioning.value
         placed = rows.withColumn(name, value).hint("rebalance", name)
-        replace_partitions(placed, self.path, name, partitions)
+        outdated = stored_partitions(self.spark, self.path, name, touched)
+        replace_partitions(placed, self.path, name, outdated)

@@ -67,13 +67,20 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_partitions(
+    spark: SparkSession, path: str, column: str, values: Collection[PartitionValue]
+) -> list[PartitionValue]:
+    """Those of the values for which a table has a partition."""
+    names = set(Folder(spark, path).names(f"{column}=*"))
+    return [value for value in values if f"{column}={value}" in names]
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: str, column: str, values: Collection[PartitionValue]
 ) -> DataFrame:
     """Read those of the given partitions that exist, without listing the files of any other."""
-    wanted = {f"{column}={value}" for value in values}
-    found = sorted(wanted.intersection(Folder(spark, path).names(f"{column}=*")))
+    found = stored_partitions(spark, path, column, values)
     if not found:
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*(f"{path}/{name}" for name in found))
+    return reader.parquet(*(f"{path}/{column}={value}" for value in found))

@@ -20,9 +20,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeat.sources.schemas import FEED, MESSAGES, Layout
+from daybeat.sources.schemas import FEED, MESSAGES
 
 LINE_COLUMNS = ["line_id", "file_name", "raw_line"]
+INTEGER_TYPES = ("int", "bigint")
 
 # One RFC 4180 field. The quantifiers are possessive, so matching is linear in the line's length.
 CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
@@ -34,16 +35,16 @@ DAY_FIRST_TIME = r"\A(\d\d)/(\d\d)/(\d\d) (\d\d:\d\d)\z"
 def parse_feed_export(lines: DataFrame) -> DataFrame:
     """Parse comma-separated feed lines, whose times are day-first or year-first."""
     line = F.col("raw_line")
-    record = F.concat(F.lit(","), line)
-    whole = record.rlike(rf"\A(?:,(?:{CSV_FIELD})){{{len(FEED.columns)}}}\z")
-    split = lines.withColumn(
-        "fields", F.when(whole, F.regexp_extract_all(record, F.lit(f",({CSV_FIELD})")))
-    )
-    found = {column: _unquote(F.get("fields", index)) for index, column in enumerate(FEED.columns)}
-    texts = {column: F.col(column) for column in FEED.columns}
-    texts["time"] = F.regexp_replace("time", DAY_FIRST_TIME, "20$3-$2-$1 $4:00")
-    problem = F.when(line.startswith("user_id,"), "skipped").when(F.isnull("fields"), "malformed")
-    return _judge(split.withColumns({**found, "problem": problem}), FEED, texts)
+    found = {
+        column: F.nullif(F.get("fields", index), F.lit(""))
+        for index, column in enumerate(FEED.columns)
+    }
+    typed = {column: _from_text(F.col(column), kind) for column, kind in FEED.types.items()}
+    typed["time"] = _time(F.regexp_replace("time", DAY_FIRST_TIME, "20$3-$2-$1 $4:00"))
+    whole = F.size("fields").eqNullSafe(len(FEED.columns))
+    problem = F.when(line.startswith("user_id,"), "skipped").when(~whole, "malformed")
+    split = lines.withColumn("fields", _csv_fields(line))
+    return _judge(split.withColumns({**found, "problem": problem}), typed)
 
 
 def parse_message_export(lines: DataFrame) -> DataFrame:
@@ -51,40 +52,50 @@ def parse_message_export(lines: DataFrame) -> DataFrame:
     # The line is parsed as the first item of an array whose second item is the line's own hash.
     # That hash ends up in second place only if the line is exactly one value.
     line = F.col("raw_line")
-    seal = F.md5(line)
-    parsed = lines.withColumn(
-        "items", F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), seal, F.lit('"]')))
+    seal = F.xxhash64(line)
+    items = F.try_parse_json(F.format_string("[%s,%s]", line, seal))
+    whole = F.try_variant_get("items", "$[1]", "bigint").eqNullSafe(seal) & line.rlike(r"\A\s*\{")
+
+    found = {name: F.try_variant_get("items", f"$[0].{name}", "variant") for name in MESSAGES.types}
+    filled = {name: F.when(~F.is_variant_null(name), F.col(name)) for name in found}
+    typed = {column: _from_json(F.col(column), kind) for column, kind in MESSAGES.types.items()}
+    parsed = lines.withColumn("items", items).withColumns(
+        {**found, "problem": F.when(~whole, "malformed")}
     )
-    whole = F.try_variant_get("items", "$[1]", "string").eqNullSafe(seal) & line.rlike(r"\A\s*\{")
-    found, texts = {}, {}
-    for column, kind in MESSAGES.types.items():
-        value = F.try_variant_get("items", f"$[0].{column}", "variant")
-        found[column] = F.when(~F.is_variant_null(value), value)
-        json_type = "BIGINT" if kind in ("int", "bigint") else "STRING"
-        texts[column] = F.when(
-            F.schema_of_variant(F.col(column)) == json_type, F.col(column).cast("string")
-        )
-    problem = F.when(~whole, "malformed")
-    return _judge(parsed.withColumns({**found, "problem": problem}), MESSAGES, texts)
+    return _judge(parsed.withColumns(filled), typed)
+
+
+def _csv_fields(line: Column) -> Column:
+    """A line's fields without their quotes; null if a quoted field doesn't end properly."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    record = F.concat(F.lit(","), line)
+    fields = F.transform(F.regexp_extract_all(record, F.lit(f",({CSV_FIELD})")), unquote)
+    well_quoted = record.rlike(rf"\A(?:,(?:{CSV_FIELD}))*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
+
+
+def _from_text(text: Column, kind: str) -> Column:
+    return F.when(text.rlike(INTEGER), text.try_cast(kind)) if kind in INTEGER_TYPES else text
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+def _from_json(value: Column, kind: str) -> Column:
+    if kind in INTEGER_TYPES:
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint").try_cast(kind))
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return text if kind == "string" else _time(text)
 
 
-def _typed(text: Column, kind: str) -> Column:
-    """Text as a value of the given type; null unless it is written exactly as one."""
-    if kind == "string":
-        return text
-    form = YEAR_FIRST_TIME if kind == "timestamp_ntz" else INTEGER
-    return F.when(text.rlike(form), text.try_cast(kind))
+def _time(text: Column) -> Column:
+    return F.regexp_substr(text, F.lit(YEAR_FIRST_TIME)).try_cast("timestamp_ntz")
 
 
-def _judge(found: DataFrame, layout: Layout, texts: Mapping[str, Column]) -> DataFrame:
-    """Type the values that were ``found`` on each line, and give the line its status."""
-    typed = F.struct(*(_typed(texts[c], kind).alias(c) for c, kind in layout.types.items()))
-    lost = [F.isnotnull(column) & F.isnull(f"typed.{column}") for column in layout.columns]
+def _judge(found: DataFrame, typed: Mapping[str, Column]) -> DataFrame:
+    """Give each line its status. A value that was found but is null once ``typed`` is bad."""
+    lost = [F.isnotnull(column) & F.isnull(f"typed_{column}") for column in typed]
     status = (
         F.when(F.isnull("raw_line") | (F.col("raw_line") == ""), "skipped")
         .when(F.isnotnull("problem"), F.col("problem"))
@@ -94,11 +105,11 @@ def _judge(found: DataFrame, layout: Layout, texts: Mapping[str, Column]) -> Dat
     )
     is_ok = F.col("status") == "ok"
     return (
-        found.withColumn("typed", typed)
+        found.withColumns({f"typed_{column}": value for column, value in typed.items()})
         .withColumn("status", status)
         .select(
             *LINE_COLUMNS,
             "status",
-            *(F.when(is_ok, F.col(f"typed.{column}")).alias(column) for column in layout.columns),
+            *(F.when(is_ok, F.col(f"typed_{column}")).alias(column) for column in typed),
         )
     )

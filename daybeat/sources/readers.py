@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from daybeat.sources.schemas import Layout
 
+CSV_OPTIONS = {"header": "true", "escape": '"'}
+
 
 def read_files(
     spark: SparkSession,
@@ -21,9 +23,10 @@ def read_files(
     guess. With ``stored_by_day`` the table's ``date`` partition column is kept, and the metrics
     filter on it to skip whole days.
     """
-    as_text = {"csv": {"header": "true", "escape": '"'}, "json": {"primitivesAsString": "true"}}
-    reader = spark.read.format(file_format).options(**{**as_text.get(file_format, {}), **options})
-    return _conform(reader.load(path), layout, stored_by_day)
+    defaults = CSV_OPTIONS if file_format == "csv" else {}
+    reader = spark.read.format(file_format).options(**{**defaults, **options})
+    rows = _json_lines(reader, layout, path) if file_format == "json" else reader.load(path)
+    return _conform(rows, layout, stored_by_day)
 
 
 def read_catalog(
@@ -41,5 +44,13 @@ def read_stream(
     return reader.options(recursiveFileLookup="true", **options).load(path)
 
 
+def _json_lines(reader: DataFrameReader, layout: Layout, path: str) -> DataFrame:
+    """JSON has no header, so a column exists if any line fills it; the search ends at the first."""
+    rows = reader.schema(", ".join(f"`{column}` string" for column in layout.columns)).load(path)
+    if not rows.isEmpty():
+        layout.check([name for name in layout.required if not rows.dropna(subset=name).isEmpty()])
+    return rows
+
+
 def _conform(rows: DataFrame, layout: Layout, stored_by_day: bool) -> DataFrame:
     return layout.conform(rows, "date") if stored_by_day else layout.conform(rows)

@@ -4,117 +4,111 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybeat.functions.times import week_of
 from daybeat.operators.events import is_like, is_message, is_view, stack, until
-from daybeat.operators.lifecycle import previous_week
-from daybeat.sinks.merged import MergedTable, monthly, summed
+from daybeat.operators.lifecycle import STATUSES, previous_week
 from daybeat.sources.schemas import FEED, MESSAGES
-from daybeat.streaming.live import LiveTable
+from daybeat.streaming.live import LiveCounts
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Stamp rows with their micro-batch. Spark repeats a batch with the time it first gave it."""
+    return stream.withColumn("batch_time", F.current_timestamp())
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation combines them
-    before the shuffle, and a row is new while its first and its latest batch are the same.
+
+def seen_earlier(matches: Column) -> Column:
+    """Streaming aggregate: whether a matching row came in a batch other than the current one.
+
+    This tells new keys from known ones, as ``dropDuplicates`` would. But that sends every row of a
+    busy key to one task, while an aggregate combines them before the shuffle.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-        .drop("is_first")
-    )
+    stamp, now = F.when(matches, F.col("batch_time")), F.current_timestamp()
+    return F.ifnull((F.min(stamp) != now) | (F.max(stamp) != now), F.lit(False))
 
 
-class LiveDailyUsers(LiveTable):
+class LiveDailyUsers(LiveCounts):
     """Exact active users per day and app."""
 
-    sources = (FEED, MESSAGES)
+    SOURCES = (FEED, MESSAGES)
     SCHEMA = "date date, app string, users bigint"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = MergedTable(
-            spark, f"{folder}/result", self.SCHEMA, monthly("date"), summed("users")
-        )
+    DATED_BY = "date"
+    COUNTS = ("users",)
 
     def prepare(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
-        return first_arrivals(stack(feed, messages).select("date", "app", "user_id"))
+        return (
+            with_batch_time(stack(feed, messages))
+            .groupBy("date", "app", "user_id")
+            .agg(seen_earlier(F.lit(True)).alias("counted"))
+            .where(~F.col("counted"))
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.merge(batch.groupBy("date", "app").agg(F.count("*").alias("users")), batch_id)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
-class LiveLifecycle(LiveTable):
+class LiveLifecycle(LiveCounts):
     """New, retained and gone users per app and week, up to ``as_of`` if one is given.
 
-    A week's statuses follow from three audiences that can only grow: its own, the previous week's,
-    and that of either week. So no user's history is looked up, and the order of events is free:
-
-        new = either - previous      retained = own + previous - either      gone = own - either
+    An event bears on its user's status in its own week and in the next. For each of those the
+    state knows which of the two weeks were active before this batch and after it, so the old
+    status is taken back and the new one added without looking up any history.
     """
 
-    sources = (FEED, MESSAGES)
+    SOURCES = (FEED, MESSAGES)
     SCHEMA = "app string, current_week date, previous_week date, status string, users bigint"
+    DATED_BY = "current_week"
+    COUNTS = ("users",)
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date = date.max):
         super().__init__(spark, folder)
         self.as_of = as_of
-        self._table = MergedTable(
-            spark, f"{folder}/result", self.SCHEMA, monthly("current_week"), summed("users")
-        )
 
     def prepare(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
-        audiences = [
-            F.struct(F.lit(name).alias("audience"), (week_of("date") + days).alias("current_week"))
-            for name, days in [("own", 0), ("either", 0), ("previous", 7), ("either", 7)]
-        ]
-        return first_arrivals(
-            until(stack(feed, messages), self.as_of)
-            .select("app", "user_id", F.inline(F.array(*audiences)))
+        def status(active: Column, before: Column) -> Column:
+            return F.when(active & before, "retained").when(active, "new").when(before, "gone")
+
+        weeks = F.posexplode(F.array(week_of("date"), week_of("date") + 7))
+        own, previous = F.col("weeks_back") == 0, F.col("weeks_back") == 1
+        return (
+            with_batch_time(until(stack(feed, messages), self.as_of))
+            .select("app", "user_id", "batch_time", weeks.alias("weeks_back", "current_week"))
             .where(F.col("current_week") <= self.as_of)
+            .groupBy("app", "user_id", "current_week")
+            .agg(
+                status(seen_earlier(own), seen_earlier(previous)).alias("was"),
+                status(F.bool_or(own), F.bool_or(previous)).alias("now"),
+            )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        own, previous, either = (
-            F.count_if(F.col("audience") == name) for name in ("own", "previous", "either")
-        )
+        def gain(status: str) -> Column:
+            return F.count_if(F.col("now") == status) - F.count_if(F.col("was") == status)
+
         changes = (
             batch.groupBy("app", "current_week", previous_week())
             .agg(
-                (either - previous).alias("new"),
-                (own + previous - either).alias("retained"),
-                (own - either).alias("gone"),
+                gain("new").alias("new"),
+                gain("retained").alias("retained"),
+                (-gain("gone")).alias("gone"),
             )
-            .unpivot(["app", "current_week", "previous_week"], None, "status", "users")
+            .unpivot(["app", "current_week", "previous_week"], STATUSES, "status", "users")
         )
         self._table.merge(changes, batch_id)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-
-class LiveActivity(LiveTable):
+class LiveActivity(LiveCounts):
     """Views, likes, messages and the like rate of the last hour, for every quarter of an hour."""
 
-    sources = (FEED, MESSAGES)
+    SOURCES = (FEED, MESSAGES)
     SCHEMA = (
         "window_start timestamp_ntz, window_end timestamp_ntz, events bigint, views bigint,"
         " likes bigint, messages bigint, like_rate double"
     )
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = MergedTable(
-            spark, f"{folder}/result", self.SCHEMA, monthly("window_start"), self._latest
-        )
+    DATED_BY = "window_start"
+    COUNTS = ("events", "views", "likes", "messages")
 
     def prepare(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         return (
@@ -133,14 +127,10 @@ class LiveActivity(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.merge(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    @staticmethod
-    def _latest(spans: DataFrame) -> DataFrame:
-        """Counts only grow, so the greatest version of a span is its latest."""
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """A batch brings a span's totals, not its gains. They only grow, so the greatest win."""
         return (
-            spans.groupBy("window_start", "window_end")
-            .agg(*(F.max(count).alias(count) for count in ("events", "views", "likes", "messages")))
+            rows.groupBy("window_start", "window_end")
+            .agg(*(F.max(count).alias(count) for count in self.COUNTS))
             .withColumn("like_rate", F.try_divide("likes", "views"))
         )

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from daybeat.operators.deliveries import delivered_events
 from daybeat.plans.late_events import StoredLogs
 from daybeat.sinks.ledger import DeliveryLedger
-from daybeat.sinks.merged import MergedTable, monthly, summed
 from daybeat.sources.schemas import DELIVERIES
-from daybeat.streaming.live import LiveTable
+from daybeat.streaming.live import LiveCounts, LiveTable
 
 # A day's report first runs at 11:00 on the next day.
 REPORT_DEADLINE = timedelta(days=1, hours=11)
@@ -21,7 +20,7 @@ REPORT_DEADLINE = timedelta(days=1, hours=11)
 class LiveIngest(LiveTable):
     """Writes each event once: to its app's log if it is usable, else to the quarantine."""
 
-    sources = (DELIVERIES,)
+    SOURCES = (DELIVERIES,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -39,16 +38,16 @@ class LiveIngest(LiveTable):
         return self.logs.deliveries().select(*receipt, *event)
 
 
-class LiveDailyActions(LiveTable):
+class LiveDailyActions(LiveCounts):
     """Uploaded actions per day, split by whether they came in time for that day's report."""
 
-    sources = (DELIVERIES,)
+    SOURCES = (DELIVERIES,)
     SCHEMA = "date date, action string, total_actions bigint, on_time bigint, late bigint"
+    DATED_BY = "date"
+    COUNTS = ("total_actions", "on_time", "late")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = summed("total_actions", "on_time", "late")
-        self._table = MergedTable(spark, f"{folder}/result", self.SCHEMA, monthly("date"), counts)
         self._ledger = DeliveryLedger(spark, f"{folder}/ledger", self._add)
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
@@ -57,9 +56,6 @@ class LiveDailyActions(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._ledger.process(batch)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
     def _add(self, deliveries: DataFrame, entry: int) -> None:
         on_time = F.col("received_at") < F.col("date").cast("timestamp_ntz") + REPORT_DEADLINE
         counts = (

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybeat.sinks.merged import MergedTable, add_up, monthly
 from daybeat.sources.schemas import Layout
 
 
@@ -19,14 +20,14 @@ class LiveTable(ABC):
     Spark repeats the last batch after a failure, so ``apply`` must be safe to call twice.
     """
 
-    sources: tuple[Layout, ...]
+    SOURCES: tuple[Layout, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Follow one stream per entry of ``sources``, from where the last run stopped.
+        """Follow one stream per entry of ``SOURCES``, from where the last run stopped.
 
         ``trigger`` takes the keywords of Spark's own. By default the query takes what has arrived
         so far and then ends.
@@ -51,3 +52,22 @@ class LiveTable(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result."""
+
+
+class LiveCounts(LiveTable):
+    """A live table of ``COUNTS`` that batches add to, stored by the month of ``DATED_BY``."""
+
+    SCHEMA: str
+    DATED_BY: str
+    COUNTS: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        months = monthly(self.DATED_BY)
+        self._table = MergedTable(spark, f"{folder}/result", self.SCHEMA, months, self._combine)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return add_up(rows, self.COUNTS)

@@ -16,7 +16,7 @@ from daybeat.workspace import concurrently
 def replay(live: LiveTable, *tables: DataFrame, waves: int = 3) -> DataFrame:
     """Release the tables' rows into the live table's inbox in waves, and return its result.
 
-    Give one table, read from Parquet, per entry of ``live.sources``. The stream stops after each
+    Give one table, read from Parquet, per entry of ``live.SOURCES``. The stream stops after each
     wave and resumes from its checkpoint, and an interrupted replay can simply be run again.
     """
     spark, folder = live.spark, Folder(live.spark, live.folder)
@@ -30,11 +30,11 @@ def replay(live: LiveTable, *tables: DataFrame, waves: int = 3) -> DataFrame:
         folder.make(f"inbox/{layout.name}")
 
     if not folder.has("waves/_staged"):
-        concurrently(spark, stage, zip(live.sources, tables, strict=True))
+        concurrently(spark, stage, zip(live.SOURCES, tables, strict=True))
         folder.mark("waves/_staged")
 
-    names = [layout.name for layout in live.sources]
-    streams = [read_stream(spark, s, f"{folder.path}/inbox/{s.name}") for s in live.sources]
+    names = [layout.name for layout in live.SOURCES]
+    streams = [read_stream(spark, s, f"{folder.path}/inbox/{s.name}") for s in live.SOURCES]
     for wave in range(waves):
         for name in names:
             if folder.has(f"waves/{name}/wave={wave}"):

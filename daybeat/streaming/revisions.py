@@ -1,88 +1,80 @@
-"""Live counts that a late event can lower as well as raise."""
+"""Live counts that depend on an entity's earlier events, so that a late one revises them.
+
+Beside the counts lies a table of facts to which each batch appends. A batch picks out the facts
+of its own entities with a semi join, so only those are ever grouped or ordered.
+"""
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeat.functions.numbers import sum_if
-from daybeat.functions.times import day_of, hour_of, slot_of
+from daybeat.functions.times import day_of, hour_of
 from daybeat.operators.events import is_like, is_view, post_events, stack, with_first_date
-from daybeat.operators.joins import look_up
+from daybeat.operators.joins import matching
 from daybeat.operators.posts import post_type
-from daybeat.sinks.merged import MergedTable, monthly, summed
 from daybeat.sinks.partitions import append_batch, partition_values, read_partitions, read_stored
 from daybeat.sources.schemas import FEED, MESSAGES
-from daybeat.streaming.live import LiveTable
-from daybeat.workspace import cached, materialize
+from daybeat.streaming.live import LiveCounts
+from daybeat.workspace import cached
 
 
-def before_and_after(known: DataFrame, fresh: DataFrame, entity: list[str]) -> DataFrame:
-    """The facts of each entity that has fresh ones: with ``sign`` -1 as they were, +1 as they are.
+def before_and_after(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The facts as they were, with ``sign`` -1, and as they are now, with ``sign`` +1.
 
-    Counting each version by its sign gives the change to a stored count. Entities without news
-    are left out, so the work follows the batch and not the history.
+    Counting each version by its sign gives the change to a stored count.
     """
-    affected = look_up(known, fresh.select(*entity).distinct(), entity, "semi")
-    return affected.select(*fresh.columns, F.explode(F.lit([-1, 1])).alias("sign")).unionByName(
-        fresh.withColumn("sign", F.lit(1))
-    )
-
+    both = known.select(*fresh.columns, F.explode(F.lit([-1, 1])).alias("sign"))
+    return both.unionByName(fresh.withColumn("sign", F.lit(1)))
 
-class FirstDayCounts(LiveTable):
-    """Counts that depend on the day an entity was first seen.
 
-    Beside the counts lies a table of facts, to which each batch adds only what it has learned.
-    """
+class FirstDayCounts(LiveCounts):
+    """Counts that depend on the day an ``ENTITY`` was first seen."""
 
     ENTITY: str
     FACTS: str
-    _table: MergedTable
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = f"{self.folder}/facts"
         stored = read_stored(self.spark, facts, f"{self.FACTS}, batch int")
-        known = stored.where(F.col("batch") < batch_id).drop("batch")
-        fresh = materialize(self._news(batch, known), f"{facts}/batch={batch_id}")
-        versions = before_and_after(known, fresh, [self.ENTITY])
-        self._table.merge(self._count(with_first_date(versions, self.ENTITY, "sign")), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        earlier = stored.where(F.col("batch") < batch_id).drop("batch")
+        with (
+            cached(self._facts(batch)) as seen,
+            cached(matching(earlier, seen, self.ENTITY)) as known,
+        ):
+            news = self._facts(known.unionByName(seen)).subtract(known)
+            news.write.parquet(f"{facts}/batch={batch_id}", mode="overwrite")
+            versions = with_first_date(before_and_after(known, seen), self.ENTITY, "sign")
+            self._table.merge(self._count(versions), batch_id)
 
     @abstractmethod
-    def _news(self, events: DataFrame, known: DataFrame) -> DataFrame:
-        """The facts in a batch that the known ones don't already imply."""
+    def _facts(self, rows: DataFrame) -> DataFrame:
+        """Reduce events, or facts, to the fewest facts that give the same counts."""
 
     @abstractmethod
     def _count(self, facts: DataFrame) -> DataFrame:
-        """Sum the signs of facts, which come with their entity's ``first_date``."""
+        """Sum the signs of facts, which may repeat and come with their entity's ``first_date``."""
 
 
 class LiveNewUsers(FirstDayCounts):
     """New users per day and source. An earlier event moves a user back under all their sources."""
 
-    sources = (FEED, MESSAGES)
+    SOURCES = (FEED, MESSAGES)
     ENTITY = "user_id"
     FACTS = "user_id bigint, source string, date date"
     SCHEMA = "reg_date date, source string, new_users bigint"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = MergedTable(
-            spark, f"{folder}/result", self.SCHEMA, monthly("reg_date"), summed("new_users")
-        )
+    DATED_BY = "reg_date"
+    COUNTS = ("new_users",)
 
     def prepare(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         return stack(feed, messages).select("user_id", "source", "date")
 
-    def _news(self, events: DataFrame, known: DataFrame) -> DataFrame:
-        seen = events.groupBy("user_id", "source").agg(F.min("date").alias("date"))
-        same = (seen.user_id == known.user_id) & seen.source.eqNullSafe(known.source)
-        return seen.join(known, same & (known.date <= seen.date), "anti")
+    def _facts(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "source").agg(F.min("date").alias("date"))
 
     def _count(self, facts: DataFrame) -> DataFrame:
         return (
@@ -94,88 +86,73 @@ class LiveNewUsers(FirstDayCounts):
 
 
 class LivePostFreshness(FirstDayCounts):
-    """New and old posts per day. An earlier event turns a post's ``new`` day into an ``old`` one."""
+    """New and old posts per day. An earlier event turns a post's new day into an old one."""
 
-    sources = (FEED,)
+    SOURCES = (FEED,)
     ENTITY = "post_id"
     FACTS = "post_id bigint, date date"
     SCHEMA = "date date, type string, posts bigint"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._table = MergedTable(
-            spark, f"{folder}/result", self.SCHEMA, monthly("date"), summed("posts")
-        )
+    DATED_BY = "date"
+    COUNTS = ("posts",)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return post_events(feed).select("post_id", "date")
 
-    def _news(self, events: DataFrame, known: DataFrame) -> DataFrame:
-        return events.distinct().exceptAll(known)
+    def _facts(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
 
     def _count(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy("date", post_type()).agg(F.sum("sign").alias("posts"))
+        return facts.distinct().groupBy("date", post_type()).agg(F.sum("sign").alias("posts"))
 
 
-class LiveConversion(LiveTable):
+class LiveConversion(LiveCounts):
     """Views per hour, and how many of them the same user followed with a like within ten minutes.
 
     Views and likes are kept by day, so a batch reads only the days that its own events can reach.
     """
 
-    sources = (FEED,)
-    MINUTES = 10
-    PAIR = ["user_id", "post_id"]
+    SOURCES = (FEED,)
+    WITHIN = timedelta(minutes=10)
+    PAIR = ("user_id", "post_id")
     FACTS = "user_id bigint, post_id bigint, action string, time timestamp_ntz, date date"
     SCHEMA = "hour_start timestamp_ntz, views bigint, converted_views bigint"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        counts = summed("views", "converted_views")
-        self._table = MergedTable(
-            spark, f"{folder}/result", self.SCHEMA, monthly("hour_start"), counts
-        )
+    DATED_BY = "hour_start"
+    COUNTS = ("views", "converted_views")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         marks = post_events(feed).where(is_view() | is_like())
         return marks.select(*self.PAIR, "action", "time", "date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts, span = f"{self.folder}/facts", timedelta(minutes=self.MINUTES)
-        reach = F.array(day_of(F.col("time") - span), day_of(F.col("time") + span))
-        with cached(batch.distinct()) as fresh:
-            days = partition_values(fresh, F.explode(reach))
-            stored = read_partitions(self.spark, facts, f"{self.FACTS}, batch int", "date", days)
-            known = stored.where(F.col("batch") < batch_id)
-            self._table.merge(self._count(before_and_after(known, fresh, self.PAIR)), batch_id)
-            append_batch(fresh, facts, batch_id, "date")
+        facts, time = f"{self.folder}/facts", F.col("time")
+        reach = F.array(day_of(time - self.WITHIN), day_of(time + self.WITHIN))
+        days = partition_values(batch, F.explode(reach))
+        stored = read_partitions(self.spark, facts, f"{self.FACTS}, batch int", "date", days)
+        known = matching(stored.where(F.col("batch") < batch_id), batch, *self.PAIR)
+        self._table.merge(self._count(before_and_after(known, batch)), batch_id)
+        append_batch(batch, facts, batch_id, "date")
 
     def read(self) -> DataFrame:
-        conversion = F.col("converted_views") / F.col("views")
-        return self._table.read().withColumn("conversion", conversion)
+        return super().read().withColumn("conversion", F.col("converted_views") / F.col("views"))
 
     def _count(self, marks: DataFrame) -> DataFrame:
         """Sum the signs of views per hour, without pairing views with likes.
 
-        With time cut into ten-minute slots, only two likes can decide a view: the last one of its
-        own slot and the first one of the next.
+        A running minimum finds each view's next like among the pair's moments in that hour, to
+        which the first likes of the following hour are lent.
         """
-        span, slot = timedelta(minutes=self.MINUTES), slot_of("time", self.MINUTES)
-        key, time = [*self.PAIR, "sign", "slot"], F.col("time")
-        likes = (
-            marks.where(is_like())
-            .select("*", F.posexplode(F.array(slot, slot - span)).alias("ahead", "slot"))
-            .groupBy(*key)
-            .agg(
-                F.max(F.when(F.col("ahead") == 0, time)).alias("last_like"),
-                F.min(F.when(F.col("ahead") == 1, time)).alias("next_like"),
-            )
-        )
-        views = marks.where(is_view()).select(*self.PAIR, "sign", "time").distinct()
-        converted = (F.col("last_like") >= time) | (F.col("next_like") <= time + span)
+        time = F.col("time")
+        earliest_view = F.when(is_like(), time - self.WITHIN).otherwise(time)
+        hours = F.array_distinct(F.array(hour_of(time), hour_of(earliest_view)))
+        block = [*self.PAIR, "sign", "hour_start"]
+        from_now_on = Window.partitionBy(*block).orderBy(time.desc())
+        converted = F.col("next_like") <= time + self.WITHIN
         return (
-            views.withColumn("slot", slot)
-            .join(likes, key, "left")
-            .groupBy(hour_of("time").alias("hour_start"))
+            marks.withColumn("hour_start", F.explode(hours))
+            .groupBy(*block, "time")
+            .agg(F.bool_or(is_view()).alias("viewed"), F.bool_or(is_like()).alias("liked"))
+            .withColumn("next_like", F.min(F.when(F.col("liked"), time)).over(from_now_on))
+            .where("viewed")
+            .groupBy("hour_start")
             .agg(F.sum("sign").alias("views"), sum_if(converted, "sign").alias("converted_views"))
         )

@@ -21,12 +21,12 @@ class LiveSessions(LiveTable):
     """The feed's sessions, open ones included.
 
     Spark's session windows emit a session only once a watermark has closed it, so the stored table
-    is the state here. A session lies under the day it starts, unless it outlasts the next day; those
-    few lie under ``LONG_RUNNING``. A batch therefore has to look only at the days around its events
-    and at that one partition.
+    is the state here. A session lies under the day it starts, unless it outlasts the next day;
+    those few lie under ``LONG_RUNNING``. A batch therefore has to look only at the days around its
+    events and at that one partition.
     """
 
-    sources = (FEED,)
+    SOURCES = (FEED,)
     SCHEMA = (
         "user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, events bigint,"
         " likes bigint"

@@ -34,8 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/daybeat/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/daybeat-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

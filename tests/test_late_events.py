@@ -1,11 +1,13 @@
 """Stored tables under resent events, repeated batches and runs that die halfway."""
 
+from functools import partial
+
 import pytest
 
 from daybeat import ReportPeriod
 from daybeat.operators import engagement, events
 from daybeat.plans.late_events import StoredLogs, StoredRollup, StoredUsers
-from daybeat.sinks.merged import MergedTable, monthly, summed
+from daybeat.sinks.merged import MergedTable, add_up, monthly
 from daybeat.sources.schemas import DELIVERIES
 from tests.support import (
     at,
@@ -116,8 +118,8 @@ def test_a_log_merge_that_dies_doubles_nothing(spark, tmp_path, batches):
 
 
 def test_a_partition_whose_counts_all_fall_to_zero_is_emptied(spark, tmp_path):
-    schema = "date date, users bigint"
-    counts = MergedTable(spark, str(tmp_path), schema, monthly("date"), summed("users"))
+    schema, combine = "date date, users bigint", partial(add_up, counts=["users"])
+    counts = MergedTable(spark, str(tmp_path), schema, monthly("date"), combine)
     counts.merge(spark.createDataFrame([(day("03-01"), 2), (day("04-01"), 1)], schema), 0)
     counts.merge(spark.createDataFrame([(day("04-01"), -1)], schema), 1)
     assert rows_of(counts.read()) == [(day("03-01"), 2)]

@@ -136,7 +136,7 @@ def test_wording_and_legends_can_be_replaced(report):
 
 def test_a_template_with_an_unknown_figure_is_refused(spark):
     with pytest.raises(ValueError, match="unknown figure 'userz'"):
-        fill("{userz}", {"users": F.lit("1")})
+        fill("{userz}", ["users"])
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,7 @@ def arrive(spark, tmp_path):
 
     def run(kind, rows):
         sources = []
-        for layout in kind.sources:
+        for layout in kind.SOURCES:
             (tmp_path / layout.name).mkdir(exist_ok=True)
             sources.append(read_stream(spark, layout, f"{tmp_path}/{layout.name}"))
         feed_log(spark, rows).write.parquet(f"{tmp_path}/feed_actions", mode="append")
