@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daybeat import jobs
 from daybeat.period import ReportPeriod
 from daybeat.plans.dispatch import deliver_report, outbox_contents
-from daybeat.plans.report import publish_report, restate_report
+from daybeat.plans.incremental import DailySummaries
+from daybeat.plans.report import Report, report_from_logs
+from daybeat.plans.restatement import restate_report
 from daybeat.session import build_session
 from daybeat.sinks.outbox import Outbox
 from daybeat.sinks.reports import ReportStore
@@ -22,6 +24,7 @@ from daybeat.sources.database import Database, read_database
 from daybeat.sources.readers import read_catalog, read_files
 from daybeat.sources.schemas import FEED, MESSAGES, Layout
 
+FORMATS = ["parquet", "orc", "csv", "json", "catalog", "jdbc"]
 SHOWN_ROWS = 50
 
 
@@ -54,18 +57,8 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__)
         options.set_defaults(command=command)
         options.add_argument("--as-of", type=date.fromisoformat, nargs=dates, required=True)
-        options.add_argument("--feed", required=True, help="path or table name of the feed log")
-        options.add_argument("--messages", required=True, help="the same for the message log")
         options.add_argument("--output", required=True, help="folder to write to")
-        options.add_argument(
-            "--format",
-            default="parquet",
-            choices=["parquet", "orc", "csv", "json", "catalog", "jdbc"],
-            help="where the logs are; jdbc reads its settings from DAYBEAT_JDBC_*",
-        )
-        options.add_argument(
-            "--stored-by-day", action="store_true", help="the logs are partitioned by date"
-        )
+        _add_log_options(options)
 
     options = commands.add_parser("run", help=_run.__doc__)
     options.set_defaults(command=_run)
@@ -77,22 +70,31 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_log_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--feed", required=True, help="path or table name of the feed log")
+    add("--messages", required=True, help="path or table name of the message log")
+    add("--format", default="parquet", choices=FORMATS, help="jdbc is set up by DAYBEAT_JDBC_*")
+    add("--stored-by-day", action="store_true", help="the logs are partitioned by date")
+    add("--connections", type=int, default=8, help="parallel reads per database table")
+    add("--summaries", help="folder of daily summaries, so that only recent logs are read")
+    add("--late-days", type=int, default=10, help="how many summarized days to read again")
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Publish the report for one or more dates."""
-    store = ReportStore(spark, arguments.output)
-    return publish_report(*_logs(spark, arguments), ReportPeriod(arguments.as_of), store)
+    return _chosen_report(spark, arguments).publish(ReportStore(spark, arguments.output))
 
 
 def _restate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Replace published reports and show the figures that changed."""
-    store = ReportStore(spark, arguments.output)
-    return restate_report(*_logs(spark, arguments), ReportPeriod(arguments.as_of), store)
+    return restate_report(_chosen_report(spark, arguments), ReportStore(spark, arguments.output))
 
 
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Put the report's messages and figures into an outbox, each exactly once."""
     outbox = Outbox(spark, arguments.output, arguments.as_of)
-    deliver_report(*_logs(spark, arguments), outbox)
+    deliver_report(_chosen_report(spark, arguments), outbox)
     return outbox_contents(outbox)
 
 
@@ -110,12 +112,19 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(arguments.save)
 
 
-def _logs(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+def _chosen_report(spark: SparkSession, arguments: argparse.Namespace) -> Report:
     def read(layout: Layout, place: str) -> DataFrame:
         if arguments.format == "jdbc":
-            return read_database(spark, layout, Database.from_environment(), place)
+            ranges = arguments.connections
+            return read_database(spark, layout, Database.from_environment(), place, ranges)
         if arguments.format == "catalog":
             return read_catalog(spark, layout, place, arguments.stored_by_day)
         return read_files(spark, layout, place, arguments.format, arguments.stored_by_day)
 
-    return read(FEED, arguments.feed), read(MESSAGES, arguments.messages)
+    feed, messages = read(FEED, arguments.feed), read(MESSAGES, arguments.messages)
+    period = ReportPeriod(arguments.as_of)
+    if arguments.summaries is None:
+        return report_from_logs(feed, messages, period)
+    summaries = DailySummaries(spark, arguments.summaries)
+    summaries.refresh(feed, messages, period.latest, arguments.late_days)
+    return summaries.report(period)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daybeat.jobs.inputs import DEFAULT_AS_OF, Inputs
 from daybeat.operators import audience, events, lifecycle, retention, segments, users
 from daybeat.period import ReportPeriod
+from daybeat.sinks.partitions import save_new
 from daybeat.sources.schemas import LOGS
-from daybeat.workspace import concurrently, materialize, new_folder
+from daybeat.workspace import concurrently, new_folder
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def user_profile_history(
 ) -> DataFrame:
     """Write the versioned user table and read it back."""
     history = users.user_profile_history(Inputs(spark, data_dir).events)
-    return materialize(history, f"{output_dir or new_folder(spark, 'users')}/user_profile_history")
+    return save_new(history, f"{output_dir or new_folder(spark, 'users')}/user_profile_history")
 
 
 def user_panel_sample(
@@ -102,7 +103,7 @@ def user_panel_sample(
     inputs, panel = Inputs(spark, data_dir), Inputs(spark, output_dir or new_folder(spark, "panel"))
     feed, messages = concurrently(
         spark,
-        lambda log: materialize(users.panel_rows(inputs.table(log)), panel.path(log)),
+        lambda log: save_new(users.panel_rows(inputs.table(log)), panel.path(log)),
         LOGS.values(),
     )
     return users.panel_members(events.stack(feed, messages))

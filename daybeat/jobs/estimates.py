@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybeat.jobs.inputs import DEFAULT_AS_OF, Inputs
 from daybeat.operators import deliveries, sketches
-from daybeat.workspace import materialize, new_folder
+from daybeat.sinks.partitions import save_new
+from daybeat.workspace import new_folder
 
 
 def approx_active_users(
@@ -16,7 +17,7 @@ def approx_active_users(
 ) -> DataFrame:
     """Store a sketch per app and day, and estimate the rolling audiences from those."""
     path = f"{output_dir or new_folder(spark, 'sketches')}/daily_users"
-    stored = materialize(sketches.daily_user_sketches(Inputs(spark, data_dir).events), path)
+    stored = save_new(sketches.daily_user_sketches(Inputs(spark, data_dir).events), path)
     return sketches.approx_active_users(stored)
 
 
@@ -25,7 +26,7 @@ def approx_weekly_lifecycle(
 ) -> DataFrame:
     """Store a sketch per app and week, and estimate the weekly lifecycle from those."""
     path = f"{output_dir or new_folder(spark, 'sketches')}/weekly_users"
-    stored = materialize(sketches.weekly_user_sketches(Inputs(spark, data_dir).events, as_of), path)
+    stored = save_new(sketches.weekly_user_sketches(Inputs(spark, data_dir).events, as_of), path)
     return sketches.approx_weekly_lifecycle(stored, as_of)
 
 

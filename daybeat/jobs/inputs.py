@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybeat.operators import events
+from daybeat.operators.events import app_events, compared_days, daily_rollup, post_events, stack
 from daybeat.sources.readers import read_files
 from daybeat.sources.schemas import DELIVERIES, FEED, MESSAGES, Layout
 
@@ -42,21 +42,21 @@ class Inputs:
 
     @property
     def events(self) -> DataFrame:
-        return events.stack(self.feed, self.messages)
+        return stack(self.feed, self.messages)
 
     @property
     def feed_events(self) -> DataFrame:
-        return events.app_events(self.feed, "feed")
+        return app_events(self.feed, "feed")
 
     @property
     def message_events(self) -> DataFrame:
-        return events.app_events(self.messages, "message")
+        return app_events(self.messages, "message")
 
     @property
     def post_events(self) -> DataFrame:
-        return events.post_events(self.feed)
+        return post_events(self.feed)
 
     def compared_activity(self, as_of: date) -> DataFrame:
         """The daily rollup of just the two days that the report of ``as_of`` compares."""
-        _, activity = events.compared_days(events.daily_rollup(self.events), as_of)
+        _, activity = compared_days(daily_rollup(self.events), as_of)
         return activity

@@ -30,8 +30,8 @@ def new_users_by_source(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Users first seen on each of the last 31 days, by traffic source."""
-    events = Inputs(spark, data_dir).events
-    return audience.new_users_by_source(events, ReportPeriod(as_of)).drop("as_of")
+    new_users = audience.new_users_by_source(Inputs(spark, data_dir).events, ReportPeriod(as_of))
+    return new_users.drop("as_of").orderBy("reg_date", "source")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -43,7 +43,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 def retention_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Mean retention by age in days and source, over the cohorts of the last 20 days."""
     cohorts = retention.cohort_retention(Inputs(spark, data_dir).events, ReportPeriod(as_of))
-    return retention.retention_curve(cohorts).drop("as_of")
+    return retention.retention_curve(cohorts).drop("as_of").orderBy("day", "source")
 
 
 def weekly_lifecycle_feed(
@@ -86,14 +86,14 @@ def daily_actions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
 
 def actions_per_user(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Likes and views per feed user and messages per sender on each of the last 31 days."""
-    events = Inputs(spark, data_dir).events
-    return engagement.actions_per_user(events, ReportPeriod(as_of)).drop("as_of")
+    rates = engagement.actions_per_user(Inputs(spark, data_dir).events, ReportPeriod(as_of))
+    return rates.drop("as_of").orderBy("date")
 
 
 def post_freshness(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """New and old posts on each of the last 31 days, a row per day and type."""
-    events = Inputs(spark, data_dir).post_events
-    return posts.post_freshness(events, ReportPeriod(as_of)).drop("as_of")
+    freshness = posts.post_freshness(Inputs(spark, data_dir).post_events, ReportPeriod(as_of))
+    return freshness.drop("as_of").orderBy("date", "type")
 
 
 def post_freshness_wide(

@@ -11,7 +11,9 @@ from daybeat.operators.deliveries import delivered_rows, first_deliveries
 from daybeat.period import ReportPeriod
 from daybeat.plans.backfill import backfill_report, requested_dates
 from daybeat.plans.dispatch import OUTPUTS, deliver_report, outbox_contents
-from daybeat.plans.report import Report, open_report, publish_report, restate_report
+from daybeat.plans.incremental import DailySummaries
+from daybeat.plans.report import Report, report_from_logs
+from daybeat.plans.restatement import restate_report
 from daybeat.sinks.outbox import Outbox
 from daybeat.sinks.reports import ReportStore
 from daybeat.sources.schemas import REPORT_REQUESTS
@@ -22,16 +24,24 @@ def daily_report(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish all sixteen report tables for one date and return their row counts."""
+    return _report(Inputs(spark, data_dir), as_of).publish(_store(spark, output_dir))
+
+
+def daily_report_incremental(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the report from stored daily summaries, so that later runs read only recent logs."""
     inputs, store = Inputs(spark, data_dir), _store(spark, output_dir)
-    return publish_report(inputs.feed, inputs.messages, ReportPeriod(as_of), store)
+    summaries = DailySummaries(spark, f"{store.root}/summaries")
+    summaries.refresh(inputs.feed, inputs.messages, as_of)
+    return summaries.report(ReportPeriod(as_of)).publish(store)
 
 
 def audience_digest(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the message on active users, new users and retention."""
-    inputs = Inputs(spark, data_dir)
-    with open_report(inputs.feed, inputs.messages, ReportPeriod(as_of)) as report:
+    with _report(Inputs(spark, data_dir), as_of).sharing_rollup() as report:
         return _publish(report, "audience_digest", _store(spark, output_dir))
 
 
@@ -48,8 +58,7 @@ def audience_chart_series(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the labelled points of the four audience charts."""
-    inputs = Inputs(spark, data_dir)
-    with open_report(inputs.feed, inputs.messages, ReportPeriod(as_of)) as report:
+    with _report(Inputs(spark, data_dir), as_of).sharing_rollup() as report:
         return _publish(report, "audience_chart_series", _store(spark, output_dir))
 
 
@@ -57,8 +66,7 @@ def activity_chart_series(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the labelled points of the three activity charts."""
-    inputs = Inputs(spark, data_dir)
-    report = Report(inputs.events, inputs.post_events, ReportPeriod(as_of))
+    report = _report(Inputs(spark, data_dir), as_of)
     return _publish(report, "activity_chart_series", _store(spark, output_dir))
 
 
@@ -75,12 +83,15 @@ def daily_report_restate(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the report, replace it with one that has the late events, and show what changed."""
-    inputs, period, store = Inputs(spark, data_dir), ReportPeriod(as_of), _store(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir), _store(spark, output_dir)
     late = first_deliveries(inputs.deliveries)
-    publish_report(inputs.feed, inputs.messages, period, store)
-    feed = inputs.feed.unionByName(delivered_rows(late, "feed"))
-    messages = inputs.messages.unionByName(delivered_rows(late, "message"))
-    return restate_report(feed, messages, period, store).drop("as_of")
+    _report(inputs, as_of).publish(store)
+    corrected = report_from_logs(
+        inputs.feed.unionByName(delivered_rows(late, "feed")),
+        inputs.messages.unionByName(delivered_rows(late, "message")),
+        ReportPeriod(as_of),
+    )
+    return restate_report(corrected, store).drop("as_of")
 
 
 def daily_report_restart(
@@ -89,12 +100,16 @@ def daily_report_restart(
     """Stop a delivery run halfway, start it again, and list what the outbox then holds."""
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "outbox")
     halfway = len(OUTPUTS) // 2
-    deliver_report(inputs.feed, inputs.messages, Outbox(spark, folder, as_of), stop_after=halfway)
+    deliver_report(_report(inputs, as_of), Outbox(spark, folder, as_of), stop_after=halfway)
     reopened = Outbox(spark, folder, as_of)
-    deliver_report(inputs.feed, inputs.messages, reopened)
+    deliver_report(_report(inputs, as_of), reopened)
     return outbox_contents(reopened)
 
 
+def _report(inputs: Inputs, as_of: date) -> Report:
+    return report_from_logs(inputs.feed, inputs.messages, ReportPeriod(as_of))
+
+
 def _store(spark: SparkSession, output_dir: str | None) -> ReportStore:
     return ReportStore(spark, output_dir or new_folder(spark, "report"))
 

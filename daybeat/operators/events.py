@@ -17,6 +17,7 @@ from daybeat.period import ReportPeriod
 from daybeat.workspace import materialize
 
 ROLLUP_KEY = ["app", "date", "user_id", "source", "action"]
+ROLLUP_SCHEMA = "app string, date date, user_id bigint, source string, action string, events bigint"
 
 
 def is_view() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybeat.functions.numbers import value_if
 from daybeat.period import ReportPeriod
-from daybeat.plans.report import publish_report
+from daybeat.plans.report import report_from_logs
 from daybeat.sinks.reports import ReportStore
 from daybeat.workspace import no_rows
 
@@ -32,8 +32,9 @@ def backfill_report(
     """Publish each date's report as that day would have seen it; return ``headline_history``."""
     if not dates:
         return no_rows(store.spark, HISTORY_SCHEMA)
-    publish_report(feed, messages, ReportPeriod(dates), store)
-    return headline_history(store, sorted(set(dates)))
+    period = ReportPeriod(dates)
+    report_from_logs(feed, messages, period).publish(store)
+    return headline_history(store, period.dates)
 
 
 def headline_history(store: ReportStore, dates: Sequence[date]) -> DataFrame:

@@ -7,28 +7,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybeat.period import ReportPeriod
-from daybeat.plans.report import DIGESTS, open_report
+from daybeat.plans.report import DIGESTS, Report
 from daybeat.sinks.outbox import Outbox
 from daybeat.workspace import concurrently
 
 OUTPUTS = ["audience_chart_series", "audience_digest", "activity_chart_series", "activity_digest"]
 
 
-def deliver_report(
-    feed: DataFrame, messages: DataFrame, outbox: Outbox, stop_after: int | None = None
-) -> None:
+def deliver_report(report: Report, outbox: Outbox, stop_after: int | None = None) -> None:
     """Deliver the outputs that the outbox still lacks, so a rerun carries on where one stopped.
 
     ``stop_after`` ends the run after that many deliveries and leaves the rest to the next run.
     """
+    if report.period.dates != [outbox.as_of]:
+        raise ValueError(f"the outbox takes the report of {outbox.as_of} only")
     pending = [name for name in OUTPUTS if not outbox.copies(name)][:stop_after]
     if not pending:
         return
-    with open_report(feed, messages, ReportPeriod(outbox.as_of)) as report:
+    with report.sharing_rollup() as shared:
 
         def deliver(name: str) -> None:
-            outbox.deliver(name, lambda: report[name].drop("as_of"))
+            outbox.deliver(name, lambda: shared[name].drop("as_of"))
 
         concurrently(outbox.spark, deliver, pending)
 

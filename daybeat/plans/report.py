@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ from daybeat.operators import (
 )
 from daybeat.period import ReportPeriod
 from daybeat.sinks.reports import ReportStore
-from daybeat.workspace import cached, concurrently, materialize
+from daybeat.workspace import cached, concurrently
 
 
 @dataclass
@@ -44,15 +43,28 @@ class Report:
             self._tables[name] = TABLES[name](self)
         return self._tables[name]
 
+    @contextmanager
+    def sharing_rollup(self) -> Iterator[Report]:
+        """The same report, with all user metrics reading one cached rollup of the activity.
+
+        The rollup is partitioned by user, so no metric shuffles user-level rows again. Even the
+        busiest account has only a row per day, source and action in it.
+        """
+        rollup = events.daily_rollup(_relevant(self.activity, self.period)).repartition("user_id")
+        with cached(rollup):
+            rollup.count()
+            yield replace(self, activity=rollup)
+
     def publish(self, store: ReportStore) -> DataFrame:
         """Replace the period's dates in every table; return the row counts as read back.
 
         Later stages read what earlier ones published, so nothing is computed twice and a digest
         always agrees with the tables beside it.
         """
-        for stage in (METRICS, SUMMARIES, DIGESTS):
-            concurrently(store.spark, lambda name: self.publish_table(name, store), stage)
-        return self._row_counts()
+        with self.sharing_rollup() as report:
+            for stage in (METRICS, SUMMARIES, DIGESTS):
+                concurrently(store.spark, lambda name: report.publish_table(name, store), stage)
+        return report._row_counts()
 
     def publish_table(self, name: str, store: ReportStore) -> DataFrame:
         """Replace the period's dates in one table, and from now on use what was published."""
@@ -126,23 +138,9 @@ DIGESTS: Recipes = {
 TABLES: Recipes = METRICS | SUMMARIES | DIGESTS
 
 
-@contextmanager
-def open_report(
-    feed: DataFrame,
-    messages: DataFrame,
-    period: ReportPeriod,
-    wording: digests.Wording = digests.ENGLISH,
-    legends: charts.Legends = charts.ENGLISH,
-) -> Iterator[Report]:
-    """A report whose user metrics share one cached rollup of the logs.
-
-    The rollup is partitioned by user, so no metric shuffles user-level rows again. Even the
-    busiest account has only a row per day, source and action in it.
-    """
-    activity = _relevant(events.stack(feed, messages), period)
-    with cached(events.daily_rollup(activity).repartition("user_id")) as rollup:
-        rollup.count()
-        yield Report(rollup, events.post_events(feed), period, wording, legends)
+def report_from_logs(feed: DataFrame, messages: DataFrame, period: ReportPeriod) -> Report:
+    """The report over both raw logs. Nothing is read until a table is used."""
+    return Report(events.stack(feed, messages), events.post_events(feed), period)
 
 
 def _relevant(activity: DataFrame, period: ReportPeriod) -> DataFrame:
@@ -155,44 +153,3 @@ def _relevant(activity: DataFrame, period: ReportPeriod) -> DataFrame:
             "action": F.when(recent, F.col("action")),
         }
     )
-
-
-def publish_report(
-    feed: DataFrame, messages: DataFrame, period: ReportPeriod, store: ReportStore
-) -> DataFrame:
-    """Compute and publish the report for every date of the period; return its manifest."""
-    with open_report(feed, messages, period) as report:
-        return report.publish(store)
-
-
-def restate_report(
-    feed: DataFrame, messages: DataFrame, period: ReportPeriod, store: ReportStore
-) -> DataFrame:
-    """Replace a published report; return the values that changed, appeared or vanished."""
-    before = materialize(_published_values(store, period.dates, "value_before"))
-    publish_report(feed, messages, period, store)
-    after = _published_values(store, period.dates, "value_after")
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy("as_of", "table_name", "date", "series")
-        .agg(*(F.max(value).alias(value) for value in ("value_before", "value_after")))
-        .where(~F.col("value_before").eqNullSafe(F.col("value_after")))
-    )
-
-
-def _published_values(store: ReportStore, dates: Sequence[date], value_name: str) -> DataFrame:
-    """The counts of the four daily tables in one long layout."""
-
-    def values(name: str, day: str, series: str, value: str) -> DataFrame:
-        table = store.read(name, dates)
-        if name == "post_freshness_wide":
-            table = table.unpivot(["as_of", day], posts.POST_TYPES, series, value)
-        return table.select("as_of", F.lit(name), F.col(day).cast("date"), series, value)
-
-    tables = [
-        values("dau_by_app", "date", "app", "users"),
-        values("new_users_by_source", "reg_date", "source", "new_users"),
-        values("daily_actions", "date", "action", "total_actions"),
-        values("post_freshness_wide", "date", "type", "posts"),
-    ]
-    return reduce(DataFrame.union, tables).toDF("as_of", "table_name", "date", "series", value_name)

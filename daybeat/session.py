@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash table rather than by sorting wherever every partition is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One micro-batch or graph pass generates more classes than the default 100 that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state is never expired, so it has to live on disk and not on the heap.

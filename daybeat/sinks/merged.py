@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 
 from daybeat.sinks.folders import Folder
 from daybeat.sinks.partitions import (
-    PartitionValue,
-    partition_values,
+    PartitionWatch,
     read_partitions,
     read_stored,
     replace_partitions,
     stored_partitions,
 )
-from daybeat.workspace import cached
+from daybeat.workspace import materialize
 
 
 class Partitioning(NamedTuple):
@@ -80,28 +79,29 @@ class MergedTable:
     def create(self, rows: DataFrame) -> None:
         """Write the table's first content. Once that is done, further calls do nothing."""
         if not self._progress.has("created"):
-            self._replace(rows, [])
+            self._replace(rows, set())
             self._progress.mark("created")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Fold a batch into the partitions it reaches, and leave all others as they are."""
         name, _, value, reach = self._partitioning
         staging = f"{self._progress.path}/staged"
-        with cached(changes):
-            # This also runs for a repeated batch: a stream saves its state only when it is read.
-            touched = partition_values(changes, value if reach is None else F.explode(reach))
-            if not touched or self._progress.has(f"{batch_id}.done"):
-                return
-            if not self._progress.has(f"{batch_id}.staged"):
-                stored = read_partitions(self.spark, self.path, self._schema, name, touched)
-                rows = stored.select(*self._columns).unionByName(changes, allowMissingColumns=True)
-                self._combine(rows).write.parquet(staging, mode="overwrite")
-                self._progress.mark(f"{batch_id}.staged")
+        # This also runs for a repeated batch, because a stream saves its state only when read.
+        watch = PartitionWatch(changes, F.array(value) if reach is None else reach)
+        changes = materialize(watch.rows, f"{self._progress.path}/changes")
+        touched = watch.touched()
+        if not touched or self._progress.has(f"{batch_id}.done"):
+            return
+        if not self._progress.has(f"{batch_id}.staged"):
+            stored = read_partitions(self.spark, self.path, self._schema, name, touched)
+            rows = stored.select(*self._columns).unionByName(changes, allowMissingColumns=True)
+            self._combine(rows).write.parquet(staging, mode="overwrite")
+            self._progress.mark(f"{batch_id}.staged")
         self._replace(self.spark.read.schema(self._schema).parquet(staging), touched)
         self._progress.mark(f"{batch_id}.done")
 
-    def _replace(self, rows: DataFrame, touched: list[PartitionValue]) -> None:
+    def _replace(self, rows: DataFrame, touched: set[str]) -> None:
         name, value = self._partitioning.name, self._partitioning.value
         placed = rows.withColumn(name, value).hint("rebalance", name)
-        outdated = stored_partitions(self.spark, self.path, name, touched)
+        outdated = touched & stored_partitions(self.spark, self.path, name)
         replace_partitions(placed, self.path, name, outdated)

@@ -1,9 +1,12 @@
-"""Write, replace and read single partitions of a Parquet table."""
+"""Write, replace and read single partitions of a Parquet table.
+
+Partition values are handled as the text of their folder names, since a wrong clock can give a
+date that Python's own type cannot hold.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,21 @@ from pyspark.sql.types import StructType
 from daybeat.sinks.folders import Folder
 from daybeat.workspace import no_rows
 
-PartitionValue = date | int
+
+class PartitionWatch:
+    """Learns which partitions ``rows`` touch while they are written, without a pass of its own.
+
+    ``partitions`` gives each row an array of days, months or buckets, of which there are few.
+    """
+
+    def __init__(self, rows: DataFrame, partitions: Column):
+        self._seen = Observation()
+        names = F.flatten(F.collect_set(partitions)).cast("array<string>")
+        self.rows = rows.observe(self._seen, names.alias("names"))
+
+    def touched(self) -> set[str]:
+        """The partition values. Call this after ``rows`` have been written."""
+        return set(self._seen.get["names"])
 
 
 def by_day(rows: DataFrame) -> DataFrameWriter:
@@ -23,42 +40,28 @@ def by_day(rows: DataFrame) -> DataFrameWriter:
     return rows.hint("rebalance", "date").write.format("parquet").partitionBy("date")
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, column: str, values: Collection[PartitionValue]
-) -> None:
-    """Make ``rows`` the whole content of the partitions in ``values`` and leave all others alone.
+def save_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table to a path that must not exist yet, and read it back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Collection[str]) -> None:
+    """Replace the partitions that ``rows`` fall into, and empty any others among ``values``.
 
     The old files stay in place until the new ones are written. Spark's dynamic overwrite skips a
     partition that gets no rows, so those are overwritten with an empty file afterwards.
     """
-    written = Observation()
-    (
-        rows.observe(written, F.collect_set(column).alias("values"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-    for value in set(values) - set(written.get["values"]):
-        nothing = rows.drop(column).where(F.lit(False))
-        nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    watch = PartitionWatch(rows, F.array(column))
+    _overwrite_own_partitions(watch.rows, path, column)
+    for value in set(values) - watch.touched():
+        rows.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Add rows in ``batch=<id>`` folders of their own, so repeating the call doubles nothing."""
-    (
-        rows.hint("rebalance", *partitions)
-        .withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "batch")
-        .parquet(path)
-    )
-
-
-def partition_values(rows: DataFrame, partition: Column) -> list[PartitionValue]:
-    """The distinct values of a day, month or bucket expression, of which there are few."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+    numbered = rows.hint("rebalance", *partitions).withColumn("batch", F.lit(batch_id))
+    _overwrite_own_partitions(numbered, path, *partitions, "batch")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -67,20 +70,22 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
-def stored_partitions(
-    spark: SparkSession, path: str, column: str, values: Collection[PartitionValue]
-) -> list[PartitionValue]:
-    """Those of the values for which a table has a partition."""
-    names = set(Folder(spark, path).names(f"{column}=*"))
-    return [value for value in values if f"{column}={value}" in names]
+def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """The values for which a table has a partition."""
+    return {name.removeprefix(f"{column}=") for name in Folder(spark, path).names(f"{column}=*")}
 
 
 def read_partitions(
-    spark: SparkSession, path: str, schema: str, column: str, values: Collection[PartitionValue]
+    spark: SparkSession, path: str, schema: str, column: str, values: Collection[str]
 ) -> DataFrame:
     """Read those of the given partitions that exist, without listing the files of any other."""
-    found = stored_partitions(spark, path, column, values)
+    found = sorted(stored_partitions(spark, path, column).intersection(values))
     if not found:
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*(f"{path}/{column}={value}" for value in found))
+
+
+def _overwrite_own_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+    writer.parquet(path, mode="overwrite")

@@ -20,7 +20,7 @@ class ReportStore:
 
     def publish(self, name: str, table: DataFrame, dates: Sequence[date]) -> DataFrame:
         """Replace these dates of a table, even with no rows, and return them as read back."""
-        replace_partitions(table, f"{self.root}/{name}", "as_of", dates)
+        replace_partitions(table, f"{self.root}/{name}", "as_of", [str(day) for day in dates])
         return self.read(name, dates, table.schema).select(*table.columns)
 
     def read(self, name: str, dates: Sequence[date], schema: StructType | None = None) -> DataFrame:

@@ -17,10 +17,10 @@ from daybeat.functions.times import day_of, hour_of
 from daybeat.operators.events import is_like, is_view, post_events, stack, with_first_date
 from daybeat.operators.joins import matching
 from daybeat.operators.posts import post_type
-from daybeat.sinks.partitions import append_batch, partition_values, read_partitions, read_stored
+from daybeat.sinks.partitions import append_batch, read_partitions, read_stored
 from daybeat.sources.schemas import FEED, MESSAGES
 from daybeat.streaming.live import LiveCounts
-from daybeat.workspace import cached
+from daybeat.workspace import materialize
 
 
 def before_and_after(known: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -42,14 +42,11 @@ class FirstDayCounts(LiveCounts):
         facts = f"{self.folder}/facts"
         stored = read_stored(self.spark, facts, f"{self.FACTS}, batch int")
         earlier = stored.where(F.col("batch") < batch_id).drop("batch")
-        with (
-            cached(self._facts(batch)) as seen,
-            cached(matching(earlier, seen, self.ENTITY)) as known,
-        ):
-            news = self._facts(known.unionByName(seen)).subtract(known)
-            news.write.parquet(f"{facts}/batch={batch_id}", mode="overwrite")
-            versions = with_first_date(before_and_after(known, seen), self.ENTITY, "sign")
-            self._table.merge(self._count(versions), batch_id)
+        seen = materialize(self._facts(batch), f"{self.folder}/work/seen")
+        known = materialize(matching(earlier, seen, self.ENTITY), f"{self.folder}/work/known")
+        append_batch(self._facts(known.unionByName(seen)).subtract(known), facts, batch_id)
+        versions = with_first_date(before_and_after(known, seen), self.ENTITY, "sign")
+        self._table.merge(self._count(versions), batch_id)
 
     @abstractmethod
     def _facts(self, rows: DataFrame) -> DataFrame:
@@ -126,7 +123,8 @@ class LiveConversion(LiveCounts):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts, time = f"{self.folder}/facts", F.col("time")
         reach = F.array(day_of(time - self.WITHIN), day_of(time + self.WITHIN))
-        days = partition_values(batch, F.explode(reach))
+        reached = batch.select(F.explode(reach).alias("day")).distinct()
+        days = [row.day for row in reached.select(F.col("day").cast("string")).collect()]
         stored = read_partitions(self.spark, facts, f"{self.FACTS}, batch int", "date", days)
         known = matching(stored.where(F.col("batch") < batch_id), batch, *self.PAIR)
         self._table.merge(self._count(before_and_after(known, batch)), batch_id)

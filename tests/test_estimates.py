@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from daybeat.jobs import audience, behaviour, estimates
@@ -94,6 +95,11 @@ def test_the_panel_holds_whole_users_and_about_a_tenth_of_them(spark, data_dir,
     assert users.panel_rows(messages.where("gender = 1").repartition(3)).where(~chosen).isEmpty()
 
 
+def test_the_panel_never_replaces_the_logs_it_is_drawn_from(spark, empty_dir):
+    with pytest.raises(AnalysisException, match="already exists"):
+        audience.user_panel_sample(spark, empty_dir, output_dir=empty_dir)
+
+
 def test_bootstrap_agrees_with_the_delta_method_and_repeats(spark):
     data_dir = sample_dir("sf0.1")
     found = rows_of(behaviour.experiment_bootstrap(spark, data_dir))

@@ -10,7 +10,8 @@ from daybeat.jobs import reports
 from daybeat.jobs.inputs import DEFAULT_AS_OF, Inputs
 from daybeat.jobs.sql import plain_sql
 from daybeat.plans.dispatch import deliver_report
-from daybeat.plans.report import TABLES, publish_report
+from daybeat.plans.incremental import DailySummaries
+from daybeat.plans.report import METRICS, TABLES, report_from_logs
 from daybeat.sinks.folders import Folder
 from daybeat.sinks.outbox import DeliveryError, Outbox
 from daybeat.sinks.reports import ReportStore
@@ -62,7 +63,8 @@ def test_backfill_without_requests_publishes_nothing(spark, backfill, empty_dir,
 
 def test_a_rerun_replaces_its_date_even_with_nothing(spark, awkward_dir, empty_dir, tmp_path):
     inputs, store = Inputs(spark, awkward_dir), ReportStore(spark, str(tmp_path))
-    publish_report(inputs.feed, inputs.messages, ReportPeriod([day("05-05"), day("05-06")]), store)
+    two_days = ReportPeriod([day("05-05"), day("05-06")])
+    report_from_logs(inputs.feed, inputs.messages, two_days).publish(store)
     before = data_files(tmp_path)
 
     manifest = reports.daily_report(spark, empty_dir, day("05-06"), str(tmp_path))
@@ -71,6 +73,20 @@ def test_a_rerun_replaces_its_date_even_with_nothing(spark, awkward_dir, empty_d
     assert before & data_files(tmp_path) == {f for f in before if "as_of=2024-05-05" in f.parts}
 
 
+def test_a_later_run_needs_only_recent_logs(spark, awkward_dir, tmp_path):
+    inputs, summaries = Inputs(spark, awkward_dir), DailySummaries(spark, str(tmp_path))
+    logs = (inputs.feed, inputs.messages)
+    stored_in_time = "time < TIMESTAMP_NTZ '2024-04-28' OR user_id < 20"
+    summaries.refresh(*(log.where(stored_in_time) for log in logs), day("05-01"))
+
+    recent = "time >= TIMESTAMP_NTZ '2024-04-28'"
+    summaries.refresh(*(log.where(recent) for log in logs), DEFAULT_AS_OF, late_days=3)
+
+    report = summaries.report(ReportPeriod(DEFAULT_AS_OF))
+    for name in METRICS:
+        assert_same_rows(rows_of(report[name].drop("as_of")), expected_rows(name, awkward_dir))
+
+
 def test_a_missing_column_stops_the_report_before_it_writes(spark, awkward_dir, tmp_path):
     Inputs(spark, awkward_dir).messages.drop("source").write.parquet(str(tmp_path / "messages"))
     command = f"report --as-of 2024-05-06 --feed {awkward_dir}/feed_actions.parquet"
@@ -100,7 +116,10 @@ def test_a_restarted_run_delivers_what_an_unbroken_one_would(spark, awkward_dir,
     assert_same_rows(rows_of(contents), expected)
 
     delivered, inputs = data_files(tmp_path), Inputs(spark, awkward_dir)
-    deliver_report(inputs.feed, inputs.messages, Outbox(spark, str(tmp_path), DEFAULT_AS_OF))
+    again = report_from_logs(inputs.feed, inputs.messages, ReportPeriod(DEFAULT_AS_OF))
+    deliver_report(again, Outbox(spark, str(tmp_path), DEFAULT_AS_OF))
+    with pytest.raises(ValueError, match="2024-05-05"):
+        deliver_report(again, Outbox(spark, str(tmp_path), day("05-05")))
     assert data_files(tmp_path) == delivered
 
 

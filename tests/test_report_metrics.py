@@ -144,6 +144,9 @@ def test_a_template_with_an_unknown_figure_is_refused(spark):
     [
         (17, 16, 1, "6.2"),  # a tie goes to the even digit
         (9_999, 10_000, 1, "0.0"),  # not -0.0
+        (19_175, 19_017, 1, "0.8"),
+        (12_890, 12_901, 1, "-0.1"),
+        (6_864, 7_248, 2, "-5.3"),
         (411, 400, 2, "2.75"),
         (477, 500, 2, "-4.6"),
         (2_000_001, 1, 1, "200000000.0"),  # no exponent
