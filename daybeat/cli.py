@@ -19,6 +19,7 @@ from daybeat.plans.report import Report, report_from_logs
 from daybeat.plans.restatement import restate_report
 from daybeat.session import build_session
 from daybeat.sinks.outbox import Outbox
+from daybeat.sinks.partitions import save_new
 from daybeat.sinks.reports import ReportStore
 from daybeat.sources.database import Database, read_database
 from daybeat.sources.readers import read_catalog, read_files
@@ -31,7 +32,10 @@ SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    arguments.command(spark, arguments).show(SHOWN_ROWS, truncate=False)
+    result = arguments.command(spark, arguments)
+    if arguments.save:
+        result = save_new(result, arguments.save)
+    result.orderBy(*result.columns).show(SHOWN_ROWS, truncate=False)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,7 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--data", required=True, help="folder that holds <table>.parquet")
     options.add_argument("--as-of", type=date.fromisoformat)
     options.add_argument("--output", help="folder for what the job itself writes")
-    options.add_argument("--save", help="new folder in which to save the whole result")
+
+    for options in commands.choices.values():
+        options.add_argument("--save", help="new folder for the whole result; its start is shown")
     return parser
 
 
@@ -105,11 +111,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     given = {name: value for name, value in offered.items() if value is not None}
     if unused := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unused))}")
-    result = job(spark, arguments.data, **given)
-    if arguments.save is None:
-        return result
-    result.write.parquet(arguments.save)
-    return spark.read.parquet(arguments.save)
+    return job(spark, arguments.data, **given)
 
 
 def _chosen_report(spark: SparkSession, arguments: argparse.Namespace) -> Report:

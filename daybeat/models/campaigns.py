@@ -28,6 +28,7 @@ def campaign_impact(
     times the source's usual noise above it. Without it, the source would have had its baseline,
     lasting as often as on the ordinary days before; ``std_error`` is the noise in that number, and
     so in ``added_lasting_users``. The lasting figures are null until the second week is over.
+    A rise that holds for more than two weeks becomes the new baseline.
     """
     cohorts = materialize(_daily_cohorts(until(events, as_of - timedelta(1))))
     days = _with_surprise(_with_baseline(cohorts))

@@ -27,10 +27,13 @@ DAY_WEIGHTS = [10, 2, 1, 1, 1, 1, 1]
 # Every reader is credited with this many likes spread over the topics as everyone's are.
 PRIOR_LIKES = 4
 
-# One more shelf, of all posts by their likes of all time, fills lists that would stay short.
+# One more shelf, of all posts by their likes of all time, fills lists that would stay short. It
+# counts as the topic after the last, and the taste for it is so low that it comes last.
 ALL_TIME = date.max
 SHELF = ["date", "topic"]
 
+# How the work is cut up: likes per factorization task, likes per part of a busy user or post, and
+# slices per group of equally heavy posts.
 LIKES_PER_BLOCK = 5_000_000
 LIKES_PER_FACTOR = 100_000
 TIE_SHARDS = 64

@@ -54,8 +54,9 @@ def _contacts(messages: DataFrame) -> DataFrame:
 
 
 def _ties(contacts: DataFrame, circle_contacts: int) -> DataFrame:
-    ties = others = contacts.where(F.col("user_id") != F.col("contact_id"))
-    hubs = others.groupBy("user_id").count().where(F.col("count") > circle_contacts)
+    """Both directions of every contact between two people, with its thinned ``strength``."""
+    ties = contacts.where(F.col("user_id") != F.col("contact_id"))
+    hubs = ties.groupBy("user_id").count().where(F.col("count") > circle_contacts)
     for end in ("user_id", "contact_id"):
         ties = look_up(ties, hubs.toDF(end, f"{end}_contacts"), end, "left")
     widest = F.greatest("user_id_contacts", "contact_id_contacts", F.lit(circle_contacts))

@@ -18,12 +18,15 @@ def related_posts(
     """For each post, the posts whose likers have the highest Jaccard similarity with its own.
 
     The result is exact and counts every liker. ``prolific_after`` only picks the method: an account
-    with at most that many liked posts links them directly, at a bounded cost per like. The posts
-    of busier accounts are never all paired; see ``_with_prolific_likers``.
+    with at most that many liked posts links them directly, at a bounded cost per like. Busier
+    accounts link only posts that could still make each other's list. That is cheap for a few such
+    accounts of any size, and gets costly only if dozens of them crowd the same posts.
     """
     likes = _likes(feed, min_shared)
     pairs = _ordinary_pairs(likes.where(F.col("liked") <= prolific_after))
-    prolific = likes.where(F.col("liked") > prolific_after)
+    prolific = likes.where(F.col("liked") > prolific_after).withColumn(
+        "tiles", F.ceil(F.col("liked") / max(prolific_after, 1))
+    )
     if not prolific.isEmpty():
         pairs = _with_prolific_likers(materialize(pairs), prolific, top, min_shared)
     return _best(pairs, top, min_shared).select(
@@ -67,7 +70,8 @@ def _ordinary_pairs(likes: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.count("*").alias("shared_likers"))
     )
-    mirrored = [F.col(other).alias(name) for name, other in zip(PAIR, PAIR[2:] + PAIR[:2])]
+    swapped = zip(PAIR[2:] + PAIR[:2], PAIR, strict=True)
+    mirrored = [F.col(other).alias(name) for other, name in swapped]
     return counted.select(F.inline(F.array(F.struct(*PAIR), F.struct(*mirrored))), "shared_likers")
 
 
@@ -127,12 +131,19 @@ def _prolific_pairs(prolific: DataFrame, limits: DataFrame, top: int, min_shared
     stand_ins = (
         deep.withColumn("place", F.row_number().over(smallest_first))
         .where(F.col("place") <= top + 1)
-        .select("user_id", "post_id", "likers", "depth")
-        .toDF("user_id", "related_post_id", "related_likers", "related_depth")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("user_id", "tile", "post_id", "likers", "depth")
+        .toDF("user_id", "tile", "related_post_id", "related_likers", "related_depth")
+    )
+    # An account's posts search in tiles, so that no task has to do all of its work.
+    seekers = (
+        deep.join(limits, "post_id")
+        .where(F.col("depth") / F.col("likers") >= F.col("bar"))
+        .withColumn("tile", F.pmod(F.xxhash64("post_id"), "tiles"))
+        .repartition(shuffle_partitions(prolific.sparkSession), "user_id", "tile")
     )
-    seekers = deep.join(limits, "post_id").where(F.col("depth") / F.col("likers") >= F.col("bar"))
     return (
-        seekers.join(stand_ins, "user_id")
+        seekers.join(stand_ins, ["user_id", "tile"])
         .where(F.col("post_id") != F.col("related_post_id"))
         .where(_jaccard(F.least("depth", "related_depth")) >= F.col("bar"))
         .select(*PAIR, F.lit(0).alias("shared_likers"))

@@ -19,7 +19,7 @@ from daybeat.sinks.partitions import (
     replace_partitions,
     stored_partitions,
 )
-from daybeat.workspace import materialize
+from daybeat.workspace import materialize, new_folder
 
 
 class Partitioning(NamedTuple):
@@ -72,6 +72,7 @@ class MergedTable:
         derived = partitioning.name not in self._columns
         self._schema = f"{schema}, {partitioning.name} {partitioning.kind}" if derived else schema
         self._progress = Folder(spark, f"{path}/_merges")
+        self._scratch = new_folder(spark, "changes")
 
     def read(self) -> DataFrame:
         return read_stored(self.spark, self.path, self._schema).select(*self._columns)
@@ -88,7 +89,7 @@ class MergedTable:
         staging = f"{self._progress.path}/staged"
         # This also runs for a repeated batch, because a stream saves its state only when read.
         watch = PartitionWatch(changes, F.array(value) if reach is None else reach)
-        changes = materialize(watch.rows, f"{self._progress.path}/changes")
+        changes = materialize(watch.rows, self._scratch)
         touched = watch.touched()
         if not touched or self._progress.has(f"{batch_id}.done"):
             return

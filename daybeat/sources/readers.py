@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from daybeat.sources.schemas import Layout
 
-CSV_OPTIONS = {"header": "true", "escape": '"'}
+# Quotes are escaped by doubling, and a file whose header differs from the others' is an error.
+CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
 def read_files(

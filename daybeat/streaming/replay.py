@@ -26,18 +26,21 @@ def replay(live: LiveTable, *tables: DataFrame, waves: int = 3) -> DataFrame:
         # Logs don't say when a row arrived, but they are stored in about that order.
         position = arrival_position() if layout is DELIVERIES else F.col("_metadata.row_index")
         numbered = rows.withColumn("wave", batch_number(rows, position, waves))
-        numbered.write.parquet(f"{folder.path}/waves/{layout.name}", "overwrite", "wave")
+        writer = numbered.write.partitionBy("wave")
+        writer.parquet(f"{folder.path}/waves/{layout.name}", mode="overwrite")
         folder.make(f"inbox/{layout.name}")
 
     if not folder.has("waves/_staged"):
         concurrently(spark, stage, zip(live.SOURCES, tables, strict=True))
         folder.mark("waves/_staged")
 
-    names = [layout.name for layout in live.SOURCES]
-    streams = [read_stream(spark, s, f"{folder.path}/inbox/{s.name}") for s in live.SOURCES]
+    streams = {
+        layout.name: read_stream(spark, layout, f"{folder.path}/inbox/{layout.name}")
+        for layout in live.SOURCES
+    }
     for wave in range(waves):
-        for name in names:
+        for name in streams:
             if folder.has(f"waves/{name}/wave={wave}"):
                 folder.move(f"waves/{name}/wave={wave}", f"inbox/{name}/wave-{wave}")
-        live.start(*streams).awaitTermination()
+        live.start(*streams.values()).awaitTermination()
     return live.read()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybeat.functions.numbers import sum_if
@@ -20,7 +20,7 @@ from daybeat.operators.posts import post_type
 from daybeat.sinks.partitions import append_batch, read_partitions, read_stored
 from daybeat.sources.schemas import FEED, MESSAGES
 from daybeat.streaming.live import LiveCounts
-from daybeat.workspace import materialize
+from daybeat.workspace import materialize, new_folder
 
 
 def before_and_after(known: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -38,12 +38,16 @@ class FirstDayCounts(LiveCounts):
     ENTITY: str
     FACTS: str
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._scratch = new_folder(spark, "batch")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = f"{self.folder}/facts"
         stored = read_stored(self.spark, facts, f"{self.FACTS}, batch int")
         earlier = stored.where(F.col("batch") < batch_id).drop("batch")
-        seen = materialize(self._facts(batch), f"{self.folder}/work/seen")
-        known = materialize(matching(earlier, seen, self.ENTITY), f"{self.folder}/work/known")
+        seen = materialize(self._facts(batch), f"{self._scratch}/seen")
+        known = materialize(matching(earlier, seen, self.ENTITY), f"{self._scratch}/known")
         append_batch(self._facts(known.unionByName(seen)).subtract(known), facts, batch_id)
         versions = with_first_date(before_and_after(known, seen), self.ENTITY, "sign")
         self._table.merge(self._count(versions), batch_id)

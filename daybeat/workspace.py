@@ -48,7 +48,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Cut lineage with a written table.
 
     Unlike a checkpoint, a table tells the optimizer its true size, so Spark broadcasts it only
-    while it is under the session's threshold and shuffles it beyond that.
+    while it is under the session's threshold and shuffles it beyond that. A step that recurs
+    can pass a ``path`` from ``new_folder`` to use the same room each time.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "step")
@@ -65,10 +66,7 @@ def write_counted(rows: DataFrame, path: str, condition: Column | None = None) -
 
 
 def iterate(
-    state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    unsettled: Column,
-    max_passes: int | None = None,
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column
 ) -> DataFrame:
     """Apply ``step`` until no row of its result is ``unsettled``.
 
@@ -77,7 +75,7 @@ def iterate(
     """
     spark = state.sparkSession
     folder = new_folder(spark, "passes")
-    for path in itertools.islice(itertools.cycle([f"{folder}/odd", f"{folder}/even"]), max_passes):
+    for path in itertools.cycle([f"{folder}/odd", f"{folder}/even"]):
         rows = step(state)
         remaining = write_counted(rows, path, unsettled)
         state = spark.read.schema(rows.schema).parquet(path)

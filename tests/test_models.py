@@ -1,7 +1,9 @@
 """The models on held-out data: they beat simple rules, never peek ahead, and repeat exactly."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,7 +14,16 @@ from daybeat.jobs.inputs import Inputs
 from daybeat.jobs.sql import plain_sql
 from daybeat.models import campaigns, churn, forecast, likes, recommendations, segments
 from daybeat.operators import events
-from tests.support import at, day, feed_log, in_order, rows_of, sample_dir, sql_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    feed_log,
+    in_order,
+    rows_of,
+    sample_dir,
+    sql_rows,
+)
 
 HELD_OUT = day("04-29")
 EVENTS = f"({plain_sql('usable_events')})"
@@ -114,6 +125,39 @@ def test_recommendations_fill_lists_as_far_as_posts_exist(spark, awkward_dir):
     assert min(lengths) < max(lengths) == 10
 
 
+def test_looking_only_at_the_top_of_each_shelf_misses_no_better_post(spark):
+    rng, topics = random.Random(2), 3
+    liked = {
+        (user, post): day("04-01") + timedelta(post // 20 + rng.randrange(3))
+        for user in range(30)
+        for post in rng.sample(range(150), rng.choice([3, 20, 135]))
+    }
+    weights = Counter()
+    for (_, post), date in liked.items():
+        for back, weight in enumerate(recommendations.DAY_WEIGHTS):
+            weights[date - timedelta(back), post] += weight
+    likers = Counter(post for _, post in liked)
+    usual = Counter(post % topics for _, post in liked)
+
+    expected = []
+    for user in range(30):
+        own = {post: date for (liker, post), date in liked.items() if liker == user}
+        counts, prior = Counter(post % topics for post in own), recommendations.PRIOR_LIKES
+        scores = []
+        for post in likers.keys() - own.keys():
+            share = usual[post % topics] / len(liked)
+            taste = (counts[post % topics] + prior * share) / (len(own) + prior) / share
+            scores.append(max(taste * weights[max(own.values()), post], likers[post] / len(liked)))
+        expected += [(user, *entry) for entry in enumerate(sorted(scores, reverse=True)[:10], 1)]
+
+    rows = [(*pair, date) for pair, date in liked.items()]
+    pairs = spark.createDataFrame(rows, "user_id long, post_id long, date date")
+    fixed_topics = spark.range(150).selectExpr("id AS post_id", f"int(id % {topics}) AS topic")
+    with mock.patch.object(recommendations, "_post_topics", return_value=fixed_topics):
+        found = recommendations.recommend(pairs, pairs.select("user_id"))
+    assert_same_rows(rows_of(found, "user_id", "position", "score"), expected)
+
+
 def test_segments_are_tight_and_repeat(spark, sample):
     rows = rows_of(predictions.user_segments(spark, sample.data_dir))
     summary = plain_sql("user_activity_summary")
