@@ -16,7 +16,7 @@ from daybeat.operators.events import until
 DAILY_SKETCH_BITS = 14
 WEEKLY_SKETCH_BITS = 16
 
-FREQUENT_ITEM_MERGERS = 64
+MERGERS = 64
 
 
 def daily_user_sketches(activity: DataFrame) -> DataFrame:
@@ -48,8 +48,11 @@ def weekly_user_sketches(activity: DataFrame, as_of: date) -> DataFrame:
     """
     return (
         until(activity, as_of)
-        .groupBy("app", week_of("date").alias("week"))
+        .select("app", week_of("date").alias("week"), "user_id", _merger())
+        .groupBy("app", "week", "merger")
         .agg(F.theta_sketch_agg("user_id", WEEKLY_SKETCH_BITS).alias("users"))
+        .groupBy("app", "week")
+        .agg(F.theta_union_agg("users", WEEKLY_SKETCH_BITS).alias("users"))
     )
 
 
@@ -89,12 +92,8 @@ def approx_heavy_hitters(feed: DataFrame, share: float = 0.002) -> DataFrame:
     tracked, listed = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
     sketch = F.call_function("approx_top_k_accumulate", F.col("entity_id"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    # Each scan task makes one sketch per entity. Two levels keep one task from merging them all.
-    merger = F.spark_partition_id() % FREQUENT_ITEM_MERGERS
     return (
-        feed.select(
-            F.col("user_id").alias("user"), F.col("post_id").alias("post"), merger.alias("merger")
-        )
+        feed.select(F.col("user_id").alias("user"), F.col("post_id").alias("post"), _merger())
         .unpivot("merger", ["user", "post"], "entity", "entity_id")
         .where(F.isnotnull("entity_id"))
         .groupBy("entity", "merger")
@@ -109,3 +108,8 @@ def approx_heavy_hitters(feed: DataFrame, share: float = 0.002) -> DataFrame:
         .where(F.col("count") >= 0.75 * share * F.col("rows"))
         .select("entity", F.col("item").alias("entity_id"), F.col("count").alias("events"))
     )
+
+
+def _merger() -> Column:
+    """A key that merges the scan tasks' large sketches in groups first, and not all in one task."""
+    return (F.spark_partition_id() % MERGERS).alias("merger")

@@ -6,13 +6,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from daybeat import cli
 from daybeat.jobs import loading
 from daybeat.jobs.inputs import Inputs
 from daybeat.operators.events import is_usable
 from daybeat.sources.database import Database, even_borders, read_database
 from daybeat.sources.readers import read_catalog, read_files
 from daybeat.sources.schemas import FEED, MESSAGES, MissingColumnError
-from tests.support import at, rows_of, table
+from tests.support import assert_matches_sql, at, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,25 @@ def test_empty_and_incomplete_database_tables(spark, database):
         read_database(spark, MESSAGES, database, "timeless")
 
 
+def test_the_report_runs_straight_off_a_database(spark, awkward_dir, tmp_path, monkeypatch):
+    url, inputs = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", Inputs(spark, awkward_dir)
+    inputs.feed.write.jdbc(url, "feed")
+    inputs.messages.write.jdbc(url, "messages")
+    monkeypatch.setenv("DAYBEAT_JDBC_URL", url)
+
+    command = "report --as-of 2024-05-06 --format jdbc --feed feed --messages messages"
+    cli.main(f"{command} --output {tmp_path}".split())
+    for name in ("audience_chart_series", "activity_chart_series"):
+        published = spark.read.parquet(f"{tmp_path}/{name}")
+        assert_matches_sql(published.drop("as_of"), name, awkward_dir)
+
+
+def test_json_lines_that_never_fill_a_required_column_are_refused(spark, tmp_path):
+    (tmp_path / "log.json").write_text('{"user_id": 1, "source": "ads"}\n')
+    with pytest.raises(MissingColumnError, match="time"):
+        read_files(spark, MESSAGES, str(tmp_path), "json")
+
+
 def test_database_settings_come_from_the_environment_and_never_print(monkeypatch):
     # The address and the password are made up for this test.
     monkeypatch.setenv("DAYBEAT_JDBC_URL", "jdbc:example://db.invalid/logs")
