@@ -63,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--as-of", type=date.fromisoformat, nargs=dates, required=True)
         options.add_argument("--output", required=True, help="folder to write to")
         _add_log_options(options)
+    commands.choices["deliver"].add_argument(
+        "--max-attempts", type=int, default=3, help="tries per output, earlier runs included"
+    )
 
     options = commands.add_parser("run", help=_run.__doc__)
     options.set_defaults(command=_run)
@@ -99,7 +102,7 @@ def _restate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Put the report's messages and figures into an outbox, each exactly once."""
-    outbox = Outbox(spark, arguments.output, arguments.as_of)
+    outbox = Outbox(spark, arguments.output, arguments.as_of, arguments.max_attempts)
     deliver_report(_chosen_report(spark, arguments), outbox)
     return outbox_contents(outbox)
 

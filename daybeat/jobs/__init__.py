@@ -1,7 +1,9 @@
 """Ready-to-run jobs.
 
 Each job takes a session and a folder that holds the input tables as ``<table>.parquet``, and
-returns a DataFrame. A job that writes takes an ``output_dir``, and without one uses a new folder
-under ``spark.checkpoint.dir``. Reports, upserts and live tables carry on in a folder they have used
-before; the other jobs refuse to replace a table. ``sql/`` restates the exact jobs in plain SQL.
+returns a DataFrame. ``sql/`` restates the exact jobs in plain SQL.
+
+A job that writes takes an ``output_dir``, and without one uses a new folder under
+``spark.checkpoint.dir``. Reports, upserts and live tables carry on in a folder that they have used
+before; the other jobs refuse to replace a table.
 """

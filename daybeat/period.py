@@ -16,7 +16,7 @@ class ReportPeriod:
     days before that date, and its retention follows the cohorts of the last ``cohort_days`` days.
 
     Report metrics first reduce the logs to counts per calendar day and only then hand those
-    counts to each date, so a backfill of many dates reads and shuffles the logs only once.
+    counts to each date, so a backfill of many dates reads the logs no more than one run does.
     """
 
     def __init__(self, as_of: date | Iterable[date], days: int = 31, cohort_days: int = 20):

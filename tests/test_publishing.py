@@ -145,3 +145,13 @@ def test_a_failing_output_is_retried_twice(spark, tmp_path):
     with pytest.raises(DeliveryError):
         outbox.deliver("broken", broken)
     assert (broken.call_count, outbox.copies("broken")) == (3, 0)
+
+
+def test_an_output_out_of_attempts_can_be_granted_another(spark, empty_dir, tmp_path):
+    outbox = Outbox(spark, str(tmp_path), DEFAULT_AS_OF)
+    with pytest.raises(DeliveryError):
+        outbox.deliver("activity_digest", mock.Mock(side_effect=OSError))
+
+    logs = f"--feed {empty_dir}/feed_actions.parquet --messages {empty_dir}/message_actions.parquet"
+    cli.main(f"deliver --as-of 2024-05-06 {logs} --output {tmp_path} --max-attempts 4".split())
+    assert (outbox.attempts("activity_digest"), outbox.copies("activity_digest")) == (4, 1)
