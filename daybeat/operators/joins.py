@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeat.workspace import shuffle_partitions
@@ -28,13 +30,42 @@ def matching(history: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     return look_up(history, batch.select(*key).distinct(), list(key), "semi")
 
 
-def with_group_size(members: DataFrame, member: str, group: str, name: str) -> DataFrame:
-    """Attach the size of each member's group, where one group may hold nearly everyone.
+def salted_look_up(
+    facts: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table with few rows per key onto facts, dealing each key's facts over all tasks.
 
-    Members are counted and joined in salted slices, and only the slices are summed per group.
+    The ``spread`` columns tell the facts of one key apart. A table row is copied only to the slices
+    in which its key occurs, so rare keys cost nothing extra.
     """
-    salts = F.lit(shuffle_partitions(members.sparkSession))
-    salted = members.withColumn("salt", F.pmod(F.xxhash64(member), salts))
-    size = F.sum("count").over(Window.partitionBy(group))
-    slices = salted.groupBy(group, "salt").count().withColumn(name, size)
-    return salted.join(slices, [group, "salt"]).select(*members.columns, name)
+    salted = _salted(facts, spread)
+    copies = salted.select(*key, "salt").distinct().join(table, list(key))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")
+
+
+def with_group_value(
+    rows: DataFrame,
+    group: Sequence[str],
+    spread: Sequence[str],
+    name: str,
+    combine: Callable[[Column], Column],
+    value: Column,
+) -> DataFrame:
+    """Attach to each row the sum, minimum or maximum of ``value`` in its group, however large.
+
+    Rows are combined and joined in salted slices, and only the slices meet per group.
+    """
+    salted = _salted(rows, spread)
+    slices = salted.groupBy(*group, "salt").agg(combine(value).alias(name))
+    totals = slices.withColumn(name, combine(F.col(name)).over(Window.partitionBy(*group)))
+    return salted.join(totals, [*group, "salt"]).select(*rows.columns, name)
+
+
+def with_group_size(members: DataFrame, member: str, group: str, name: str) -> DataFrame:
+    """Attach the size of each member's group, where one group may hold nearly everyone."""
+    return with_group_value(members, [group], [member], name, F.sum, F.lit(1))
+
+
+def _salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread), salts))

@@ -57,6 +57,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Cut lineage with a written table, and take some aggregates of it in the same pass."""
+    seen = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(seen, *named)), seen.get
+
+
 def write_counted(rows: DataFrame, path: str, condition: Column | None = None) -> int:
     """Write a table and, in the same pass, count its rows or those that meet a condition."""
     written = Observation()
