@@ -20,8 +20,6 @@ from daybeat.llm.words import ngram_hashes, split_words
 from daybeat.workspace import materialize_measured
 
 SparseVector = tuple[np.ndarray, np.ndarray]
-# After the n-grams come the intercept and one indicator for each power of two of a text's length.
-EXTRA_FEATURES = 34
 # Stands in for a word that repeats the one before it, so that stutter looks alike in any words.
 DITTO = 1
 
@@ -35,7 +33,8 @@ class NgramFeatures:
 
     @property
     def size(self) -> int:
-        return (1 << self.bits) + EXTRA_FEATURES
+        """The number of places, the last of which holds the intercept."""
+        return (1 << self.bits) + 1
 
     def of(self, text: bytes) -> SparseVector:
         """Places and values. N-grams enter as the roots of their shares, a vector of length 1."""
@@ -45,10 +44,7 @@ class NgramFeatures:
         places, counts = np.unique(
             (grams >> np.uint64(64 - self.bits)).astype(np.int32), return_counts=True
         )
-        intercept = 1 << self.bits
-        extra = [intercept, intercept + 1 + len(words).bit_length()]
-        values = np.sqrt(counts / max(len(grams), 1))
-        return np.concatenate([places, extra]), np.concatenate([values, [1.0, 1.0]])
+        return np.append(places, self.size - 1), np.append(np.sqrt(counts / len(grams)), 1.0)
 
 
 @dataclass(frozen=True)
