@@ -35,7 +35,7 @@ def remove_repeated_runs(
     A run goes if it has ``min_lines`` lines or ``min_words`` words and also starts at an earlier
     place, in a document with a lower id or higher up in its own. So the first occurrence of a line
     always stays. Lines are compared without outer white space; blank lines are skipped, and go only
-    from inside a deleted run.
+    from between deleted ones.
 
     Null and empty texts stay as they are, and a text that is repeated whole becomes empty. Null ids
     come last. Repeated rows are one document and all get its result. No rows give no rows.
@@ -132,8 +132,11 @@ def _delete(text: bytes | None, cuts: list[list[int]] | None) -> tuple[bytes | N
     if not cuts:
         return None, 0
     lines = text.split(b"\n")
-    kept = [True] * len(lines)
-    for first, last in cuts:
-        kept[first : last + 1] = [False] * (last + 1 - first)
+    kept, end = [True] * len(lines), 0
+    for first, last in sorted(cuts):
+        if end and not any(map(bytes.strip, lines[end:first])):
+            first = end
+        end = max(end, last + 1)
+        kept[first:end] = [False] * (end - first)
     rest = b"\n".join(compress(lines, kept))
     return (rest, kept.count(False)) if rest.strip() else (b"", len(lines))
