@@ -22,6 +22,24 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEPARATOR_ID = 2
 QUERY_EVERY = 50
 
+# What ``nearest_vectors`` returns, in plain DuckDB SQL with no regard for scale.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
