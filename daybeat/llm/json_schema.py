@@ -72,9 +72,8 @@ def _meets(value: Column, keyword: str, schema: Mapping) -> Column:
         )
     if keyword == "additionalProperties":
         named = list(schema.get("properties", ()))
-        return ~_is(value, "object") | F.forall(
-            F.map_entries(members), lambda one: one["key"].isin(named) | conforms(one["value"], rule)
-        )
+        others = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(named)))
+        return ~_is(value, "object") | F.forall(others, lambda other: conforms(other, rule))
     raise ValueError(f"the schema keyword {keyword!r} is not supported")
 
 

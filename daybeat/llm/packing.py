@@ -92,7 +92,9 @@ def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Data
     A sequence is padded to ``window`` unless its length is a power of two.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    joined = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("tokens"))
+    joined = pieces.groupBy("sequence_id").agg(
+        parts.alias("parts"), F.sum("length").alias("tokens")
+    )
     missing = F.when(F.bit_count("tokens") == 1, 0).otherwise(window - F.col("tokens"))
     filler = F.lit(np.full(window, pad_id, ID).tobytes())
     padding = F.substring(filler, 1, (missing * ID.itemsize).cast("int"))

@@ -129,7 +129,7 @@ def _well_formed(kind: str, value: Column) -> Column:
     if kind == "ip":
         return value.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$|::|^(?:\w+:){{7}}")
     if kind == "card":
-        return let(digits_of(value), lambda digits: F.length(digits).between(13, 19) & _luhn(digits))
+        return let(digits_of(value), lambda found: F.length(found).between(13, 19) & _luhn(found))
     if kind == "phone":
         return F.length(digits_of(value)).between(9, 15)
     if kind == "iban":

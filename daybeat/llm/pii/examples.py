@@ -57,7 +57,12 @@ CLEAR_PHONES = ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0% ## ## ## #
 WORLD_PHONES = ("+1 (%##) %##-####", "+%# %# #### ####", "+%# %## ### ###", "+%##########")
 PHONE_PHRASES = ("phone: {}", "Tel. {}", "call {}", "mobile number {}", "Fax {}")
 NUMBERS = ("%#########", "%########", "%## ### ###", "0%#########", "%##-####")
-IBANS = ("DE00" + "#" * 18, "GB00 ABCD #### #### #### ##", "ES00" + " ####" * 5, "NL00ABCD" + "#" * 10)
+IBANS = (
+    "DE00##################",
+    "GB00 ABCD #### #### #### ##",
+    "ES00 #### #### #### #### ####",
+    "NL00ABCD##########",
+)
 GOODS_PHRASES = ("order {}", "Invoice no. {}", "tracking number {}", "serial: {}", "part {}", "#{}")
 TOKENS = ("&" * 32, "&" * 40, "&" * 64, "*" * 24, "*" * 40, "*" * 20 + "/" + "*" * 21 + "==")
 KEYS = [prefix + ("^" * 16 if prefix.isupper() else "*" * 32) for prefix in KEY_PREFIXES]

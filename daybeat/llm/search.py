@@ -183,5 +183,6 @@ def _any_of(parts: int) -> Column:
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     lists = vectors.combine_chunks()
     matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    filled = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[filled] = lists.flatten().to_numpy()
     return matrix

@@ -146,7 +146,8 @@ def _entries(messages: DataFrame, place: Column, rank: Column, **problems: Colum
     """Each message as JSON, where it belongs, and what is wrong with it."""
 
     def serialise(call: Column) -> Column:
-        arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
+        logged = call["arguments"]
+        arguments = F.coalesce(F.try_parse_json(logged), logged.cast("variant"))
         return F.struct(
             arguments.alias("arguments"), call["id"].alias("id"), call["name"].alias("name")
         )

@@ -40,7 +40,7 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
 def test_words_of_a_long_text_are_those_of_a_plain_split():
     text = prose(random.Random(1), 30_000).replace("a", "Ä")
     found = split_words(text.encode())
-    assert list(zip(found.starts, found.ends)) == [word.span() for word in re.finditer(r"\w+", text)]
+    assert [*zip(found.starts, found.ends)] == [word.span() for word in re.finditer(r"\w+", text)]
     assert len(set(found.hashes)) == len(set(re.findall(r"\w+", text)))
     assert found.hashes.tolist() == split_words(f"  {text.lower()}".encode()).hashes.tolist()
     assert len(split_words("漢字 and かな".encode()).hashes) == 5
@@ -55,8 +55,8 @@ def test_matches_equal_brute_force(spark, index_bytes):
     for _ in range(80):
         copy = list(chance.choice(items))
         for _ in range(chance.randint(0, 7)):
-            at = chance.randrange(len(copy) + 1)
-            copy[at : at + chance.randint(0, 1)] = chance.choices(vocabulary, k=chance.randint(0, 1))
+            at, added = chance.randrange(len(copy) + 1), chance.randint(0, 1)
+            copy[at : at + chance.randint(0, 1)] = chance.choices(vocabulary, k=added)
         before, after = (chance.choices(vocabulary, k=chance.choice([0, 20])) for _ in range(2))
         texts.append(before + copy + after)
     expected = [

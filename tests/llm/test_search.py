@@ -19,13 +19,11 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 
 
 def brute_force(vectors, query_ids, k):
-    return [
-        (query, rank, other, -negated)
-        for query in query_ids
-        for rank, (negated, other) in enumerate(
-            sorted((-int(v @ vectors[query]), n) for n, v in enumerate(vectors) if n != query)[:k], 1
-        )
-    ]
+    rows = []
+    for query in query_ids:
+        ranked = sorted((-int(v @ vectors[query]), n) for n, v in enumerate(vectors) if n != query)
+        rows += [(query, rank, n, -negated) for rank, (negated, n) in enumerate(ranked[:k], 1)]
+    return rows
 
 
 @pytest.mark.parametrize(("width", "spread"), [(2, 3), (3, 400), (40, 100), (4, 2**22)])

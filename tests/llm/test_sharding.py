@@ -64,7 +64,8 @@ def test_the_job_lists_every_document(spark):
 
 
 def test_odd_rows(spark, tmp_path):
-    rows = [(None, None), (None, "no id"), (1, ""), (2, "twice"), (2, "twice"), (3, "é" * 2_000_000)]
+    rows = [(None, None), (None, "no id"), (1, ""), (2, "twice"), (2, "twice")]
+    rows += [(3, "é" * 2_000_000)]
     docs = with_clashing_columns(frame(spark, rows)).selectExpr("*", "'old' AS shard", "1 AS slot")
     written = write_shards(docs, f"{tmp_path}/out")
     assert rows_of(written, "doc_id", "text") == in_order(rows)

@@ -40,12 +40,12 @@ def test_shuffled_logs_come_back_in_dependency_order(spark):
         messages = []
         for turn in range(0, chance.randint(1, 4) * 2, 2):
             ids = [f"c{turn}-{number}" for number in range(chance.randint(1, 7))]
-            needs = {one: chance.sample(ids[:at], min(at, 2))[at % 2 :] for at, one in enumerate(ids)}
+            needs = {one: chance.sample(ids[:n], min(n, 2))[n % 2 :] for n, one in enumerate(ids)}
             chance.shuffle(ids)
             arguments = {"q": 'é "quoted"\n', "b": [1, {"z": None, "y": 2.5}], "a": True}
             logged = json.dumps(arguments, indent=chance.randint(0, 3))
-            rows.append((conv_id, turn, "user", "Look it up"))
-            rows.append(asks(conv_id, turn + 1, *(call(i, *needs[i], arguments=logged) for i in ids)))
+            made = [call(one, *needs[one], arguments=logged) for one in ids]
+            rows += [(conv_id, turn, "user", "Look it up"), asks(conv_id, turn + 1, *made)]
             rows += [answers(conv_id, chance.randint(0, 20), one, f"for {one}") for one in ids]
             sorter, order = TopologicalSorter(needs), []
             sorter.prepare()
@@ -88,7 +88,8 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
 
 
 SCHEMA_CASES = [
-    ({"type": "integer", "minimum": 1, "exclusiveMaximum": 5}, [1, 4.0], [0, 5, 1.5, "2", None, True]),
+    ({"type": "integer"}, [1, 4.0], [1.5, "2", None, True]),
+    ({"minimum": 1, "exclusiveMaximum": 5}, [1, 4.5, "9"], [0, 5]),
     ({"type": ["string", "null"], "maxLength": 2, "pattern": "^a"}, ["aé", None], ["abc", "b", 1]),
     ({"enum": ["1", 2, None, {"a": 1, "b": 2}]}, ["1", 2, None, {"b": 2, "a": 1}], [1, "2", {}]),
     ({"items": {"type": "number"}, "minItems": 1}, [[1, 2.5], "no array"], [[], [1, "2"], [None]]),
@@ -128,7 +129,7 @@ def test_huge_conversations_are_split_and_keep_results_with_their_calls(spark):
 
 def test_odd_rows(spark):
     long_text = "é" * 1_000_000
-    rows = [(None, None, None, None), (1, None, "user", "last"), (1, 5, "user", ""), (1, 5, "user", "")]
+    rows = [(None, None, None, None), (1, None, "user", "last"), *[(1, 5, "user", "")] * 2]
     rows += [(2, 0, "user", long_text), asks(3, 0, None, call(None, None)), answers(3, 1, None)]
     result = format_conversations(with_clashing_columns(frame(spark, rows, MESSAGES)), TOOLS)
     found = rows_of(result, "conv_id", "problems", "json")
