@@ -13,6 +13,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from daybeat.jobs.sql import plain_sql
@@ -46,6 +47,8 @@ SPARK_TYPES = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -66,15 +69,15 @@ def table(spark: SparkSession, layout: schemas.Layout, rows: list[dict]) -> Data
 
 def feed_log(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A feed log from tuples of user, post, action, time and, optionally, source."""
-    return table(spark, schemas.FEED, _named(rows, "user_id post_id action time source"))
+    return table(spark, schemas.FEED, named_rows(rows, "user_id post_id action time source"))
 
 
 def message_log(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A message log from tuples of sender, receiver and, optionally, time and source."""
-    return table(spark, schemas.MESSAGES, _named(rows, "user_id receiver_id time source"))
+    return table(spark, schemas.MESSAGES, named_rows(rows, "user_id receiver_id time source"))
 
 
-def _named(rows: list[tuple], names: str) -> list[dict]:
+def named_rows(rows: list[tuple], names: str) -> list[dict]:
     named = [dict(zip(names.split(), row, strict=False)) for row in rows]
     for row in named:
         if isinstance(row.get("time"), str):
@@ -136,6 +139,16 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, name: str, rows: list[dict]) -> Path:
+    """Add a file of rows to a table that is a folder."""
+    layout = next(layout for layout in LAYOUTS if layout.name == name)
+    files = folder / f"{name}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    path = files / f"{len(list(files.iterdir()))}.parquet"
+    pq.write_table(arrow_table(layout, rows), path)
+    return path
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
