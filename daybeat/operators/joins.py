@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybeat.session import SKEW_SETTINGS, adopt
 from daybeat.workspace import shuffle_partitions
 
 
@@ -19,6 +20,7 @@ def look_up(
     A table that was just grouped by the key would skip its shuffle and so switch that off; the
     ``coalesce``, which moves no rows, makes Spark plan one.
     """
+    adopt(facts.sparkSession, SKEW_SETTINGS)
     return facts.join(table.coalesce(max(shuffle_partitions(facts.sparkSession), 2)), key, how)
 
 
@@ -31,7 +33,11 @@ def matching(history: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
 
 
 def salted_look_up(
-    facts: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join a table with few rows per key onto facts, dealing each key's facts over all tasks.
 

@@ -6,27 +6,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even when the next step then needs a shuffle of its own.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Streaming state is never expired, so it has to live on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
     # Only inputs whose times carry a zone depend on this; wall-clock times are never shifted.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash table rather than by sorting wherever every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One micro-batch or graph pass generates more classes than the default 100 that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state is never expired, so it has to live on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column dominates the time to build large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
+def adopt(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give any session the settings that a job relies on, unless its owner has chosen otherwise."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybeat.session import STATE_SETTINGS, adopt
 from daybeat.sinks.merged import MergedTable, add_up, monthly
 from daybeat.sources.schemas import Layout
 
@@ -30,8 +31,9 @@ class LiveTable(ABC):
         """Follow one stream per entry of ``SOURCES``, from where the last run stopped.
 
         ``trigger`` takes the keywords of Spark's own. By default the query takes what has arrived
-        so far and then ends.
+        so far and then ends. State is kept in RocksDB, unless the session names another store.
         """
+        adopt(self.spark, STATE_SETTINGS)
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
