@@ -23,6 +23,14 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything under it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def remove(self, name: str) -> None:
+        """Delete an entry. This is only for what the caller has made in the same run."""
+        self._files.delete(self._entry(name), True)
+
     def make(self, name: str = "") -> None:
         """Create a subfolder, or the folder itself, unless it exists."""
         self._files.mkdirs(self._entry(name))

@@ -1,4 +1,4 @@
-"""Upserts into partitioned Parquet tables."""
+"""Upserts into small partitioned Parquet tables, which any reader can use as they are."""
 
 from __future__ import annotations
 
@@ -23,15 +23,11 @@ from daybeat.workspace import materialize, new_folder
 
 
 class Partitioning(NamedTuple):
-    """A partition column, its type, and how to derive it from a row.
-
-    ``reach`` is an array of all partitions that a changed row can affect, if not just its own.
-    """
+    """A partition column, its type, and how to derive it from a row."""
 
     name: str
     kind: str
     value: Column
-    reach: Column | None = None
 
 
 def monthly(column: str) -> Partitioning:
@@ -77,18 +73,12 @@ class MergedTable:
     def read(self) -> DataFrame:
         return read_stored(self.spark, self.path, self._schema).select(*self._columns)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table's first content. Once that is done, further calls do nothing."""
-        if not self._progress.has("created"):
-            self._replace(rows, set())
-            self._progress.mark("created")
-
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Fold a batch into the partitions it reaches, and leave all others as they are."""
-        name, _, value, reach = self._partitioning
+        name, _, value = self._partitioning
         staging = f"{self._progress.path}/staged"
         # This also runs for a repeated batch, because a stream saves its state only when read.
-        watch = PartitionWatch(changes, F.array(value) if reach is None else reach)
+        watch = PartitionWatch(changes, F.array(value))
         changes = materialize(watch.rows, self._scratch)
         touched = watch.touched()
         if not touched or self._progress.has(f"{batch_id}.done"):

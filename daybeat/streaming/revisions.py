@@ -1,7 +1,8 @@
 """Live counts that depend on an entity's earlier events, so that a late one revises them.
 
-Beside the counts lies a table of facts to which each batch appends. A batch picks out the facts
-of its own entities with a semi join, so only those are ever grouped or ordered.
+Beside the counts lies a table of facts to which each batch adds. A batch picks out the facts of
+its own entities, so only those are ever grouped or ordered. It stores its counts before its facts,
+so a repeated batch either still finds the facts as they were or has nothing left to do.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from daybeat.functions.times import day_of, hour_of
 from daybeat.operators.events import is_like, is_view, post_events, stack, with_first_date
 from daybeat.operators.joins import matching
 from daybeat.operators.posts import post_type
-from daybeat.sinks.partitions import append_batch, read_partitions, read_stored
+from daybeat.sinks.layers import LayeredTable
 from daybeat.sources.schemas import FEED, MESSAGES
 from daybeat.streaming.live import LiveCounts
 from daybeat.workspace import materialize, new_folder
@@ -32,25 +33,26 @@ def before_and_after(known: DataFrame, fresh: DataFrame) -> DataFrame:
     return both.unionByName(fresh.withColumn("sign", F.lit(1)))
 
 
-class FirstDayCounts(LiveCounts):
-    """Counts that depend on the day an ``ENTITY`` was first seen."""
+class RevisedCounts(LiveCounts):
+    """Counts beside a table of ``FACTS`` that is sorted by ``ENTITY``, or else stored by day."""
 
-    ENTITY: str
+    ENTITY: str | None = None
     FACTS: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._scratch = new_folder(spark, "batch")
+        self._history = LayeredTable(spark, f"{folder}/facts", self.FACTS, self._facts, self.ENTITY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = f"{self.folder}/facts"
-        stored = read_stored(self.spark, facts, f"{self.FACTS}, batch int")
-        earlier = stored.where(F.col("batch") < batch_id).drop("batch")
         seen = materialize(self._facts(batch), f"{self._scratch}/seen")
-        known = materialize(matching(earlier, seen, self.ENTITY), f"{self._scratch}/known")
-        append_batch(self._facts(known.unionByName(seen)).subtract(known), facts, batch_id)
-        versions = with_first_date(before_and_after(known, seen), self.ENTITY, "sign")
-        self._table.merge(self._count(versions), batch_id)
+        known = materialize(self._known(seen), f"{self._scratch}/known")
+        self._table.merge(self._count(before_and_after(known, seen)), batch_id)
+        self._history.add(self._facts(known.unionByName(seen)).subtract(known), batch_id)
+
+    def _known(self, seen: DataFrame) -> DataFrame:
+        """The stored facts that bear on those of a batch."""
+        return self._history.changes_for(seen)
 
     @abstractmethod
     def _facts(self, rows: DataFrame) -> DataFrame:
@@ -58,10 +60,10 @@ class FirstDayCounts(LiveCounts):
 
     @abstractmethod
     def _count(self, facts: DataFrame) -> DataFrame:
-        """Sum the signs of facts, which may repeat and come with their entity's ``first_date``."""
+        """Sum the signs of facts, which may repeat, into changes of the counts."""
 
 
-class LiveNewUsers(FirstDayCounts):
+class LiveNewUsers(RevisedCounts):
     """New users per day and source. An earlier event moves a user back under all their sources."""
 
     SOURCES = (FEED, MESSAGES)
@@ -79,14 +81,15 @@ class LiveNewUsers(FirstDayCounts):
 
     def _count(self, facts: DataFrame) -> DataFrame:
         return (
-            facts.select("user_id", "sign", F.col("first_date").alias("reg_date"), "source")
+            with_first_date(facts, "user_id", "sign", name="reg_date")
+            .select("user_id", "sign", "reg_date", "source")
             .distinct()
             .groupBy("reg_date", "source")
             .agg(F.sum("sign").alias("new_users"))
         )
 
 
-class LivePostFreshness(FirstDayCounts):
+class LivePostFreshness(RevisedCounts):
     """New and old posts per day. An earlier event turns a post's new day into an old one."""
 
     SOURCES = (FEED,)
@@ -103,10 +106,11 @@ class LivePostFreshness(FirstDayCounts):
         return rows.distinct()
 
     def _count(self, facts: DataFrame) -> DataFrame:
-        return facts.distinct().groupBy("date", post_type()).agg(F.sum("sign").alias("posts"))
+        dated = with_first_date(facts.distinct(), "post_id", "sign")
+        return dated.groupBy("date", post_type()).agg(F.sum("sign").alias("posts"))
 
 
-class LiveConversion(LiveCounts):
+class LiveConversion(RevisedCounts):
     """Views per hour, and how many of them the same user followed with a like within ten minutes.
 
     Views and likes are kept by day, so a batch reads only the days that its own events can reach.
@@ -124,15 +128,14 @@ class LiveConversion(LiveCounts):
         marks = post_events(feed).where(is_view() | is_like())
         return marks.select(*self.PAIR, "action", "time", "date")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts, time = f"{self.folder}/facts", F.col("time")
-        reach = F.array(day_of(time - self.WITHIN), day_of(time + self.WITHIN))
-        reached = batch.select(F.explode(reach).alias("day")).distinct()
-        days = [row.day for row in reached.select(F.col("day").cast("string")).collect()]
-        stored = read_partitions(self.spark, facts, f"{self.FACTS}, batch int", "date", days)
-        known = matching(stored.where(F.col("batch") < batch_id), batch, *self.PAIR)
-        self._table.merge(self._count(before_and_after(known, batch)), batch_id)
-        append_batch(batch, facts, batch_id, "date")
+    def _facts(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+    def _known(self, seen: DataFrame) -> DataFrame:
+        reach = F.array(*(day_of(F.col("time") + way * self.WITHIN) for way in (-1, 1)))
+        reached = seen.select(F.explode(reach.cast("array<string>"))).distinct().collect()
+        in_reach = F.col("date").isin([F.lit(day).cast("date") for (day,) in reached])
+        return matching(self._history.changes().where(in_reach), seen, *self.PAIR)
 
     def read(self) -> DataFrame:
         return super().read().withColumn("conversion", F.col("converted_views") / F.col("views"))

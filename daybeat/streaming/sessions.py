@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybeat.functions.times import day_of
 from daybeat.operators.events import app_events
-from daybeat.operators.sequences import SESSION_GAP_MINUTES, merge_sessions, session_pieces
-from daybeat.sinks.merged import MergedTable, Partitioning
+from daybeat.operators.sequences import merge_sessions, session_pieces
+from daybeat.sinks.layers import LayeredTable
+from daybeat.sinks.merged import add_up
 from daybeat.sources.schemas import FEED
 from daybeat.streaming.live import LiveTable
-
-LONG_RUNNING = date.max
+from daybeat.workspace import materialize, new_folder
 
 
 class LiveSessions(LiveTable):
     """The feed's sessions, open ones included.
 
     Spark's session windows emit a session only once a watermark has closed it, so the stored table
-    is the state here. A session lies under the day it starts, unless it outlasts the next day;
-    those few lie under ``LONG_RUNNING``. A batch therefore has to look only at the days around its
-    events and at that one partition.
+    is the state here. A batch merges again the sessions of its own users, and stores those that
+    changed: the new ones, and the replaced ones with negative counts.
     """
 
     SOURCES = (FEED,)
@@ -31,21 +29,23 @@ class LiveSessions(LiveTable):
         "user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, events bigint,"
         " likes bigint"
     )
+    COUNTS = ("events", "likes")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        gap = timedelta(minutes=SESSION_GAP_MINUTES)
-        start, end = F.col("start_time"), F.col("end_time")
-        home = F.when(day_of(end) <= day_of(start) + 1, day_of(start)).otherwise(LONG_RUNNING)
-        nearby = F.sequence(day_of(start - gap) - 1, day_of(end + gap))
-        days = Partitioning("date", "date", home, F.array_append(nearby, LONG_RUNNING))
-        self._table = MergedTable(spark, f"{folder}/result", self.SCHEMA, days, merge_sessions)
+        self._scratch = new_folder(spark, "batch")
+        fold = partial(add_up, counts=self.COUNTS)
+        self._table = LayeredTable(spark, f"{folder}/result", self.SCHEMA, fold, "user_id")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return app_events(feed, "feed").select("app", "user_id", "action", "time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(session_pieces(batch).drop("views", "messages"), batch_id)
+        pieces = materialize(session_pieces(batch).drop("views", "messages"), self._scratch)
+        before = add_up(self._table.changes_for(pieces), self.COUNTS)
+        after = merge_sessions(before.unionByName(pieces)).drop("session_no")
+        taken_back = before.withColumns({count: -F.col(count) for count in self.COUNTS})
+        self._table.add(add_up(after.unionByName(taken_back), self.COUNTS), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

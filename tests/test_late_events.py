@@ -71,13 +71,14 @@ def test_logs_take_each_event_once_and_rewrite_nothing(spark, tmp_path, batches)
     assert rejected == [(4, "missing_key"), (8, "unknown_app")]
 
 
-def test_rollup_rewrites_only_days_with_news(spark, tmp_path, batches):
+def test_rollup_rewrites_nothing_and_adds_only_to_days_with_news(spark, tmp_path, batches):
     rollup = created(StoredRollup, spark, tmp_path)
     before = data_files(tmp_path / "rollup")
     for batch in batches:
         rollup.merge(batch)
     after = data_files(tmp_path / "rollup")
-    assert {file.parts[0] for file in before & after} == {"date=2024-04-03"}
+    assert before < after
+    assert {file.parts[1] for file in after - before} == {"date=2024-04-01", "date=2024-04-02"}
 
     created(StoredRollup, spark, tmp_path).merge(batches[1])
     assert data_files(tmp_path / "rollup") == after
@@ -99,7 +100,7 @@ def test_late_events_move_a_first_day_back_and_add_users(spark, tmp_path, batche
 
 @pytest.mark.parametrize(
     ("step", "folder"),
-    [("written", "_progress"), ("staged", "_merges"), ("done", "_merges"), ("done", "_progress")],
+    [("written", "_progress"), ("1.done", "rollup/_layers"), ("done", "_keys/_layers")],
 )
 def test_a_rollup_merge_can_die_after_any_step(spark, tmp_path, batches, step, folder):
     with crash_before_mark(step, folder), pytest.raises(InterruptedError):
@@ -110,7 +111,7 @@ def test_a_rollup_merge_can_die_after_any_step(spark, tmp_path, batches, step, f
 
 
 def test_a_log_merge_that_dies_doubles_nothing(spark, tmp_path, batches):
-    with crash_before_mark("done", "_progress"), pytest.raises(InterruptedError):
+    with crash_before_mark("done", "_keys/_layers"), pytest.raises(InterruptedError):
         created(StoredLogs, spark, tmp_path).merge(batches[0])
     logs = StoredLogs(spark, str(tmp_path))
     logs.merge(batches[1])
@@ -123,3 +124,15 @@ def test_a_partition_whose_counts_all_fall_to_zero_is_emptied(spark, tmp_path):
     counts.merge(spark.createDataFrame([(day("03-01"), 2), (day("04-01"), 1)], schema), 0)
     counts.merge(spark.createDataFrame([(day("04-01"), -1)], schema), 1)
     assert rows_of(counts.read()) == [(day("03-01"), 2)]
+
+
+@pytest.mark.parametrize("step", ["staged", "done"])
+def test_a_merge_of_counts_can_die_after_any_step(spark, tmp_path, step):
+    schema, combine = "date date, users bigint", partial(add_up, counts=["users"])
+    counts = MergedTable(spark, str(tmp_path), schema, monthly("date"), combine)
+    one_more = spark.createDataFrame([(day("03-01"), 1)], schema)
+    counts.merge(one_more, 0)
+    with crash_before_mark(step, "_merges"), pytest.raises(InterruptedError):
+        counts.merge(one_more, 1)
+    counts.merge(one_more, 1)
+    assert rows_of(counts.read()) == [(day("03-01"), 2)]
