@@ -1,46 +1,86 @@
-"""Feed stored tables through a live table, to fill it with history or to rehearse it."""
+"""Feed stored tables through a live table, to fill it with history or to keep it current."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.operators.deliveries import arrival_position, batch_number
 from daybeat.sinks.folders import Folder
+from daybeat.sinks.partitions import read_stored
+from daybeat.sources.files import FILE_SCHEMA, as_files, file_list, only_files
 from daybeat.sources.readers import read_stream
 from daybeat.sources.schemas import DELIVERIES, Layout
 from daybeat.streaming.live import LiveTable
-from daybeat.workspace import concurrently
+from daybeat.workspace import concurrently, materialize
+
+
+class RewrittenInputError(ValueError):
+    """A file whose rows a live table has counted has changed or gone."""
 
 
-def replay(live: LiveTable, *tables: DataFrame, waves: int = 3) -> DataFrame:
-    """Release the tables' rows into the live table's inbox in waves, and return its result.
+def replay(
+    live: LiveTable, *tables: DataFrame, waves: int = 3, batch_bytes: int = 16 << 30
+) -> DataFrame:
+    """Release the rows of files that the live table hasn't had yet in waves; return its result.
 
-    Give one table, read from Parquet, per entry of ``live.SOURCES``. The stream stops after each
-    wave and resumes from its checkpoint, and an interrupted replay can simply be run again.
+    Give one table, read from Parquet, per entry of ``live.SOURCES``. There are ``waves`` waves, or
+    as many more as keep a micro-batch to about ``batch_bytes`` of each table. The stream stops
+    after each wave and resumes from its checkpoint, and an interrupted replay can simply be run
+    again. Files may only be added: counted rows cannot be taken back, so any other change fails.
     """
-    spark, folder = live.spark, Folder(live.spark, live.folder)
-
-    def stage(source: tuple[Layout, DataFrame]) -> None:
-        layout, rows = source
-        # Logs don't say when a row arrived, but they are stored in about that order.
-        position = arrival_position() if layout is DELIVERIES else F.col("_metadata.row_index")
-        numbered = rows.withColumn("wave", batch_number(rows, position, waves))
-        writer = numbered.write.partitionBy("wave")
-        writer.parquet(f"{folder.path}/waves/{layout.name}", mode="overwrite")
-        folder.make(f"inbox/{layout.name}")
-
-    if not folder.has("waves/_staged"):
-        concurrently(spark, stage, zip(live.SOURCES, tables, strict=True))
-        folder.mark("waves/_staged")
-
-    streams = {
-        layout.name: read_stream(spark, layout, f"{folder.path}/inbox/{layout.name}")
-        for layout in live.SOURCES
-    }
-    for wave in range(waves):
-        for name in streams:
-            if folder.has(f"waves/{name}/wave={wave}"):
-                folder.move(f"waves/{name}/wave={wave}", f"inbox/{name}/wave-{wave}")
-        live.start(*streams.values()).awaitTermination()
+    inboxes = [_Inbox(live, layout, batch_bytes) for layout in live.SOURCES]
+    deliveries = zip(inboxes, tables, strict=True)
+    concurrently(live.spark, lambda pair: pair[0].stage(pair[1], waves), deliveries)
+    streams = [inbox.stream() for inbox in inboxes]
+    for _ in range(max(1, *(len(inbox.waiting()) for inbox in inboxes))):
+        for inbox in inboxes:
+            inbox.release()
+        live.start(*streams).awaitTermination()
     return live.read()
+
+
+class _Inbox:
+    """The folder that one stream watches, and the numbered intakes whose waves wait to enter it."""
+
+    def __init__(self, live: LiveTable, layout: Layout, batch_bytes: int):
+        self.spark, self.layout, self.batch_bytes = live.spark, layout, batch_bytes
+        self.folder = Folder(live.spark, f"{live.folder}/sources/{layout.name}")
+
+    def stage(self, table: DataFrame, waves: int) -> None:
+        intake, records = self.folder.count("*.staged"), f"{self.folder.path}/files"
+        recorded = read_stored(self.spark, records, f"{FILE_SCHEMA}, intake int")
+        taken, present = as_files(recorded.where(F.col("intake") == intake - 1)), file_list(table)
+        files = as_files(materialize(present, f"{records}/intake={intake}"))
+        if lost := taken - files:
+            raise RewrittenInputError(f"{min(lost).path} has changed; replay into a new folder")
+        if new := files - taken:
+            # Logs don't say when a row arrived, but they are stored in about that order.
+            is_queue = self.layout is DELIVERIES
+            position = arrival_position() if is_queue else F.col("_metadata.row_index")
+            waves = max(waves, math.ceil(sum(file.size for file in new) / self.batch_bytes))
+            rows = only_files(table, new) if taken else table
+            numbered = rows.withColumn("wave", batch_number(rows, position, waves))
+            writer = numbered.write.partitionBy("wave")
+            writer.parquet(f"{self.folder.path}/intake-{intake}", mode="overwrite")
+            self.folder.mark(f"{intake}.staged")
+
+    def waiting(self) -> list[tuple[int, int]]:
+        """The intake and number of each wave that is staged and not yet released."""
+        return sorted(
+            (intake, int(name.removeprefix("wave=")))
+            for intake in range(self.folder.count("*.staged"))
+            for name in self.folder.names(f"intake-{intake}/wave=*")
+        )
+
+    def release(self) -> None:
+        for intake, wave in self.waiting()[:1]:
+            self.folder.move(f"intake-{intake}/wave={wave}", f"inbox/wave-{intake}-{wave}")
+
+    def stream(self) -> DataFrame:
+        """The queue's order holds only from wave to wave, so its waves are not split further."""
+        self.folder.make("inbox")
+        bound = {} if self.layout is DELIVERIES else {"maxBytesPerTrigger": str(self.batch_bytes)}
+        return read_stream(self.spark, self.layout, f"{self.folder.path}/inbox", **bound)

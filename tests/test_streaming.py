@@ -1,16 +1,34 @@
 """Live tables batch by batch: corrections, and batches that Spark has to repeat."""
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybeat.jobs import streams
+from daybeat.jobs.inputs import Inputs
+from daybeat.session import STATE_SETTINGS
 from daybeat.sources.readers import read_stream
+from daybeat.sources.schemas import FEED
 from daybeat.streaming.counters import LiveDailyUsers, LiveLifecycle
+from daybeat.streaming.replay import RewrittenInputError, replay
 from daybeat.streaming.revisions import LiveConversion, LiveNewUsers, LivePostFreshness
 from daybeat.streaming.sessions import LiveSessions
-from tests.support import assert_matches_sql, at, crash_before_mark, day, feed_log, rows_of
+from daybeat.workspace import concurrently
+from tests.awkward import awkward_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    crash_before_mark,
+    day,
+    feed_log,
+    rows_of,
+    settings,
+)
 from tests.test_jobs_match_sql import EXACT_JOBS
 
 
@@ -79,23 +97,64 @@ def test_late_events_merge_sessions_of_any_length(arrive):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "step"),
     [
-        streams.stream_dau_by_app,
-        streams.stream_new_users,
-        streams.stream_daily_actions,
-        pytest.param(streams.stream_view_like_match, marks=pytest.mark.thorough),
-        pytest.param(streams.stream_user_sessions, marks=pytest.mark.thorough),
+        (streams.stream_dau_by_app, "_merges"),
+        (streams.stream_new_users, "_merges"),
+        (streams.stream_daily_actions, "_merges"),
+        pytest.param(streams.stream_post_freshness, "_layers", marks=pytest.mark.thorough),
+        pytest.param(streams.stream_view_like_match, "_merges", marks=pytest.mark.thorough),
+        pytest.param(streams.stream_user_sessions, "_layers", marks=pytest.mark.thorough),
     ],
-    ids=lambda job: job.__name__,
 )
-def test_a_stream_that_dies_inside_a_batch_recovers(spark, awkward_dir, tmp_path, job):
-    with crash_before_mark("1.done", "_merges"), pytest.raises(StreamingQueryException):
+def test_a_stream_that_dies_inside_a_batch_recovers(spark, awkward_dir, tmp_path, job, step):
+    with crash_before_mark("1.done", step), pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, output_dir=str(tmp_path))
     result = job(spark, awkward_dir, output_dir=str(tmp_path))
     assert_matches_sql(result, EXACT_JOBS[job], awkward_dir)
 
 
+def test_every_stream_job_takes_files_that_were_added_since_its_last_run(
+    spark, awkward_dir, tmp_path
+):
+    def run(job):
+        return job(spark, f"{tmp_path}/data", output_dir=f"{tmp_path}/{job.__name__}")
+
+    def add(name, rows, half):
+        add_file(tmp_path / "data", name, rows[half * len(rows) // 2 : (half + 1) * len(rows) // 2])
+
+    tables = awkward_tables()
+    tables["event_deliveries"].sort(key=lambda row: (row["received_at"], row["delivery_id"]))
+    jobs = [job for job in EXACT_JOBS if job.__module__ == streams.__name__]
+    for half in (0, 1):
+        for name in ("feed_actions", "message_actions", "event_deliveries"):
+            add(name, tables[name], half)
+        results = concurrently(spark, run, jobs)
+    for job, result in zip(jobs, results, strict=True):
+        assert_matches_sql(result, EXACT_JOBS[job], awkward_dir)
+    assert len(jobs) == 9
+
+    pq.write_table(arrow_table(FEED, []), tmp_path / "data/feed_actions.parquet/0.parquet")
+    with pytest.raises(RewrittenInputError, match="0.parquet"):
+        run(streams.stream_post_freshness)
+
+
+def test_state_is_on_disk_in_a_session_without_the_settings(spark, arrive, tmp_path):
+    with settings(spark, STATE_SETTINGS):
+        for key in STATE_SETTINGS:
+            spark.conf.unset(key)
+        arrive(LiveDailyUsers, [(1, 1, "view", "04-02 10:00")])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "live/checkpoint/offsets/0").read_text()
+
+
+def test_a_replay_keeps_its_batches_small(spark, awkward_dir, tmp_path):
+    size = Path(awkward_dir, "feed_actions.parquet").stat().st_size
+    live = LiveSessions(spark, str(tmp_path))
+    result = replay(live, Inputs(spark, awkward_dir).feed, batch_bytes=size // 4)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) >= 4
+    assert_matches_sql(result, "feed_sessions", awkward_dir)
+
+
 def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(arrive):
     class Unlucky(LiveDailyUsers):
         def apply(self, batch, batch_id):
