@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,10 @@ from daybeat.sinks.partitions import save_new
 from daybeat.sinks.reports import ReportStore
 from daybeat.sources.database import Database, read_database
 from daybeat.sources.readers import read_catalog, read_files
-from daybeat.sources.schemas import FEED, MESSAGES, Layout
+from daybeat.sources.schemas import LOGS
+from daybeat.sources.wording import read_wording
 
-FORMATS = ["parquet", "orc", "csv", "json", "catalog", "jdbc"]
+FORMATS = ["parquet", "orc", "csv", "json", "export", "catalog", "jdbc"]
 SHOWN_ROWS = 50
 
 
@@ -71,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     options.set_defaults(command=_run)
     options.add_argument("job", choices=sorted(available_jobs()), metavar="JOB", help="%(choices)s")
     options.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    options.add_argument("--as-of", type=date.fromisoformat)
+    options.add_argument("--as-of", type=date.fromisoformat, help="required by jobs that have one")
     options.add_argument("--output", help="folder for what the job itself writes")
 
     for options in commands.choices.values():
@@ -86,8 +88,8 @@ def _add_log_options(parser: argparse.ArgumentParser) -> None:
     add("--format", default="parquet", choices=FORMATS, help="jdbc is set up by DAYBEAT_JDBC_*")
     add("--stored-by-day", action="store_true", help="the logs are partitioned by date")
     add("--connections", type=int, default=8, help="parallel reads per database table")
-    add("--summaries", help="folder of daily summaries, so that only recent logs are read")
-    add("--late-days", type=int, default=10, help="how many summarized days to read again")
+    add("--summaries", help="folder of daily summaries, so that only days with news are read")
+    add("--wording", help="JSON file with the digests' wording and the charts' labels")
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -112,24 +114,37 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = available_jobs()[arguments.job]
     offered = {"as_of": arguments.as_of, "output_dir": arguments.output}
     given = {name: value for name, value in offered.items() if value is not None}
-    if unused := given.keys() - inspect.signature(job).parameters.keys():
+    taken = inspect.signature(job).parameters
+    if unused := given.keys() - taken.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unused))}")
+    if "as_of" in taken.keys() - given.keys() and taken["as_of"].default is not None:
+        raise SystemExit(f"{arguments.job} needs --as-of")
     return job(spark, arguments.data, **given)
 
 
 def _chosen_report(spark: SparkSession, arguments: argparse.Namespace) -> Report:
-    def read(layout: Layout, place: str) -> DataFrame:
+    period = ReportPeriod(arguments.as_of)
+
+    def read(app: str, place: str) -> DataFrame:
+        layout, by_day = LOGS[app], arguments.stored_by_day
         if arguments.format == "jdbc":
             ranges = arguments.connections
             return read_database(spark, layout, Database.from_environment(), place, ranges)
         if arguments.format == "catalog":
-            return read_catalog(spark, layout, place, arguments.stored_by_day)
-        return read_files(spark, layout, place, arguments.format, arguments.stored_by_day)
+            return read_catalog(spark, layout, place, by_day)
+        bad = ReportStore(spark, arguments.output).partition(f"{app}_quarantine", period.latest)
+        return read_files(spark, layout, place, arguments.format, by_day, quarantine=bad)
 
-    feed, messages = read(FEED, arguments.feed), read(MESSAGES, arguments.messages)
-    period = ReportPeriod(arguments.as_of)
+    if arguments.summaries and arguments.format == "jdbc":
+        raise SystemExit("--summaries tells new rows by their files, which a database doesn't show")
+    feed, messages = read("feed", arguments.feed), read("message", arguments.messages)
     if arguments.summaries is None:
-        return report_from_logs(feed, messages, period)
-    summaries = DailySummaries(spark, arguments.summaries)
-    summaries.refresh(feed, messages, period.latest, arguments.late_days)
-    return summaries.report(period)
+        report = report_from_logs(feed, messages, period)
+    else:
+        summaries = DailySummaries(spark, arguments.summaries)
+        summaries.refresh(feed, messages, period.latest)
+        report = summaries.report(period)
+    if arguments.wording:
+        wording, legends = read_wording(spark, arguments.wording)
+        report = replace(report, wording=wording, legends=legends)
+    return report

@@ -11,7 +11,8 @@ from daybeat.operators.events import app_events, compared_days, daily_rollup, po
 from daybeat.sources.readers import read_files
 from daybeat.sources.schemas import DELIVERIES, FEED, MESSAGES, Layout
 
-# A job never reads the clock, so its result can be reproduced. Schedulers pass their own date.
+# The report date of the sample tables, for calls from Python that name none. A job never reads the
+# clock, so its result can be reproduced, and the command line always asks for the date.
 DEFAULT_AS_OF = date(2024, 5, 6)
 
 

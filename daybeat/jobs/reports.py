@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +30,14 @@ def daily_report(
 def daily_report_incremental(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the report from stored daily summaries, so that later runs read only recent logs."""
+    """Publish the same report from stored daily summaries, reading only the days with news.
+
+    Where there are no summaries yet, those of the history are made first.
+    """
     inputs, store = Inputs(spark, data_dir), _store(spark, output_dir)
     summaries = DailySummaries(spark, f"{store.root}/summaries")
+    if summaries.until is None:
+        summaries.refresh(inputs.feed, inputs.messages, as_of - timedelta(1))
     summaries.refresh(inputs.feed, inputs.messages, as_of)
     return summaries.report(ReportPeriod(as_of)).publish(store)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,46 +12,78 @@ from daybeat.period import ReportPeriod
 from daybeat.plans.report import Report
 from daybeat.sinks.folders import Folder
 from daybeat.sinks.partitions import read_stored, replace_partitions
-from daybeat.workspace import concurrently
+from daybeat.sources.files import FILE_SCHEMA, as_files, file_list, only_files, source_file
+from daybeat.workspace import concurrently, materialize, no_rows
 
-MARK = "_summarized-until-"
+CONTENTS = f"{FILE_SCHEMA}, date date"
 
 
 class DailySummaries:
-    """The daily rollup and the posts touched each day: all that the report needs of the logs."""
+    """The daily rollup and the posts touched each day: all that the report needs of the logs.
+
+    Beside them lies a table of contents, which lists the days that each log file has rows of.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Folder(spark, folder)
+        self._progress = Folder(spark, f"{folder}/_contents")
+
+    @property
+    def until(self) -> date | None:
+        """The last day that has been summarized."""
+        marks = self._progress.names("*.done")
+        return date.fromisoformat(marks[-1].split(".")[1]) if marks else None
 
-    def refresh(
-        self, feed: DataFrame, messages: DataFrame, as_of: date, late_days: int = 10
-    ) -> None:
-        """Summarize the logs up to ``as_of``; after the first time, only their recent days.
+    def refresh(self, feed: DataFrame, messages: DataFrame, as_of: date) -> None:
+        """Make the summaries agree with the logs, which must be read from files, up to ``as_of``.
 
-        Those start ``late_days`` before the end of the last refresh, to pick up rows that were
-        stored late. For rows that came later still, refresh once with a larger number.
+        A day is summarized when it is first asked for, and again whenever a file with rows of it
+        is added, rewritten or removed, however long after the day that happens. Only the files
+        that hold such days are read. A refresh that dies is made good by the next.
         """
+        turn, summarized = self._progress.count("*.done"), self.until
+        as_of = max(as_of, summarized or as_of)
+        before = self._contents(turn - 1) if turn else no_rows(self.spark, CONTENTS)
+        now = materialize(self._updated(before, feed, messages), self._contents_path(turn))
+        done = before.where(F.col("date") <= (summarized or as_of))
+        due = now.where(F.col("date") <= as_of)
+        stale = due.subtract(done).union(done.subtract(due)).select("date").distinct()
+        days = [row[0] for row in stale.select(F.col("date").cast("string")).collect()]
+        is_stale = F.col("date").isin([F.lit(day).cast("date") for day in days])
+        files = as_files(now.where(is_stale))
+        feed, messages = only_files(feed, files), only_files(messages, files)
         summaries = {
             "rollup": events.daily_rollup(events.stack(feed, messages)),
             "post_days": events.post_events(feed).select("post_id", "date").distinct(),
         }
-        wanted, days = F.col("date") <= as_of, []
-        if marks := self._folder.names(f"{MARK}*"):
-            first = min(date.fromisoformat(marks[-1].removeprefix(MARK)), as_of)
-            first -= timedelta(late_days)
-            wanted &= F.col("date") >= first
-            days = [str(first + timedelta(offset)) for offset in range((as_of - first).days + 1)]
 
         def store(name: str) -> None:
-            rows = summaries[name].where(wanted).hint("rebalance", "date")
+            rows = summaries[name].where(is_stale).hint("rebalance", "date")
             replace_partitions(rows, f"{self._folder.path}/{name}", "date", days)
 
-        concurrently(self.spark, store, summaries)
-        self._folder.mark(f"{MARK}{as_of}")
+        concurrently(self.spark, store, summaries if days else ())
+        self._progress.mark(f"{turn:09}.{as_of}.done")
 
     def report(self, period: ReportPeriod) -> Report:
-        """The report over the stored summaries, for dates up to that of the last refresh."""
+        """The report over the stored summaries, for dates up to ``until``."""
         rollup = read_stored(self.spark, f"{self._folder.path}/rollup", events.ROLLUP_SCHEMA)
         posts = read_stored(self.spark, f"{self._folder.path}/post_days", "post_id long, date date")
         return Report(rollup, posts, period)
+
+    @staticmethod
+    def _updated(contents: DataFrame, feed: DataFrame, messages: DataFrame) -> DataFrame:
+        """The contents of the files that are there now, reading only those not listed yet."""
+        present = file_list(feed).union(file_list(messages))
+        unlisted = as_files(present.join(contents, "file", "anti"))
+        contents = contents.join(present, "file", "semi")
+        for app, log in {"feed": feed, "message": messages}.items():
+            rows = events.app_events(only_files(log, unlisted), app)
+            contents = contents.union(rows.select(source_file(), "date"))
+        return contents.distinct()
+
+    def _contents(self, turn: int) -> DataFrame:
+        return self.spark.read.schema(CONTENTS).parquet(self._contents_path(turn))
+
+    def _contents_path(self, turn: int) -> str:
+        return f"{self._progress.path}/{turn % 2}"

@@ -23,8 +23,12 @@ class ReportStore:
         replace_partitions(table, f"{self.root}/{name}", "as_of", [str(day) for day in dates])
         return self.read(name, dates, table.schema).select(*table.columns)
 
+    def partition(self, name: str, as_of: date) -> str:
+        """The folder of one date of a table."""
+        return f"{self.root}/{name}/as_of={as_of}"
+
     def read(self, name: str, dates: Sequence[date], schema: StructType | None = None) -> DataFrame:
         """Read published dates of a table, without listing the rest of its history."""
-        path = f"{self.root}/{name}"
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.option("basePath", path).parquet(*(f"{path}/as_of={day}" for day in dates))
+        folders = [self.partition(name, day) for day in dates]
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*folders)

@@ -40,7 +40,7 @@ def parse_feed_export(lines: DataFrame) -> DataFrame:
         for index, column in enumerate(FEED.columns)
     }
     typed = {column: _from_text(F.col(column), kind) for column, kind in FEED.types.items()}
-    typed["time"] = _time(F.regexp_replace("time", DAY_FIRST_TIME, "20$3-$2-$1 $4:00"))
+    typed["time"] = _time(year_first(F.col("time")))
     whole = F.size("fields").eqNullSafe(len(FEED.columns))
     problem = F.when(line.startswith("user_id,"), "skipped").when(~whole, "malformed")
     split = lines.withColumn("fields", _csv_fields(line))
@@ -65,6 +65,14 @@ def parse_message_export(lines: DataFrame) -> DataFrame:
     return _judge(parsed.withColumns(filled), typed)
 
 
+PARSERS = {FEED.name: parse_feed_export, MESSAGES.name: parse_message_export}
+
+
+def year_first(time: Column) -> Column:
+    """Respell a time written as ``dd/MM/yy HH:mm``, and leave any other text as it is."""
+    return F.regexp_replace(time, DAY_FIRST_TIME, "20$3-$2-$1 $4:00")
+
+
 def _csv_fields(line: Column) -> Column:
     """A line's fields without their quotes; null if a quoted field doesn't end properly."""
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import operator
+import warnings
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from daybeat.sources.exports import PARSERS, year_first
 from daybeat.sources.schemas import Layout
+from daybeat.workspace import new_folder, write_counted
 
+BROKEN_LINE = "_broken_line"
 # Quotes are escaped by doubling, and a file whose header differs from the others' is an error.
 CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
@@ -16,18 +25,30 @@ def read_files(
     path: str,
     file_format: str = "parquet",
     stored_by_day: bool = False,
+    quarantine: str | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read Parquet, ORC, JSON lines or CSV with a header; a missing required column is an error.
+    """Read Parquet, ORC, JSON lines, CSV with a header, or the collectors' raw ``export`` files.
+
+    A missing required column is an error. With ``stored_by_day`` the table's ``date`` partition
+    column is kept, and the metrics filter on it to skip whole days.
 
-    Text formats are read as text and then cast, so types come from the layout and never from a
-    guess. With ``stored_by_day`` the table's ``date`` partition column is kept, and the metrics
-    filter on it to skip whole days.
+    Text is cast to the layout's types, and times may be year-first or ``dd/MM/yy HH:mm``. No line
+    ends the run: bad ones replace the table at ``quarantine``, each with its file and a ``status``
+    such as ``malformed`` or ``bad_value``, and a warning counts them. Without a path they go to a
+    new table in the shared folder.
     """
-    defaults = CSV_OPTIONS if file_format == "csv" else {}
-    reader = spark.read.format(file_format).options(**{**defaults, **options})
-    rows = _json_lines(reader, layout, path) if file_format == "json" else reader.load(path)
-    return _conform(rows, layout, stored_by_day)
+    if file_format == "export":
+        lines = _export_lines(spark, layout, path)
+    elif file_format in ("csv", "json"):
+        lines = _text_records(spark, layout, path, file_format, options)
+    else:
+        return _conform(spark.read.load(path, file_format, **options), layout, stored_by_day)
+    quarantine = quarantine or new_folder(spark, "quarantine")
+    bad = lines.where(~F.col("status").isin("ok", "skipped"))
+    if count := write_counted(bad.select("file_name", "raw_line", "status"), quarantine):
+        warnings.warn(f"{count} bad lines of {path} were set aside in {quarantine}", stacklevel=2)
+    return _conform(lines.where(F.col("status") == "ok"), layout, stored_by_day)
 
 
 def read_catalog(
@@ -45,12 +66,47 @@ def read_stream(
     return reader.options(recursiveFileLookup="true", **options).load(path)
 
 
-def _json_lines(reader: DataFrameReader, layout: Layout, path: str) -> DataFrame:
-    """JSON has no header, so a column exists if any line fills it; the search ends at the first."""
-    rows = reader.schema(", ".join(f"`{column}` string" for column in layout.columns)).load(path)
-    if not rows.isEmpty():
-        layout.check([name for name in layout.required if not rows.dropna(subset=name).isEmpty()])
-    return rows
+def _export_lines(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("raw_line"),
+    )
+    return PARSERS[layout.name](lines)
+
+
+def _text_records(
+    spark: SparkSession, layout: Layout, path: str, file_format: str, options: dict[str, str]
+) -> DataFrame:
+    """Typed rows with their ``status``. A whole record's ``raw_line`` is its fields as JSON."""
+    is_csv = file_format == "csv"
+    defaults = {"columnNameOfCorruptRecord": BROKEN_LINE, **(CSV_OPTIONS if is_csv else {})}
+    reader = spark.read.format(file_format).options(**{**defaults, **options})
+    names = reader.load(path).columns if is_csv else layout.columns
+    texts = reduce(lambda schema, name: schema.add(name, "string"), names, StructType())
+    rows = reader.schema(texts.add(BROKEN_LINE, "string")).load(path)
+    # JSON has no header, so a column exists if any line fills it; the search ends at the first.
+    if not is_csv and not rows.dropna(how="all", subset=names).isEmpty():
+        names = [name for name in names if name not in layout.required or _is_filled(rows, name)]
+    layout.check(names)
+    typed = {name: _typed(name, kind) for name, kind in layout.types.items() if name in names}
+    lost = reduce(operator.or_, (F.isnotnull(name) & F.isnull(typed[name]) for name in typed))
+    status = F.when(F.isnotnull(BROKEN_LINE), "malformed").when(lost, "bad_value")
+    judged = {
+        "status": status.otherwise("ok"),
+        "raw_line": F.coalesce(BROKEN_LINE, F.to_json(F.struct(*typed))),
+        "file_name": F.col("_metadata.file_path"),
+    }
+    dated = {"date": F.col("date").try_cast("date")} if "date" in rows.columns else {}
+    return rows.withColumns({**typed, **judged, **dated})
+
+
+def _is_filled(rows: DataFrame, name: str) -> bool:
+    return not rows.dropna(subset=name).isEmpty()
+
+
+def _typed(name: str, kind: str) -> Column:
+    return (year_first(F.col(name)) if kind == "timestamp_ntz" else F.col(name)).try_cast(kind)
 
 
 def _conform(rows: DataFrame, layout: Layout, stored_by_day: bool) -> DataFrame:

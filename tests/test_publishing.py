@@ -10,7 +10,6 @@ from daybeat.jobs import reports
 from daybeat.jobs.inputs import DEFAULT_AS_OF, Inputs
 from daybeat.jobs.sql import plain_sql
 from daybeat.plans.dispatch import deliver_report
-from daybeat.plans.incremental import DailySummaries
 from daybeat.plans.report import METRICS, TABLES, report_from_logs
 from daybeat.sinks.folders import Folder
 from daybeat.sinks.outbox import DeliveryError, Outbox
@@ -73,20 +72,6 @@ def test_a_rerun_replaces_its_date_even_with_nothing(spark, awkward_dir, empty_d
     assert before & data_files(tmp_path) == {f for f in before if "as_of=2024-05-05" in f.parts}
 
 
-def test_a_later_run_needs_only_recent_logs(spark, awkward_dir, tmp_path):
-    inputs, summaries = Inputs(spark, awkward_dir), DailySummaries(spark, str(tmp_path))
-    logs = (inputs.feed, inputs.messages)
-    stored_in_time = "time < TIMESTAMP_NTZ '2024-04-28' OR user_id < 20"
-    summaries.refresh(*(log.where(stored_in_time) for log in logs), day("05-01"))
-
-    recent = "time >= TIMESTAMP_NTZ '2024-04-28'"
-    summaries.refresh(*(log.where(recent) for log in logs), DEFAULT_AS_OF, late_days=3)
-
-    report = summaries.report(ReportPeriod(DEFAULT_AS_OF))
-    for name in METRICS:
-        assert_same_rows(rows_of(report[name].drop("as_of")), expected_rows(name, awkward_dir))
-
-
 def test_a_missing_column_stops_the_report_before_it_writes(spark, awkward_dir, tmp_path):
     Inputs(spark, awkward_dir).messages.drop("source").write.parquet(str(tmp_path / "messages"))
     command = f"report --as-of 2024-05-06 --feed {awkward_dir}/feed_actions.parquet"
@@ -99,6 +84,8 @@ def test_the_command_line_runs_a_job_for_a_date(spark, awkward_dir, tmp_path):
     cli.main(f"run dau_wow --data {awkward_dir} --as-of 2024-04-24 --save {tmp_path}/wow".split())
     saved = spark.read.parquet(f"{tmp_path}/wow")
     assert_same_rows(rows_of(saved), expected_rows("dau_wow", awkward_dir, day("04-24")))
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        cli.main(f"run dau_wow --data {awkward_dir}".split())
     with pytest.raises(SystemExit, match="takes no as_of"):
         cli.main(f"run user_sessions --data {awkward_dir} --as-of 2024-04-24".split())
 

@@ -1,5 +1,6 @@
 """Reading logs from files, the catalog and a database."""
 
+import json
 import uuid
 from datetime import date, datetime
 
@@ -47,6 +48,56 @@ def test_every_format_gives_the_declared_types(spark, tmp_path, file_format):
     assert rows_of(read) == rows_of(log)
 
 
+# Deliberately corrupted lines: one cut short and one with an impossible time.
+TEXT_LOGS = {
+    "csv": [
+        "user_id,time,source",
+        "1,03/05/24 10:15,ads",
+        "2,2024-05",
+        "3,31/02/24 10:15,ads",
+        "4,2024-05-04 10:15:00,ads",
+    ],
+    "json": [
+        '{"user_id": 1, "time": "03/05/24 10:15", "source": "ads"}',
+        '{"user_id": 2, "time": "2024-05',
+        '{"user_id": 3, "time": "31/02/24 10:15", "source": "ads"}',
+        '{"user_id": 4, "time": "2024-05-04 10:15:00", "source": "ads"}',
+    ],
+}
+
+
+@pytest.mark.parametrize("file_format", TEXT_LOGS)
+def test_day_first_times_are_read_and_bad_lines_set_aside(spark, tmp_path, file_format):
+    lines, quarantine = TEXT_LOGS[file_format], f"{tmp_path}/bad"
+    (tmp_path / "log").write_text("\n".join(lines))
+    with pytest.warns(UserWarning, match="2 bad lines"):
+        read = read_files(spark, MESSAGES, f"{tmp_path}/log", file_format, quarantine=quarantine)
+    assert rows_of(read, "user_id", "time") == [(1, at("05-03 10:15")), (4, at("05-04 10:15"))]
+    assert read.count() == 2
+    (value, impossible), cut = rows_of(spark.read.parquet(quarantine), "status", "raw_line")
+    assert value == "bad_value" and "31/02/24" in impossible and cut == ("malformed", lines[-3])
+
+
+def test_the_command_line_reports_from_exports_in_the_wording_of_a_file(spark, tmp_path):
+    (tmp_path / "feed").write_text("1,5,view,05/05/24 10:15,1,30,NL,Delft,iOS,ads,0\n1,5,vi")
+    (tmp_path / "messages").write_text('{"user_id": 2, "time": "2024-05-05 10:15:00"}')
+    phrases = {"News feed": "Лента", "New": "Новые", "feed": "лента"}
+    wording = {"activity": "feed: {view_total}", "date_format": "dd.MM", "phrases": phrases}
+    (tmp_path / "words.json").write_text(json.dumps(wording))
+    logs = f"--format export --feed {tmp_path}/feed --messages {tmp_path}/messages"
+    places = f"--wording {tmp_path}/words.json --summaries {tmp_path}/kept --output {tmp_path}/out"
+    with pytest.warns(UserWarning, match="1 bad lines"):
+        cli.main(f"report --as-of 2024-05-06 {logs} {places}".split())
+
+    def published(name, column):
+        return {value for (value,) in rows_of(spark.read.parquet(f"{tmp_path}/out/{name}"), column)}
+
+    assert {"Лента", "DAU 05.05: 1", "Messenger"} <= published("audience_digest", "text")
+    assert published("activity_digest", "text") == {"лента: 1"}
+    assert {"Лента", "Новые"} <= published("audience_chart_series", "label")
+    assert published("feed_quarantine", "raw_line") == {"1,5,vi"}
+
+
 def test_missing_required_columns_are_named(spark, messages):
     with pytest.raises(MissingColumnError, match="feed_actions .* post_id, action"):
         FEED.conform(messages)
