@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,16 @@ class ReportPeriod:
         """A literal date range around all daily series, which Spark pushes into the scan."""
         return F.col(column).between(self.first_day, self.last_day)
 
+    def needs_days(self, column: str) -> Column:
+        """Whether some report looks at a date by itself, or at only a part of its week."""
+        stretches: list[list[date]] = []
+        for as_of in self.dates:
+            first = as_of - timedelta(max(self.days, self.cohort_days))
+            if not stretches or first > stretches[-1][1]:
+                stretches.append([first, as_of])
+            stretches[-1][1] = as_of + timedelta(6 - as_of.weekday())
+        return reduce(operator.or_, (F.col(column).between(*stretch) for stretch in stretches))
+
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per ``as_of``."""
         return self.spread(spark.range(1, numPartitions=1)).select("as_of")

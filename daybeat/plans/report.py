@@ -144,8 +144,8 @@ def report_from_logs(feed: DataFrame, messages: DataFrame, period: ReportPeriod)
 
 
 def _relevant(activity: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Of the time before its own days, the report needs only who used which app in which week."""
-    recent = F.col("date") >= min(period.first_day, period.first_cohort)
+    """Outside its own days, the report needs only who used which app in which week."""
+    recent = period.needs_days("date")
     return events.until(activity, period.latest).withColumns(
         {
             "date": F.when(recent, F.col("date")).otherwise(week_of("date")),
