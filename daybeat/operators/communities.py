@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.functions.numbers import sum_if
 from daybeat.operators.joins import look_up
 from daybeat.operators.network import message_links
-from daybeat.workspace import materialize
+from daybeat.workspace import concurrently, materialize, materialize_measured, new_folder
 
 # Tie strengths are whole numbers, so that no order of summing can tip a choice.
 STRENGTH_PER_MESSAGE = 1_000
 
 
 def message_communities(
-    messages: DataFrame, min_share: float = 0.08, circle_contacts: int = 30, max_passes: int = 12
+    messages: DataFrame, min_share: float = 0.08, circle_contacts: int = 30
 ) -> DataFrame:
     """Each user's circle, named after its lowest id, and how many of their messages stay in it.
 
     Everyone starts alone. In each pass a group picks the neighbour whose merger raises modularity
     most, among those that hold at least ``min_share`` of its ties; that floor keeps circles apart
-    however large the network is. Merged groups become one node, so the graph shrinks quickly.
+    however large the network is. Merged groups become one node. Every pass grants a steady share of
+    the wishes, so none is left after a logarithmic number of passes.
 
-    The ties of an account with more than ``circle_contacts`` contacts are thinned in proportion,
-    so that a support desk or a spammer doesn't glue circles together.
+    Ties fade smoothly as an account's contacts grow past ``circle_contacts``, so that a support
+    desk or a spammer doesn't glue circles together.
     """
     contacts = materialize(_contacts(messages))
-    ties = materialize(_ties(contacts, circle_contacts))
-    total = ties.agg(F.sum("strength")).first()[0] or 1
+    ties, measured = materialize_measured(_ties(contacts, circle_contacts), total=F.sum("strength"))
     members = contacts.select("user_id", F.col("user_id").alias("group")).distinct()
-    for _ in range(max_passes):
-        wishes = materialize(_wishes(ties, total, min_share))
+    scratch = new_folder(messages.sparkSession, "passes")
+    for turn in itertools.count():
+        room = f"{scratch}/{turn % 2}"
+        wishes = materialize(_wishes(ties, measured["total"] or 1, min_share), f"{room}/wishes")
         if wishes.isEmpty():
-            break
-        moves = materialize(_moves(wishes))
-        members = _relabel(members, moves, "group")
+            return _describe(members, contacts)
+        moves = materialize(_moves(wishes, turn), f"{room}/moves")
         merged = _relabel(_relabel(ties, moves, "group"), moves, "other").groupBy("group", "other")
-        ties = materialize(merged.agg(F.sum("strength").alias("strength")))
-    return _describe(materialize(members), contacts)
+        following = {
+            f"{room}/members": _relabel(members, moves, "group"),
+            f"{room}/ties": merged.agg(F.sum("strength").alias("strength")),
+        }
+        members, ties = concurrently(
+            messages.sparkSession, lambda pair: materialize(pair[1], pair[0]), following.items()
+        )
 
 
 def _contacts(messages: DataFrame) -> DataFrame:
@@ -56,11 +64,12 @@ def _contacts(messages: DataFrame) -> DataFrame:
 def _ties(contacts: DataFrame, circle_contacts: int) -> DataFrame:
     """Both directions of every contact between two people, with its thinned ``strength``."""
     ties = contacts.where(F.col("user_id") != F.col("contact_id"))
-    hubs = ties.groupBy("user_id").count().where(F.col("count") > circle_contacts)
+    reach = ties.groupBy("user_id").count()
     for end in ("user_id", "contact_id"):
-        ties = look_up(ties, hubs.toDF(end, f"{end}_contacts"), end, "left")
-    widest = F.greatest("user_id_contacts", "contact_id_contacts", F.lit(circle_contacts))
-    strength = F.ceil(F.col("messages") * STRENGTH_PER_MESSAGE * circle_contacts / widest)
+        ties = look_up(ties, reach.toDF(end, f"{end}_contacts"), end)
+    widest = F.greatest("user_id_contacts", "contact_id_contacts")
+    thinning = F.hypot(F.lit(1), widest / circle_contacts)
+    strength = F.ceil(F.col("messages") * STRENGTH_PER_MESSAGE / thinning)
     return ties.select("user_id", "contact_id", strength).toDF("group", "other", "strength")
 
 
@@ -87,10 +96,17 @@ def _wishes(ties: DataFrame, total: int, min_share: float) -> DataFrame:
     )
 
 
-def _moves(wishes: DataFrame) -> DataFrame:
-    """Follow each wish for up to two steps, and grant it if it ends at a group that stays put."""
-    onward = wishes.toDF("target", "beyond")
-    followed = look_up(wishes, onward, "target", "left").select(
+def _moves(wishes: DataFrame, turn: int) -> DataFrame:
+    """Follow each wish for up to two steps, and grant it if it ends at a group that stays put.
+
+    Of the groups whose partner wants to move too, a hash-chosen third stay put for this turn, which
+    breaks a long line of wishes into short ones.
+    """
+    chosen = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(3)) == 0
+    standing = look_up(wishes, wishes.toDF("target", "beyond"), "target", "left")
+    standing = standing.where(F.isnull("beyond") | ~chosen).select("group", "target")
+    onward = standing.toDF("target", "beyond")
+    followed = look_up(standing, onward, "target", "left").select(
         "group", F.coalesce("beyond", "target").alias("target")
     )
     return look_up(followed, onward, "target", "anti")

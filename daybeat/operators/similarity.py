@@ -19,8 +19,8 @@ def related_posts(
 
     The result is exact and counts every liker. ``prolific_after`` only picks the method: an account
     with at most that many liked posts links them directly, at a bounded cost per like. Busier
-    accounts link only posts that could still make each other's list. That is cheap for a few such
-    accounts of any size, and gets costly only if dozens of them crowd the same posts.
+    accounts link only posts that could still make each other's list, as judged by prefix, position
+    and bitmap filters against a few neighbours found beforehand.
     """
     likes = _likes(feed, min_shared)
     pairs = _ordinary_pairs(likes.where(F.col("liked") <= prolific_after))
@@ -80,71 +80,114 @@ def _with_prolific_likers(
 ) -> DataFrame:
     """Add the pairs that only prolific accounts link, and count those accounts into every pair.
 
-    The ordinary likers alone give each post a ``bar``: a similarity that its last place is sure
-    to reach. A pair that would miss the bar even if it shared every prolific liker is not checked.
+    The best ordinary pairs and some likely neighbours give each post a ``bar``: a similarity that
+    its last place is sure to reach. A pair that cannot reach the bar is not checked.
     """
-    bars = _best(pairs, top, min_shared).where(F.col("position") == top)
-    limits = materialize(
-        prolific.groupBy("post_id")
-        .agg(F.count("*").alias("prolific"))
-        .join(bars.select("post_id", F.col("similarity").alias("bar")), "post_id", "full")
-        .na.fill(0)
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(user_id), 64)))")
+    posts = prolific.groupBy("post_id").agg(
+        F.count("*").alias("prolific"), F.bit_xor(bit).alias("bitmap")
     )
-    shared = F.col("shared_likers")
-    candidates = pairs.unionByName(_prolific_pairs(prolific, limits, top, min_shared))
-    at_most = F.least(shared + F.col("prolific"), "related_likers")
-    hopeful = materialize(
-        look_up(candidates, limits, "post_id", "left")
+    deep = materialize(_by_depth(prolific, posts, min_shared))
+    guesses = _best(pairs, top, min_shared).select(pairs.columns)
+    guesses = guesses.unionByName(_likely_neighbours(deep, top))
+    known = _best(_counted(guesses, prolific), top, min_shared)
+    bars = known.where(F.col("position") == top).select("post_id", F.col("similarity").alias("bar"))
+    limits = materialize(posts.join(bars, "post_id", "full").na.fill(0))
+    at_most = F.least(F.col("shared_likers") + F.col("prolific"), "related_likers")
+    hopeful = (
+        look_up(pairs, limits, "post_id", "left")
         .na.fill(0)
         .where((at_most >= min_shared) & (_jaccard(at_most) >= F.col("bar")))
-        .groupBy(*PAIR)
-        .agg(F.max(shared).alias("shared_likers"))
+        .select(pairs.columns)
     )
+    return _counted(hopeful.unionByName(_prolific_pairs(deep, limits, top, min_shared)), prolific)
+
+
+def _counted(candidates: DataFrame, prolific: DataFrame) -> DataFrame:
+    """Each pair once, with its prolific likers added to the ordinary ``shared_likers``."""
+    shared = F.col("shared_likers")
+    pairs = materialize(candidates.groupBy(*PAIR).agg(F.max(shared).alias("shared_likers")))
     also_liked = prolific.select(F.col("post_id").alias("related_post_id"), "user_id")
     matches = (
-        hopeful.join(prolific.select("post_id", "user_id"), "post_id")
+        pairs.join(prolific.select("post_id", "user_id"), "post_id")
         .join(also_liked, ["related_post_id", "user_id"], "semi")
         .withColumn("shared_likers", F.lit(1))
     )
     return (
-        hopeful.unionByName(matches.drop("user_id"))
+        pairs.unionByName(matches.drop("user_id"))
         .groupBy(*PAIR)
         .agg(F.sum(shared).alias("shared_likers"))
     )
 
 
-def _prolific_pairs(prolific: DataFrame, limits: DataFrame, top: int, min_shared: int) -> DataFrame:
-    """Every pair that could make a post's list without sharing an ordinary liker.
+def _by_depth(prolific: DataFrame, posts: DataFrame, min_shared: int) -> DataFrame:
+    """Order each post's prolific likers from the busiest down, and number them by ``depth``.
 
-    Order each post's prolific likers from the busiest down. A pair is looked for at the last
-    liker that it shares, so it can share only likers up to that ``depth``, and a post's busiest
-    liker starts no search at all. Posts with the same likers up to there differ as partners only
-    in size and id, so the ``top + 1`` smallest stand in for all: none of the others can beat them.
+    A pair is looked for at the last liker that it shares, so it can share only the likers up to
+    there, and a post's busiest liker starts no search at all.
     """
     busiest_first = Window.partitionBy("post_id").orderBy(F.desc("liked"), "user_id")
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(n), "user_id")).over(busiest_first) for n in (0, 1)]
-    deep = prolific.withColumns(
-        {"depth": F.row_number().over(busiest_first), "likers_so_far": F.struct(*fingerprint)}
-    ).where(F.col("depth") >= min_shared)
+    numbers = {"depth": F.row_number().over(busiest_first), "likers_so_far": F.struct(*fingerprint)}
+    return prolific.withColumns(numbers).where(F.col("depth") >= min_shared).join(posts, "post_id")
+
+
+def _likely_neighbours(deep: DataFrame, top: int) -> DataFrame:
+    """The posts next to each one when a tile of an account's posts is sorted by their bitmaps.
+
+    Every account turns the bitmaps by another angle, and so finds other neighbours.
+    """
+    angle = "int(pmod(xxhash64(user_id), 64))"
+    turned = F.expr(f"shiftleft(bitmap, {angle}) | shiftrightunsigned(bitmap, 64 - {angle})")
+    tile = Window.partitionBy("user_id", F.pmod(F.xxhash64("post_id", "user_id"), "tiles"))
+    nearby = tile.orderBy(turned, "likers", "post_id").rowsBetween(-top, top)
+    partner = F.struct(F.col("post_id").alias(PAIR[2]), F.col("likers").alias(PAIR[3]))
+    return (
+        deep.withColumn("partners", F.collect_list(partner).over(nearby))
+        .select("post_id", "likers", F.inline("partners"), F.lit(0).alias("shared_likers"))
+        .where(F.col("post_id") != F.col("related_post_id"))
+    )
+
+
+def _prolific_pairs(deep: DataFrame, limits: DataFrame, top: int, min_shared: int) -> DataFrame:
+    """Every pair that could make a post's list without sharing an ordinary liker.
+
+    Posts with the same likers up to some depth differ as partners only in size and id, so the
+    ``top + 1`` smallest stand in for all: none of the others can beat them. A partner's further
+    likers only dilute the similarity, so a post asks just for those with few enough. And every bit
+    in which two bitmaps differ proves a liker that is not shared.
+    """
+
+    def size_class(further_likers: Column) -> Column:
+        return F.floor(2 * F.log2(further_likers + 1))
 
     smallest_first = Window.partitionBy("user_id", "likers_so_far").orderBy("likers", "post_id")
-    stand_ins = (
+    own = ["post_id", "likers", "depth", "prolific", "bitmap"]
+    stand_ins = materialize(
         deep.withColumn("place", F.row_number().over(smallest_first))
         .where(F.col("place") <= top + 1)
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("user_id", "tile", "post_id", "likers", "depth")
-        .toDF("user_id", "tile", "related_post_id", "related_likers", "related_depth")
+        .withColumn("further", size_class(F.col("likers") - F.col("depth")))
+        .select("user_id", "tiles", "further", *(F.col(n).alias(f"related_{n}") for n in own))
     )
+    bearable = F.floor(F.try_divide("depth", "bar") + 1e-6) - F.col("likers")
+    last_class = F.least(size_class(bearable), stand_ins.agg(F.max("further")).scalar())
     # An account's posts search in tiles, so that no task has to do all of its work.
+    key = ["user_id", "tile", "further"]
     seekers = (
-        deep.join(limits, "post_id")
+        deep.join(limits.select("post_id", "bar"), "post_id")
         .where(F.col("depth") / F.col("likers") >= F.col("bar"))
         .withColumn("tile", F.pmod(F.xxhash64("post_id"), "tiles"))
-        .repartition(shuffle_partitions(prolific.sparkSession), "user_id", "tile")
+        .withColumn("last_class", last_class)
+        .withColumn("further", F.explode(F.sequence(F.lit(0), "last_class")))
+        .repartition(shuffle_partitions(deep.sparkSession), *key)
     )
+    offers = stand_ins.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    unshared = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("related_bitmap")))
+    by_bitmap = F.shiftright(F.col("prolific") + F.col("related_prolific") - unshared, 1)
+    at_most = F.least("depth", "related_depth", by_bitmap)
     return (
-        seekers.join(stand_ins, ["user_id", "tile"])
+        seekers.join(offers, key)
         .where(F.col("post_id") != F.col("related_post_id"))
-        .where(_jaccard(F.least("depth", "related_depth")) >= F.col("bar"))
+        .where((at_most >= min_shared) & (_jaccard(at_most) >= F.col("bar")))
         .select(*PAIR, F.lit(0).alias("shared_likers"))
     )

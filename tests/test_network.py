@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -87,6 +88,28 @@ def test_communities_of_the_sample_keep_most_messages_inside(spark):
     assert inside.total() > 0.8 * total.total()
     assert max(Counter(circle.values()).values()) < 0.1 * len(circle)
 
+    pairs = "SELECT user_id, receiver_id FROM message_actions WHERE user_id <> receiver_id"
+    ends = [(circle[sender], circle[receiver]) for sender, receiver in sql_rows(pairs, data_dir)]
+    volumes = Counter(community for both in ends for community in both)
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    modularity = np.mean([sender == receiver for sender, receiver in ends]) - by_chance
+    assert modularity > 0.8
+
+
+@pytest.mark.thorough
+def test_a_chain_of_ever_stronger_ties_settles_in_few_passes(spark):
+    passes = []
+    for users in (201, 2001):
+        links = spark.range(1, users).selectExpr("id - 1 user_id", "id receiver_id", "id messages")
+        with (
+            mock.patch.object(communities, "message_links", return_value=links),
+            mock.patch.object(communities, "_moves", wraps=communities._moves) as moves,
+        ):
+            sizes = rows_of(communities.message_communities(links), "community_size")
+        assert len(sizes) == users and min(sizes) > (1,)
+        passes.append(moves.call_count)
+    assert passes[1] <= passes[0] + 8 <= 24
+
 
 @pytest.mark.parametrize(
     "job", [jobs.message_components, jobs.message_communities, jobs.message_influence_rank]
@@ -117,3 +140,17 @@ def test_related_posts_are_exact_wherever_prolific_begins(spark, prolific_after)
     rows = [(user, post, "like", None) for post, users in likers.items() for user in users]
     found = similarity.related_posts(feed_log(spark, rows * 2), prolific_after=prolific_after)
     assert_same_rows(rows_of(found), expected)
+
+
+def test_accounts_that_crowd_the_same_posts_make_far_fewer_candidates_than_pairs(spark):
+    rng, posts = random.Random(12), 1500
+    liked = np.array([[rng.random() < 0.5 for _ in range(20)] for _ in range(posts)], int)
+    rows = [(int(user), int(post), "like", None) for post, user in np.argwhere(liked)]
+    with mock.patch.object(similarity, "_counted", wraps=similarity._counted) as counted:
+        found = rows_of(similarity.related_posts(feed_log(spark, rows)))
+    assert sum(call.args[0].count() for call in counted.call_args_list) < 0.15 * posts**2
+
+    shared, likers = liked @ liked.T, liked.sum(axis=1)
+    jaccard = shared / (likers[:, None] + likers - shared) - np.eye(posts)
+    best = np.argsort(-jaccard, axis=1, kind="stable")[:, :5]
+    assert [row[2] for row in found] == best.ravel().tolist()
