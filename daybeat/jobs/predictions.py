@@ -36,7 +36,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.user_segments(Inputs(spark, data_dir).events)
 
 
-def campaign_impact(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def campaign_impact(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Bursts of new users, and how many lasting users each added over the learned baseline."""
     return campaigns.campaign_impact(Inputs(spark, data_dir).events, as_of)
 

@@ -20,7 +20,7 @@ ONE_SIGMA_SHARE = 0.683
 
 
 def campaign_impact(
-    events: DataFrame, as_of: date, min_lift: float = 1.5, min_score: float = 4.0
+    events: DataFrame, as_of: date | None = None, min_lift: float = 1.5, min_score: float = 4.0
 ) -> DataFrame:
     """One row per burst of new users in a traffic source, with the users that it added and kept.
 
@@ -29,8 +29,12 @@ def campaign_impact(
     lasting as often as on the ordinary days before; ``std_error`` is the noise in that number, and
     so in ``added_lasting_users``. The lasting figures are null until the second week is over.
     A rise that holds for more than two weeks becomes the new baseline.
+
+    All events count, or with ``as_of`` those before that day.
     """
-    cohorts = materialize(_daily_cohorts(until(events, as_of - timedelta(1))))
+    known = events if as_of is None else until(events, as_of - timedelta(1))
+    cohorts = materialize(_daily_cohorts(known))
+    last_day = _last_busy_day(cohorts) if as_of is None else F.lit(as_of - timedelta(1))
     days = _with_surprise(_with_baseline(cohorts))
     new, baseline = F.col("new_users"), F.col("baseline")
     stands_out = F.col("surprise") >= min_score * F.col("noise")
@@ -42,11 +46,12 @@ def campaign_impact(
         F.sum(F.when(ordinary, new)).over(_around(-BASELINE_DAYS, -1)),
     )
     run = F.count_if(ordinary).over(_around(Window.unboundedPreceding, 0))
-    is_over = F.max("date") + LASTING_AGES[1] < as_of
+    is_over = F.max("date") + LASTING_AGES[1] <= F.max("last_day")
     campaigns = (
         days.withColumn("is_burst", is_burst)
         .withColumns({"usual_lasting": baseline * F.zeroifnull(usual_rate), "run": run})
         .where("is_burst")
+        .withColumn("last_day", last_day)
         .groupBy("source", "noise", "run")
         .agg(
             F.min("date").alias("start_date"),
@@ -71,6 +76,12 @@ def campaign_impact(
     )
 
 
+def _last_busy_day(cohorts: DataFrame) -> Column:
+    """The last day with arrivals that follows another such day, which a stray date doesn't."""
+    days = cohorts.select("date")
+    return days.intersect(days.select(F.col("date") + 1)).agg(F.max("date")).scalar()
+
+
 def _around(first: int, last: int) -> WindowSpec:
     """A source's days within a range of calendar days from the current one."""
     return Window.partitionBy("source").orderBy(F.unix_date("date")).rangeBetween(first, last)

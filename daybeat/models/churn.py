@@ -18,7 +18,8 @@ def churn_prediction(activity: DataFrame, week: date, training_weeks: int = 10)
     """Score the users active in the week of Monday ``week``, beside what then really happened.
 
     The model learns from the weeks before, whose outcomes were all known by the end of ``week``.
-    Nothing after that affects a score.
+    Nothing after that affects a score. ``training_weeks`` bounds the labelled rows to that many of
+    the latest weeks; their features, and the scored users, still draw on all history.
     """
     if week.weekday() != 0:
         raise ValueError(f"{week} is not a Monday")

@@ -4,87 +4,111 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybeat.operators.events import until
 from daybeat.workspace import materialize
 
 HORIZON_DAYS = 7
-HALF_LIFE_DAYS = 10
+# After how many days a day counts half: for the current level, and for the trend and the rhythm.
+LEVEL_HALF_LIFE = 10
+SHAPE_HALF_LIFE = 14
 # A day this many times above or below the same weekday nearby is a campaign or an outage.
 ABNORMAL_FACTOR = 1.3
+# A weekday that has less than this share of all weight takes after the app's other days.
+FAINT = 1e-9
 
 
-def dau_forecast(events: DataFrame, start: date, history_days: int = 56) -> DataFrame:
-    """Forecast the week from ``start`` using only earlier events, beside the true figures.
+def dau_forecast(events: DataFrame, start: date) -> DataFrame:
+    """Forecast the week from ``start`` using all earlier events, beside the true figures.
 
     Most countries are too small to show a trend or a weekly rhythm through their noise, so those
-    are learned per app. A country contributes its level, in which recent days weigh most.
+    are learned per app. A country contributes its share of the app. Older days weigh ever less, and
+    silent days have no row, so a wrong clock adds one faint day and not years of zeros.
     """
-    series = materialize(_daily_series(events, start, history_days))
-    weight = F.when(F.col("normal"), F.pow(2.0, F.col("day") / HALF_LIFE_DAYS))
-    country = Window.partitionBy("app", "country")
-    level = F.try_divide(
-        F.sum(weight * F.col("users")).over(country), F.sum(weight * F.col("shape")).over(country)
+    day, users = F.col("day"), F.col("users")
+    series = materialize(
+        until(events, start + timedelta(HORIZON_DAYS - 1))
+        .groupBy("app", "country", F.datediff("date", F.lit(start)).alias("day"))
+        .agg(F.count_distinct("user_id").alias("users"))
     )
+    normal_days = materialize(_normal_days(series))
+    around_start = F.collect_list(F.when(day >= -7, F.struct(day, users)))
     return (
-        series.join(_app_shapes(series), ["app", "day"])
-        .withColumn("forecast", F.round(F.zeroifnull(level * F.col("shape")), 3))
-        .where(F.col("day") >= 0)
+        series.join(normal_days.drop("users"), ["app", "day"], "left")
+        .groupBy("app", "country")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.sum(F.col("share_per_user") * users).alias("share"),
+            F.map_from_entries(around_start).alias("by_day"),
+        )
+        .where(F.col("first_day") < 0)
+        .withColumn("day", _coming_days())
+        .join(_app_forecasts(normal_days), ["app", "day"], "left")
         .select(
             "app",
             "country",
-            F.date_add(F.lit(start), "day").alias("date"),
-            "users",
-            "users_week_ago",
-            "forecast",
+            F.date_add(F.lit(start), day).alias("date"),
+            F.zeroifnull(F.col("by_day")[day]).alias("users"),
+            F.zeroifnull(F.col("by_day")[day - 7]).alias("users_week_ago"),
+            F.round(F.zeroifnull(F.col("share") * F.col("audience")), 3).alias("forecast"),
         )
     )
 
 
-def _daily_series(events: DataFrame, start: date, history_days: int) -> DataFrame:
-    """Users per series and ``day``, counted from ``start``, with silent days as zeros."""
-    day = F.datediff("date", F.lit(start))
-    # Older events only have to show that a series exists.
+def _coming_days() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1)))
+
+
+def _weight(half_life: int) -> Column:
+    return F.pow(2.0, F.col("day") / half_life)
+
+
+def _normal_days(series: DataFrame) -> DataFrame:
+    """Each app's past days without campaigns and outages, and what a user of each counts for."""
+    weekday = Window.partitionBy("app", F.pmod("day", F.lit(7))).orderBy("day")
+    typical = F.percentile("users", 0.5).over(weekday.rowsBetween(-3, 3))
+    weight = _weight(LEVEL_HALF_LIFE)
+    everyone = F.sum(weight * F.col("users")).over(Window.partitionBy("app"))
     return (
-        until(events, start + timedelta(HORIZON_DAYS - 1))
-        .groupBy("app", "country", F.greatest(day, F.lit(-history_days - 1)).alias("day"))
-        .agg(F.count_distinct(F.when(day >= -history_days, F.col("user_id"))).alias("users"))
-        .groupBy("app", "country")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "users"))).alias("by_day"))
-        .where(F.array_min(F.map_keys("by_day")) < 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(-history_days), F.lit(HORIZON_DAYS - 1))))
-        .select(
-            "app",
-            "country",
-            "day",
-            F.zeroifnull(F.col("by_day")[F.col("day")]).alias("users"),
-            F.zeroifnull(F.col("by_day")[F.col("day") - 7]).alias("users_week_ago"),
-        )
+        series.where(F.col("day") < 0)
+        .groupBy("app", "day")
+        .agg(F.sum("users").alias("users"))
+        .repartition("app")
+        .withColumn("ratio", F.col("users") / typical)
+        .where(F.col("ratio").between(1 / ABNORMAL_FACTOR, ABNORMAL_FACTOR))
+        .select("app", "day", "users", F.try_divide(weight, everyone).alias("share_per_user"))
     )
 
 
-def _app_shapes(series: DataFrame) -> DataFrame:
-    """Each app's expected audience per day, and which past days were ``normal``.
+def _app_forecasts(normal_days: DataFrame) -> DataFrame:
+    """Each app's expected ``audience`` on the coming days.
 
-    The fit is least squares on the logarithm of the normal days, with one level per weekday and a
-    common slope.
+    The fit is weighted least squares on the logarithm, with one level per weekday and a common
+    slope. What it has lately been missing by is then added.
     """
-    day, users = F.col("day"), F.col("users")
     app, weekday = Window.partitionBy("app"), Window.partitionBy("app", F.pmod("day", F.lit(7)))
-    typical = F.percentile("users", 0.5).over(weekday.orderBy("day").rowsBetween(-3, 3))
-    normal = (users / F.col("typical")).between(1 / ABNORMAL_FACTOR, ABNORMAL_FACTOR)
-    x, y = F.when(F.col("normal"), day), F.when(F.col("normal"), F.log(users))
-    dx, dy = x - F.col("mean_x"), y - F.col("mean_y")
-    slope = F.zeroifnull(F.try_divide(F.sum(dx * dy).over(app), F.sum(dx * dx).over(app)))
-    shape = F.exp(F.col("mean_y") + slope * (day - F.col("mean_x")))
+    day, y = F.col("day"), F.log("users")
+
+    def total(value: Column, days: WindowSpec, half_life: int = SHAPE_HALF_LIFE) -> Column:
+        return F.zeroifnull(F.sum(F.when(day < 0, _weight(half_life) * value)).over(days))
+
+    def weekday_mean(value: Column) -> Column:
+        sums = (total(part, weekday) + FAINT * total(part, app) for part in (value, F.lit(1)))
+        return F.try_divide(*sums)
+
+    dx, dy = day - F.col("mean_x"), y - F.col("mean_y")
+    # The added one keeps the slope flat while there is little, or only old, evidence for it.
+    slope = total(dx * dy, app) / (total(dx * dx, app) + 1)
+    misses = (total(part, app, LEVEL_HALF_LIFE) for part in (y - F.col("fitted"), F.lit(1)))
+    lately = F.try_divide(*misses)
+    coming = normal_days.select("app").distinct().withColumn("day", _coming_days())
     return (
-        series.groupBy("app", "day")
-        .agg(F.sum(F.when((day < 0) & (users > 0), users)).alias("users"))
+        normal_days.unionByName(coming, allowMissingColumns=True)
         .repartition("app")
-        .withColumn("typical", typical)
-        .withColumn("normal", normal)
-        .withColumns({"mean_x": F.avg(x).over(weekday), "mean_y": F.avg(y).over(weekday)})
-        .select("app", "day", "normal", F.coalesce(shape, F.exp(F.avg(y).over(app))).alias("shape"))
+        .withColumns({"mean_x": weekday_mean(day), "mean_y": weekday_mean(y)})
+        .withColumn("fitted", F.col("mean_y") + slope * dx)
+        .select("app", "day", F.exp(F.col("fitted") + lately).alias("audience"))
+        .where(day >= 0)
     )

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from daybeat.functions.times import day_of
 from daybeat.operators.events import is_like
-from daybeat.operators.joins import look_up
-from daybeat.workspace import materialize, no_rows, shuffle_partitions
+from daybeat.operators.joins import look_up, salted_look_up
+from daybeat.workspace import concurrently, materialize, no_rows, shuffle_partitions
 
 TOPICS = 12
 # What a like adds to the shelf of its own day, and to those of the six days before it.
@@ -32,11 +32,12 @@ PRIOR_LIKES = 4
 ALL_TIME = date.max
 SHELF = ["date", "topic"]
 
-# How the work is cut up: likes per factorization task, likes per part of a busy user or post, and
-# slices per group of equally heavy posts.
+# How the work is cut up: likes per factorization task, likes per part of a busy user or post,
+# slices per group of equally heavy posts, and places of a shelf per tile of a reader's search.
 LIKES_PER_BLOCK = 5_000_000
 LIKES_PER_FACTOR = 100_000
 TIE_SHARDS = 64
+PLACES_PER_TILE = 10_000
 
 
 def post_recommendations(posts: DataFrame, top: int = 10, min_likes: int = 5) -> DataFrame:
@@ -72,15 +73,41 @@ def recommend(likes: DataFrame, readers: DataFrame, top: int = 10, seed: int = 0
     if not size:
         return no_rows(likes.sparkSession, "user_id long, position int, post_id long, score double")
     topical = materialize(look_up(likes, _post_topics(likes, size, seed), "post_id"))
-    places = F.sequence(F.lit(1), F.col("liked") + top)
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
-    return (
-        _tastes(topical, readers)
+    tastes, shelves = concurrently(
+        likes.sparkSession, materialize, [_tastes(topical, readers, top), _shelves(topical)]
+    )
+    is_all_time = F.col("topic") == TOPICS
+    timely = materialize(_best(_unseen(tastes.where(~is_all_time), shelves, likes), top))
+    best_filler = shelves.where(is_all_time).agg(F.max("weight") / size).scalar()
+    served = timely.where((F.col("position") == top) & (F.col("score") > best_filler))
+    short = tastes.where(is_all_time).join(served, "user_id", "anti")
+    return _best(timely.drop("position").unionByName(_unseen(short, shelves, likes)), top)
+
+
+def _unseen(tastes: DataFrame, shelves: DataFrame, likes: DataFrame) -> DataFrame:
+    """Score the posts in the first ``places`` of each reader's shelves that they haven't liked.
+
+    A busy reader's places are dealt out in tiles, and the places that everyone looks at are salted.
+    """
+    tiles = F.sequence(F.lit(1), "places", F.lit(PLACES_PER_TILE))
+    places = F.sequence("first", F.least(F.col("first") + PLACES_PER_TILE - 1, "places"))
+    wanted = (
+        tastes.withColumn("first", F.explode(tiles))
+        .repartition(shuffle_partitions(likes.sparkSession), "user_id", "topic", "first")
         .withColumn("place", F.explode(places))
-        .join(materialize(_shelves(topical)), [*SHELF, "place"])
+    )
+    return (
+        salted_look_up(wanted, shelves, [*SHELF, "place"], ["user_id"])
         .join(likes, ["user_id", "post_id"], "anti")
-        .groupBy("user_id", "post_id")
-        .agg(F.max(F.col("taste") * F.col("weight")).alias("score"))
+        .select("user_id", "post_id", (F.col("taste") * F.col("weight")).alias("score"))
+    )
+
+
+def _best(scores: DataFrame, top: int) -> DataFrame:
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
+    return (
+        scores.groupBy("user_id", "post_id")
+        .agg(F.max("score").alias("score"))
         .select("user_id", F.row_number().over(best_first).alias("position"), "post_id", "score")
         .where(F.col("position") <= top)
     )
@@ -90,7 +117,7 @@ def _post_topics(likes: DataFrame, size: int, seed: int) -> DataFrame:
     """Each post's strongest factor in a non-negative factorization of the likes.
 
     The factorization holds all likes of a user or post in one task, so a very busy one enters it
-    in several parts, and a post takes the topic of its first part.
+    in several parts. A post's factors are those of all its parts, weighted by their likes.
     """
 
     def part(key: str, other: str) -> Column:
@@ -107,20 +134,24 @@ def _post_topics(likes: DataFrame, size: int, seed: int) -> DataFrame:
         part("user_id", "post_id").alias("user"),
         part("post_id", "user_id").alias("item"),
         F.lit(1.0).alias("rating"),
+        "post_id",
     )
     factorization = ALS(rank=TOPICS, maxIter=6, implicitPrefs=True, alpha=10.0, nonnegative=True)
     model = factorization.setSeed(seed).setNumBlocks(max(4, size // LIKES_PER_BLOCK)).fit(ratings)
-    strongest = F.array_position("features", F.array_max("features")) - 1
+    strengths = [F.sum(F.col("features")[topic] * F.col("count")) for topic in range(TOPICS)]
+    strongest = F.array_position("factors", F.array_max("factors")) - 1
     return (
-        totals["post_id"]
-        .withColumn("id", F.hash("post_id", F.lit(0).cast("long")))
+        ratings.groupBy("post_id", F.col("item").alias("id"))
+        .count()
         .join(model.itemFactors, "id", "left")
+        .groupBy("post_id")
+        .agg(F.array(*strengths).alias("factors"))
         .select("post_id", F.zeroifnull(strongest).cast("int").alias("topic"))
     )
 
 
-def _tastes(likes: DataFrame, readers: DataFrame) -> DataFrame:
-    """The shelves that each reader looks at, with their ``taste`` and the posts ``liked`` there."""
+def _tastes(likes: DataFrame, readers: DataFrame, top: int) -> DataFrame:
+    """The shelves that each reader looks at, with their ``taste`` and how many ``places`` count."""
     totals = Counter(dict(likes.groupBy("topic").count().collect()))
     usual = F.get(F.lit([totals[topic] / totals.total() for topic in range(TOPICS)]), "topic")
     own = (F.col("liked") + PRIOR_LIKES * usual) / (F.col("counts")[TOPICS] + PRIOR_LIKES)
@@ -130,13 +161,12 @@ def _tastes(likes: DataFrame, readers: DataFrame) -> DataFrame:
         likes.groupBy("user_id")
         .agg(F.max("date").alias("date"), F.array(*per_topic, F.count("*")).alias("counts"))
         .join(readers.distinct(), "user_id", "semi")
-        .repartition(shuffle_partitions(likes.sparkSession), "user_id")
         .select("*", F.posexplode("counts").alias("topic", "liked"))
         .select(
             "user_id",
             F.when(is_all_time, ALL_TIME).otherwise(F.col("date")).alias("date"),
             "topic",
-            "liked",
+            (F.col("liked") + top).alias("places"),
             F.coalesce(F.try_divide(own, usual), F.lit(1 / totals.total())).alias("taste"),
         )
     )

@@ -125,7 +125,8 @@ def test_recommendations_fill_lists_as_far_as_posts_exist(spark, awkward_dir):
     assert min(lengths) < max(lengths) == 10
 
 
-def test_looking_only_at_the_top_of_each_shelf_misses_no_better_post(spark):
+def test_looking_only_at_the_top_of_each_shelf_misses_no_better_post(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_TILE", 16)
     rng, topics = random.Random(2), 3
     liked = {
         (user, post): day("04-01") + timedelta(post // 20 + rng.randrange(3))
@@ -158,6 +159,22 @@ def test_looking_only_at_the_top_of_each_shelf_misses_no_better_post(spark):
     assert_same_rows(rows_of(found, "user_id", "position", "score"), expected)
 
 
+def test_a_split_post_takes_its_topic_from_all_its_parts(spark, monkeypatch):
+    def fit(_, ratings):
+        """Only the first part of the post leans to topic 0, and it leans hard."""
+        first = F.col("item") == F.hash(F.lit(7).cast("long"), F.lit(0).cast("long"))
+        leanings = [[2.0, 0.0] + [0.0] * 10, [0.0, 1.0] + [0.0] * 10]
+        factors = F.when(first, F.lit(leanings[0])).otherwise(F.lit(leanings[1]))
+        parts = ratings.select(F.col("item").alias("id"), factors.alias("features")).distinct()
+        assert parts.count() == 5
+        return mock.Mock(itemFactors=parts)
+
+    monkeypatch.setattr(recommendations, "LIKES_PER_FACTOR", 20)
+    monkeypatch.setattr(recommendations.ALS, "fit", fit)
+    likes = spark.range(100).selectExpr("id AS user_id", "7L AS post_id")
+    assert rows_of(recommendations._post_topics(likes, 100, 0)) == [(7, 1)]
+
+
 def test_segments_are_tight_and_repeat(spark, sample):
     rows = rows_of(predictions.user_segments(spark, sample.data_dir))
     summary = plain_sql("user_activity_summary")
@@ -201,6 +218,18 @@ def test_forecast_sees_through_an_outage_and_a_campaign(spark):
     assert [row[5] for row in rows_of(found)] == [10, 10, 10, 10, 10, 30, 30]
 
 
+def test_forecast_learns_from_old_days_and_survives_wrong_clocks(spark):
+    sundays = [at("04-28 12:00") - timedelta(weeks=weeks) for weeks in range(10, 14)]
+    mondays = [at("04-22 12:00") - timedelta(weeks=weeks) for weeks in range(14)]
+    rows = [(user, 1, "view", time) for time in sundays for user in range(30)]
+    rows += [(user, 1, "view", time) for time in mondays for user in range(10)]
+    rows += [(1, 1, "view", at("01-01 12:00").replace(year=year)) for year in (1, 2020, 9999)]
+    activity = events.app_events(feed_log(spark, rows), "feed")
+    found = rows_of(forecast.dau_forecast(activity, HELD_OUT))
+    assert (found[0][5], found[6][5]) == (10, 30)
+    assert all(10 <= row[5] < 12 for row in found[1:6])
+
+
 def test_campaigns_are_found_and_credited_with_their_extra_users(spark):
     """Ten users a day, of whom five last. A campaign day adds 90, of whom nine last."""
     campaign_days, rows = {30, 31, 57}, []
@@ -218,6 +247,9 @@ def test_campaigns_are_found_and_credited_with_their_extra_users(spark):
         ("ads", day("03-31"), day("04-01"), 200, 20.0, 180.0, 28, 10.0, 18.0),
         ("ads", day("04-27"), day("04-27"), 100, 10.0, 90.0, None, None, None),
     ]
+    a_year_on = activity.withColumn("time", F.col("time") + timedelta(364)).drop("date")
+    uncut = rows_of(campaigns.campaign_impact(events.app_events(a_year_on, "feed")))
+    assert [(row[1].year, row[5], row[8]) for row in uncut] == [(2025, 180, 18), (2025, 90, None)]
 
 
 def test_a_launch_is_not_taken_for_a_campaign(spark, sample):
