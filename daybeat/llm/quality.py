@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.llm.documents import text_bytes, unused_name
+from daybeat.llm.sampling import bounded_sample
 from daybeat.llm.tasks import per_row, share_package
 from daybeat.llm.words import ngram_hashes, split_words
-from daybeat.workspace import materialize_measured
+from daybeat.workspace import materialize, materialize_measured
 
 SparseVector = tuple[np.ndarray, np.ndarray]
 # Stands in for a word that repeats the one before it, so that stutter looks alike in any words.
@@ -116,14 +117,13 @@ def train_quality_model(
     are ignored, several for one id are averaged, and repeated documents count once. With no example
     at all, every text scores 0.5.
     """
-    chosen = (
+    known = materialize(
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    chosen = bounded_sample(known, max_examples, "doc_id")
     labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples, measured = materialize_measured(
         labelled.select(F.xxhash64("doc_id", "text").alias("turn"), "text", "label").distinct(),

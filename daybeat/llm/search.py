@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from daybeat.llm.sampling import bounded_sample
 from daybeat.llm.tasks import Batches, per_partition
 from daybeat.workspace import materialize, shuffle_partitions
 
@@ -65,7 +66,7 @@ def top_inner_products(
     stored, asked = (side.agg(*shape).first() for side in (vectors, queries))
     width = max(stored.width or 1, asked.width or 1)
     block_rows = max(block_values // (width + pivots), 1)
-    sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(min(block_rows, 16 * pivots))
+    sample = bounded_sample(vectors, min(block_rows, 16 * pivots), "vec_id")
     chosen = farthest_first(_matrix(sample.toArrow()["vector"], width), pivots)
     blocks, groups = (max(1, math.ceil(side.rows / block_rows)) for side in (stored, asked))
 
