@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from daybeat.operators.joins import look_up
 
+KEY = "struct<unnamed: boolean, doc_id: long, version: long>"
+
 
 def document_key() -> Column:
     """Names a document and gives its place in the corpus: by id, with null ids last.
@@ -14,9 +16,7 @@ def document_key() -> Column:
     Repeated rows are one document. Rows that share an id, or have none, but differ in their text
     are different documents, ordered by a hash of the text. The key itself is never null.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("version")
-    )
+    return F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text")).cast(KEY)
 
 
 def text_bytes() -> Column:

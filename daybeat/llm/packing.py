@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeat.llm.documents import text_bytes, text_size
-from daybeat.llm.expressions import constant
+from daybeat.llm.documents import KEY, document_key, text_bytes, text_size
+from daybeat.llm.expressions import constant, let
 from daybeat.llm.tasks import Batches, per_partition
 from daybeat.llm.tokens import ID, SentenceEncoder, sentence_encoder
 from daybeat.workspace import materialize_measured
@@ -61,8 +61,8 @@ def pack_documents(
     its sequence. Read by ``sequence_id``, which rises with gaps, the documents are in order of id.
     The result depends on the rows alone, not on how they are partitioned.
 
-    A null or empty text is just the separator, and a long one spans sequences. Null ids come first.
-    Repeated rows and ids are all packed, in order of text. No rows give no rows.
+    A null or empty text is just the separator, and a long one spans sequences. Null ids come last.
+    Repeated rows and ids are all packed, ordered by a hash of the text. No rows give no rows.
     """
     if window < 1:
         raise ValueError("a sequence needs room for a token")
@@ -79,9 +79,11 @@ def pack_documents(
 
     borders = _segment_borders(docs, segment_bytes)
     ordered = (
-        docs.select(_segment(borders).alias("segment"), "doc_id", text_bytes().alias("text"))
+        docs.select(document_key().alias("document"), text_bytes().alias("text"))
+        .withColumn("segment", let(F.col("document"), lambda key: _segment(key, borders)))
         .repartitionById(len(borders) + 1, "segment")
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions("document")
+        .select("segment", "document.doc_id", "text")
     )
     return per_partition(ordered, pack, PIECES)
 
@@ -196,28 +198,27 @@ def _runs(batches: Batches, encoder: SentenceEncoder, separator: bytes) -> Itera
         yield run
 
 
-def _segment_borders(docs: DataFrame, segment_bytes: int) -> list[int]:
-    """The ids at which segments begin; beyond ``MAX_SEGMENTS`` of them, segments grow instead.
+def _segment_borders(docs: DataFrame, segment_bytes: int) -> list[dict]:
+    """The documents at which segments begin; beyond ``MAX_SEGMENTS``, segments grow instead.
 
     A hash marks documents in proportion to their size, and every so-manyth mark is a border.
     """
     sizes, measured = materialize_measured(
-        docs.select("doc_id", text_size().alias("size")), total=F.sum("size")
+        docs.select(document_key().alias("key"), text_size().alias("size")), total=F.sum("size")
     )
     segment_bytes = max(segment_bytes, (measured["total"] or 0) / MAX_SEGMENTS)
     spacing = math.ceil(segment_bytes / MARKS_PER_SEGMENT)
-    marked = sizes.dropna().where(F.pmod(F.xxhash64("doc_id"), F.lit(spacing)) < F.col("size"))
-    marks = np.sort(marked.select("doc_id").distinct().toArrow()["doc_id"].to_numpy())
-    return marks[MARKS_PER_SEGMENT::MARKS_PER_SEGMENT].tolist()
+    marked = sizes.where(F.pmod(F.xxhash64("key"), F.lit(spacing)) < F.col("size"))
+    marks = marked.select("key").distinct().orderBy("key").toArrow()["key"]
+    return [marks[at].as_py() for at in range(MARKS_PER_SEGMENT, len(marks), MARKS_PER_SEGMENT)]
 
 
-def _segment(borders: list[int]) -> Column:
-    """How many borders lie at or below the row's id, by binary search."""
+def _segment(key: Column, borders: list[dict]) -> Column:
+    """How many borders lie at or before a document, by binary search."""
     steps = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
-    table = constant(borders, "array<long>")
+    table = constant(borders, f"array<{KEY}>")
 
     def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(table, passed + step - 1) <= F.col("doc_id")
-        return F.when(reached, passed + step).otherwise(passed)
+        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
 
     return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)

@@ -92,8 +92,8 @@ def test_many_segments_keep_the_order_whatever_the_partitions(spark, encoders):
     chance = random.Random(1)
     rows = sorted((chance.getrandbits(62) - 2**61, prose(chance, 60)) for _ in range(300))
     first, second = (
-        pack_documents(frame(spark, rows).repartition(parts), tokenizer_file(), 2, 256, **small)
-        for parts, small in [(1, {"segment_bytes": 20_000}), (7, {"segment_bytes": 20_000})]
+        pack_documents(docs, tokenizer_file(), 2, 256, segment_bytes=20_000)
+        for docs in (frame(spark, rows), frame(spark, rows).repartition(7))
     )
     pieces = first.collect()
     assert_holds(pieces, [(doc_id, plain_ids(encoders[0], text)) for doc_id, text in rows], 256)
@@ -101,6 +101,12 @@ def test_many_segments_keep_the_order_whatever_the_partitions(spark, encoders):
     assert sorted(pieces) == sorted(second.collect())
 
 
+def test_documents_that_share_an_id_are_spread_over_segments(spark):
+    docs = frame(spark, [(None, f"Text number {number}.") for number in range(3000)])
+    pieces = pack_documents(docs, tokenizer_file(), 2, segment_bytes=10_000).collect()
+    assert len(pieces) == 3000 and len({piece.sequence_id >> 32 for piece in pieces}) > 3
+
+
 def test_the_sample_corpus_has_little_padding(spark, encoders):
     docs = jobs.read_table(spark, sample_dir("sf0.001"), "documents")
     pieces = jobs.pack(docs).collect()
@@ -122,7 +128,7 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 def test_odd_rows(spark, encoders):
     unbroken = " ".join(["word"] * 50_000)
-    rows = [(None, "No id."), (1, None), (2, ""), (3, "Same."), (3, "Same."), (4, unbroken)]
+    rows = [(1, None), (2, ""), (3, "Same."), (3, "Same."), (4, unbroken), (None, "No id.")]
     pieces = jobs.pack(with_clashing_columns(frame(spark, rows))).collect()
     assert_holds(pieces, [(doc_id, plain_ids(encoders[0], text)) for doc_id, text in rows], 4096)
     assert len({piece.sequence_id for piece in pieces}) == 13
