@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,8 +133,8 @@ def _chosen_report(spark: SparkSession, arguments: argparse.Namespace) -> Report
             return read_database(spark, layout, Database.from_environment(), place, ranges)
         if arguments.format == "catalog":
             return read_catalog(spark, layout, place, by_day)
-        bad = ReportStore(spark, arguments.output).partition(f"{app}_quarantine", period.latest)
-        return read_files(spark, layout, place, arguments.format, by_day, quarantine=bad)
+        quarantine = partial(ReportStore(spark, arguments.output).quarantine, app, period.latest)
+        return read_files(spark, layout, place, arguments.format, by_day, quarantine)
 
     if arguments.summaries and arguments.format == "jdbc":
         raise SystemExit("--summaries tells new rows by their files, which a database doesn't show")

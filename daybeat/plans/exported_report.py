@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def report_from_exports(
     spark, folders = store.spark, {"feed": feed_dir, "message": message_dir}
 
     def parse(app: str) -> DataFrame:
-        quarantine = store.partition(f"{app}_quarantine", as_of)
+        quarantine = partial(store.quarantine, app, as_of)
         log = read_files(spark, LOGS[app], folders[app], "export", quarantine=quarantine)
         return materialize(log.select(*LOGS[app].required))
 

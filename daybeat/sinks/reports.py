@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybeat.sinks.partitions import replace_partitions
@@ -23,12 +24,13 @@ class ReportStore:
         replace_partitions(table, f"{self.root}/{name}", "as_of", [str(day) for day in dates])
         return self.read(name, dates, table.schema).select(*table.columns)
 
-    def partition(self, name: str, as_of: date) -> str:
-        """The folder of one date of a table."""
-        return f"{self.root}/{name}/as_of={as_of}"
+    def quarantine(self, app: str, as_of: date, bad_lines: DataFrame) -> DataFrame:
+        """Publish the lines of an app's log that the report of a date had to do without."""
+        dated = bad_lines.withColumn("as_of", F.lit(as_of))
+        return self.publish(f"{app}_quarantine", dated, [as_of])
 
     def read(self, name: str, dates: Sequence[date], schema: StructType | None = None) -> DataFrame:
         """Read published dates of a table, without listing the rest of its history."""
+        path = f"{self.root}/{name}"
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        folders = [self.partition(name, day) for day in dates]
-        return reader.option("basePath", f"{self.root}/{name}").parquet(*folders)
+        return reader.option("basePath", path).parquet(*(f"{path}/as_of={day}" for day in dates))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import warnings
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from daybeat.sources.exports import PARSERS, year_first
 from daybeat.sources.schemas import Layout
-from daybeat.workspace import new_folder, write_counted
+from daybeat.workspace import materialize
 
 BROKEN_LINE = "_broken_line"
 # Quotes are escaped by doubling, and a file whose header differs from the others' is an error.
-CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
+# Only a parser that reads all columns notices a line with too few or too many.
+CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "columnPruning": "false"}
 
 
 def read_files(
@@ -25,7 +27,7 @@ def read_files(
     path: str,
     file_format: str = "parquet",
     stored_by_day: bool = False,
-    quarantine: str | None = None,
+    quarantine: Callable[[DataFrame], DataFrame] = materialize,
     **options: str,
 ) -> DataFrame:
     """Read Parquet, ORC, JSON lines, CSV with a header, or the collectors' raw ``export`` files.
@@ -34,9 +36,9 @@ def read_files(
     column is kept, and the metrics filter on it to skip whole days.
 
     Text is cast to the layout's types, and times may be year-first or ``dd/MM/yy HH:mm``. No line
-    ends the run: bad ones replace the table at ``quarantine``, each with its file and a ``status``
-    such as ``malformed`` or ``bad_value``, and a warning counts them. Without a path they go to a
-    new table in the shared folder.
+    ends the run: the bad ones, each with its file and a ``status`` such as ``malformed`` or
+    ``bad_value``, go to ``quarantine``, which stores them and returns what it stored. By default
+    that is a new table in the shared folder. A warning says how many there are, and where.
     """
     if file_format == "export":
         lines = _export_lines(spark, layout, path)
@@ -44,10 +46,11 @@ def read_files(
         lines = _text_records(spark, layout, path, file_format, options)
     else:
         return _conform(spark.read.load(path, file_format, **options), layout, stored_by_day)
-    quarantine = quarantine or new_folder(spark, "quarantine")
-    bad = lines.where(~F.col("status").isin("ok", "skipped"))
-    if count := write_counted(bad.select("file_name", "raw_line", "status"), quarantine):
-        warnings.warn(f"{count} bad lines of {path} were set aside in {quarantine}", stacklevel=2)
+    is_bad = ~F.col("status").isin("ok", "skipped")
+    stored = quarantine(lines.where(is_bad).select("file_name", "raw_line", "status"))
+    if count := stored.count():
+        place = stored.inputFiles()[0].rpartition("/")[0]
+        warnings.warn(f"{count} bad lines of {path} were set aside in {place}", stacklevel=2)
     return _conform(lines.where(F.col("status") == "ok"), layout, stored_by_day)
 
 
@@ -72,7 +75,8 @@ def _export_lines(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("raw_line"),
     )
-    return PARSERS[layout.name](lines)
+    # Spark would copy the whole parser into a filter on the status, but not past a generator.
+    return PARSERS[layout.name](lines).select(F.inline(F.array(F.struct("*"))))
 
 
 def _text_records(

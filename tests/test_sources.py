@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from daybeat import cli
 from daybeat.jobs import loading
 from daybeat.jobs.inputs import Inputs
 from daybeat.operators.events import is_usable
+from daybeat.sinks.partitions import save_new
 from daybeat.sources.database import Database, even_borders, read_database
 from daybeat.sources.readers import read_catalog, read_files
 from daybeat.sources.schemas import FEED, MESSAGES, MissingColumnError
@@ -71,7 +73,8 @@ def test_day_first_times_are_read_and_bad_lines_set_aside(spark, tmp_path, file_
     lines, quarantine = TEXT_LOGS[file_format], f"{tmp_path}/bad"
     (tmp_path / "log").write_text("\n".join(lines))
     with pytest.warns(UserWarning, match="2 bad lines"):
-        read = read_files(spark, MESSAGES, f"{tmp_path}/log", file_format, quarantine=quarantine)
+        keep = partial(save_new, path=quarantine)
+        read = read_files(spark, MESSAGES, f"{tmp_path}/log", file_format, quarantine=keep)
     assert rows_of(read, "user_id", "time") == [(1, at("05-03 10:15")), (4, at("05-04 10:15"))]
     assert read.count() == 2
     (value, impossible), cut = rows_of(spark.read.parquet(quarantine), "status", "raw_line")
