@@ -10,7 +10,7 @@ from daybeat.jobs import reports
 from daybeat.jobs.inputs import DEFAULT_AS_OF, Inputs
 from daybeat.jobs.sql import plain_sql
 from daybeat.plans.dispatch import deliver_report
-from daybeat.plans.report import METRICS, TABLES, report_from_logs
+from daybeat.plans.report import TABLES, report_from_logs
 from daybeat.sinks.folders import Folder
 from daybeat.sinks.outbox import DeliveryError, Outbox
 from daybeat.sinks.reports import ReportStore
