@@ -28,12 +28,12 @@ def component_roots(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame
             unsettled = np.full(len(high), moved.any() or forked.any())
             yield pa.record_batch({"high": high, "low": low, "moved": unsettled})
 
-    def contract(links: DataFrame) -> DataFrame:
+    def condense(links: DataFrame) -> DataFrame:
         by_node = links.repartition("high").sortWithinPartitions("high")
         return per_partition(by_node, merge, "high long, low long, moved boolean")
 
-    start = materialize(contract(edges.select("high", "low", F.lit(True).alias("moved"))))
-    settled = iterate(start, lambda links: contract(_jump(links)), F.col("moved"))
+    start = materialize(condense(edges.select("high", "low", F.lit(True).alias("moved"))))
+    settled = iterate(start, lambda links: condense(_jump(links)), F.col("moved"))
     return settled.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -78,7 +78,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's score and verdict, and whether its label was kept from the classifier."""
+    """Every document's score and predicted label, and whether its own label was held out."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")

@@ -108,7 +108,7 @@ SCHEMA_CASES = [
 def test_schema_keywords(spark, schema, good, bad):
     values = frame(spark, [*enumerate(map(json.dumps, good + bad))])
     checked = values.select("doc_id", conforms(F.parse_json("text"), schema).alias("good"))
-    assert [verdict for _, verdict in rows_of(checked)] == [True] * len(good) + [False] * len(bad)
+    assert [passed for _, passed in rows_of(checked)] == [True] * len(good) + [False] * len(bad)
 
 
 def test_an_unsupported_keyword_is_refused(spark):
