@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybeat.llm.documents import KEY, document_key, text_bytes, text_size
+from daybeat.llm.documents import KEY, document_key, text_size
 from daybeat.llm.expressions import constant, let
 from daybeat.llm.tasks import Batches, per_partition
-from daybeat.llm.tokens import ID, SentenceEncoder, sentence_encoder
+from daybeat.llm.tokens import ID, Tokens, sentence_encoder
 from daybeat.workspace import materialize_measured
 
 PIECES = (
@@ -31,7 +32,7 @@ PIECES = (
 MAX_SEGMENTS = 50_000
 MARKS_PER_SEGMENT = 16
 SEQUENCES_PER_SEGMENT = 1 << 32
-TOKENS_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -68,18 +69,19 @@ def pack_documents(
         raise ValueError("a sequence needs room for a token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    separator = np.array([separator_id], ID).tobytes()
 
     def pack(batches: Batches) -> Batches:
-        next_id = 0
-        for run in _runs(batches, sentence_encoder(shared.value), separator):
-            pieces = run.pieces(window, penalties, max(next_id, run.first_sequence))
-            next_id = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+        encoder, next_id = sentence_encoder(shared.value), 0
+        for run in _runs(batches):
+            tokens = _with_separators(encoder.encode(run["text"]), separator_id)
+            next_id = max(next_id, run["segment"][0].as_py() * SEQUENCES_PER_SEGMENT)
+            cuts = cheapest_cuts(*_allowed_cuts(tokens, window, penalties), window)
+            yield _pieces(run["doc_id"], tokens, np.array(cuts), next_id)
+            next_id += len(cuts) - 1
 
     borders = _segment_borders(docs, segment_bytes)
     ordered = (
-        docs.select(document_key().alias("document"), text_bytes().alias("text"))
+        docs.select(document_key().alias("document"), F.ifnull("text", F.lit("")).alias("text"))
         .withColumn("segment", let(F.col("document"), lambda key: _segment(key, borders)))
         .repartitionById(len(borders) + 1, "segment")
         .sortWithinPartitions("document")
@@ -133,69 +135,65 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
     return [places[index] for index in reversed(chosen)]
 
 
-class _Run:
-    """Consecutive documents whose tokens are held, and cut, together."""
-
-    def __init__(self, segment: int):
-        self.first_sequence = segment * SEQUENCES_PER_SEGMENT
-        self.ids = bytearray()
-        self.doc_ids: list[int | None] = []
-        self.document_ends = [0]
-        self.sentence_bytes = [0]
-
-    def add(self, doc_id: int | None, sentences: list[bytes]) -> None:
-        self.ids += b"".join(sentences)
-        self.doc_ids.append(doc_id)
-        self.document_ends.append(len(self.ids) // ID.itemsize)
-        self.sentence_bytes += map(len, sentences)
-
-    def pieces(self, window: int, penalties: Penalties, first_id: int) -> pa.RecordBatch:
-        documents = np.array(self.document_ends)
-        cuts = np.array(cheapest_cuts(*self._allowed_cuts(window, penalties), window))
-        borders = np.union1d(documents, cuts)
-        starts = borders[:-1]
-        document = documents.searchsorted(starts, "right") - 1
-        sequence = cuts.searchsorted(starts, "right") - 1
-        offsets = pa.py_buffer((borders * ID.itemsize).astype(np.int32))
-        buffers = [None, offsets, pa.py_buffer(self.ids)]
-        return pa.record_batch(
-            {
-                "doc_id": pa.array(self.doc_ids, pa.int64()).take(document),
-                "start": starts - documents[document],
-                "length": np.diff(borders),
-                "doc_tokens": np.diff(documents)[document],
-                "sequence_id": first_id + sequence,
-                "offset": starts - cuts[sequence],
-                "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
-            }
-        )
-
-    def _allowed_cuts(self, window: int, penalties: Penalties) -> tuple[list[int], list[int]]:
-        ends = np.cumsum(self.sentence_bytes) // ID.itemsize
-        stride = min(penalties.stride, window)
-        extra = (np.diff(ends) - 1) // stride
-        nth = np.arange(1, extra.sum() + 1) - np.repeat(extra.cumsum() - extra, extra)
-        places = np.sort(np.concatenate([ends, np.repeat(ends[:-1], extra) + nth * stride]))
-        costs = np.full(len(places), penalties.inside_sentence)
-        costs[places.searchsorted(ends)] = penalties.after_sentence
-        costs[places.searchsorted(self.document_ends)] = 0
-        return places.tolist(), costs.tolist()
-
-
-def _runs(batches: Batches, encoder: SentenceEncoder, separator: bytes) -> Iterator[_Run]:
-    """A segment's documents, in one run unless their tokens would crowd a worker's memory."""
-    run = None
+def _runs(batches: Batches) -> Batches:
+    """A segment's documents, in one batch unless their tokens would crowd a worker's memory."""
+    held, size = [], 0
     for batch in batches:
-        for segment, doc_id, text in zip(*batch.columns):
-            sentences = encoder.encode(text.as_py()) or [b""]
-            sentences[-1] += separator
-            run = run or _Run(segment.as_py())
-            run.add(doc_id.as_py(), sentences)
-            if run.document_ends[-1] >= TOKENS_AT_ONCE:
-                yield run
-                run = None
-    if run:
-        yield run
+        while len(batch):
+            sizes = size + np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
+            sizes = sizes[: sizes.searchsorted(BYTES_AT_ONCE) + 1]
+            held.append(batch.slice(0, len(sizes)))
+            size, batch = sizes[-1], batch.slice(len(sizes))
+            if size >= BYTES_AT_ONCE:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _with_separators(tokens: Tokens, separator_id: int) -> Tokens:
+    """Add a separator to each text's last sentence, and list the start among both kinds of end."""
+    ids, text_ends, sentence_ends = tokens
+    documents = np.append(0, text_ends) + np.arange(len(text_ends) + 1)
+    sentences = sentence_ends + text_ends.searchsorted(sentence_ends, "right")
+    return Tokens(np.insert(ids, text_ends, separator_id), documents, _union(documents, sentences))
+
+
+def _allowed_cuts(tokens: Tokens, window: int, penalties: Penalties) -> tuple[list[int], list[int]]:
+    ends, stride = tokens.sentence_ends, min(penalties.stride, window)
+    extra = (np.diff(ends) - 1) // stride
+    nth = np.arange(1, extra.sum() + 1) - np.repeat(extra.cumsum() - extra, extra)
+    places = _union(ends, np.repeat(ends[:-1], extra) + nth * stride)
+    costs = np.full(len(places), penalties.inside_sentence)
+    costs[places.searchsorted(ends)] = penalties.after_sentence
+    costs[places.searchsorted(tokens.text_ends)] = 0
+    return places.tolist(), costs.tolist()
+
+
+def _pieces(doc_ids: pa.Array, tokens: Tokens, cuts: np.ndarray, first_id: int) -> pa.RecordBatch:
+    documents = tokens.text_ends
+    borders = _union(documents, cuts)
+    starts = borders[:-1]
+    document = documents.searchsorted(starts, "right") - 1
+    sequence = cuts.searchsorted(starts, "right") - 1
+    offsets = (borders * ID.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(tokens.ids)]
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(document),
+            "start": starts - documents[document],
+            "length": np.diff(borders),
+            "doc_tokens": np.diff(documents)[document],
+            "sequence_id": first_id + sequence,
+            "offset": starts - cuts[sequence],
+            "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+        }
+    )
+
+
+def _union(*places: np.ndarray) -> np.ndarray:
+    merged = np.sort(np.concatenate(places))
+    return merged[np.diff(merged, prepend=-1) > 0]
 
 
 def _segment_borders(docs: DataFrame, segment_bytes: int) -> list[dict]:

@@ -1,24 +1,39 @@
-"""Token ids of texts, sentence by sentence, from a ``tokenizers`` definition."""
+"""Token ids and sentence borders of texts, from a ``tokenizers`` definition."""
 
 from __future__ import annotations
 
 import re
 import string
 import struct
-from functools import lru_cache
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-SENTENCE_END = re.compile(r"(?<=[.!?]) |\n")
+STOPS = ".!?"
+SENTENCE_END = re.compile(rf"(?<=[{STOPS}])\s|\n")
 REMEMBERED_WORDS = 900_000
 # The Latin, Greek and Cyrillic alphabets end here.
 ALPHABETS_END = 0x500
 
 
+class Tokens(NamedTuple):
+    """The ids of some texts end to end, and after how many ids each text and each sentence ends."""
+
+    ids: np.ndarray
+    text_ends: np.ndarray
+    sentence_ends: np.ndarray
+
+
 class SentenceEncoder:
-    """Gives exactly the ids of the whole text, without special tokens, cut after each sentence."""
+    """Gives exactly the ids of whole texts, without special tokens, and finds their sentences.
+
+    A sentence ends with its line, or with a word that ends in a stop.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -26,23 +41,38 @@ class SentenceEncoder:
         self.tokenizer.no_padding()
         self.words = WordIds(self.tokenizer) if _drops_white_space(self.tokenizer) else None
 
-    def encode(self, text: bytes) -> list[bytes]:
-        """The ids of each sentence that has any, as little-endian 32-bit numbers."""
-        sentences = self._from_text(text) if self.words is None else self._from_words(text)
-        return list(filter(None, sentences))
-
-    def _from_text(self, text: bytes) -> list[bytes]:
-        decoded = text.decode(errors="replace")
-        encoding = self.tokenizer.encode(decoded, add_special_tokens=False)
-        ends = [found.start() for found in SENTENCE_END.finditer(decoded)]
-        cuts = np.searchsorted([start for start, _ in encoding.offsets], ends)
-        return [ids.tobytes() for ids in np.split(np.array(encoding.ids, ID), cuts)]
-
-    def _from_words(self, text: bytes) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> Tokens:
+        return self._by_text(texts) if self.words is None else self._by_word(texts)
+
+    def _by_text(self, texts: pa.StringArray) -> Tokens:
+        ids, text_ends, sentence_ends = [], [0], []
+        for utf8 in texts.view(pa.binary()):
+            text = utf8.as_py().decode(errors="replace")
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            stops = [found.start() for found in SENTENCE_END.finditer(text)]
+            starts = [start for start, _ in encoding.offsets]
+            sentence_ends.append(text_ends[-1] + np.searchsorted(starts, stops))
+            text_ends.append(text_ends[-1] + len(starts))
+            ids.append(np.array(encoding.ids, ID))
+        return Tokens(np.concatenate(ids), np.array(text_ends[1:]), np.concatenate(sentence_ends))
+
+    def _by_word(self, texts: pa.StringArray) -> Tokens:
+        lines = pc.split_pattern(texts, "\n")
+        words = pc.ascii_split_whitespace(lines.flatten())
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
         self.words.make_room()
-        ids_of = self.words.__getitem__
-        lines = text.replace(b". ", b".\n").replace(b"! ", b"!\n").replace(b"? ", b"?\n")
-        return [b"".join(map(ids_of, line.split())) for line in lines.split(b"\n")]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array([*map(self.words.__getitem__, distinct)], pa.binary()).take(coded.indices)
+        _, offsets, content = ids.buffers()
+        word_ends = np.frombuffer(offsets, np.int32, len(ids) + 1) // ID.itemsize
+        line_ends = word_ends[words.offsets.to_numpy()]
+        is_stop = reduce(pc.or_, (pc.ends_with(coded.dictionary, stop) for stop in STOPS))
+        stops = is_stop.take(coded.indices).to_numpy(zero_copy_only=False)
+        return Tokens(
+            np.frombuffer(content, ID, word_ends[-1]),
+            line_ends[lines.offsets.to_numpy()[1:]],
+            np.concatenate([line_ends, word_ends[1:][stops]]),
+        )
 
 
 class WordIds(dict):
@@ -63,6 +93,8 @@ class WordIds(dict):
         ]
         marks = [mark for mark in string.punctuation if self._pieces(f"a{mark}") == ["a", mark]]
         self.spelling = {ord(char): spelled[char] for char in letters}
+        self.folds_case = string.ascii_uppercase.translate(self.spelling) == string.ascii_lowercase
+        # No word holds a line break, which here only keeps either class from being empty.
         letter, mark = (f"[{re.escape(''.join(chars))}\n]" for chars in (letters, marks))
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         hides_a_token = any(re.fullmatch(f"{letter}*{mark}*", token) for token in added)
@@ -75,6 +107,8 @@ class WordIds(dict):
             ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         elif marks := len(plain[1]):
             ids = self[word[:-marks]] + self[word[-marks:]]
+        elif self.folds_case and word != word.lower():
+            ids = self[word.lower()]
         else:
             ids = _packed([token.id for token in self.merge(text.translate(self.spelling))])
         self[word] = ids

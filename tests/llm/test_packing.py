@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, groupby
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,16 +52,20 @@ def assert_holds(pieces, documents, window):
 
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join))
-def test_sentences_hold_the_ids_of_the_whole_text(encoders, text):
+def test_the_ids_are_those_of_the_whole_text(encoders, text):
     for encoder in encoders:
-        joined = b"".join(encoder.encode(text.encode()))
-        assert np.frombuffer(joined, ID).tolist() == plain_ids(encoder, text)
+        ids, tokens = plain_ids(encoder, text), encoder.encode(pa.array([text, "", text]))
+        assert tokens.ids.tolist() == 2 * ids
+        assert tokens.text_ends.tolist() == [len(ids), len(ids), 2 * len(ids)]
 
 
 def test_sentences_end_at_stops_and_lines(encoders):
     assert [encoder.words is None for encoder in encoders] == [False, True]
+    openings = list(accumulate(["It costs 3.50 now.", " Really?", " Yes"]))
     for encoder in encoders:
-        assert len(encoder.encode(b"It costs 3.50 now. Really? Yes\nand no")) == 4
+        tokens = encoder.encode(pa.array([f"{openings[-1]}\nand no"]))
+        inner = set(tokens.sentence_ends) - {0, len(tokens.ids)}
+        assert inner == {len(plain_ids(encoder, opening)) for opening in openings}
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9))
@@ -107,6 +112,13 @@ def test_documents_that_share_an_id_are_spread_over_segments(spark):
     assert len(pieces) == 3000 and len({piece.sequence_id >> 32 for piece in pieces}) > 3
 
 
+def test_a_segment_too_large_for_memory_is_packed_in_runs(spark):
+    docs = spark.range(30).selectExpr("id AS doc_id", "repeat('information. ', 40000) AS text")
+    pieces = pack_documents(docs, tokenizer_file(), 2, segment_bytes=1 << 40).drop("ids").collect()
+    assert sum(piece.length for piece in pieces) == 30 * 80_001
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+
+
 def test_the_sample_corpus_has_little_padding(spark, encoders):
     docs = jobs.read_table(spark, sample_dir("sf0.001"), "documents")
     pieces = jobs.pack(docs).collect()
