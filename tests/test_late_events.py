@@ -100,7 +100,7 @@ def test_late_events_move_a_first_day_back_and_add_users(spark, tmp_path, batche
 
 @pytest.mark.parametrize(
     ("step", "folder"),
-    [("written", "_progress"), ("1.done", "rollup/_layers"), ("done", "_keys/_layers")],
+    [("written", "_progress"), ("1.done", "rollup/_layers"), ("done", "keys/_layers")],
 )
 def test_a_rollup_merge_can_die_after_any_step(spark, tmp_path, batches, step, folder):
     with crash_before_mark(step, folder), pytest.raises(InterruptedError):
@@ -111,7 +111,7 @@ def test_a_rollup_merge_can_die_after_any_step(spark, tmp_path, batches, step, f
 
 
 def test_a_log_merge_that_dies_doubles_nothing(spark, tmp_path, batches):
-    with crash_before_mark("done", "_keys/_layers"), pytest.raises(InterruptedError):
+    with crash_before_mark("done", "keys/_layers"), pytest.raises(InterruptedError):
         created(StoredLogs, spark, tmp_path).merge(batches[0])
     logs = StoredLogs(spark, str(tmp_path))
     logs.merge(batches[1])

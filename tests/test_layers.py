@@ -42,7 +42,7 @@ def test_an_upsert_writes_no_more_into_a_table_ten_times_larger(spark, tmp_path,
         stored = kind(spark, f"{tmp_path}/{users}")
         stored.create(history(spark, users), message_log(spark, []))
         merge = partial(stored.merge, table(spark, DELIVERIES, late))
-        assert rows_written(tmp_path, merge) == 3 * len(late)
+        assert rows_written(tmp_path, merge) == 2 * len(late)
 
 
 @pytest.mark.parametrize(("kind", "expected"), [(LiveSessions, 40), (LiveNewUsers, 24)])
@@ -68,15 +68,21 @@ def test_files_stay_few_and_the_large_layer_stays_untouched(spark, tmp_path, mon
     assert stored.replaced() == []
 
 
-@pytest.mark.parametrize("keys", [0, 3, 3 * layers.LISTED_KEYS])
+@pytest.mark.parametrize("keys", [0, 3, 600])
 def test_a_batch_finds_its_keys_with_a_filter_in_the_scan(spark, tmp_path, capsys, keys):
     stored = counts(spark, tmp_path)
     stored.add(ones(spark, 0, 5000), 0)
     found = stored.changes_for(ones(spark, 0, keys).selectExpr("key * 2 AS key"))
     assert rows_of(found) == [(2 * key, 1) for key in range(keys)]
     found.explain("formatted")
-    plan = capsys.readouterr().out
-    assert not keys or "In(key" in plan or f"LessThanOrEqual(key,{2 * keys - 2})" in plan
+    assert not keys or f"LessThanOrEqual(key,{2 * keys - 2})" in capsys.readouterr().out
+
+
+def test_ranges_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(layers, "KEY_RANGES", 3)
+    keys = [(-(2**63),), (None,), (5,), (9,), (2**56,), (2**63 - 1,)]
+    ranges = layers.covering_ranges(spark.createDataFrame(keys, "key long"), "key")
+    assert ranges == [keys[0] * 2, (5, 2**56), keys[-1] * 2]
 
 
 def test_a_merge_can_die_and_removes_nothing_of_earlier_runs(spark, tmp_path, monkeypatch):
