@@ -6,6 +6,7 @@ import re
 import string
 import struct
 from functools import lru_cache, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,8 @@ from tokenizers import Tokenizer
 ID = np.dtype("<u4")
 STOPS = ".!?"
 SENTENCE_END = re.compile(rf"(?<=[{STOPS}])\s|\n")
-REMEMBERED_WORDS = 900_000
+HELPING_BYTES = 2 << 20
+REMEMBERED_WORDS = 600_000
 # The Latin, Greek and Cyrillic alphabets end here.
 ALPHABETS_END = 0x500
 
@@ -42,7 +44,17 @@ class SentenceEncoder:
         self.words = WordIds(self.tokenizer) if _drops_white_space(self.tokenizer) else None
 
     def encode(self, texts: pa.StringArray) -> Tokens:
-        return self._by_text(texts) if self.words is None else self._by_word(texts)
+        """Texts are taken a few at a time, as their words need many times their own room."""
+        method = self._by_text if self.words is None else self._by_word
+        helping = np.cumsum(pc.binary_length(texts).to_numpy()) // HELPING_BYTES
+        borders = [0, *(np.flatnonzero(np.diff(helping)) + 1), len(texts)]
+        parts, before = [], 0
+        for start, end in pairwise(borders):
+            ids, text_ends, sentence_ends = method(texts[start:end])
+            parts.append((ids.copy(), text_ends + before, sentence_ends + before))
+            before += len(ids)
+        pa.default_memory_pool().release_unused()
+        return Tokens(*map(np.concatenate, zip(*parts)))
 
     def _by_text(self, texts: pa.StringArray) -> Tokens:
         ids, text_ends, sentence_ends = [], [0], []
