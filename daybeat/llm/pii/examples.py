@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from daybeat.llm.expressions import constant_table
 from daybeat.llm.pii.candidates import KEY_PREFIXES
+from daybeat.llm.sampling import bounded_sample
 
 EXAMPLES = "text: string, spans: array<struct<kind: string, start: int, end: int>>"
-PLAIN_PROSE = r"(?:[\pL.,]{1,15} ){12}"
+PLAIN_PROSE = r"(?<!\S)(?:[\pL.,]{1,15}+ ){12}"
 # What each placeholder in a shape stands for; other characters stand for themselves.
 PLACEHOLDERS = {
     "#": string.digits,
@@ -110,9 +111,9 @@ def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 42) -> Data
     The prose around the values comes from at most ``count`` documents, chosen by a hash. Without
     any, the values stand alone.
     """
-    prose = docs.select(F.regexp_extract("text", PLAIN_PROSE, 0).alias("prose")).dropna()
-    chosen = prose.orderBy(F.col("prose") == "", F.xxhash64("prose")).limit(count).collect()
-    carriers = [row.prose.split() for row in chosen] or [[]]
+    prose = docs.select("doc_id", F.regexp_extract("text", PLAIN_PROSE, 0).alias("prose"))
+    chosen = bounded_sample(prose, count, "doc_id").collect()
+    carriers = [row.prose.split() for row in chosen if row.prose] or [[]]
     chance = random.Random(seed)
 
     def fill(shape: str) -> str:

@@ -12,6 +12,7 @@ from daybeat.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from daybeat.llm.expressions import constant
 from daybeat.llm.pii.candidates import KINDS, candidates
 from daybeat.llm.pii.features import span_features
+from daybeat.llm.sampling import bounded_sample
 
 HELD_OUT_EVERY = 4
 UNREACHABLE = 2.0
@@ -35,12 +36,12 @@ class SpanModel:
 
 
 def train_span_model(
-    examples: DataFrame, precision: float = 0.97, max_candidates: int = 50_000
+    examples: DataFrame, precision: float = 0.97, max_examples: int = 20_000
 ) -> SpanModel:
-    """Learn from rows of ``text`` and all its true ``spans`` (``kind``, ``start``, ``end``).
+    """Learn from rows of a short ``text`` and all its true ``spans`` (kind, start and end).
 
-    A candidate is right if it is one of those spans. At most ``max_candidates`` are used, chosen by
-    a hash. Those of a quarter of the texts are held out, to calibrate the chances and to set each
+    A candidate is right if it is one of those spans. At most ``max_examples`` texts are used,
+    chosen by a hash. A quarter of them are held out, to calibrate the chances and to set each
     kind's threshold as low as ``precision`` allows, though not below even odds.
     """
     candidate = F.col("candidate")
@@ -49,22 +50,20 @@ def train_span_model(
         same = [span[part] == candidate[part] for part in ("kind", "start", "end")]
         return same[0] & same[1] & same[2]
 
+    sample = bounded_sample(examples.select("text", "spans"), max_examples, "text")
     rows = (
-        examples.select("text", "spans", F.explode(candidates(F.col("text"))).alias("candidate"))
+        sample.withColumn("candidate", F.explode(candidates(F.col("text"))))
         .select(
-            F.xxhash64("text", candidate).alias("draw"),
             candidate["kind"],
             span_features(candidate),
             F.coalesce(F.exists("spans", is_same), F.lit(False)),
-            F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_EVERY)) == 0,
+            F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(HELD_OUT_EVERY)) == 0,
         )
-        .orderBy("draw")
-        .limit(max_candidates)
         .collect()
     )
     if not rows:
         raise ValueError("the examples hold no candidate to learn from")
-    _, kinds, features, labels, held_out = map(np.array, zip(*rows))
+    kinds, features, labels, held_out = map(np.array, zip(*rows))
     trees = BoostedTrees.fit(features[~held_out], labels[~held_out])
     margins, labels, kinds = trees.margins(features[held_out]), labels[held_out], kinds[held_out]
     slope, shift = platt_scaling(margins, labels)
