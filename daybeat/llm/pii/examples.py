@@ -46,12 +46,17 @@ def with_luhn_digit(number: str) -> str:
     return f"{number}{-total % 10}"
 
 
+def with_wrong_digit(number: str) -> str:
+    return f"{number}{(int(with_luhn_digit(number)[-1]) + 1) % 10}"
+
+
 def with_iban_digits(iban: str) -> str:
     number = "".join(str(int(char, 36)) for char in (iban[4:] + iban[:2]).replace(" ", ""))
     return f"{iban[:2]}{98 - int(number + '00') % 97:02}{iban[4:]}"
 
 
 BARE = ("{}", "{}", "({})")
+AMONG_NUMBERS = ("%#### {}", "{} %###")
 CARDS = ("4" + "#" * 14, "5### #### #### ###", "4###-####-####-###", "37## ###### ####")
 CARD_PHRASES = ("card {}", "Card number: {}", "Visa {}", "tarjeta {}")
 CLEAR_PHONES = ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0% ## ## ## ##", "0%# #### ####")
@@ -76,8 +81,9 @@ PLANTS = (
     Plant("email", ("~~~~~ [at] example [dot] com", "~~.~~~~(at)example.org"), (*BARE, "mail {}")),
     Plant("ip", ("1##.##.1##.#", "%#.1##.##.1##"), (*BARE, "IP {}", "host: {}")),
     Plant("ip", ("2001:db8::&&&&:&&&", "2001:db8" + ":&&&&" * 6), (*BARE, "address {}")),
-    Plant("card", CARDS, (*BARE, "%### {}", "{} %##", "{} 1#/2#", *CARD_PHRASES), with_luhn_digit),
-    Plant("card", [shape + "#" for shape in CARDS], CARD_PHRASES),
+    Plant("card", CARDS, (*BARE, "{} 1#/2#", *CARD_PHRASES), with_luhn_digit),
+    Plant("card", CARDS[:1], AMONG_NUMBERS, with_luhn_digit),
+    Plant("card", CARDS, CARD_PHRASES, with_wrong_digit),
     Plant("phone", CLEAR_PHONES, (*BARE, *PHONE_PHRASES)),
     Plant("phone", WORLD_PHONES, (*BARE, "{} " + "#" * 11, "{} " + "#" * 16, *PHONE_PHRASES)),
     Plant("phone", NUMBERS, PHONE_PHRASES),
@@ -89,7 +95,7 @@ PLANTS = (
     Plant("secret", TOKENS, (*SECRET_PHRASES, "Bearer {}")),
     Plant("secret", PASSWORDS, SECRET_PHRASES),
     Plant(None, ("## @ #.##", "~~~~ @ ##.#", "1#:%#:%#", "0#:1#:0#"), (*BARE, "time {}")),
-    Plant(None, [shape + "#" for shape in CARDS], GOODS_PHRASES),
+    Plant(None, CARDS, (*BARE, *AMONG_NUMBERS, *GOODS_PHRASES), with_wrong_digit),
     Plant(None, ("1" + "#" * 12, "978-#-###-#####-#", "#" * 22, "#." + "#" * 14), BARE),
     Plant(None, NUMBERS, (*BARE, *GOODS_PHRASES, "total {}")),
     Plant(None, (*CLEAR_PHONES[1:3], "###-##-####", *IBANS), GOODS_PHRASES),
