@@ -43,20 +43,14 @@ def format_conversations(
     So that no row outgrows a task, a conversation has one ``part`` for every ``turns_per_part``
     turns, and a part with far more messages than turns is dealt into several ``piece`` rows.
     """
-    log = _log(messages)
-    askers = materialize(
-        log.where(F.size("calls") > 0)
-        .dropDuplicates(["chat", "place"])
-        .withColumn("calls", in_dependency_order(F.col("calls")))
-    )
-    calls = askers.select("chat", "place", F.posexplode("calls").alias("rank", "call"))
-    results = log.where(F.col("role") == "tool").dropDuplicates(["chat", "place"])
-    links = materialize(_link(calls, results))
-    plain = log.where((F.size("calls") == 0) & ~F.col("role").eqNullSafe("tool"))
+    log = _log(messages).withColumn("calls", in_dependency_order(F.col("calls")))
+    made = log.select("chat", "place", F.posexplode_outer("calls").alias("rank", "call"))
+    calls = materialize(made.dropna(subset="rank").distinct())
+    is_result = F.col("role").eqNullSafe("tool")
+    links = materialize(_link(calls, log.where(is_result)))
     entries = (
-        _entries(plain, F.col("place"), F.lit(-1))
-        .unionByName(_entries(askers, F.col("place"), F.lit(-1)))
-        .unionByName(_placed_results(results, links))
+        _entries(log.where(~is_result), F.col("place"), F.lit(-1))
+        .unionByName(_placed_results(log.where(is_result), links))
         .unionByName(_call_findings(calls, links, tools), allowMissingColumns=True)
     )
     return _assemble(entries, _crowded_parts(log, turns_per_part), turns_per_part)
@@ -135,7 +129,7 @@ def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
         "chat", F.col("answered").alias("place"), "asked"
     )
     return _entries(
-        results.join(answers, ["chat", "place"], "left"),
+        look_up(results, answers, ["chat", "place"], "left"),
         F.coalesce("asked.place", "place"),
         F.coalesce("asked.rank", F.lit(-1)),
         orphan_result=F.isnull("asked"),
