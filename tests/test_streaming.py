@@ -96,22 +96,36 @@ def test_late_events_merge_sessions_of_any_length(arrive):
     assert arrive(LiveSessions, [rows[0], rows[40]]) == [(1, start, times[-1], 200, 200)]
 
 
-@pytest.mark.parametrize(
-    ("job", "step"),
-    [
-        (streams.stream_dau_by_app, "_merges"),
-        (streams.stream_new_users, "_merges"),
-        (streams.stream_daily_actions, "_merges"),
-        pytest.param(streams.stream_post_freshness, "_layers", marks=pytest.mark.thorough),
-        pytest.param(streams.stream_view_like_match, "_merges", marks=pytest.mark.thorough),
-        pytest.param(streams.stream_user_sessions, "_layers", marks=pytest.mark.thorough),
+# The streams to let die before they record a batch in their counts, and in their layers.
+DYING_STREAMS = {
+    "_merges": [
+        streams.stream_dau_by_app,
+        streams.stream_new_users,
+        streams.stream_daily_actions,
+        streams.stream_view_like_match,
     ],
-)
-def test_a_stream_that_dies_inside_a_batch_recovers(spark, awkward_dir, tmp_path, job, step):
-    with crash_before_mark("1.done", step), pytest.raises(StreamingQueryException):
-        job(spark, awkward_dir, output_dir=str(tmp_path))
-    result = job(spark, awkward_dir, output_dir=str(tmp_path))
-    assert_matches_sql(result, EXACT_JOBS[job], awkward_dir)
+    "_layers": [
+        streams.stream_post_freshness,
+        streams.stream_user_sessions,
+        streams.stream_delivery_ingest,
+    ],
+}
+
+
+@pytest.mark.parametrize("step", DYING_STREAMS)
+def test_a_stream_that_dies_inside_a_batch_recovers(spark, awkward_dir, tmp_path, step):
+    def run(job):
+        return job(spark, awkward_dir, output_dir=f"{tmp_path}/{job.__name__}")
+
+    def die(job):
+        with pytest.raises(StreamingQueryException):
+            run(job)
+
+    jobs = DYING_STREAMS[step]
+    with crash_before_mark("1.done", step):
+        concurrently(spark, die, jobs)
+    for job, result in zip(jobs, concurrently(spark, run, jobs), strict=True):
+        assert_matches_sql(result, EXACT_JOBS[job], awkward_dir)
 
 
 def test_every_stream_job_takes_files_that_were_added_since_its_last_run(
