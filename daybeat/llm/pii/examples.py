@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from daybeat.llm.expressions import constant_table
 from daybeat.llm.pii.candidates import KEY_PREFIXES
 from daybeat.llm.sampling import bounded_sample
+from daybeat.workspace import materialize
 
 EXAMPLES = "text: string, spans: array<struct<kind: string, start: int, end: int>>"
 PLAIN_PROSE = r"(?<!\S)(?:[\pL.,]{1,15}+ ){12}"
@@ -136,4 +137,5 @@ def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 42) -> Data
         return {"text": text, "spans": [span] if plant.kind else []}
 
     rows = [example(PLANTS[number % len(PLANTS)]) for number in range(count)]
-    return constant_table(docs.sparkSession, rows, EXAMPLES)
+    # Written down, the examples don't travel along as a huge literal in every later plan.
+    return materialize(constant_table(docs.sparkSession, rows, EXAMPLES))

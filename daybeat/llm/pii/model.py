@@ -13,6 +13,7 @@ from daybeat.llm.expressions import constant
 from daybeat.llm.pii.candidates import KINDS, candidates
 from daybeat.llm.pii.features import span_features
 from daybeat.llm.sampling import bounded_sample
+from daybeat.workspace import materialize
 
 HELD_OUT_EVERY = 4
 UNREACHABLE = 2.0
@@ -50,7 +51,7 @@ def train_span_model(
         same = [span[part] == candidate[part] for part in ("kind", "start", "end")]
         return same[0] & same[1] & same[2]
 
-    sample = bounded_sample(examples.select("text", "spans"), max_examples, "text")
+    sample = materialize(bounded_sample(examples.select("text", "spans"), max_examples, "text"))
     rows = (
         sample.withColumn("candidate", F.explode(candidates(F.col("text"))))
         .select(
