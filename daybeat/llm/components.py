@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.llm.tasks import Batches, per_partition, whole_groups
 from daybeat.operators.joins import salted_look_up
 from daybeat.workspace import iterate, materialize
 
+FIRST_SALTS = 32
+
 
 def component_roots(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame:
     """From edges with ``high > low``, each ``node`` with the lowest node it reaches as ``root``.
@@ -28,11 +30,13 @@ def component_roots(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame
             unsettled = np.full(len(high), moved.any() or forked.any())
             yield pa.record_batch({"high": high, "low": low, "moved": unsettled})
 
-    def condense(links: DataFrame) -> DataFrame:
-        by_node = links.repartition("high").sortWithinPartitions("high")
+    def condense(links: DataFrame, *salt: Column) -> DataFrame:
+        by_node = links.repartition("high", *salt).sortWithinPartitions("high")
         return per_partition(by_node, merge, "high long, low long, moved boolean")
 
-    start = materialize(condense(edges.select("high", "low", F.lit(True).alias("moved"))))
+    # At first a node can have any number of lower neighbours, and later only one from each task.
+    unsettled = edges.select("high", "low", F.lit(True).alias("moved"))
+    start = materialize(condense(unsettled, F.pmod(F.xxhash64("low"), F.lit(FIRST_SALTS))))
     settled = iterate(start, lambda links: condense(_jump(links)), F.col("moved"))
     return settled.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
