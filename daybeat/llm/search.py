@@ -12,22 +12,30 @@ few dimensions, and little when they fill a space of many.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.llm.sampling import bounded_sample
 from daybeat.llm.tasks import Batches, per_partition
-from daybeat.workspace import materialize, shuffle_partitions
+from daybeat.workspace import materialize_measured, shuffle_partitions
 
 # Vectors shorter than this have inner products that fit in 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
 # Far above the relative error of the table's 32-bit floats, so that no cap comes out too low.
 SLACK = 2.0**-20
 FIRST_HELPING = 64
+# A task holds this many blocks of queries in memory, and streams this many of candidates past them.
+BLOCKS_PER_GROUP, BLOCKS_PER_SLICE = 16, 64
+INDEXED = "vec_id long, vector array<long>, draw long, distances array<float>"
+
+# The ids and scores of a query's best candidates, best first.
+Leaders = tuple[np.ndarray, np.ndarray]
+NO_LEADERS = (np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -56,41 +64,56 @@ def top_inner_products(
     lower id. Shorter vectors are padded with zeros. Repeated candidates each take a rank; the
     distinct vectors of a repeated query id share one list. An empty table gives no rows.
 
-    Each task meets one block of queries with one of candidates, of about ``block_values`` numbers
-    each. The pivots are picked from 16 rows apiece, chosen by a hash, and affect only the speed.
+    Each task holds a group of queries and reads a slice of the candidates in blocks of about
+    ``block_values`` numbers. A query's best scores so far eliminate candidates in all later blocks.
+    The pivots are picked from 16 rows apiece, chosen by a hash, and affect only the speed.
     """
     if min(k, pivots) < 1:
         raise ValueError("k and pivots must be positive")
-    vectors, queries = vectors.select("vec_id", "vector"), queries.select("vec_id", "vector")
-    shape = F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")
-    stored, asked = (side.agg(*shape).first() for side in (vectors, queries))
-    width = max(stored.width or 1, asked.width or 1)
+    vectors, stored = _with_draws(vectors.select("vec_id", "vector"))
+    queries, asked = _with_draws(queries.select("vec_id", "vector").distinct())
+    width = max(stored["width"] or 1, asked["width"] or 1)
     block_rows = max(block_values // (width + pivots), 1)
-    sample = bounded_sample(vectors, min(block_rows, 16 * pivots), "vec_id")
-    chosen = farthest_first(_matrix(sample.toArrow()["vector"], width), pivots)
-    blocks, groups = (max(1, math.ceil(side.rows / block_rows)) for side in (stored, asked))
-
-    def deal(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
-        indexed = _with_distances(rows, chosen, block_rows).withColumn(own, _any_of(parts))
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        # A pair of blocks is far more work than its bytes suggest, so tasks must not be merged.
-        tasks = shuffle_partitions(rows.sparkSession)
-        dealt = materialize(indexed).withColumn(other, everywhere)
-        return dealt.repartition(tasks, "group", "block").groupBy("group", "block")
-
-    best_of_blocks = (
-        deal(queries.distinct(), "group", groups, "block", blocks)
-        .cogroup(deal(vectors, "block", blocks, "group", groups))
-        .applyInArrow(
-            lambda left, right: _search_block(left, right, width, k),
-            "query_id long, vec_id long, score long",
+    sample = bounded_sample(vectors.drop("draw"), min(block_rows, 16 * pivots), "vec_id")
+    chosen = farthest_first(_matrix(sample.toArrow()["vector"].combine_chunks(), width), pivots)
+    tasks = shuffle_partitions(vectors.sparkSession)
+    groups, slices = grid(asked["count"], stored["count"], block_rows, tasks)
+
+    def deal(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
+        indexed = per_partition(rows, partial(_measure, pivots=chosen, rows=block_rows), INDEXED)
+        return indexed.select(
+            "vec_id",
+            "vector",
+            "distances",
+            F.lit(rows is queries).alias("asks"),
+            F.pmod("draw", F.lit(parts)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
         )
+
+    tiles = (
+        deal(queries, "group", groups, "slice", slices)
+        .unionByName(deal(vectors, "slice", slices, "group", groups))
+        .repartitionById(groups * slices, F.col("group") * slices + F.col("slice"))
+        .sortWithinPartitions(F.desc("asks"))
     )
+    search = partial(_search_tile, width=width, k=k, block_rows=block_rows)
+    best_of_tiles = per_partition(tiles, search, "query_id long, vec_id long, score long")
     rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    ranked = best_of_blocks.select("query_id", rank.alias("rank"), "vec_id", "score")
+    ranked = best_of_tiles.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
+def grid(queries: int, candidates: int, block_rows: int, tasks: int) -> tuple[int, int]:
+    """Into how many groups the queries are dealt, and into how many slices the candidates.
+
+    Every group needs its own copy of all candidates, so groups are as few as memory allows, and
+    slices make up the number of ``tasks`` as long as each has a block to work on.
+    """
+    groups = max(1, math.ceil(queries / (BLOCKS_PER_GROUP * block_rows)))
+    blocks = max(1, math.ceil(candidates / block_rows))
+    return groups, max(math.ceil(blocks / BLOCKS_PER_SLICE), min(blocks, tasks // groups))
+
+
 def farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
     """Pivots that lie far apart: the origin, then each time the point farthest from all so far."""
     pivots = np.zeros((1, sample.shape[1]), np.int64)
@@ -111,32 +134,40 @@ class PivotTable:
     """A block of candidates, which counts the inner products it has had to compute."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors_as = ids, cache(vectors.astype)
         self.by_pivot = np.ascontiguousarray(distances.T)
         self.gaps = np.empty_like(self.by_pivot)
         self.farthest = float(distances.max())
         self.squared_lengths = np.einsum("ij,ij->i", vectors, vectors).astype(float)
+        self.longest = float(self.squared_lengths.max())
         self.evaluated = 0
 
     def best(
-        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best, scoring candidates in ever larger helpings."""
+        self,
+        query_id: int,
+        query: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        so_far: Leaders = NO_LEADERS,
+    ) -> Leaders:
+        """The ``k`` best of this block and of those ``so_far``, scored in ever larger helpings."""
+        ids, scores = so_far
         caps = self._caps(query, distances)
-        waiting = np.argsort(-caps)
-        waiting = waiting[self.ids[waiting] != query_id]
-        ids = scores = np.empty(0, np.int64)
-        helping, to_beat = max(FIRST_HELPING, k), np.iinfo(np.int64).min
-        while len(waiting) and caps[waiting[0]] >= to_beat:
+        waiting = np.flatnonzero((caps >= _to_beat(scores, k)) & (self.ids != query_id))
+        waiting = waiting[np.argsort(-caps[waiting])]
+        kind = _exact_type(max(self.longest, float(query @ query)))
+        vectors, query = self.vectors_as(kind), query.astype(kind)
+        helping = max(FIRST_HELPING, k)
+        while len(waiting) and caps[waiting[0]] >= (to_beat := _to_beat(scores, k)):
             rows, waiting = waiting[:helping], waiting[helping:]
             rows = rows[caps[rows] >= to_beat]
-            found = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-            good = found >= to_beat
-            ids = np.concatenate([ids, self.ids[rows[good]]])
-            scores = np.concatenate([scores, found[good]])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
-            helping, to_beat = 4 * helping, scores[-1]
+            found = (vectors.take(rows, axis=0) @ query).astype(np.int64)
+            if (good := found >= to_beat).any():
+                ids = np.concatenate([ids, self.ids[rows[good]]])
+                scores = np.concatenate([scores, found[good]])
+                top = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[top], scores[top]
+            helping *= 4
             self.evaluated += len(rows)
         return ids, scores
 
@@ -147,43 +178,67 @@ class PivotTable:
         return ((self.squared_lengths + float(query @ query)) * (1 + SLACK) - apart**2) / 2
 
 
-def _search_block(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
-    def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        distances = rows["distances"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        return rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), distances
+def _to_beat(scores: np.ndarray, k: int) -> int:
+    return scores[-1] if len(scores) == k else -(1 << 63)
 
-    found = [[np.empty(0, np.int64)] * 3]
-    if len(queries) and len(candidates):
-        table = PivotTable(*arrays(candidates))
-        for query_id, query, distances in zip(*arrays(queries)):
-            ids, scores = table.best(query_id, query, distances, k)
-            found.append([np.full(len(ids), query_id), ids, scores])
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
+def _exact_type(squared_length: float) -> type:
+    """The fastest type that holds every partial sum of an inner product without rounding.
 
-def _with_distances(rows: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
-    measure = partial(_measure, pivots=pivots, block_rows=block_rows)
-    return per_partition(rows, measure, "vec_id long, vector array<long>, distances array<float>")
+    By the Cauchy-Schwarz inequality, none exceeds the longer vector's squared length.
+    """
+    if squared_length < 2**24:
+        return np.float32
+    return np.float64 if squared_length < 2**53 else np.int64
+
+
+def _search_tile(batches: Batches, width: int, k: int, block_rows: int) -> Batches:
+    """Hold the queries, which come first, and offer them each block of candidates in turn."""
+
+    def arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        distances = np.array(rows["distances"].flatten()).reshape(len(rows), -1)
+        return np.array(rows["vec_id"]), _matrix(rows["vector"], width), distances
+
+    held, leaders = [], []
+    for block in _blocks(batches, block_rows):
+        if asking := block["asks"].true_count:
+            held.append(arrays(block.slice(0, asking)))
+            leaders += [NO_LEADERS] * asking
+        if asking < len(block):
+            table = PivotTable(*arrays(block.slice(asking)))
+            for at, query in enumerate(chain.from_iterable(zip(*part) for part in held)):
+                leaders[at] = table.best(*query, k, leaders[at])
+    if leaders:
+        query_ids = np.concatenate([ids for ids, _, _ in held])
+        columns = [query_ids.repeat([len(ids) for ids, _ in leaders])]
+        columns += map(np.concatenate, zip(*leaders))
+        yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+
+def _with_draws(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """Write the rows down with a ``draw`` each, and measure their number and greatest width.
+
+    Drawing by position spreads repeated rows too, and a repeated task reads the same draws.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    return materialize_measured(drawn, count=F.count("*"), width=F.max(F.size("vector")))
 
 
-def _measure(batches: Batches, pivots: np.ndarray, block_rows: int) -> Batches:
-    for batch in batches:
-        for at in range(0, len(batch), block_rows):
-            block = batch.slice(at, block_rows)
-            vectors = _matrix(pa.chunked_array([block["vector"]]), pivots.shape[1])
-            table = pivot_distances(vectors, pivots)
-            offsets = np.arange(0, table.size + 1, len(pivots), dtype=np.int32)
-            yield block.append_column("distances", pa.ListArray.from_arrays(offsets, table.ravel()))
+def _measure(batches: Batches, pivots: np.ndarray, rows: int) -> Batches:
+    for block in _blocks(batches, rows):
+        table = pivot_distances(_matrix(block["vector"], pivots.shape[1]), pivots)
+        offsets = np.arange(0, table.size + 1, len(pivots), dtype=np.int32)
+        yield block.append_column("distances", pa.ListArray.from_arrays(offsets, table.ravel()))
 
 
-def _any_of(parts: int) -> Column:
-    """An even deal by position, which spreads repeated rows too. It must be written before use."""
-    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)).cast("int")
+def _blocks(batches: Batches, rows: int) -> Batches:
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    matrix = np.zeros((len(lists), width), np.int64)
-    filled = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
-    matrix[filled] = lists.flatten().to_numpy()
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), np.int64)
+    filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
+    matrix[filled] = vectors.flatten().to_numpy()
     return matrix

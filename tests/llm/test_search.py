@@ -6,8 +6,10 @@ import pytest
 
 from daybeat.llm import jobs
 from daybeat.llm.search import (
+    NO_LEADERS,
     PivotTable,
     farthest_first,
+    grid,
     pivot_distances,
     quantize,
     top_inner_products,
@@ -35,6 +37,41 @@ def test_blocks_and_ties_equal_brute_force(spark, width, spread):
     assert rows_of(found) == brute_force(vectors * 256, range(0, 1500, 10), 5)
 
 
+def test_several_groups_of_queries_equal_brute_force(spark):
+    vectors = np.random.default_rng(7).integers(-9, 9, (150, 3))
+    table = quantize(frame(spark, [*enumerate(vectors.tolist())], EMBEDDINGS))
+    assert grid(150, 150, block_rows=3, tasks=8) == (4, 2)
+    found = top_inner_products(table, table, 5, 4, 3 * (3 + 4))
+    assert rows_of(found) == brute_force(vectors * 256, range(150), 5)
+
+
+def test_candidates_are_copied_for_memory_and_not_for_parallelism():
+    assert grid(80_000, 4_000_000, block_rows=5_000, tasks=400) == (1, 400)
+    assert grid(1_600_000, 80_000_000, block_rows=5_000, tasks=400) == (20, 250)
+    assert grid(0, 0, block_rows=5_000, tasks=400) == (1, 1)
+
+
+@pytest.mark.parametrize("large", [4095, 4097, 94_906_265, 94_906_267, 2**30 + 1])
+def test_scores_are_exact_where_floats_begin_to_round(large):
+    vectors = np.array([[large, small] for small in (1, 0, 1, 2, 3)])
+    distances = pivot_distances(vectors, farthest_first(vectors, 2))
+    ids, scores = PivotTable(np.arange(5), vectors, distances).best(0, vectors[0], distances[0], 3)
+    assert ids.tolist() == [4, 3, 2]
+    assert scores.tolist() == [large**2 + 3, large**2 + 2, large**2 + 1]
+
+
+def test_scores_from_an_earlier_block_eliminate_a_distant_one():
+    near = np.random.default_rng(2).integers(-3, 4, (100, 8)) + 90
+    pivots = farthest_first(np.vstack([near, -near]), 4)
+    query = 0, near[0], pivot_distances(near, pivots)[0]
+    leaders = NO_LEADERS
+    for first_id, block in [(0, near), (100, -near)]:
+        table = PivotTable(first_id + np.arange(100), block, pivot_distances(block, pivots))
+        leaders = table.best(*query, 5, leaders)
+    assert table.evaluated == 0
+    assert leaders[0].tolist() == [other for _, _, other, _ in brute_force(near, [0], 5)]
+
+
 def test_clustered_candidates_are_mostly_eliminated():
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(20, 64))
