@@ -21,6 +21,8 @@ from daybeat.workspace import materialize, no_rows
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 OPTIONAL_COLUMNS = f"tool_calls: {CALLS}, tool_call_id: string"
 ROLES = ("system", "user", "assistant", "tool")
+# The rank of a message that stays where it was logged. A linked result takes that of its call.
+OWN_TURN = -1
 
 
 def format_conversations(
@@ -44,14 +46,15 @@ def format_conversations(
     turns, and a part with far more messages than turns is dealt into several ``piece`` rows.
     """
     log = _log(messages).withColumn("calls", in_dependency_order(F.col("calls")))
-    made = log.select("chat", "place", F.posexplode_outer("calls").alias("rank", "call"))
-    calls = materialize(made.dropna(subset="rank").distinct())
+    calls = materialize(_call_ids(log))
     is_result = F.col("role").eqNullSafe("tool")
     links = materialize(_link(calls, log.where(is_result)))
+    faults = F.flatten(F.transform("calls", lambda call: _faults(call, tools)))
     entries = (
-        _entries(log.where(~is_result), F.col("place"), F.lit(-1))
+        _entries(log.where(~is_result), F.col("place"), F.lit(OWN_TURN), faults)
         .unionByName(_placed_results(log.where(is_result), links))
-        .unionByName(_call_findings(calls, links, tools), allowMissingColumns=True)
+        .unionByName(_repeated_ids(calls, links), allowMissingColumns=True)
+        .unionByName(_unknown_dependencies(calls, links), allowMissingColumns=True)
     )
     return _assemble(entries, _crowded_parts(log, turns_per_part), turns_per_part)
 
@@ -113,10 +116,26 @@ def _log(messages: DataFrame) -> DataFrame:
     )
 
 
+def _call_ids(log: DataFrame) -> DataFrame:
+    """All that linking needs of a call: its place, its id, and what it ``needs`` of other messages.
+
+    Arguments can be as long as any text, so they stay behind and are checked in their message.
+    """
+
+    def ids(call: Column) -> Column:
+        needs = F.array_except(call["depends_on"], F.array_compact("calls.id"))
+        return F.struct(call["id"].alias("call_id"), needs.alias("needs"))
+
+    made = F.posexplode_outer(F.transform("calls", ids)).alias("rank", "call")
+    listed = log.select("chat", "place", made).dropna(subset="rank")
+    return listed.select("chat", "place", "rank", "call.*")
+
+
 def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     """The first call and first result of each id. One row a side, so no id can multiply or skew."""
-    first_calls = calls.groupBy("chat", F.col("call.id").alias("call_id")).agg(
-        F.min(F.struct("place", "rank")).alias("asked")
+    position = F.struct("place", "rank")
+    first_calls = calls.groupBy("chat", "call_id").agg(
+        F.min(position).alias("asked"), (F.max(position) > F.min(position)).alias("repeated")
     )
     first_results = results.groupBy("chat", "call_id").agg(F.min("place").alias("answered"))
     return first_calls.dropna(subset="call_id").join(
@@ -131,12 +150,12 @@ def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
     return _entries(
         look_up(results, answers, ["chat", "place"], "left"),
         F.coalesce("asked.place", "place"),
-        F.coalesce("asked.rank", F.lit(-1)),
-        orphan_result=F.isnull("asked"),
+        F.coalesce("asked.rank", F.lit(OWN_TURN)),
+        _problems(orphan_result=F.isnull("asked")),
     )
 
 
-def _entries(messages: DataFrame, place: Column, rank: Column, **problems: Column) -> DataFrame:
+def _entries(messages: DataFrame, place: Column, rank: Column, problems: Column) -> DataFrame:
     """Each message as JSON, where it belongs, and what is wrong with it."""
 
     def serialise(call: Column) -> Column:
@@ -157,7 +176,6 @@ def _entries(messages: DataFrame, place: Column, rank: Column, **problems: Colum
         missing_turn=F.col("place.late"),
         missing_text=F.isnull("text") & ~has_calls,
         unknown_role=F.isnull("role") | ~F.col("role").isin(*ROLES),
-        **problems,
     )
     return messages.select(
         "chat",
@@ -165,34 +183,42 @@ def _entries(messages: DataFrame, place: Column, rank: Column, **problems: Colum
         rank.alias("rank"),
         F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
         F.size("calls").alias("calls"),
-        found.alias("problems"),
+        F.concat(found, problems).alias("problems"),
     )
 
 
-def _call_findings(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Entries without JSON, for the calls that have problems."""
-    name, arguments = F.col("call.name"), F.try_parse_json("call.arguments")
-    checks = [F.when(name == tool, conforms(arguments, schema)) for tool, schema in tools.items()]
-    owners = links.select("chat", "asked.place", "asked.rank", "call_id", "answered")
-    own = calls.join(owners, ["chat", "place", "rank"], "left").withColumn(
-        "problems",
-        _problems(
+def _faults(call: Column, tools: Mapping[str, Mapping]) -> Column:
+    """The problems that a call shows by itself."""
+    name = call["name"]
+
+    def check(arguments: Column) -> Column:
+        fits = [F.when(name == tool, conforms(arguments, schema)) for tool, schema in tools.items()]
+        return _problems(
             unknown_tool=F.isnull(name) | ~name.isin(list(tools)),
             malformed_arguments=F.isnull(arguments),
-            invalid_arguments=F.isnotnull(arguments) & ~F.coalesce(*checks, F.lit(True)),
-            dependency_cycle=F.col("call.stuck"),
-            repeated_call_id=F.isnotnull("call.id") & F.isnull("call_id"),
-            missing_result=F.isnull("answered"),
-        ),
-    )
-    needs = calls.select("chat", "place", "rank", F.explode("call.depends_on").alias("call_id"))
-    unmet = (
-        salted_look_up(needs, links, ["chat", "call_id"], ["place"], "left")
-        .where(F.isnull("asked") | (F.col("asked.place") > F.col("place")))
-        .select("chat", "place", "rank", F.lit("unknown_dependency").alias("problem"))
-    )
-    found = own.select("chat", "place", "rank", F.explode("problems").alias("problem")).union(unmet)
-    return found.select("chat", "place", "rank", F.array("problem").alias("problems"))
+            invalid_arguments=F.isnotnull(arguments) & ~F.coalesce(*fits, F.lit(True)),
+            dependency_cycle=call["stuck"],
+        )
+
+    return let(F.try_parse_json(call["arguments"]), check)
+
+
+def _repeated_ids(calls: DataFrame, links: DataFrame) -> DataFrame:
+    repeated = materialize(links.where("repeated").select("chat", "call_id", "asked"))
+    sharing = look_up(calls, repeated, ["chat", "call_id"])
+    return _findings(sharing.where(F.struct("place", "rank") > F.col("asked")), "repeated_call_id")
+
+
+def _unknown_dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
+    needs = calls.select("chat", "place", F.explode("needs").alias("call_id")).distinct()
+    linked = salted_look_up(materialize(needs), links, ["chat", "call_id"], ["place"], "left")
+    unmet = linked.where(F.isnull("asked") | (F.col("asked.place") > F.col("place")))
+    return _findings(unmet, "unknown_dependency")
+
+
+def _findings(messages: DataFrame, problem: str) -> DataFrame:
+    """Entries without JSON, which only carry a problem to their conversation."""
+    return messages.select("chat", "place", F.array(F.lit(problem)).alias("problems"))
 
 
 def _problems(**conditions: Column) -> Column:
@@ -218,8 +244,11 @@ def _assemble(entries: DataFrame, crowded: DataFrame, turns_per_part: int) -> Da
         .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
     )
     texts = F.array_compact("entries.json")
-    problems = F.sort_array(F.array_distinct(F.flatten("entries.problems")))
     calls = F.aggregate("entries.calls", F.lit(0), lambda total, n: total + F.zeroifnull(n))
+    # A linked result has moved to its call, so counting them shows whether a call has none.
+    answered = F.size(F.filter("entries.rank", lambda rank: rank != OWN_TURN))
+    unanswered = _problems(missing_result=answered < calls)
+    problems = F.sort_array(F.array_union(F.flatten("entries.problems"), unanswered))
     return gathered.select(
         "conv_id",
         "part",

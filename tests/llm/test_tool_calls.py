@@ -127,6 +127,19 @@ def test_huge_conversations_are_split_and_keep_results_with_their_calls(spark):
     assert sum(sizes) == 200 and max(sizes) < 40
 
 
+def test_faults_across_parts_are_named_in_the_part_of_their_call(spark):
+    rows = [asks(1, 0, call("a")), answers(1, 35, "a"), asks(1, 10, call("a"))]
+    rows += [asks(1, 20, call("b", "a"), call("c", "b", "d")), *(answers(1, 0, i) for i in "bc")]
+    rows += [asks(1, 30, call("d", "c"))]
+    result = format_conversations(frame(spark, rows * 2, MESSAGES), TOOLS, turns_per_part=10)
+    assert rows_of(result, "part", "messages", "tool_calls", "problems") == [
+        (0, 2, 1, []),
+        (1, 1, 1, ["missing_result", "repeated_call_id"]),
+        (2, 3, 2, ["unknown_dependency"]),
+        (3, 1, 1, ["missing_result"]),
+    ]
+
+
 def test_odd_rows(spark):
     long_text = "é" * 1_000_000
     rows = [(None, None, None, None), (1, None, "user", "last"), *[(1, 5, "user", "")] * 2]
