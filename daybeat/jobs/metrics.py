@@ -117,9 +117,8 @@ def dau_wow(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) ->
 
 def new_users_wow(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """New users of the latest seven reported days against the seven before."""
-    events, period = Inputs(spark, data_dir).events, ReportPeriod(as_of)
-    new_users = audience.new_users_by_source(events, period)
-    return headlines.new_users_wow(new_users, headlines.report_dates(events, period)).drop("as_of")
+    cohorts = audience.reported_cohorts(Inputs(spark, data_dir).events, as_of)
+    return headlines.cohorts_wow(cohorts, ReportPeriod(as_of)).drop("as_of")
 
 
 def retention_milestones(

@@ -74,6 +74,25 @@ def new_users_by_source(activity: DataFrame, period: ReportPeriod) -> DataFrame:
     )
 
 
+def reported_cohorts(activity: DataFrame, as_of: date) -> DataFrame:
+    """The ``new_users`` of each ``reg_date``, and the latest reported day that any of them had.
+
+    Users count once per source. Those who arrived outside the reported days share a null date.
+    """
+    period = ReportPeriod(as_of)
+    reported = F.when(period.covers("date"), F.col("date"))
+    sources = (
+        until(activity, as_of)
+        .groupBy("user_id", "source")
+        .agg(F.min("date").alias("date"), F.max(reported).alias("last_active"))
+    )
+    return (
+        with_first_date(sources, "user_id")
+        .groupBy(F.when(period.covers("first_date"), F.col("first_date")).alias("reg_date"))
+        .agg(F.count("*").alias("new_users"), F.max("last_active").alias("last_active"))
+    )
+
+
 def rolling_active_users(activity: DataFrame) -> DataFrame:
     """Exact 1-, 7- and 30-day audiences and stickiness, per app and for the whole product.
 

@@ -18,23 +18,15 @@ from daybeat.period import ReportPeriod
 from daybeat.sources.schemas import APPS
 
 MILESTONE_DAYS = (1, 7, 14)
+# The borders of the two compared weeks, in days before the latest reported one.
+WEEK_BORDERS = {"week_start": 6, "week_ago": 7, "prev_week_start": 13}
 
 
 def report_dates(daily: DataFrame, period: ReportPeriod) -> DataFrame:
     """The latest reported ``date`` of a table, which need not be yesterday, and the weeks to it."""
     days = daily.where(period.covers("date")).select("date").distinct()
-    return (
-        _padded(period.windows(days, "date"), period)
-        .groupBy("as_of")
-        .agg(F.max("date").alias("last_day"))
-        .withColumns(
-            {
-                "week_start": F.date_sub("last_day", 6),
-                "week_ago": F.date_sub("last_day", 7),
-                "prev_week_start": F.date_sub("last_day", 13),
-            }
-        )
-    )
+    reported = _padded(period.windows(days, "date"), period)
+    return _with_weeks(reported.groupBy("as_of").agg(F.max("date").alias("last_day")))
 
 
 def dau_wow(dau: DataFrame, period: ReportPeriod) -> DataFrame:
@@ -60,20 +52,14 @@ def actions_wow(actions: DataFrame, per_user: DataFrame, period: ReportPeriod) -
 
 def new_users_wow(new_users: DataFrame, dates: DataFrame) -> DataFrame:
     """New users of all sources in the two weeks that ``report_dates`` marks out."""
-    day = F.col("reg_date")
-    return (
-        dates.join(new_users, "as_of", "left")
-        .groupBy(*dates.columns)
-        .agg(
-            sum_if(day.between(F.col("week_start"), F.col("last_day")), "new_users").alias(
-                "new_users"
-            ),
-            sum_if(day.between(F.col("prev_week_start"), F.col("week_ago")), "new_users").alias(
-                "new_users_prev"
-            ),
-        )
-        .withColumn("change_pct", percent_change("new_users", "new_users_prev", 2))
-    )
+    return _weekly_new_users(dates.join(new_users, "as_of", "left"))
+
+
+def cohorts_wow(cohorts: DataFrame, period: ReportPeriod) -> DataFrame:
+    """``new_users_wow`` from ``audience.reported_cohorts``, which knows the latest day itself."""
+    last_day = F.max("last_active").over(Window.partitionBy("as_of"))
+    dated = _padded(period.spread(cohorts), period).withColumn("last_day", last_day)
+    return _weekly_new_users(_with_weeks(dated))
 
 
 def retention_milestones(
@@ -88,6 +74,24 @@ def retention_milestones(
     )
 
 
+def _with_weeks(table: DataFrame) -> DataFrame:
+    return table.withColumns({name: F.date_sub("last_day", n) for name, n in WEEK_BORDERS.items()})
+
+
+def _weekly_new_users(dated: DataFrame) -> DataFrame:
+    def total(first: str, last: str) -> Column:
+        return sum_if(F.col("reg_date").between(F.col(first), F.col(last)), "new_users")
+
+    return (
+        dated.groupBy("as_of", "last_day", *WEEK_BORDERS)
+        .agg(
+            total("week_start", "last_day").alias("new_users"),
+            total("prev_week_start", "week_ago").alias("new_users_prev"),
+        )
+        .withColumn("change_pct", percent_change("new_users", "new_users_prev", 2))
+    )
+
+
 def _padded(table: DataFrame, period: ReportPeriod, *keys: Column) -> DataFrame:
     """Add a row of nulls per report date and key, so that no group can go missing."""
     padding = period.frame(table.sparkSession).select("as_of", *keys)

@@ -82,6 +82,10 @@ def test_log_rows_are_combined_before_their_first_shuffle(spark, awkward_dir, ca
         assert not scans or "Aggregate(" in before_scan
 
 
+def test_the_weekly_comparison_of_new_users_reads_each_log_once(spark, awkward_dir, capsys):
+    assert plan_of(metrics.new_users_wow(spark, awkward_dir), capsys).count("FileScan") == 2
+
+
 def test_a_hot_key_is_split_when_its_own_total_is_looked_up(spark, capsys):
     facts = spark.range(0, 150_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     with settings(spark, AS_IF_LARGE):
