@@ -2,6 +2,9 @@
 
 Distinct fingerprints meet in the buckets that ``golay`` gives them, which miss no close pair.
 Tasks check the distances and pass on only enough links to connect what they found.
+
+A large group of near copies crowds its buckets. Sorting connects nearly all of it in linear work,
+and only the fingerprints that this leaves out are compared with the rest of their bucket.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ ENTRIES = "fingerprint long, key int, home boolean"
 SEED = 42
 SHINGLES_AT_ONCE = 50_000
 ENTRIES_AT_ONCE = 100_000
+# Crowded fingerprints are sorted under each of these rotations, and compared in runs this long.
+ROTATIONS = range(0, 64, 8)
+RUN_ROWS = 128
 
 
 def near_duplicate_groups(
@@ -82,8 +88,42 @@ def fingerprint_links(
     distinct = fingerprints.select("fingerprint").distinct()
     spread = distinct.repartition(tasks, F.xxhash64("fingerprint"))
     entries = materialize(per_partition(spread, _entries, ENTRIES))
-    tiles = _tiles(entries, tile_rows).repartition("tile").sortWithinPartitions("tile")
-    return per_partition(tiles, partial(_verify, max_distance=max_distance), "high long, low long")
+    crowded = materialize(entries.groupBy("key").count().where(F.col("count") > tile_rows))
+    whole_buckets = look_up(entries, crowded, "key", "anti").select(
+        F.col("key").alias("tile"), "fingerprint", *_roles(F.col("home"), F.lit(True))
+    )
+    links = _links(_by_tile(whole_buckets), max_distance)
+    if crowded.isEmpty():
+        return links
+    crowd = look_up(entries, crowded, "key", "semi")
+    roots = component_roots(_links(_sorted_runs(crowd, min(RUN_ROWS, tile_rows)), max_distance))
+    missed = _links(_by_tile(open_tiles(crowd, roots, tile_rows)), max_distance)
+    return links.union(roots.select("node", "root")).union(missed)
+
+
+def open_tiles(entries: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles of the comparisons that may still link something, given the ``roots`` known so far.
+
+    Fingerprints inside their bucket's largest component need not meet each other. So a bucket has
+    two grids: hosts outside it receive all entries, and hosts inside it only those outside.
+    """
+    rooted = materialize(
+        entries.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    ).withColumn("root", F.coalesce("root", "fingerprint"))
+    sizes = rooted.groupBy("key", "root").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    inside = F.col("root") == F.col("largest")
+
+    def seat(hosts_inside: Column, host: bool) -> Column:
+        return F.struct(F.xxhash64("key", hosts_inside).alias("grid"), F.lit(host).alias("host"))
+
+    seats = F.array(
+        F.when(F.col("home"), seat(inside, host=True)),
+        seat(F.lit(False), host=False),
+        F.when(~inside, seat(F.lit(True), host=False)),
+    )
+    seated = look_up(rooted, materialize(largest), "key").select("fingerprint", F.inline(seats))
+    return _cut_grids(seated.dropna(subset="grid"), tile_rows)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
@@ -108,41 +148,57 @@ def _entries(batches: Batches) -> Batches:
         yield pa.record_batch(list(columns), names=["fingerprint", "key", "home"])
 
 
-def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal entries into tiles, in which every ``guest`` is to be compared with every ``host``.
+def _sorted_runs(entries: DataFrame, run_rows: int) -> DataFrame:
+    """Tiles of fingerprints that follow each other once their bits are rotated and sorted.
 
-    An ordinary bucket is one tile. In a crowded one, those at home are cut into slices of hosts and
-    all entries into slices of guests, and every two slices get a tile.
+    The denser a group, the more leading bits such neighbours share and the likelier they link.
     """
+    rotated = F.expr("shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn)")
+    run = F.expr(f"monotonically_increasing_id() DIV {run_rows}")
+    return (
+        entries.select("fingerprint")
+        .distinct()
+        .withColumn("turn", F.explode(F.lit(list(ROTATIONS))))
+        .orderBy("turn", rotated)
+        .select(run.alias("tile"), "fingerprint", *_roles(F.lit(True), F.lit(True)))
+    )
 
-    def slices(count: Column) -> Column:
-        return F.greatest(F.ceil(count / tile_rows), F.lit(1))
 
-    crowded = (
-        entries.groupBy("key")
-        .agg(slices(F.count_if("home")).alias("hosts"), slices(F.count("*")).alias("guests"))
-        .where(F.col("guests") > 1)
+def _cut_grids(seated: DataFrame, tile_rows: int) -> DataFrame:
+    """Slice each grid's hosts into rows and its guests into columns, and fill the cells."""
+    host = F.col("host")
+    shapes = seated.groupBy("grid").agg(
+        F.ceil(F.count_if(host) / tile_rows).alias("rows"),
+        F.ceil(F.count_if(~host) / tile_rows).alias("columns"),
     )
-    hosts, guests = F.coalesce("hosts", F.lit(1)), F.coalesce("guests", F.lit(1))
-    own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), count) for count in (hosts, guests))
-    # An entry walks down its own column of tiles and, if at home, along the rest of its own row.
-    last_step = hosts - 1 + F.when(F.col("home"), guests - 1).otherwise(0)
-    step = F.col("step")
-    is_guest = step < hosts
-    row = F.when(is_guest, step).otherwise(own_row)
-    column = F.when(is_guest, own_column).otherwise((own_column + step - hosts + 1) % guests)
+
+    def reached(count: str, stays: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("fingerprint"), count))
+        return F.explode(F.when(stays, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
     return (
-        look_up(entries, materialize(crowded), "key", "left")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
-        .select(
-            F.xxhash64("key", row, column).alias("tile"),
-            "fingerprint",
-            (F.col("home") & (row == own_row)).alias("host"),
-            is_guest.alias("guest"),
-        )
+        look_up(seated, materialize(shapes.where(F.least("rows", "columns") > 0)), "grid")
+        .withColumn("row", reached("rows", host))
+        .withColumn("column", reached("columns", ~host))
+        .withColumn("tile", F.xxhash64("grid", "row", "column"))
+        .select("tile", "fingerprint", *_roles(host, ~host))
     )
 
 
+def _roles(host: Column, guest: Column) -> tuple[Column, Column]:
+    return host.alias("host"), guest.alias("guest")
+
+
+def _by_tile(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition("tile").sortWithinPartitions("tile")
+
+
+def _links(sorted_tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Compare every ``guest`` with every ``host`` of its tile."""
+    verify = partial(_verify, max_distance=max_distance)
+    return per_partition(sorted_tiles, verify, "high long, low long")
+
+
 def _verify(batches: Batches, max_distance: int) -> Batches:
     """Merge-join guests to hosts by tile: step n compares all guests with their tile's nth host."""
     for part in whole_groups(batches, "tile", ENTRIES_AT_ONCE):
