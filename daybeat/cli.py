@@ -11,24 +11,29 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from daybeat import jobs
 from daybeat.period import ReportPeriod
+from daybeat.plans.compaction import TARGET_BYTES, compact
 from daybeat.plans.dispatch import deliver_report, outbox_contents
+from daybeat.plans.erasure import erase_users, record_requests, require_no_leftovers
 from daybeat.plans.incremental import DailySummaries
+from daybeat.plans.late_events import StoredLogs
 from daybeat.plans.report import Report, report_from_logs
 from daybeat.plans.restatement import restate_report
 from daybeat.session import build_session
 from daybeat.sinks.outbox import Outbox
 from daybeat.sinks.partitions import save_new
 from daybeat.sinks.reports import ReportStore
+from daybeat.sinks.versions import VersionedLog
 from daybeat.sources.database import Database, read_database
 from daybeat.sources.readers import read_catalog, read_files
 from daybeat.sources.schemas import LOGS
 from daybeat.sources.wording import read_wording
 
-FORMATS = ["parquet", "orc", "csv", "json", "export", "catalog", "jdbc"]
+FORMATS = ["parquet", "orc", "csv", "json", "export", "stored", "catalog", "jdbc"]
 SHOWN_ROWS = 50
 
 
@@ -70,6 +75,17 @@ def _parser() -> argparse.ArgumentParser:
         "--max-attempts", type=int, default=3, help="tries per output, earlier runs included"
     )
 
+    for name, command in [("compact", _compact), ("erase", _erase)]:
+        options = commands.add_parser(name, help=command.__doc__)
+        options.set_defaults(command=command)
+        options.add_argument("--store", required=True, help="output folder of a merge or an ingest")
+    commands.choices["compact"].add_argument(
+        "--target-bytes", type=int, default=TARGET_BYTES, help="the file size to aim for"
+    )
+    commands.choices["erase"].add_argument(
+        "--users", required=True, help="Parquet table with the user_id of each account"
+    )
+
     options = commands.add_parser("run", help=_run.__doc__)
     options.set_defaults(command=_run)
     options.add_argument("job", choices=sorted(available_jobs()), metavar="JOB", help="%(choices)s")
@@ -110,6 +126,31 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return outbox_contents(outbox)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Merge the small files of stored logs, and list the replaced folders that can be deleted."""
+    leftovers = []
+    for log in _stored_tables(spark, arguments.store).values():
+        compact(log, arguments.target_bytes)
+        leftovers += log.leftovers()
+    return spark.createDataFrame(pa.table({"replaced": pa.array(leftovers, pa.string())}))
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Erase accounts from stored logs, and fail until the folders that held them are deleted."""
+    tables = _stored_tables(spark, arguments.store)
+    users = record_requests(spark.read.parquet(arguments.users), f"{arguments.store}/erased_users")
+    changes = erase_users(tables, users)
+    require_no_leftovers(tables.values())
+    return changes
+
+
+def _stored_tables(spark: SparkSession, folder: str) -> dict[str, VersionedLog]:
+    tables = StoredLogs(spark, folder).tables
+    if not any(log.exists() for log in tables.values()):
+        raise SystemExit(f"{folder} holds no stored logs")
+    return tables
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run any job on a data folder."""
     job = available_jobs()[arguments.job]
@@ -133,6 +174,11 @@ def _chosen_report(spark: SparkSession, arguments: argparse.Namespace) -> Report
             return read_database(spark, layout, Database.from_environment(), place, ranges)
         if arguments.format == "catalog":
             return read_catalog(spark, layout, place, by_day)
+        if arguments.format == "stored":
+            log = VersionedLog(spark, layout, place)
+            if not log.exists():
+                raise SystemExit(f"{place} is no stored log")
+            return log.read()
         quarantine = partial(ReportStore(spark, arguments.output).quarantine, app, period.latest)
         return read_files(spark, layout, place, arguments.format, by_day, quarantine)
 

@@ -11,7 +11,7 @@ from daybeat.period import ReportPeriod
 from daybeat.plans import erasure
 from daybeat.plans.report import report_from_logs
 from daybeat.sinks.reports import ReportStore
-from daybeat.sinks.versions import VersionedLog
+from daybeat.sinks.versions import VersionedLog, stored_rows
 from daybeat.sources.schemas import LOGS
 from daybeat.workspace import concurrently, new_folder
 
@@ -37,7 +37,7 @@ def user_erasure(
     if unstored := [app for app, log in logs.items() if not log.days()]:
         concurrently(spark, lambda app: logs[app].append(inputs.table(LOGS[app]), 0), unstored)
         publish()
-    children = erasure.users_aged(erasure.stored_rows(logs), *UNDER_AGE)
+    children = erasure.users_aged(stored_rows(logs), *UNDER_AGE)
     changes = erasure.erase_users(logs, erasure.record_requests(children, f"{folder}/erased_users"))
     publish()
     erasure.require_no_leftovers(logs.values())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybeat.operators.joins import look_up
 from daybeat.sinks.partitions import read_stored
-from daybeat.sinks.versions import VersionedLog, day_name
+from daybeat.sinks.versions import VersionedLog, day_name, stored_rows
 from daybeat.workspace import concurrently, materialize
 
 
@@ -66,12 +66,6 @@ def require_no_leftovers(logs: Iterable[VersionedLog]) -> None:
         raise IncompleteErasureError("\n".join(["delete these to finish the erasure:", *leftovers]))
 
 
-def stored_rows(logs: Mapping[str, VersionedLog]) -> DataFrame:
-    """The rows of all logs, each with its ``app``."""
-    tagged = [log.read().withColumn("app", F.lit(app)) for app, log in logs.items()]
-    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
-
-
 def with_remaining_rows(changes: DataFrame, logs: Mapping[str, VersionedLog]) -> DataFrame:
     """Add to the result of ``erase_users`` the rows, users and receivers that are stored now."""
     remaining = (

@@ -53,17 +53,12 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Collecti
     partition that gets no rows, so those are overwritten with an empty file afterwards.
     """
     watch = PartitionWatch(rows, F.array(column))
-    _overwrite_own_partitions(watch.rows, path, column)
+    writer = watch.rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
+    writer.parquet(path, mode="overwrite")
     for value in set(values) - watch.touched():
         rows.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Add rows in ``batch=<id>`` folders of their own, so repeating the call doubles nothing."""
-    numbered = rows.hint("rebalance", *partitions).withColumn("batch", F.lit(batch_id))
-    _overwrite_own_partitions(numbered, path, *partitions, "batch")
-
-
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table that this library maintains; it is empty until its first write."""
     Folder(spark, path).make()
@@ -84,8 +79,3 @@ def read_partitions(
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*(f"{path}/{column}={value}" for value in found))
-
-
-def _overwrite_own_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
-    writer.parquet(path, mode="overwrite")

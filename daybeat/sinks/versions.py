@@ -8,7 +8,8 @@ Days are handled as the text of their folder names.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -76,6 +77,10 @@ class VersionedLog:
         by_day(dated).save(self._path(version.name))
         self._commits.mark(version.name)
 
+    def exists(self) -> bool:
+        """Whether any batch has been appended, even an empty one."""
+        return bool(self._committed())
+
     def days(self) -> set[str]:
         """The days that have been written, including any that a rewrite has emptied."""
         return set(self._current(self._committed()))
@@ -172,3 +177,9 @@ class VersionedLog:
 
     def _path(self, folder: str) -> str:
         return f"{self._folder.path}/{folder}"
+
+
+def stored_rows(logs: Mapping[str, VersionedLog]) -> DataFrame:
+    """The rows of all logs, each with its ``app``."""
+    tagged = [log.read().withColumn("app", F.lit(app)) for app, log in logs.items()]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)

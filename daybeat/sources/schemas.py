@@ -91,6 +91,16 @@ DELIVERIES = Layout(
     required=("delivery_id", "event_key", "received_at", "app", "user_id", "time"),
 )
 
+# A row of a log that takes in deliveries. Only those that came from one have its receipt.
+STORED_EVENTS = Layout(
+    "stored_events",
+    {column: kind for column, kind in DELIVERIES.types.items() if column != "app"},
+    required=("user_id", "time"),
+)
+QUARANTINED_DELIVERIES = Layout(
+    "quarantined_deliveries", {**DELIVERIES.types, "status": "string"}, required=("status",)
+)
+
 _EXPORT_LINE = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
 FEED_EXPORT = Layout("feed_export_lines", _EXPORT_LINE, required=tuple(_EXPORT_LINE))
 MESSAGE_EXPORT = Layout("message_export_lines", _EXPORT_LINE, required=tuple(_EXPORT_LINE))

@@ -2,9 +2,10 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
-from daybeat import ReportPeriod
+from daybeat import ReportPeriod, cli
 from daybeat.operators import engagement, events
 from daybeat.plans.late_events import StoredLogs, StoredRollup, StoredUsers
 from daybeat.sinks.merged import MergedTable, add_up, monthly
@@ -64,7 +65,7 @@ def test_logs_take_each_event_once_and_rewrite_nothing(spark, tmp_path, batches)
 
     added = data_files(tmp_path / "logs") - logged
     assert logged < data_files(tmp_path / "logs")
-    assert {file.parts[1] for file in added} == {"date=2024-04-01", "date=2024-04-02"}
+    assert {file.parent.name for file in added} == {"date=2024-04-01", "date=2024-04-02"}
     merged = events.stack(logs.log("feed"), logs.log("message"))
     assert rows_of(events.daily_rollup(merged)) == ROLLUP
     rejected = rows_of(logs.quarantine(), "delivery_id", "status")
@@ -118,6 +119,46 @@ def test_a_log_merge_that_dies_doubles_nothing(spark, tmp_path, batches):
     assert rows_of(logs.deliveries(), "event_key") == [(1,), (2,), (3,), (4,), (5,)]
 
 
+def test_merged_logs_are_compacted_and_go_on_taking_each_event_once(spark, tmp_path, batches):
+    logs = created(StoredLogs, spark, tmp_path)
+    logs.merge(batches[0])
+    rows, files = rows_of(logs.read()), data_files(tmp_path / "logs")
+    cli.main(["compact", "--store", str(tmp_path)])
+    assert rows_of(logs.read()) == rows and len(data_files(tmp_path / "logs")) == len(files) - 1
+
+    logs.merge(batches[0].union(batches[1]))
+    merged = events.stack(logs.log("feed"), logs.log("message"))
+    assert rows_of(events.daily_rollup(merged)) == ROLLUP
+
+
+def test_an_erasure_reaches_merged_logs_quarantine_and_the_next_report(spark, tmp_path, batches):
+    store = tmp_path / "store"
+    created(StoredLogs, spark, store).merge(batches[0].union(batches[1]))
+
+    def published():
+        logs = f"--format stored --feed {store}/logs/feed --messages {store}/logs/message"
+        folders = f"--summaries {tmp_path}/summaries --output {tmp_path}/report"
+        cli.main(f"report --as-of 2024-04-03 {logs} {folders}".split())
+        return rows_of(spark.read.parquet(f"{tmp_path}/report/dau_by_app"), "app", "date")
+
+    feed_days = [("feed", day("04-01")), ("feed", day("04-02"))]
+    assert published() == [*feed_days, ("message", day("04-02"))]
+    spark.range(3, 5).toDF("user_id").write.parquet(f"{tmp_path}/users")
+    cli.main(["erase", "--store", str(store), "--users", f"{tmp_path}/users"])
+    assert published() == feed_days
+    files = [file for name in ("logs", "quarantine") for file in (store / name).rglob("*.parquet")]
+    stored = {user for file in files for user in pq.ParquetFile(file).read()["user_id"].to_pylist()}
+    assert stored == {None, 1, 2, 9}
+
+
+def test_a_mistyped_store_is_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds no stored logs"):
+        cli.main(["erase", "--store", str(tmp_path), "--users", "unread"])
+    logs = f"--format stored --feed {tmp_path} --messages {tmp_path}"
+    with pytest.raises(SystemExit, match="is no stored log"):
+        cli.main(f"report --as-of 2024-04-03 {logs} --output {tmp_path}/report".split())
+
+
 def test_a_partition_whose_counts_all_fall_to_zero_is_emptied(spark, tmp_path):
     schema, combine = "date date, users bigint", partial(add_up, counts=["users"])
     counts = MergedTable(spark, str(tmp_path), schema, monthly("date"), combine)
