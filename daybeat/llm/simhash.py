@@ -23,7 +23,7 @@ from daybeat.llm.components import component_roots, stars
 from daybeat.llm.documents import document_key, text_bytes, unused_name
 from daybeat.llm.tasks import Batches, per_partition, per_row, whole_groups
 from daybeat.operators.joins import look_up, salted_look_up, with_group_value
-from daybeat.workspace import materialize, shuffle_partitions
+from daybeat.workspace import materialize, materialize_measured, shuffle_partitions
 
 ENTRIES = "fingerprint long, key int, home boolean"
 SEED = 42
@@ -52,12 +52,24 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 2048
 ) -> DataFrame:
-    """One unchanged row of each group of ``near_duplicate_groups``: that with the lowest id."""
+    """One unchanged row of each group of ``near_duplicate_groups``: that with the lowest id.
+
+    Of repeated rows one stays, and texts that share an id are ordered by a hash. All other columns
+    pass through. Only the documents to drop and the repeated ones are listed, so the texts are not
+    shuffled while Spark measures that list to be small.
+    """
     key = unused_name(docs, "document")
     grouped = _grouped(docs, shingle_words, max_distance, tile_rows)
-    keepers = grouped.select(F.col("keeper").alias(key)).distinct()
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(keepers, key, "semi").drop(key)
+    stays = (F.col("document") == F.col("keeper")).alias("stays")
+    counted = grouped.groupBy(F.col("document").alias(key), stays).count()
+    listed, measured = materialize_measured(
+        counted.where(~F.col("stays") | (F.col("count") > 1)), repeated=F.count_if("stays")
+    )
+    keyed = docs.withColumn(key, document_key())
+    kept = look_up(keyed, listed, key, "anti")
+    if measured["repeated"]:
+        kept = kept.union(look_up(keyed, listed.where("stays"), key, "semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def simhash(text: bytes, shingle_words: int = 4) -> int:
