@@ -41,7 +41,8 @@ def benchmark_matches(
 
     Items of under ``min_words`` words, null and empty ones among them, are no evidence of a leak
     and match nothing. Nor do null or empty documents. Null ids are reported as they are, repeated
-    rows once, and an empty table on either side gives no rows.
+    rows once, and an empty table on either side gives no rows. Long texts are searched to their
+    end, and no other column is read.
 
     The items are sent to the executors about ``index_bytes`` of text at a time. A larger benchmark
     takes one more scan of the documents for each such part; their texts are never shuffled.

@@ -61,8 +61,11 @@ def license_matches(
     ``containment``, ``first_word`` and the exclusive ``end_word`` describe the best match.
 
     Null and empty texts match nothing, nor do wordings of under three words. Rows with the same id,
-    or with none, are reported together, and no rows give no rows. Texts are never shuffled. The
-    catalogue is broadcast a million characters at a time, with one scan for each such part.
+    or with none, are reported together, and no rows give no rows. Long texts are searched to their
+    end, the earliest of equal matches is given, and no other column is read.
+
+    Texts are never shuffled. The catalogue is broadcast a million characters at a time, with one
+    scan for each such part.
     """
     if not (0 < containment <= 1 and 0 < miss_rate < 1):
         raise ValueError("containment and miss_rate are shares above 0")

@@ -63,7 +63,8 @@ def pack_documents(
     The result depends on the rows alone, not on how they are partitioned.
 
     A null or empty text is just the separator, and a long one spans sequences. Null ids come last.
-    Repeated rows and ids are all packed, ordered by a hash of the text. No rows give no rows.
+    Repeated rows and ids are all packed, ordered by a hash of the text. No other column is read,
+    and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a sequence needs room for a token")

@@ -20,7 +20,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     is left out if it lies within another span. Spans that overlap are replaced as one.
 
     A null or empty text has no spans and stays as it is. No other column is read, so null ids and
-    repeated rows make no difference, and no rows give no rows.
+    repeated rows make no difference, and no rows give no rows. Long texts are searched to their
+    end. Columns already called ``spans`` or ``redacted`` are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     marked = docs.withColumn("spans", _outermost(_selected(candidates(text), model)))

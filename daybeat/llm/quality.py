@@ -90,7 +90,8 @@ class QualityModel:
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Every row with the chance, from its whole text alone, that its label is 1.
 
-        A null text scores as the empty one, and equal texts score alike. Nothing is shuffled.
+        A null text scores as the empty one, equal texts score alike, and no rows give no rows.
+        Other columns pass through, except one called ``name``. Nothing is shuffled.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         chance = per_row(lambda text: model.value.probability(text), "double", text_bytes())

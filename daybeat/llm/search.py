@@ -62,7 +62,8 @@ def top_inner_products(
 
     Both tables come from ``quantize``. A query is not matched with its own id, and ties go to the
     lower id. Shorter vectors are padded with zeros. Repeated candidates each take a rank; the
-    distinct vectors of a repeated query id share one list. An empty table gives no rows.
+    distinct vectors of a repeated query id share one list. No other column is read, and an empty
+    table gives no rows.
 
     Each task holds a group of queries and reads a slice of the candidates in blocks of about
     ``block_values`` numbers. A query's best scores so far eliminate candidates in all later blocks.

@@ -34,7 +34,8 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. Rows with nulls and repeated rows are dealt like
     any other, and no rows give no rows. The order follows from the rows and the seed, however they
     are partitioned, unless copies of one whole row are so many that they have to be spread by their
-    position in the input.
+    position in the input. An empty or long text stays one row, and columns already called
+    ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -42,7 +42,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer, and links chain. Null, empty and
     blank texts have fingerprint 0, which links like any other. Repeated rows each get their row.
     A row without an id links too, but names no group: a group of only such rows has a null
-    ``component_id``. No rows give no rows. ``tile_rows`` sizes the work and not the result.
+    ``component_id``. A long text counts in full, no other column is read, and no rows give no rows.
+    ``tile_rows`` sizes the work and not the result.
     """
     return _grouped(docs, shingle_words, max_distance, tile_rows).select(
         "document.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")

@@ -40,7 +40,8 @@ def format_conversations(
     ``repeated_call_id``, ``missing_result``, ``orphan_result`` (left at its own turn), and for
     nulls ``missing_turn`` (placed last), ``missing_text`` and ``unknown_role``. An id links its
     first call with its first result. Repeated rows count once, equal turns are ordered by a hash,
-    a null ``conv_id`` is a conversation of its own, and no rows give no rows.
+    a null ``conv_id`` is a conversation of its own, and no rows give no rows. Empty and long texts
+    are kept as they are, and no other column is read.
 
     So that no row outgrows a task, a conversation has one ``part`` for every ``turns_per_part``
     turns, and a part with far more messages than turns is dealt into several ``piece`` rows.
