@@ -38,7 +38,8 @@ def remove_repeated_runs(
     from between deleted ones.
 
     Null and empty texts stay as they are, and a text that is repeated whole becomes empty. Null ids
-    come last. Repeated rows are one document and all get its result. No rows give no rows.
+    come last. Repeated rows are one document and all get its result. Long texts are searched to
+    their end, other columns pass through, and no rows give no rows.
     """
     runs = repeated_runs(docs, min_lines, min_words)
     per_document = runs.groupBy("document").agg(
@@ -47,9 +48,10 @@ def remove_repeated_runs(
     cuts, edit = unused_name(docs, "cuts"), unused_name(docs, "edit")
     affected_text = F.when(F.isnotnull(cuts), text_bytes())
     edited = per_row(_delete, "struct<text: binary, lines: int>", affected_text, F.col(cuts))
+    # Behind a generator, the edit is not computed a second time for a filter on its result.
     return (
         with_findings(docs, per_document, cuts)
-        .withColumn(edit, edited)
+        .withColumn(edit, F.explode(F.array(edited)))
         .withColumn("text", F.coalesce(F.col(edit)["text"].cast("string"), "text"))
         .withColumn(count, F.col(edit)["lines"])
         .drop(cuts, edit)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from daybeat.llm.line_dedup import remove_repeated_runs, winnow
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
+    final_plan,
     frame,
     numbered,
     prose,
@@ -88,5 +89,12 @@ def test_odd_rows(spark):
     assert_clashing_columns_survive(result)
 
 
+def test_a_filter_on_the_result_does_not_repeat_the_edit(spark):
+    edited = remove_repeated_runs(numbered(spark, ["a\nb\nc"] * 2))
+    kept = edited.where("removed_lines = 0 OR text <> ''")
+    assert final_plan(kept).count("ArrowEvalPython") == 1
+    assert rows_of(kept, "doc_id") == [(0,)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_runs(frame(spark, [])).collect() == []
