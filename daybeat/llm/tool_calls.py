@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybeat.llm.expressions import let
@@ -23,6 +23,8 @@ OPTIONAL_COLUMNS = f"tool_calls: {CALLS}, tool_call_id: string"
 ROLES = ("system", "user", "assistant", "tool")
 # The rank of a message that stays where it was logged. A linked result takes that of its call.
 OWN_TURN = -1
+# The messages of a turn are numbered in bands that share this many leading bits of their hash.
+BAND_BITS = 8
 
 
 def format_conversations(
@@ -44,7 +46,9 @@ def format_conversations(
     are kept as they are, and no other column is read.
 
     So that no row outgrows a task, a conversation has one ``part`` for every ``turns_per_part``
-    turns, and a part with far more messages than turns is dealt into several ``piece`` rows.
+    turns; missing turns end part 0. A part with at least four times that many distinct messages is
+    cut into consecutive ``piece`` rows of about ``2 * turns_per_part``, never between a call and
+    its result. Read in the order of ``piece``, they give the messages of the uncut part.
     """
     log = _log(messages).withColumn("calls", in_dependency_order(F.col("calls")))
     calls = materialize(_call_ids(log))
@@ -57,7 +61,8 @@ def format_conversations(
         .unionByName(_repeated_ids(calls, links), allowMissingColumns=True)
         .unionByName(_unknown_dependencies(calls, links), allowMissingColumns=True)
     )
-    return _assemble(entries, _crowded_parts(log, turns_per_part), turns_per_part)
+    pieces = _pieces(_crowded_parts(log, links, turns_per_part), turns_per_part)
+    return _assemble(entries, pieces, turns_per_part)
 
 
 def in_dependency_order(calls: Column) -> Column:
@@ -231,17 +236,56 @@ def _part(turns_per_part: int) -> Column:
     return F.struct("chat.conv_id", F.coalesce(part, F.lit(0)).alias("part")).alias("section")
 
 
-def _crowded_parts(log: DataFrame, turns_per_part: int) -> DataFrame:
-    pieces = F.floor(F.count("*") / (2 * turns_per_part)).alias("pieces")
-    return materialize(log.groupBy(_part(turns_per_part)).agg(pieces).where(F.col("pieces") > 1))
+def _is_crowded(messages: str, turns_per_part: int) -> Column:
+    return F.col(messages) >= 4 * turns_per_part
 
 
-def _assemble(entries: DataFrame, crowded: DataFrame, turns_per_part: int) -> DataFrame:
-    piece = F.pmod(F.col("place.content"), F.coalesce("pieces", F.lit(1)))
+def _crowded_parts(log: DataFrame, links: DataFrame, turns_per_part: int) -> DataFrame:
+    """The final ``place`` and ``rank`` of each distinct message in the parts that may need a cut.
+
+    A part has no more messages than rows, so counting rows spares all other parts a shuffle.
+    """
+    section, own_turn = _part(turns_per_part), F.lit(OWN_TURN).alias("rank")
+    moved = links.where(F.isnotnull("answered"))
+    taken = log.select("chat", "place", own_turn).unionByName(moved.select("chat", "asked.*"))
+    vacated = moved.select("chat", F.col("answered").alias("place"), own_turn)
+    busy = materialize(taken.groupBy(section).count().where(_is_crowded("count", turns_per_part)))
+
+    def in_busy_parts(places: DataFrame) -> DataFrame:
+        return look_up(places.select(section, "place", "rank"), busy, "section", "semi")
+
+    return materialize(in_busy_parts(taken).subtract(in_busy_parts(vacated)))
+
+
+def _pieces(crowded: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``piece`` of each place in a crowded part, by the number of messages before it.
+
+    Bands are numbered apart and only their sizes meet, so no task has to sort a whole part.
+    """
+    leading = F.shiftright("place.content", 64 - BAND_BITS)
+    banded = crowded.withColumn("band", F.col("place").withField("content", leading))
+    part, band = Window.partitionBy("section"), Window.partitionBy("section", "band")
+    bands = (
+        banded.groupBy("section", "band")
+        .count()
+        .withColumn("before", F.sum("count").over(part.orderBy("band")) - F.col("count"))
+        .withColumn("total", F.sum("count").over(part))
+        .where(_is_crowded("total", turns_per_part))
+    )
+    position = F.col("before") + F.rank().over(band.orderBy("place")) - 1
+    return materialize(
+        banded.join(bands, ["section", "band"])
+        .withColumn("piece", F.floor(position / (2 * turns_per_part)))
+        .where(F.col("rank") == OWN_TURN)
+        .select("section", "place", "piece")
+    )
+
+
+def _assemble(entries: DataFrame, pieces: DataFrame, turns_per_part: int) -> DataFrame:
     entry = F.struct("place", "rank", "json", "calls", "problems")
     gathered = (
-        look_up(entries.select("*", _part(turns_per_part)), crowded, "section", "left")
-        .groupBy("section.conv_id", "section.part", piece.alias("piece"))
+        look_up(entries.select("*", _part(turns_per_part)), pieces, ["section", "place"], "left")
+        .groupBy("section.conv_id", "section.part", F.zeroifnull("piece").alias("piece"))
         .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
     )
     texts = F.array_compact("entries.json")

@@ -127,6 +127,51 @@ def test_huge_conversations_are_split_and_keep_results_with_their_calls(spark):
     assert sum(sizes) == 200 and max(sizes) < 40
 
 
+def test_pieces_read_in_order_equal_the_unsplit_conversation(spark):
+    # Made-up chats with ties at every turn, and many more at one turn and among the missing ones.
+    turns = [*range(10)] * 5 + [4] * 300 + [None] * 45
+    rows = []
+    for conv_id in (None, 1):
+        rows += [(conv_id, turn, "user", f"line {n} at {turn}") for n, turn in enumerate(turns)]
+        rows += [asks(conv_id, n % 10, call(f"a{n}"), call(f"b{n}")) for n in range(20)]
+        rows += [answers(conv_id, n, f"{one}{n}") for n in range(20) for one in "ab"]
+        rows += [asks(conv_id, 9, call("unmet", "never"))]
+    rows += [rows[0], answers(1, 3, "a3")] * 3000
+    random.Random(2).shuffle(rows)
+    log = frame(spark, rows, MESSAGES)
+    whole = rows_of(format_conversations(log, TOOLS, turns_per_part=10_000), "conv_id", "json")
+    split = format_conversations(log, TOOLS, turns_per_part=10).collect()
+    assert len(whole) == 2
+    for conv_id, text in whole:
+        pieces = sorted((row for row in split if row.conv_id == conv_id), key=lambda row: row.piece)
+        read = [message for row in pieces for message in json.loads(row.json)["messages"]]
+        assert read == json.loads(text)["messages"]
+        assert [row.piece for row in pieces] == list(range(23))
+        assert max(row.messages for row in pieces) <= 22
+        signs = {"missing_result": "unmet", "missing_turn": "None", "unknown_dependency": "unmet"}
+        for row in pieces:
+            assert row.problems == [name for name, sign in signs.items() if sign in row.json]
+
+
+def test_a_repeated_row_does_not_split_a_short_conversation(spark):
+    # A made-up chat in which one message was logged over and over.
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(6)]
+    result = format_conversations(frame(spark, rows + [rows[2]] * 100_000, PLAIN), TOOLS)
+    expected = canonical({"messages": [{"role": role, "content": text} for *_, role, text in rows]})
+    assert rows_of(result, "part", "piece", "problems", "json") == [(0, 0, [], expected)]
+
+
+def test_results_crowd_the_part_of_their_call_and_not_their_own(spark):
+    # A made-up chat whose results were all logged in the part after their calls.
+    ids = [[f"c{turn}-{number}" for number in range(4)] for turn in range(10)]
+    rows = [asks(1, turn, *map(call, made)) for turn, made in enumerate(ids)]
+    rows += [answers(1, 15, one) for made in ids for one in made]
+    rows += [(1, 10, "user", "before"), (1, 19, "user", "after")]
+    result = format_conversations(frame(spark, rows, MESSAGES), TOOLS, turns_per_part=10)
+    found = rows_of(result, "part", "piece", "messages", "problems")
+    assert found == [(0, 0, 20, []), (0, 1, 20, []), (0, 2, 10, []), (1, 0, 2, [])]
+
+
 def test_faults_across_parts_are_named_in_the_part_of_their_call(spark):
     rows = [asks(1, 0, call("a")), answers(1, 35, "a"), asks(1, 10, call("a"))]
     rows += [asks(1, 20, call("b", "a"), call("c", "b", "d")), *(answers(1, 0, i) for i in "bc")]
