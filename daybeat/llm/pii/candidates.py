@@ -70,7 +70,7 @@ GENERATORS = (
     Generator("ssn", DIGIT, r"\d(?<!\d\d)\d\d([ -]?)\d\d\1\d{4}(?!\d)"),
     Generator(
         "secret",
-        "[0-9_]|[A-Z]{4}",
+        r"[\w+/-]{20}",
         r"(?<![\w+/-])(?=[\w+/-]{20})(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]++={0,2}",
     ),
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;=:]{6,}+"""),
