@@ -4,18 +4,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybeat.operators.joins import look_up
-from daybeat.sinks.versions import VersionedLog, day_name
+from daybeat.sinks.versions import NO_DAY, VersionedLog, day_name
 from daybeat.workspace import no_rows
 
 TARGET_BYTES = 128 << 20
+# A merged day is a scan of its own. That doesn't pay for a tiny day, and a plan holds only so many.
+TINY_DAY_BYTES = 256 << 10
+MERGES_PER_COMMIT = 128
+
+
+class _Files(NamedTuple):
+    """How many files a day should have, and whether merging its present ones can give them."""
+
+    number: int
+    merged: bool
 
 
 def compact(
@@ -26,11 +37,12 @@ def compact(
     A day is left alone if it has no more files than its bytes would fill at half the target, and
     none of several rows is over twice the target. No row changes. Days are committed about
     ``files_per_commit`` files at a time, which bounds both the shuffle and what a stop can waste.
+    Small files are merged as they are read; only days that are tiny or must be split are shuffled.
     """
     if min(target_bytes, files_per_commit) < 1:
         raise ValueError("target_bytes and files_per_commit must be positive")
     log.tidy()
-    tried: set[tuple[str, int]] = set()
+    tried: set[tuple[str, _Files]] = set()
     days = log.days()
     # Small files overstate what their rows need, so a rewritten day is measured again.
     while wanted := dict(_wanted_files(log, days, target_bytes) - tried):
@@ -62,26 +74,50 @@ def file_sizes(log: VersionedLog, days: Collection[str] | None = None) -> DataFr
     )
 
 
-def _wanted_files(log: VersionedLog, days: set[str], target_bytes: int) -> set[tuple[str, int]]:
-    """The days that are not compact, each with the number of files that it should have."""
+def _wanted_files(log: VersionedLog, days: set[str], target_bytes: int) -> set[tuple[str, _Files]]:
+    """The days that are not compact, each with the files that it should have."""
     too_many = F.col("files") > F.ceil(2 * F.col("bytes") / target_bytes)
-    untidy = file_sizes(log, days).where(too_many | (F.col("largest") > 2 * target_bytes))
-    sizes = untidy.select(day_name(), "bytes").collect()
-    return {(day, math.ceil(size / target_bytes)) for day, size in sizes}
-
-
-def _commits(wanted: dict[str, int], files_per_commit: int) -> Iterator[dict[str, int]]:
-    files: dict[str, int] = {}
-    for day, count in sorted(wanted.items()):
-        if files and sum(files.values()) + count > files_per_commit:
+    too_large = F.zeroifnull("largest") > 2 * target_bytes
+    untidy = file_sizes(log, days).where(too_many | too_large)
+    sizes = untidy.select(day_name(), "bytes", ~too_large & (F.col("bytes") > TINY_DAY_BYTES))
+    return {
+        (day, _Files(math.ceil(size / target_bytes), merged))
+        for day, size, merged in sizes.collect()
+    }
+
+
+def _commits(wanted: dict[str, _Files], files_per_commit: int) -> Iterator[dict[str, _Files]]:
+    files: dict[str, _Files] = {}
+    for day, own in sorted(wanted.items()):
+        number, merges = map(sum, zip(own, *files.values(), strict=True))
+        if files and (number > files_per_commit or merges > MERGES_PER_COMMIT):
             yield files
             files = {}
-        files[day] = count
+        files[day] = own
     yield files
 
 
-def _writer(rows: DataFrame, files: dict[str, int]) -> DataFrameWriter:
-    """Deal each day's rows by a hash to one task per file, which writes them in order of time."""
+def _writer(rows: DataFrame, files: dict[str, _Files]) -> DataFrameWriter:
+    """Bring each day's rows to one task per file, which writes them in order of time."""
+    parts = [
+        rows.where(day_name() == day).coalesce(number)
+        for day, (number, merged) in files.items()
+        if merged
+    ]
+    if dealt := {day: number for day, (number, merged) in files.items() if not merged}:
+        parts.append(_dealt(rows.where(day_name().isin(*dealt)), dealt))
+    # Spark runs a union of single partitions in one task. A further scan, of no files, stops that.
+    no_files = rows.where(~day_name().isin(*files))
+    return (
+        reduce(DataFrame.union, parts, no_files)
+        .sortWithinPartitions("date", "time")
+        .write.format("parquet")
+        .partitionBy("date")
+    )
+
+
+def _dealt(rows: DataFrame, files: dict[str, int]) -> DataFrame:
+    """Deal each day's rows by a hash to one partition per file."""
     counts = list(files.values())
     shares = {"day": list(files), "files": counts, "first_task": [0, *accumulate(counts[:-1])]}
     table = rows.sparkSession.createDataFrame(pa.table(shares))
@@ -90,7 +126,4 @@ def _writer(rows: DataFrame, files: dict[str, int]) -> DataFrameWriter:
         look_up(rows.withColumn("day", day_name()), table, "day")
         .repartitionById(sum(counts), task.cast("int"))
         .select(rows.columns)
-        .sortWithinPartitions("date", "time")
-        .write.format("parquet")
-        .partitionBy("date")
     )

@@ -6,6 +6,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from daybeat.jobs import privacy
 from daybeat.plans import erasure
@@ -21,6 +22,7 @@ from tests.support import (
     message_log,
     named_rows,
     rows_of,
+    settings,
     table,
     write_tables,
 )
@@ -71,6 +73,42 @@ def test_an_oversized_file_is_split(spark, tmp_path):
     assert compact(log, target) == set() and log.read().count() == len(rows)
 
 
+@pytest.fixture
+def bulky_log(spark, tmp_path):
+    """Two appends to two days of about 600 kB each. The cities are made up not to compress."""
+    chance, stored = random.Random(1), VersionedLog(spark, FEED, str(tmp_path))
+    times = [at(f"05-0{1 + n % 2} {n % 23:02}:00") for n in range(600)]
+    for batch in range(2):
+        rows = [{"time": time, "city": chance.randbytes(500).hex()} for time in times]
+        stored.append(table(spark, FEED, rows), batch)
+    return stored
+
+
+def test_small_files_are_merged_without_a_shuffle_and_a_task_a_day(bulky_log, tmp_path, capsys):
+    rows, save = rows_of(bulky_log.read()), DataFrameWriter.save
+    with mock.patch.object(DataFrameWriter, "save", autospec=True, side_effect=save) as saved:
+        assert compact(bulky_log) == {"2024-05-01", "2024-05-02"}
+    saved.call_args.args[0]._df.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    files = data_files(tmp_path)
+    assert len(files) == len({file.name.split("-")[1] for file in files}) == 2
+    for file in files:
+        times = pq.ParquetFile(tmp_path / file).read()["time"].to_pylist()
+        assert times == sorted(times)
+    assert rows_of(bulky_log.read()) == rows and compact(bulky_log) == set()
+
+
+def test_a_merge_that_leaves_an_oversized_file_is_followed_by_a_split(spark, bulky_log):
+    compact(bulky_log, 20_000)
+    rows, target = rows_of(bulky_log.read()), 100_000
+    one_scan = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, one_scan):
+        assert compact(bulky_log, target) == {"2024-05-01", "2024-05-02"}
+    for _, files, size, largest in rows_of(file_sizes(bulky_log)):
+        assert 1 < files <= 2 * size / target and largest <= 2 * target
+    assert rows_of(bulky_log.read()) == rows and compact(bulky_log, target) == set()
+
+
 def test_a_stopped_or_faulty_rewrite_changes_nothing(log, tmp_path):
     rows = rows_of(log.read())
     with crash_before_mark("", "_commits"), pytest.raises(InterruptedError):
