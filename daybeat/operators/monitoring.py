@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybeat.functions.numbers import sum_if
 from daybeat.functions.times import day_of, hour_of
+from daybeat.operators.slices import counted_rows
 from daybeat.period import ReportPeriod
 from daybeat.sources.schemas import APPS
 
@@ -38,8 +39,7 @@ def _quality(log: DataFrame, app: str, target: str, unknown_action: Column) -> D
         "unknown_os": _is_unknown("os"),
     }
     return (
-        log.groupBy(*log.columns)
-        .count()
+        counted_rows(log)
         .groupBy(F.lit(app).alias("app"), day_of("time").alias("date"))
         .agg(
             F.sum("count").alias("row_count"),
