@@ -10,14 +10,14 @@ from __future__ import annotations
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybeat.functions.numbers import sum_if
 from daybeat.functions.times import day_of, hour_of
 from daybeat.operators.events import is_like, is_view, post_events, stack, with_first_date
 from daybeat.operators.joins import matching
 from daybeat.operators.posts import post_type
+from daybeat.operators.slices import in_slices
 from daybeat.sinks.layers import LayeredTable
 from daybeat.sources.schemas import FEED, MESSAGES
 from daybeat.streaming.live import LiveCounts
@@ -45,25 +45,34 @@ class RevisedCounts(LiveCounts):
         self._history = LayeredTable(spark, f"{folder}/facts", self.FACTS, self._facts, self.ENTITY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(self._facts(batch), f"{self._scratch}/seen")
-        known = materialize(self._known(seen), f"{self._scratch}/known")
-        self._table.merge(self._count(before_and_after(known, seen)), batch_id)
-        self._history.add(self._facts(known.unionByName(seen)).subtract(known), batch_id)
+        counts, facts = self._revise(batch)
+        self._table.merge(counts, batch_id)
+        self._history.add(facts, batch_id)
 
-    def _known(self, seen: DataFrame) -> DataFrame:
-        """The stored facts that bear on those of a batch."""
-        return self._history.changes_for(seen)
+    @abstractmethod
+    def _revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What a batch adds to the counts, and to the facts."""
 
     @abstractmethod
     def _facts(self, rows: DataFrame) -> DataFrame:
         """Reduce events, or facts, to the fewest facts that give the same counts."""
 
+
+class RecountedEntities(RevisedCounts):
+    """Where an entity has few facts, a batch's entities are counted without it and with it."""
+
+    def _revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        seen = materialize(self._facts(batch), f"{self._scratch}/seen")
+        known = materialize(self._history.changes_for(seen), f"{self._scratch}/known")
+        added = self._facts(known.unionByName(seen)).subtract(known)
+        return self._count(before_and_after(known, seen)), added
+
     @abstractmethod
     def _count(self, facts: DataFrame) -> DataFrame:
         """Sum the signs of facts, which may repeat, into changes of the counts."""
 
 
-class LiveNewUsers(RevisedCounts):
+class LiveNewUsers(RecountedEntities):
     """New users per day and source. An earlier event moves a user back under all their sources."""
 
     SOURCES = (FEED, MESSAGES)
@@ -89,7 +98,7 @@ class LiveNewUsers(RevisedCounts):
         )
 
 
-class LivePostFreshness(RevisedCounts):
+class LivePostFreshness(RecountedEntities):
     """New and old posts per day. An earlier event turns a post's new day into an old one."""
 
     SOURCES = (FEED,)
@@ -132,6 +141,7 @@ class LiveConversion(RevisedCounts):
         return rows.distinct()
 
     def _known(self, seen: DataFrame) -> DataFrame:
+        """The stored views and likes that bear on those of a batch."""
         reach = F.array(*(day_of(F.col("time") + way * self.WITHIN) for way in (-1, 1)))
         reached = seen.select(F.explode(reach.cast("array<string>"))).distinct().collect()
         in_reach = F.col("date").isin([F.lit(day).cast("date") for (day,) in reached])
@@ -140,24 +150,49 @@ class LiveConversion(RevisedCounts):
     def read(self) -> DataFrame:
         return super().read().withColumn("conversion", F.col("converted_views") / F.col("views"))
 
-    def _count(self, marks: DataFrame) -> DataFrame:
-        """Sum the signs of views per hour, without pairing views with likes.
+    def _revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One shuffle, by user and hour, finds both the new events and what they convert.
 
-        A running minimum finds each view's next like among the pair's moments in that hour, to
-        which the first likes of the following hour are lent.
+        The first likes of an hour are also ``lent`` to the hour before it.
         """
+        known = materialize(self._known(batch), f"{self._scratch}/known")
         time = F.col("time")
         earliest_view = F.when(is_like(), time - self.WITHIN).otherwise(time)
         hours = F.array_distinct(F.array(hour_of(time), hour_of(earliest_view)))
-        block = [*self.PAIR, "sign", "hour_start"]
+        marks = (
+            known.withColumn("stored", F.lit(True))
+            .unionByName(batch.withColumn("stored", F.lit(False)))
+            .select("*", F.posexplode(hours).alias("lent", "hour_start"))
+            .drop("date")
+        )
+        changes = in_slices(marks, ["user_id", "hour_start"], self._changes)
+        changes = materialize(changes, f"{self._scratch}/changes")
+        counts = (
+            changes.where(is_view())
+            .groupBy(hour_of(time).alias("hour_start"))
+            .agg(F.count_if("new").alias("views"), F.count_if("gained").alias("converted_views"))
+        )
+        added = changes.where("new").select(*self.PAIR, "action", time, day_of(time).alias("date"))
+        return counts, added
+
+    def _changes(self, marks: DataFrame) -> DataFrame:
+        """The events that are ``new``, and the views that have ``gained`` their first timely like.
+
+        Views are not paired with likes: a running minimum finds the next like in the pair's hour.
+        """
+        time, stored = F.col("time"), F.col("stored")
+        block = [*self.PAIR, "hour_start"]
         from_now_on = Window.partitionBy(*block).orderBy(time.desc())
-        converted = F.col("next_like") <= time + self.WITHIN
+
+        def followed_by(like: Column) -> Column:
+            next_like = F.min(F.when(like, time)).over(from_now_on)
+            return (next_like <= time + self.WITHIN).eqNullSafe(True)
+
+        counted = stored & followed_by(is_like() & stored)
         return (
-            marks.withColumn("hour_start", F.explode(hours))
-            .groupBy(*block, "time")
-            .agg(F.bool_or(is_view()).alias("viewed"), F.bool_or(is_like()).alias("liked"))
-            .withColumn("next_like", F.min(F.when(F.col("liked"), time)).over(from_now_on))
-            .where("viewed")
-            .groupBy("hour_start")
-            .agg(F.sum("sign").alias("views"), sum_if(converted, "sign").alias("converted_views"))
+            marks.groupBy(*block, "time", "action", "lent")
+            .agg(F.bool_or(stored).alias("stored"))
+            .withColumns({"new": ~stored, "gained": is_view() & followed_by(is_like()) & ~counted})
+            .where((F.col("lent") == 0) & (F.col("new") | F.col("gained")))
+            .select(*self.PAIR, "action", "time", "new", "gained")
         )

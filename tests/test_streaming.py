@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from daybeat.jobs import streams
 from daybeat.jobs.inputs import Inputs
@@ -87,6 +88,25 @@ def test_a_like_converts_a_view_whichever_arrives_first(arrive):
     assert arrive(LiveConversion, third) == [(at("04-02 23:00"), 3, 2, 2 / 3)]
 
 
+def test_a_stored_view_is_converted_once_however_often_its_like_comes(arrive):
+    view, like = (1, 5, "view", "04-02 10:00"), (1, 5, "like", "04-02 10:00")
+    for rows in ([view, like, like], [like, (1, 5, "like", "04-02 10:10")], [view]):
+        assert arrive(LiveConversion, rows) == [(at("04-02 10:00"), 1, 1, 1.0)]
+
+
+def test_a_batch_of_views_and_likes_is_shuffled_by_user_once(arrive, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    rows = [(1, 5, "view", "04-02 10:55"), (1, 5, "like", "04-02 11:05")]
+    assert arrive(LiveConversion, rows) == [(at("04-02 10:00"), 1, 1, 1.0)]
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(user_id") == 1
+
+
 def test_late_events_merge_sessions_of_any_length(arrive):
     start = at("04-01 23:00")
     times = [start + timedelta(minutes=30 * step) for step in range(200)]
