@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybeat.functions.times import day_of, week_of
 from daybeat.operators.events import first_touch, is_like, is_message, is_usable, is_view
+from daybeat.operators.slices import in_slices
 
 PROFILE = ["country", "city", "os", "source", "exp_group"]
 
@@ -73,9 +74,16 @@ def user_profile_history(events: DataFrame) -> DataFrame:
 
     A day's profile is that of its latest event, and the greatest one among events that tie.
     """
+    return in_slices(events.select("user_id", "date", "time", *PROFILE), ["user_id"], _versions)
+
+
+def _versions(events: DataFrame) -> DataFrame:
+    """Spark sorts rows to find the greatest, so only each profile's last event of a day is kept."""
     history = Window.partitionBy("user_id").orderBy("date")
     return (
-        events.groupBy("user_id", "date")
+        events.groupBy("user_id", "date", *PROFILE)
+        .agg(F.max("time").alias("time"))
+        .groupBy("user_id", "date")
         .agg(F.max(F.struct("time", F.struct(*PROFILE).alias("profile"))).profile.alias("profile"))
         .withColumn("unchanged", F.col("profile").eqNullSafe(F.lag("profile").over(history)))
         .where(~F.col("unchanged"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from daybeat import ReportPeriod
 from daybeat.jobs import audience, behaviour, metrics, network
 from daybeat.jobs.inputs import DEFAULT_AS_OF, Inputs
-from daybeat.operators import engagement, events
+from daybeat.operators import engagement, events, slices, users
 from daybeat.operators.joins import look_up
 from daybeat.sinks.partitions import by_day
 from daybeat.sources.readers import read_files
 from daybeat.sources.schemas import FEED
 from daybeat.workspace import shared_folder
-from tests.support import data_files, day, settings
+from tests.support import assert_matches_sql, data_files, day, settings
 
 # With these, a few megabytes are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -86,6 +86,19 @@ def test_the_weekly_comparison_of_new_users_reads_each_log_once(spark, awkward_d
     assert plan_of(metrics.new_users_wow(spark, awkward_dir), capsys).count("FileScan") == 2
 
 
+def test_the_profile_history_sorts_no_events_in_the_task_that_reads_them(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    logged = Inputs(spark, awkward_dir).events
+    busiest = logged.groupBy("user_id").count().agg(F.max("count")).first()[0]
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", busiest - 1)
+    history = users.user_profile_history(logged)
+    for stage in plan_of(history, capsys).split("Exchange ")[1:]:
+        before_scan, scans, _ = stage.partition("FileScan")
+        assert not scans or "Sort" not in before_scan
+    assert_matches_sql(history, "user_profile_history", awkward_dir)
+
+
 def test_a_hot_key_is_split_when_its_own_total_is_looked_up(spark, capsys):
     facts = spark.range(0, 150_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     with settings(spark, AS_IF_LARGE):
