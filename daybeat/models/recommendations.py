@@ -38,6 +38,8 @@ LIKES_PER_BLOCK = 5_000_000
 LIKES_PER_FACTOR = 100_000
 TIE_SHARDS = 64
 PLACES_PER_TILE = 10_000
+# A reader with at most this many likes in each topic needs only the *heads* of the shelves.
+HEAD_LIKES = 40
 
 
 def post_recommendations(posts: DataFrame, top: int = 10, min_likes: int = 5) -> DataFrame:
@@ -77,13 +79,74 @@ def recommend(likes: DataFrame, readers: DataFrame, top: int = 10, seed: int = 0
         likes.sparkSession, materialize, [_tastes(topical, readers, top), _shelves(topical)]
     )
     is_all_time = F.col("topic") == TOPICS
-    timely = materialize(_best(_unseen(tastes.where(~is_all_time), shelves, likes), top))
+    is_busy = F.array_max(F.slice("places", 1, TOPICS)) > top + HEAD_LIKES
+    searched = _unseen(_per_shelf(tastes.where(is_busy)).where(~is_all_time), shelves, likes)
+    skimmed = _best_of_heads(tastes.where(~is_busy), shelves.where(~is_all_time), likes, top)
+    timely = materialize(_best(searched, top).unionByName(skimmed))
     best_filler = shelves.where(is_all_time).agg(F.max("weight") / size).scalar()
     served = timely.where((F.col("position") == top) & (F.col("score") > best_filler))
-    short = tastes.where(is_all_time).join(served, "user_id", "anti")
+    short = _per_shelf(tastes.join(served, "user_id", "anti")).where(is_all_time)
     return _best(timely.drop("position").unionByName(_unseen(short, shelves, likes)), top)
 
 
+def _best_of_heads(tastes: DataFrame, shelves: DataFrame, likes: DataFrame, top: int) -> DataFrame:
+    """The lists of readers whose ``places`` all lie in the heads of their day's shelves.
+
+    Those heads and the reader's likes fit in one row, so no candidate is ever shuffled. A full shelf
+    has ``top`` unseen posts down to its last place that counts, so no lower score is sorted.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("place", "post_id", "weight")))
+    head = F.struct("topic", *(F.col("entries")[key].alias(key) for key in ("post_id", "weight")))
+    heads = (
+        shelves.where(F.col("place") <= top + HEAD_LIKES)
+        .groupBy(*SHELF)
+        .agg(entries.alias("entries"))
+        .groupBy("date")
+        .agg(F.collect_list(head).alias("heads"))
+    )
+    liked = (
+        look_up(likes, tastes.select("user_id"), "user_id", "semi")
+        .groupBy("user_id")
+        .agg(F.collect_list("post_id").alias("liked"))
+    )
+
+    def scored(head: Column, bar: Column) -> Column:
+        taste = F.col("taste")[head.topic]
+        weights = F.slice(head.weight, 1, F.col("places")[head.topic])
+        return F.transform(
+            F.filter(weights, lambda weight: taste * weight >= bar),
+            lambda weight, at: F.struct(
+                (-taste * weight).alias("rank"), head.post_id[at].alias("post_id")
+            ),
+        )
+
+    def last_score(head: Column) -> Column:
+        weight = F.get(head.weight, F.col("places")[head.topic] - 1)
+        return F.col("taste")[head.topic] * F.zeroifnull(weight)
+
+    def reaching(bar: Column) -> Column:
+        return F.sort_array(F.flatten(F.transform("heads", lambda head: scored(head, bar))))
+
+    # As the argument of a lambda, the bar is computed once and not for every post.
+    candidates = F.transform(F.array(F.array_max(F.transform("heads", last_score))), reaching)[0]
+    leading = F.slice(candidates, 1, F.size("liked") + top)
+    unseen = F.filter(leading, lambda post: ~F.array_contains("liked", post.post_id))
+    best = F.posexplode(F.slice(unseen, 1, top)).alias("ahead", "post")
+    position, score = F.col("ahead") + 1, -F.col("post.rank")
+    return (
+        salted_look_up(materialize(tastes.join(liked, "user_id")), heads, ["date"], ["user_id"])
+        .select("user_id", best)
+        .select("user_id", position.alias("position"), "post.post_id", score.alias("score"))
+    )
+
+
+def _per_shelf(tastes: DataFrame) -> DataFrame:
+    """One row per reader and shelf, with its ``places`` and their ``taste`` for it."""
+    shelves = F.posexplode(F.arrays_zip("places", "taste")).alias("topic", "shelf")
+    day = F.when(F.col("topic") == TOPICS, ALL_TIME).otherwise(F.col("date"))
+    return tastes.select("*", shelves).select("user_id", day.alias("date"), "topic", "shelf.*")
+
+
 def _unseen(tastes: DataFrame, shelves: DataFrame, likes: DataFrame) -> DataFrame:
     """Score the posts in the first ``places`` of each reader's shelves that they haven't liked.
 
@@ -121,15 +184,16 @@ def _post_topics(likes: DataFrame, size: int, seed: int) -> DataFrame:
     """
 
     def part(key: str, other: str) -> Column:
-        parts = F.ceil(F.col(f"{key}_likes") / LIKES_PER_FACTOR)
+        parts = F.coalesce(F.col(f"{key}_parts"), F.lit(1))
         return F.hash(key, F.pmod(F.xxhash64(other), parts))
 
-    totals = {
-        key: likes.groupBy(key).agg(F.count("*").alias(f"{key}_likes"))
-        for key in ("user_id", "post_id")
-    }
-    for key, total in totals.items():
-        likes = look_up(likes, total, key)
+    def busy(key: str) -> DataFrame:
+        parts = F.ceil(F.count("*") / LIKES_PER_FACTOR).alias(f"{key}_parts")
+        return materialize(likes.groupBy(key).agg(parts).where(F.col(f"{key}_parts") > 1))
+
+    keys = ["user_id", "post_id"]
+    for key, parts in zip(keys, concurrently(likes.sparkSession, busy, keys), strict=True):
+        likes = look_up(likes, parts, key, "left")
     ratings = likes.select(
         part("user_id", "post_id").alias("user"),
         part("post_id", "user_id").alias("item"),
@@ -137,7 +201,11 @@ def _post_topics(likes: DataFrame, size: int, seed: int) -> DataFrame:
         "post_id",
     )
     factorization = ALS(rank=TOPICS, maxIter=6, implicitPrefs=True, alpha=10.0, nonnegative=True)
-    model = factorization.setSeed(seed).setNumBlocks(max(4, size // LIKES_PER_BLOCK)).fit(ratings)
+    # The random start depends only on the users' blocks, so those of the posts may fill idle cores.
+    blocks = max(4, size // LIKES_PER_BLOCK)
+    cores = min(likes.sparkSession.sparkContext.defaultParallelism, size // LIKES_PER_FACTOR)
+    factorization.setNumUserBlocks(blocks).setNumItemBlocks(max(blocks, cores))
+    model = factorization.setSeed(seed).fit(ratings)
     strengths = [F.sum(F.col("features")[topic] * F.col("count")) for topic in range(TOPICS)]
     strongest = F.array_position("factors", F.array_max("factors")) - 1
     return (
@@ -151,24 +219,23 @@ def _post_topics(likes: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def _tastes(likes: DataFrame, readers: DataFrame, top: int) -> DataFrame:
-    """The shelves that each reader looks at, with their ``taste`` and how many ``places`` count."""
+    """Each reader's latest ``date``, and by topic their ``taste`` and how many ``places`` count."""
     totals = Counter(dict(likes.groupBy("topic").count().collect()))
-    usual = F.get(F.lit([totals[topic] / totals.total() for topic in range(TOPICS)]), "topic")
-    own = (F.col("liked") + PRIOR_LIKES * usual) / (F.col("counts")[TOPICS] + PRIOR_LIKES)
-    per_topic = [F.count_if(F.col("topic") == topic) for topic in range(TOPICS)]
-    is_all_time = F.col("topic") == TOPICS
+    shares = [totals[topic] / totals.total() for topic in range(TOPICS)]
+    counts = [*(F.count_if(F.col("topic") == topic) for topic in range(TOPICS)), F.count("*")]
+
+    def taste(liked: Column, usual: float) -> Column:
+        own = (liked + PRIOR_LIKES * usual) / (F.count("*") + PRIOR_LIKES)
+        return own / usual if usual else F.lit(1 / totals.total())
+
     return (
         likes.groupBy("user_id")
-        .agg(F.max("date").alias("date"), F.array(*per_topic, F.count("*")).alias("counts"))
-        .join(readers.distinct(), "user_id", "semi")
-        .select("*", F.posexplode("counts").alias("topic", "liked"))
-        .select(
-            "user_id",
-            F.when(is_all_time, ALL_TIME).otherwise(F.col("date")).alias("date"),
-            "topic",
-            (F.col("liked") + top).alias("places"),
-            F.coalesce(F.try_divide(own, usual), F.lit(1 / totals.total())).alias("taste"),
+        .agg(
+            F.max("date").alias("date"),
+            F.array(*(liked + top for liked in counts)).alias("places"),
+            F.array(*map(taste, counts, [*shares, 0])).alias("taste"),
         )
+        .join(readers.distinct(), "user_id", "semi")
     )
 
 
@@ -185,7 +252,7 @@ def _shelves(likes: DataFrame) -> DataFrame:
         F.struct(day.alias("date"), topic.alias("topic"), (F.col("count") * weight).alias("weight"))
         for day, topic, weight in entries
     ]
-    posts = (
+    posts = materialize(
         likes.groupBy("post_id", *SHELF)
         .count()
         .select("post_id", F.inline(F.array(*shelved)))

@@ -159,6 +159,25 @@ def test_looking_only_at_the_top_of_each_shelf_misses_no_better_post(spark, monk
     assert_same_rows(rows_of(found, "user_id", "position", "score"), expected)
 
 
+def test_ordinary_readers_get_the_same_lists_without_a_row_per_candidate(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [
+        (user, post, day("04-01") + timedelta(rng.randrange(2)))
+        for user in range(40)
+        for post in rng.sample(range(200), 8 if user else 150)
+    ]
+    pairs = spark.createDataFrame(rows, "user_id long, post_id long, date date")
+    topics = spark.range(200).selectExpr("id AS post_id", "int(id % 3) AS topic")
+    monkeypatch.setattr(recommendations, "_post_topics", lambda *_: topics)
+    with mock.patch.object(recommendations, "_unseen", wraps=recommendations._unseen) as search:
+        lists = rows_of(recommendations.recommend(pairs, pairs.select("user_id")))
+    searched = {row for call in search.call_args_list for row in rows_of(call.args[0], "user_id")}
+    assert searched == {(0,)} and len(lists) == 400
+
+    monkeypatch.setattr(recommendations, "HEAD_LIKES", 0)
+    assert rows_of(recommendations.recommend(pairs, pairs.select("user_id"))) == lists
+
+
 def test_a_split_post_takes_its_topic_from_all_its_parts(spark, monkeypatch):
     def fit(_, ratings):
         """Only the first part of the post leans to topic 0, and it leans hard."""
