log_compaction: share a large compacted file between tasks

Symptom: Reading back a large compacted day filled one task's memory and spilled to disk.
Evidence: A compacted file was one row group, so a single task buffered all its rows for the shuffle that counts distinct rows: 940 MB held and 192 MB spilled, in the event log of a 0.1 GB copy with a day of 6.5 million feed rows.
Fix: Write compacted files in row groups of 8 MiB and read them back in splits of that size. Rows and their time order are kept; files over 8 MiB change in size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2425 -> 2114 s, shuffle 4.80 -> 4.81 GB, spill 1.92 -> 0.00 GB, read 12.90 -> 12.90 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 9704 -> 9454 s, shuffle 29.59 -> 29.68 GB, spill 21.49 -> 4.28 GB, read 78.02 -> 76.61 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 2279 -> 2158 s, shuffle 5.31 -> 5.32 GB, spill 2.17 -> 0.00 GB, read 12.69 -> 12.69 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 805 -> 302 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daybeat.operators.joins import look_up
 from daybeat.sinks.versions import NO_DAY, VersionedLog, day_name
-from daybeat.workspace import no_rows
+from daybeat.workspace import SPLIT_BYTES, no_rows
 
 TARGET_BYTES = 128 << 20
 # A merged day is a scan of its own. That doesn't pay for a tiny day, and a plan holds only so many.
@@ -98,7 +98,10 @@ def _commits(wanted: dict[str, _Files], files_per_commit: int) -> Iterator[dict[
 
 
 def _writer(rows: DataFrame, files: dict[str, _Files]) -> DataFrameWriter:
-    """Bring each day's rows to one task per file, which writes them in order of time."""
+    """Bring each day's rows to one task per file, which writes them in order of time.
+
+    A row group is buffered whole and later read by a single task, so row groups are kept small.
+    """
     parts = [
         rows.where(day_name() == day).coalesce(number)
         for day, (number, merged) in files.items()
@@ -112,6 +115,7 @@ def _writer(rows: DataFrame, files: dict[str, _Files]) -> DataFrameWriter:
         reduce(DataFrame.union, parts, no_files)
         .sortWithinPartitions("date", "time")
         .write.format("parquet")
+        .option("parquet.block.size", SPLIT_BYTES)
         .partitionBy("date")
     )
 

@@ -18,6 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+# How much Parquet a task may hold as rows, which take some twenty times as much in memory.
+SPLIT_BYTES = 8 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -107,6 +109,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the actions of a block read their files in splits of at most ``SPLIT_BYTES``.
+
+    A task that feeds a shuffle of many partitions holds all the rows that it reads. The setting is
+    the session's, so put this around ``concurrently`` and not inside it.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    chosen = spark.conf.get(key, None)
+    spark.conf.set(key, min(SPLIT_BYTES, spark._jconf.filesMaxPartitionBytes()))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, chosen)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

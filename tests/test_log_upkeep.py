@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from daybeat import workspace
 from daybeat.jobs import privacy
-from daybeat.plans import erasure
+from daybeat.plans import compaction, erasure
 from daybeat.plans.compaction import compact, file_sizes
 from daybeat.sinks.partitions import by_day
 from daybeat.sinks.versions import NO_DAY, RewriteMismatchError, VersionedLog
@@ -109,6 +110,33 @@ def test_a_merge_that_leaves_an_oversized_file_is_followed_by_a_split(spark, bul
     assert rows_of(bulky_log.read()) == rows and compact(bulky_log, target) == set()
 
 
+def test_several_tasks_share_a_large_compacted_file(spark, bulky_log, tmp_path, monkeypatch):
+    for module in (compaction, workspace):
+        monkeypatch.setattr(module, "SPLIT_BYTES", 100_000)
+    bulky_log.append(table(spark, FEED, [{"time": at("05-01 09:00")}, {}] * 2), 2)
+    rows = rows_of(bulky_log.read())
+    compact(bulky_log)
+    with workspace.small_splits(spark):
+        tasks = bulky_log.read({"2024-05-01"}).selectExpr("spark_partition_id() AS task")
+        counts = [count for _, count in rows_of(tasks.groupBy("task").count())]
+        assert rows_of(bulky_log.read()) == rows
+    assert sum(counts) == 602 and max(counts) < 250
+    [file] = files_of(tmp_path, "2024-05-01")
+    times = pq.ParquetFile(tmp_path / file).read()["time"].to_pylist()
+    assert times == sorted(times)
+
+
+def test_small_splits_keep_smaller_ones_and_leave_the_session_as_it_was(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    with pytest.raises(InterruptedError), workspace.small_splits(spark):
+        raise InterruptedError
+    assert spark.conf.get(key, None) is None
+    with settings(spark, {key: "1k"}):
+        with workspace.small_splits(spark):
+            assert spark.conf.get(key) == "1024"
+        assert spark.conf.get(key) == "1k"
+
+
 def test_a_stopped_or_faulty_rewrite_changes_nothing(log, tmp_path):
     rows = rows_of(log.read())
     with crash_before_mark("", "_commits"), pytest.raises(InterruptedError):
