@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybeat.functions.times import day_of
@@ -104,14 +104,15 @@ class VersionedLog:
         committed = self._committed()
         rows = change(self._snapshot(committed, days))
         version = self._begin(committed[-1].batch, committed[-1].rewrites + 1)
-        writer(rows).save(self._path(version.name))
+        # Another writer may pick out each day by a filter, which cannot pass an observation.
+        sent = Observation() if writer is by_day else None
+        watched = rows.observe(sent, *self._checksum()) if sent else rows
+        writer(watched).save(self._path(version.name))
         folders = [f"{version.name}/date={day}" for day in days]
         # A day that is left without rows needs a folder too, to hide its older ones.
         for folder in folders:
             self._folder.make(folder)
-        if differences := self._checksums(rows) ^ self._checksums(self._read(folders)):
-            wrong = sorted({day for day, *_ in differences})
-            raise RewriteMismatchError(f"{self._folder.path} keeps its old files of {wrong}")
+        self._verify(self._read(folders), rows, sent)
         self._commits.mark(version.name)
         self.tidy()
 
@@ -168,12 +169,30 @@ class VersionedLog:
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*map(self._path, folders)).drop("version")
 
+    def _verify(self, written: DataFrame, rows: DataFrame, sent: Observation | None) -> None:
+        """Fail unless the ``written`` files hold ``rows``.
+
+        A matching checksum of what was ``sent`` to the writer spares computing the rows again.
+        A mismatch proves nothing yet, because a task that Spark repeats may be observed twice.
+        """
+        if sent:
+            found = written.agg(*self._checksum()).first()
+            # Spark can drop the observation from a plan that turns out to have no rows.
+            if found.rows and found.asDict() == sent.get:
+                return
+        if differences := self._checksums(rows) ^ self._checksums(written):
+            wrong = sorted({day for day, *_ in differences})
+            raise RewriteMismatchError(f"{self._folder.path} keeps its old files of {wrong}")
+
     def _checksums(self, rows: DataFrame) -> set[tuple]:
-        """Each day's number of rows and the sum of their hashes, which no order changes."""
+        return set(rows.groupBy(day_name()).agg(*self._checksum()).collect())
+
+    def _checksum(self) -> list[Column]:
+        """Aggregates: the number of rows and the sum of their hashes, which no order changes."""
         columns = self.layout.columns
         # The hash skips nulls, so it is also told where they are.
-        content = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
-        return set(rows.groupBy(day_name()).agg(F.count("*"), F.sum(content)).collect())
+        content = F.xxhash64(*columns, *map(F.isnull, columns), "date").cast("decimal(28, 0)")
+        return [F.count("*").alias("rows"), F.sum(content).alias("hashes")]
 
     def _path(self, folder: str) -> str:
         return f"{self._folder.path}/{folder}"

@@ -6,7 +6,8 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Observation
+from pyspark.sql import functions as F
 
 from daybeat import workspace
 from daybeat.jobs import privacy
@@ -148,6 +149,40 @@ def test_a_stopped_or_faulty_rewrite_changes_nothing(log, tmp_path):
     assert rows_of(log.read()) == rows and len(data_files(tmp_path)) == 4
 
 
+def test_a_rewrite_computes_each_row_once(spark, log):
+    rows, computed = rows_of(log.read()), spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(user):
+        computed.add(1)
+        return user
+
+    log.rewrite(log.days(), lambda stored: stored.withColumn("user_id", counted("user_id")))
+    assert computed.value == len(rows) and rows_of(log.read()) == rows
+
+
+def test_a_file_in_the_wrong_day_stops_an_erasure(spark, log):
+    rows, save = rows_of(log.read()), DataFrameWriter.save
+
+    def save_and_misplace(writer, path):
+        save(writer, path)
+        Path(path, "date=2024-05-02").rename(Path(path, "date=2024-05-01"))
+
+    with mock.patch.object(DataFrameWriter, "save", save_and_misplace):
+        with pytest.raises(RewriteMismatchError, match="2024-05-01.*2024-05-02"):
+            erasure.erase_users({"message": log}, spark.range(1, 2).toDF("user_id"))
+    assert rows_of(log.read()) == rows
+
+
+def test_a_rewrite_survives_a_miscount_and_may_leave_no_rows(spark, log):
+    rows = rows_of(log.read())
+    with mock.patch.object(Observation, "get", {"rows": 2 * len(rows), "hashes": 0}):
+        log.rewrite(log.days())
+    assert rows_of(log.read()) == rows
+    erasure.erase_users({"message": log}, spark.range(4, 5).toDF("user_id"))
+    assert rows_of(log.read()) == [row for row in rows if row[0] != 4]
+
+
 def test_a_batch_that_arrives_during_a_rewrite_is_kept(spark, log):
     def append_meanwhile(rows):
         log.append(message_log(spark, [(7, 8, "05-01 23:00")]), 2)
