@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -64,6 +64,8 @@ class VersionedLog:
         self.spark, self.layout = spark, layout
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, f"{self._folder.path}/_commits")
+        # Listing many folders is a Spark job, and a written folder never changes.
+        self._listed = lru_cache(maxsize=1)(self._list)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a numbered batch, unless it is there. This suits ``foreachBatch``."""
@@ -163,11 +165,14 @@ class VersionedLog:
         return self._read([f"{one.name}/date={day}" for day in wanted for one in current[day]])
 
     def _read(self, folders: list[str]) -> DataFrame:
+        return self._listed(*sorted(folders)).drop("version")
+
+    def _list(self, *folders: str) -> DataFrame:
         schema = f"{self.layout.schema}, date date"
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*map(self._path, folders)).drop("version")
+        return reader.parquet(*map(self._path, folders))
 
     def _verify(self, written: DataFrame, rows: DataFrame, sent: Observation | None) -> None:
         """Fail unless the ``written`` files hold ``rows``.

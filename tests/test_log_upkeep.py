@@ -6,7 +6,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter, Observation
+from pyspark.sql import DataFrameReader, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from daybeat import workspace
@@ -192,6 +192,14 @@ def test_a_batch_that_arrives_during_a_rewrite_is_kept(spark, log):
     assert rows_of(log.read({"2024-05-01"}), "user_id") == [(1,), (1,), (7,)]
 
 
+def test_files_are_listed_again_only_when_the_log_has_changed(spark, log, tmp_path):
+    read = DataFrameReader.parquet
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as listed:
+        assert log.read().union(log.read()).count() == 18 and listed.call_count == 1
+        VersionedLog(spark, MESSAGES, str(tmp_path)).append(message_log(spark, SENT), 2)
+        assert log.read().count() == 13 and listed.call_count == 2
+
+
 def test_files_of_an_earlier_run_are_named_and_not_removed(spark, log, tmp_path):
     earlier = data_files(tmp_path)
     with as_a_later_run():
