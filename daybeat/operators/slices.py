@@ -7,9 +7,10 @@ holds all that it has read in memory, at some twenty times its size on disk.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybeat.functions.times import day_of
@@ -18,22 +19,33 @@ ROWS_PER_TASK = 250_000
 SLICES = 1 << 16
 
 
+def slice_sizes(rows: DataFrame, key: Sequence[str]) -> Counter[int]:
+    """The number of rows in each slice of the keys: at most ``SLICES`` counts for any input."""
+    return Counter(dict(rows.groupBy(_slice_of(key)).count().collect()))
+
+
 def in_slices(
-    rows: DataFrame, key: Sequence[str], work: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: Sequence[str],
+    work: Callable[[DataFrame], DataFrame],
+    sizes: Counter[int] | None = None,
 ) -> DataFrame:
     """Apply ``work``, whose groups and windows all lie within one ``key``, after a single shuffle.
 
     A first pass counts the rows in slices of the keys, and each ``ROWS_PER_TASK`` of them get a
     task. A slice too large for one task is left to the shuffles of ``work`` itself, which combine
-    its copies and spread the rest.
+    its copies and spread the rest. A caller that has the ``slice_sizes`` saves that first pass.
     """
-    key_slice, count = F.pmod(F.xxhash64(*key), F.lit(SLICES)), F.col("count")
-    size, crowded = (
-        rows.groupBy(key_slice.alias("slice"))
-        .count()
-        .agg(F.sum(count), F.collect_list(F.when(count > ROWS_PER_TASK, F.col("slice"))))
-        .first()
-    )
+    key_slice, count = _slice_of(key), F.col("count")
+    if sizes is None:
+        size, crowded = (
+            rows.groupBy(key_slice.alias("slice"))
+            .count()
+            .agg(F.sum(count), F.collect_list(F.when(count > ROWS_PER_TASK, F.col("slice"))))
+            .first()
+        )
+    else:
+        size, crowded = sizes.total(), [one for one in sizes if sizes[one] > ROWS_PER_TASK]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil((size or 0) / ROWS_PER_TASK))
     if not crowded:
@@ -53,3 +65,7 @@ def counted_rows(log: DataFrame) -> DataFrame:
         ["user_id", "_hour"],
         lambda rows: rows.groupBy(*rows.columns).count().drop("_hour"),
     )
+
+
+def _slice_of(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(SLICES))

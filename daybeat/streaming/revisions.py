@@ -8,6 +8,7 @@ so a repeated batch either still finds the facts as they were or has nothing lef
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +18,9 @@ from daybeat.functions.times import day_of, hour_of
 from daybeat.operators.events import is_like, is_view, post_events, stack, with_first_date
 from daybeat.operators.joins import matching
 from daybeat.operators.posts import post_type
-from daybeat.operators.slices import in_slices
+from daybeat.operators.slices import in_slices, slice_sizes
 from daybeat.sinks.layers import LayeredTable
+from daybeat.sinks.partitions import PartitionWatch
 from daybeat.sources.schemas import FEED, MESSAGES
 from daybeat.streaming.live import LiveCounts
 from daybeat.workspace import materialize, new_folder
@@ -128,6 +130,7 @@ class LiveConversion(RevisedCounts):
     SOURCES = (FEED,)
     WITHIN = timedelta(minutes=10)
     PAIR = ("user_id", "post_id")
+    SHUFFLE_KEY = ("user_id", "hour_start")
     FACTS = "user_id bigint, post_id bigint, action string, time timestamp_ntz, date date"
     SCHEMA = "hour_start timestamp_ntz, views bigint, converted_views bigint"
     DATED_BY = "hour_start"
@@ -140,33 +143,39 @@ class LiveConversion(RevisedCounts):
     def _facts(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
-    def _known(self, seen: DataFrame) -> DataFrame:
-        """The stored views and likes that bear on those of a batch."""
+    def _measure(self, batch: DataFrame) -> tuple[Counter[int], set[str]]:
+        """The sizes of a batch's slices and the days that its events can reach, in one pass."""
         reach = F.array(*(day_of(F.col("time") + way * self.WITHIN) for way in (-1, 1)))
-        reached = seen.select(F.explode(reach.cast("array<string>"))).distinct().collect()
-        in_reach = F.col("date").isin([F.lit(day).cast("date") for (day,) in reached])
+        watch = PartitionWatch(batch, reach)
+        sizes = slice_sizes(self._in_hours(watch.rows), self.SHUFFLE_KEY)
+        # Spark can drop the watch from a plan that turns out to have no rows.
+        return sizes, watch.touched() if sizes else set()
+
+    def _known(self, seen: DataFrame, reached: set[str]) -> DataFrame:
+        """The stored views and likes of the ``reached`` days that bear on those of a batch."""
+        in_reach = F.col("date").isin([F.lit(day).cast("date") for day in reached])
         return matching(self._history.changes().where(in_reach), seen, *self.PAIR)
 
+    def _in_hours(self, marks: DataFrame) -> DataFrame:
+        """Each event in its hour. An hour's first likes are also ``lent`` to the one before."""
+        time = F.col("time")
+        earliest_view = F.when(is_like(), time - self.WITHIN).otherwise(time)
+        hours = F.array_distinct(F.array(hour_of(time), hour_of(earliest_view)))
+        return marks.select("*", F.posexplode(hours).alias("lent", "hour_start")).drop("date")
+
     def read(self) -> DataFrame:
         return super().read().withColumn("conversion", F.col("converted_views") / F.col("views"))
 
     def _revise(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """One shuffle, by user and hour, finds both the new events and what they convert.
-
-        The first likes of an hour are also ``lent`` to the hour before it.
-        """
-        known = materialize(self._known(batch), f"{self._scratch}/known")
-        time = F.col("time")
-        earliest_view = F.when(is_like(), time - self.WITHIN).otherwise(time)
-        hours = F.array_distinct(F.array(hour_of(time), hour_of(earliest_view)))
-        marks = (
-            known.withColumn("stored", F.lit(True))
-            .unionByName(batch.withColumn("stored", F.lit(False)))
-            .select("*", F.posexplode(hours).alias("lent", "hour_start"))
-            .drop("date")
-        )
-        changes = in_slices(marks, ["user_id", "hour_start"], self._changes)
+        """One shuffle, by user and hour, finds both the new events and what they convert."""
+        sizes, reached = self._measure(batch)
+        known = materialize(self._known(batch, reached), f"{self._scratch}/known")
+        stored = self._in_hours(known).withColumn("stored", F.lit(True))
+        marks = stored.unionByName(self._in_hours(batch).withColumn("stored", F.lit(False)))
+        sizes += slice_sizes(stored, self.SHUFFLE_KEY)
+        changes = in_slices(marks, self.SHUFFLE_KEY, self._changes, sizes)
         changes = materialize(changes, f"{self._scratch}/changes")
+        time = F.col("time")
         counts = (
             changes.where(is_view())
             .groupBy(hour_of(time).alias("hour_start"))

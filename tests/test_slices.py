@@ -19,6 +19,18 @@ def test_more_rows_get_more_tasks_and_not_fuller_ones(spark, monkeypatch, size):
     assert sum(counts) == size and max(counts) < 750
 
 
+@pytest.mark.parametrize(("copies", "scans"), [(5, 2), (6, 4)])
+def test_given_sizes_add_up_to_a_crowded_slice(spark, monkeypatch, capsys, copies, scans):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 10)
+    half = feed_log(spark, [(None,)] * copies + [(1,)])
+    sizes = slices.slice_sizes(half, ["user_id"])
+    users = slices.in_slices(
+        half.union(half), ["user_id"], lambda rows: rows.groupBy("user_id").count(), sizes + sizes
+    )
+    assert plan_of(users, capsys).count("Scan ") == scans
+    assert rows_of(users) == [(None, 2 * copies), (1, 2)]
+
+
 @pytest.mark.parametrize(("copies", "combined_scans"), [(2, 0), (50, 1)])
 def test_only_crowded_rows_are_held_by_the_task_that_reads_them(
     spark, monkeypatch, capsys, copies, combined_scans

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from daybeat.jobs import streams
 from daybeat.jobs.inputs import Inputs
+from daybeat.operators import slices
 from daybeat.session import STATE_SETTINGS
 from daybeat.sources.readers import read_stream
 from daybeat.sources.schemas import FEED
@@ -107,6 +108,29 @@ def test_a_batch_of_views_and_likes_is_shuffled_by_user_once(arrive, monkeypatch
     assert capsys.readouterr().out.count("Exchange hashpartitioning(user_id") == 1
 
 
+def test_one_pass_over_a_batch_finds_both_its_size_and_its_days(spark, tmp_path):
+    live = LiveConversion(spark, f"{tmp_path}/live")
+    for action, passes in [("view", 2), ("like", 3)]:
+        rows = [(user, 5, action, "04-02 10:00") for user in range(4)]
+        feed_log(spark, rows).write.parquet(f"{tmp_path}/feed", mode="append")
+        query = live.start(read_stream(spark, FEED, f"{tmp_path}/feed"))
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == passes * len(rows)
+    assert rows_of(live.read()) == [(at("04-02 10:00"), 4, 4, 1.0)]
+
+
+def test_unusable_batches_and_crowded_hours_keep_the_conversion(arrive, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 3)
+    time = "04-02 23:55"
+    odd = [(None, 5, "view", time), (1, None, "like", time), (1, 5, None, time), (1, 5, "like")]
+    views = [(1, post, "view", time) for post in (5, 6, 6)]
+    assert arrive(LiveConversion, odd) == []
+    for rows in (views, odd):
+        assert arrive(LiveConversion, rows) == [(at("04-02 23:00"), 2, 0, 0.0)]
+    likes = [(1, 5, "like", "04-03 00:05"), (1, 6, "like", "04-03 00:06")]
+    assert arrive(LiveConversion, likes) == [(at("04-02 23:00"), 2, 1, 0.5)]
+
+
 def test_late_events_merge_sessions_of_any_length(arrive):
     start = at("04-01 23:00")
     times = [start + timedelta(minutes=30 * step) for step in range(200)]
